@@ -10,6 +10,17 @@ from pedalake.schemas import NAMED_ROUTE, RIDER_TYPES
 
 STATION_DAY = ["station_id", "activity_date"]
 
+# All that the marts read of silver.
+MART_INPUT_COLUMNS = [
+    *NAMED_ROUTE,
+    "started_at",
+    "ended_at",
+    "trip_duration_seconds",
+    "rider_type",
+    "is_complete_trip",
+    "is_over24hour_trip",
+]
+
 
 def trips_by_station_hour(silver: DataFrame) -> DataFrame:
     """Departures per station, date and hour. Riders of no known type count only in the total."""
@@ -94,5 +105,5 @@ def net_flow() -> Column:
 
 def _flow_by_name(silver: DataFrame) -> DataFrame:
     day = F.to_date("event_at").alias("activity_date")
-    groups = station_events(eligible(silver)).groupBy("station_id", day, "station_name")
+    groups = station_events(eligible(silver), "station_name").groupBy("station_id", day, "station_name")
     return groups.agg(*flow_counts(), F.max("event_at").alias("last_event_at"))

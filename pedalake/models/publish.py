@@ -1,7 +1,6 @@
 """Stores the models in a warehouse."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pedalake.models.conform import conform
 from pedalake.models.gold import MARTS

@@ -102,14 +102,15 @@ def between_stations(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("start_station_id") != F.col("end_station_id"))
 
 
-def station_events(trips: DataFrame, *keep: str) -> DataFrame:
+def station_events(trips: DataFrame, *attributes: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per trip in one pass, its departure and its arrival.
 
-    Columns: those in ``keep``, then station_id, station_name, lat, lng, event_at, is_departure.
+    Each has station_id, event_at, is_departure, the trip's columns in ``keep``, and the given ``attributes`` of
+    that end of the trip (station_name, lat, lng).
     """
 
     def event(end: str, time: str) -> Column:
-        place = [F.col(f"{end}_{name}").alias(name) for name in ("station_id", "station_name", "lat", "lng")]
+        place = [F.col(f"{end}_{name}").alias(name) for name in ("station_id", *attributes)]
         return F.struct(*place, F.col(time).alias("event_at"), F.lit(end == "start").alias("is_departure"))
 
     return trips.select(*keep, F.inline(F.array(event("start", "started_at"), event("end", "ended_at"))))

@@ -34,5 +34,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Spark shuffles both sides of a null-safe join afresh, so hot keys are split as in ``join_lookup``."""
     renamed = keys.toDF(*[f"_key_{name}" for name in keys.columns])
     return rows.join(renamed, [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns], how)

@@ -35,6 +35,10 @@ class Table:
     def exists(self) -> bool:
         return self._current().number > 0
 
+    def columns(self) -> list[str]:
+        """The table's columns; none before the first write."""
+        return StructType.fromJson(self._current().schema).names
+
     def batches(self) -> set[str]:
         """The names of all batches written so far."""
         return set(self._current().batches)

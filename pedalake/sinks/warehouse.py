@@ -1,9 +1,9 @@
 """A target for jobs: one folder with the landing files and all namespaces of tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pedalake.files import SharedPath
-from pedalake.session import scratch_folder, use_utc
+from pedalake.session import concurrently, scratch_folder, use_utc
 from pedalake.sinks.table import Table
 
 
@@ -24,6 +24,10 @@ class Warehouse:
         namespace, table_name = name.split(".")
         return Table(self.spark, f"{self.root}/{namespace}/{table_name}")
 
+    def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several independent tables side by side, and return them as stored."""
+        return dict(zip(tables, concurrently(self.spark, lambda name: self.table(name).replace(tables[name]), tables)))
+
     def folder(self, name: str) -> str:
         """A place for things that aren't tables: landing files, fitted models, stream progress."""
         return f"{self.root}/{name}"
