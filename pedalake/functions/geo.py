@@ -20,6 +20,16 @@ class Area:
     def contains(self, lat: str, lng: str) -> Column:
         return F.col(lat).between(self.south, self.north) & F.col(lng).between(self.west, self.east)
 
+    def z_order(self, lat: str, lng: str, bits: int = 12) -> Column:
+        """A position's place on a space-filling curve through the area; nearby places are mostly nearby positions."""
+        row = F.floor((F.col(lat) - self.south) / (self.north - self.south) * (2**bits - 1))
+        column = F.floor((F.col(lng) - self.west) / (self.east - self.west) * (2**bits - 1))
+        return F.aggregate(
+            F.sequence(F.lit(bits - 1), F.lit(0)),
+            F.lit(0),
+            lambda place, bit: place * 4 + F.bit_get(row, bit) * 2 + F.bit_get(column, bit),
+        )
+
 
 # The metropolitan area that the system serves.
 SERVICE_AREA = Area(south=40.4, north=41.0, west=-74.3, east=-73.6)

@@ -27,7 +27,9 @@ def running_totals(
     return joined.withColumns(totals).drop("_slice", *carried)
 
 
-def with_previous(rows: DataFrame, keys: list[str], slice_by: Column, order: list[str], *carry: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: list[str], slice_by: Column, order: list[Column | str], *carry: str
+) -> DataFrame:
     """Add ``previous``, a struct of the ``carry`` columns of the row before in the group; null for its first row."""
     here = F.struct(*carry)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
