@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalake.analytics import fleet, rebalancing, ridership, routes, stations, summaries
 from pedalake.models import gold
-from pedalake.models.queries import load_silver, silver_trips_keep_incomplete
+from pedalake.models.queries import silver_trips_keep_incomplete
+from pedalake.models.silver import load_silver
 from pedalake.schemas import LEGACY
 from pedalake.session import materialize
 from pedalake.sinks.warehouse import Warehouse

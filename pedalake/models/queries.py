@@ -8,11 +8,6 @@ from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources import datasets
 
 
-def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as a plan over the raw tables, for queries that need its rows but no stored table."""
-    return silver.build_silver(datasets.raw_trips(spark, data_dir))
-
-
 def conform_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every legacy row in the typed trip schema, with a made-up ride id."""
     return conform.conform_legacy(datasets.raw_era(spark, data_dir, LEGACY))
@@ -30,12 +25,12 @@ def dedup_latest_ride(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the silver table and return its stored rows."""
-    return publish.publish_silver(load_silver(spark, data_dir), Warehouse.scratch(spark))
+    return publish.publish_silver(silver.load_silver(spark, data_dir), Warehouse.scratch(spark))
 
 
 def silver_trips_keep_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with the trips that lack a station id kept and flagged, for studying unreturned bikes."""
-    return silver.build_silver(datasets.raw_trips(spark, data_dir), silver.SilverRules(keep_incomplete=True))
+    return silver.load_silver(spark, data_dir, silver.SilverRules(keep_incomplete=True))
 
 
 def silver_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +61,10 @@ def gold_station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_net_flow_conserving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily net flow that counts every trip once, even when a station has several names that day."""
-    return gold.conserving_net_flow(load_silver(spark, data_dir))
+    return gold.conserving_net_flow(silver.load_silver(spark, data_dir))
 
 
 def _published_mart(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    publish.publish_silver(load_silver(spark, data_dir), warehouse)
+    publish.publish_silver(silver.load_silver(spark, data_dir), warehouse)
     return publish.publish_mart(name, warehouse)

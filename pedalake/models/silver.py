@@ -9,7 +9,7 @@ from datetime import date
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalake.functions.calendar import DAY_SECONDS
@@ -17,6 +17,7 @@ from pedalake.functions.geo import SERVICE_AREA, Area
 from pedalake.models.conform import conform
 from pedalake.operators.ranking import first_per_group
 from pedalake.schemas import CURRENT, TRIP_COLUMNS, RawTrips
+from pedalake.sources.datasets import raw_trips
 
 # Which copy of a ride wins: the greatest in these columns, then in all others, so no tie is left to chance.
 _PRECEDENCE = [
@@ -88,6 +89,11 @@ def build_silver(raw: RawTrips, rules: SilverRules = DEFAULT_RULES) -> DataFrame
     return valid_trips(latest_copies(conform(raw)), rules)
 
 
+def load_silver(spark: SparkSession, data_dir: str, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
+    """Silver as a plan over the raw tables of a data folder, for work that needs its rows but no stored table."""
+    return build_silver(raw_trips(spark, data_dir), rules)
+
+
 def within_a_day(silver: DataFrame) -> DataFrame:
     return silver.where(~F.col("is_over24hour_trip"))
 

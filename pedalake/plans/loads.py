@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalake.functions.parsing import iso_time
 from pedalake.operators.joins import union_all
-from pedalake.schemas import RawTrips
 
 
 @dataclass(frozen=True)
@@ -25,20 +24,14 @@ class Load:
         """How tables record the load. A load that has grown since gets another name and is applied again."""
         return f"load {self.day or 'undated'} of {self.row_count} rows up to {self.last_text}"
 
-    def rows(self, raw: RawTrips) -> RawTrips:
-        """This load's rows. The range of raw texts reaches the scan, which skips the files of other loads."""
-        in_range = F.col("ingestion_timestamp").between(self.first_text, self.last_text)
-        return RawTrips(*(rows.where(in_range & self._holds_row()) for rows in raw))
+    def holds_row(self) -> Column:
+        """True for the load's raw rows. The range of texts reaches the scan, which skips other loads' files."""
+        on_day = _load_day().eqNullSafe(F.lit(self.day and self.day.isoformat()).cast("date"))
+        return F.col("ingestion_timestamp").between(self.first_text, self.last_text) & on_day
 
-    def other_rows(self, raw: RawTrips) -> RawTrips:
-        return RawTrips(*(rows.where(~self._holds_row()) for rows in raw))
 
-    def _holds_row(self) -> Column:
-        return _load_day().eqNullSafe(F.lit(self.day and self.day.isoformat()).cast("date"))
-
-
-def list_loads(raw: RawTrips) -> list[Load]:
-    """The loads in bronze, oldest first; there is at most one per calendar day."""
+def list_loads(*raw: DataFrame) -> list[Load]:
+    """The loads in some raw tables, oldest first; there is at most one per calendar day."""
     texts = union_all(rows.select("ingestion_timestamp") for rows in raw).groupBy("ingestion_timestamp").count()
     days = texts.groupBy(_load_day()).agg(F.sum("count"), F.min("ingestion_timestamp"), F.max("ingestion_timestamp"))
     return sorted((Load(*day) for day in days.collect()), key=lambda load: load.day or date.min)

@@ -10,7 +10,7 @@ from pedalake.operators.joins import with_keys, without_keys
 from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import NAMED_ROUTE
 from pedalake.session import concurrently
-from pedalake.sinks.table import Table
+from pedalake.sinks.table import Table, clustered_by_month
 from pedalake.sinks.warehouse import Warehouse
 
 ROUTE_MART = "gold_popular_routes"
@@ -92,7 +92,4 @@ class IncrementalMarts:
 
 
 def _laid_out(name: str, mart: DataFrame) -> DataFrame:
-    """Keep the rows of a month together, so that a refresh rewrites few files."""
-    if name not in _DATED_MARTS:
-        return mart
-    return mart.withColumn("_month", month_start(_DATED_MARTS[name][0])).hint("rebalance", "_month").drop("_month")
+    return clustered_by_month(mart, _DATED_MARTS[name][0]) if name in _DATED_MARTS else mart

@@ -96,10 +96,10 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts as they were before the newest load, refresh what it touches, and return the route mart."""
     raw, marts = raw_trips(spark, data_dir), IncrementalMarts(Warehouse.scratch(spark))
-    loads = list_loads(raw)
-    marts.build(conform(loads[-1].other_rows(raw) if loads else raw), "earlier loads")
+    loads = list_loads(*raw)
+    marts.build(conform(raw.where(~loads[-1].holds_row()) if loads else raw), "earlier loads")
     if loads:
-        marts.apply(conform(loads[-1].rows(raw)), loads[-1].name)
+        marts.apply(conform(raw.where(loads[-1].holds_row())), loads[-1].name)
     return marts.mart(ROUTE_MART).read()
 
 

@@ -9,6 +9,7 @@ from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies, va
 from pedalake.operators.joins import with_keys
 from pedalake.plans.loads import list_loads
 from pedalake.schemas import SILVER_COLUMNS, TRIP_COLUMNS, RawTrips
+from pedalake.sinks.table import clustered_by_month
 from pedalake.sinks.warehouse import Warehouse
 
 
@@ -33,40 +34,28 @@ class RideStore:
 
     def merge(self, trips: DataFrame, batch: str) -> None:
         """Insert, update and delete by ride id in one atomic step, rewriting only the files that hold those rides."""
-        if not self.table.exists():
-            self.table.replace(self._winners(trips), batch)
-            return
-        self.table.rewrite(
-            lambda stored: with_keys(stored, _ride_ids(trips)),
-            lambda old: self._winners(old.select(*TRIP_COLUMNS).unionByName(trips)),
-            batch,
-        )
+        self.table.merge(trips, ["ride_id"], self._winners, batch)
 
     def merge_loads(self, raw: RawTrips) -> None:
         """Merge each bronze load that the table doesn't hold yet, oldest first."""
-        for load in list_loads(raw):
+        for load in list_loads(*raw):
             if load.name not in self.table.batches():
-                self.merge(conform(load.rows(raw)), load.name)
+                self.merge(conform(raw.where(load.holds_row())), load.name)
         if not self.table.exists():
             self.merge(conform(raw), "empty bronze")
 
     def pending_changes(self, trips: DataFrame) -> DataFrame:
         """What merging ``trips`` would do: the silver rows of their rides before (weight -1) and after (weight 1)."""
         stored = self.table.read().select(*TRIP_COLUMNS) if self.table.exists() else trips.limit(0)
-        before = with_keys(stored, _ride_ids(trips))
+        before = with_keys(stored, trips.select("ride_id").distinct())
         leaving = valid_trips(before, self.rules).withColumn("weight", F.lit(-1))
         entering = valid_trips(latest_copies(before.unionByName(trips)), self.rules).withColumn("weight", F.lit(1))
         return leaving.unionByName(entering)
 
     def _winners(self, trips: DataFrame) -> DataFrame:
-        """Files are clustered by month, as loads are, so that the next merge touches few. Spark splits big months."""
         bookkeeping = {
             "is_deleted": ~self.rules.accepts(),
             "start_month": month_start("started_at"),
             "end_month": month_start("ended_at"),
         }
-        return with_flags(latest_copies(trips)).withColumns(bookkeeping).hint("rebalance", "start_month")
-
-
-def _ride_ids(trips: DataFrame) -> DataFrame:
-    return trips.select("ride_id").distinct()
+        return clustered_by_month(with_flags(latest_copies(trips)), "started_at").withColumns(bookkeeping)

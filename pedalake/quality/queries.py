@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pedalake.models.conform import conform
 from pedalake.models.gold import MART_INPUT_COLUMNS, MARTS
-from pedalake.models.queries import dedup_latest_ride, load_silver
+from pedalake.models.queries import dedup_latest_ride
+from pedalake.models.silver import load_silver
 from pedalake.operators.joins import union_all
 from pedalake.quality import accounting, expectations, profiles, suites
 from pedalake.schemas import LEGACY

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 LINEAGE_COLUMNS = ["source_file", "ingestion_timestamp", "schema_era"]
@@ -116,3 +116,6 @@ class RawTrips(NamedTuple):
 
     def by_era(self) -> list[tuple[Era, DataFrame]]:
         return list(zip(ERAS, self))
+
+    def where(self, condition: Column) -> "RawTrips":
+        return RawTrips(*(rows.where(condition) for rows in self))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pedalake.files import SharedPath, input_locations, literal_path, location_of
+from pedalake.functions.calendar import month_start
+from pedalake.operators.joins import with_keys
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,17 @@ class Table:
             widened = StructType(known.fields + [column for column in rows.schema if column.name not in known.names])
             self._write(version, rows, widened, version.paths, batches)
 
+    def merge(self, rows: DataFrame, keys: list[str], combine: Callable[[DataFrame], DataFrame], *batches: str) -> None:
+        """Upsert by key. ``combine`` gets new and stored rows together and resolves those with equal keys."""
+        if not self.exists():
+            self.replace(combine(rows), *batches)
+            return
+        self.rewrite(
+            lambda stored: with_keys(stored, rows.select(*keys).distinct()),
+            lambda old: combine(old.select(*rows.columns).unionByName(rows)),
+            *batches,
+        )
+
     def rewrite(
         self, affected: Callable[[DataFrame], DataFrame], revise: Callable[[DataFrame], DataFrame], *batches: str
     ) -> None:
@@ -119,5 +132,10 @@ class Table:
         return _Version(**json.loads(SharedPath(self.spark, f"{folder}/{max(names)}").read_text()))
 
 
+def clustered_by_month(rows: DataFrame, time: str) -> DataFrame:
+    """Arrange for files that each hold few months, so that later changes touch few. Spark splits large months."""
+    return rows.withColumn("_month", month_start(time)).hint("rebalance", "_month").drop("_month")
+
+
 def _holds(version: _Version, batches: tuple[str, ...]) -> bool:
     return bool(batches) and all(batch in version.batches for batch in batches)

@@ -1,11 +1,17 @@
 """A target for jobs: one folder with the landing files and all namespaces of tables."""
 
+import json
+import logging
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalake.files import SharedPath
 from pedalake.session import concurrently, scratch_folder, use_utc
 from pedalake.sinks.table import Table
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Tables live at ``<root>/<namespace>/<name>``; both come into being with the first write."""
@@ -28,6 +34,15 @@ class Warehouse:
         """Replace several independent tables side by side, and return them as stored."""
         return dict(zip(tables, concurrently(self.spark, lambda name: self.table(name).replace(tables[name]), tables)))
 
+    def report(self, name: str, **figures: float | None) -> None:
+        """Log a job's figures of merit and keep them as a new JSON file under ``reports/<name>``."""
+        log.info("%s: %s", name, figures)
+        SharedPath(self.spark, self.folder(f"reports/{name}/{_now()}.json")).create_text(json.dumps(figures))
+
+    def model_folder(self, name: str) -> str:
+        """A new folder under ``models/<name>`` for a fitted model, so that earlier fits stay available."""
+        return self.folder(f"models/{name}/{_now()}")
+
     def folder(self, name: str) -> str:
         """A place for things that aren't tables: landing files, fitted models, stream progress."""
         return f"{self.root}/{name}"
@@ -35,3 +50,7 @@ class Warehouse:
     def isolated(self, name: str) -> "Warehouse":
         """A warehouse with namespaces of its own, for builds that must not touch this one's tables."""
         return Warehouse(self.spark, self.folder(f"targets/{name}"))
+
+
+def _now() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
