@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalake.functions.calendar import DAY_SECONDS
-from pedalake.learning.features import HOLDOUT_START, flag, route_features, starts_before, time_features, with_vector
+from pedalake.learning.features import (
+    HOLDOUT_START,
+    flag,
+    linear_score,
+    route_features,
+    starts_before,
+    time_features,
+    with_vector,
+)
 from pedalake.models.silver import eligible
 from pedalake.session import materialize
 from pedalake.sinks.warehouse import Warehouse
@@ -28,20 +36,21 @@ def predict_durations(silver: DataFrame, warehouse: Warehouse, holdout_start: da
     examples = eligible(silver).select(
         "ride_id",
         F.col("trip_duration_seconds").alias("actual_seconds"),
+        F.log("trip_duration_seconds").alias("label"),
         inputs.alias("inputs"),
         starts_before(holdout_start).alias("is_training"),
     )
-    examples = with_vector(materialize(examples))
+    examples = materialize(examples)
     training, held_out = examples.where("is_training"), examples.where("NOT is_training")
 
     median = training.agg(F.percentile_approx("actual_seconds", 0.5)).first()[0]
     if median is None:
         return held_out.select("ride_id", "actual_seconds", F.lit(_TYPICAL_SECONDS).alias("predicted_seconds"))
-    model = LinearRegression(solver="normal", regParam=1e-6).fit(training.withColumn("label", F.log("actual_seconds")))
+    model = LinearRegression(solver="normal", regParam=1e-6).fit(with_vector(training))
     model.save(warehouse.model_folder(NAME))
 
-    seconds = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(DAY_SECONDS))
-    scored = model.transform(held_out).select("ride_id", "actual_seconds", seconds.alias("predicted_seconds"))
+    seconds = F.least(F.greatest(F.exp(linear_score(model)), F.lit(1.0)), F.lit(DAY_SECONDS))
+    scored = held_out.select("ride_id", "actual_seconds", seconds.alias("predicted_seconds"))
     errors = scored.agg(
         F.count("*").alias("trips"),
         F.avg(F.abs(F.col("actual_seconds") - F.col("predicted_seconds"))).alias("mean_absolute_error"),

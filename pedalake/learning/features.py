@@ -2,8 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,12 @@ def with_vector(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("inputs"))
 
 
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A fitted model's weighted sum of ``inputs`` as a plain expression, which Spark compiles with the rest."""
+    weights = enumerate(model.coefficients.toArray().tolist())
+    return sum((F.col("inputs")[place] * weight for place, weight in weights), F.lit(model.intercept))
+
+
 def classify(training: DataFrame, scored: DataFrame, model_folder: str, penalty: float) -> DataFrame:
     """Fit and save a logistic regression of ``label`` on ``inputs``, and add its ``chance`` to the scored rows.
 
@@ -55,7 +62,7 @@ def classify(training: DataFrame, scored: DataFrame, model_folder: str, penalty:
         return scored.withColumn("chance", F.lit(0.5))
     model = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(with_vector(training))
     model.save(model_folder)
-    return model.transform(with_vector(scored)).select(*scored.columns, vector_to_array("probability")[1].alias("chance"))
+    return scored.withColumn("chance", 1 / (1 + F.exp(-linear_score(model))))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
