@@ -16,7 +16,7 @@ from pedalake.functions.geo import EARTH_RADIUS_KM, SERVICE_AREA, Area
 from pedalake.models.gold import STATION_DAY
 from pedalake.operators.joins import union_all
 from pedalake.operators.transport import short_plan
-from pedalake.session import materialize, materialize_measured
+from pedalake.session import materialize, materialize_measured, task_count
 
 _MOVES = "activity_date date, from_station_id string, to_station_id string, bikes bigint, distance_km double"
 
@@ -63,10 +63,8 @@ def _left_over(districts: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _plan_districts(districts: DataFrame) -> DataFrame:
-    # Planning costs far more than the rows' size suggests, so the partitions must not be coalesced.
-    spark = districts.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    groups = districts.repartition(tasks, "activity_date", "district").groupBy("activity_date", "district")
+    keys = ["activity_date", "district"]
+    groups = districts.repartition(task_count(districts.sparkSession), *keys).groupBy(*keys)
     members = F.sort_array(F.collect_list(F.struct("station_id", "lat", "lng", "surplus"))).alias("members")
     return groups.agg(members).mapInArrow(_plan_batches, _MOVES)
 

@@ -26,11 +26,12 @@ def busiest(routes: DataFrame, count: int = 20) -> DataFrame:
 def top_destinations(silver: DataFrame, count: int = 5) -> DataFrame:
     """Each station's most frequent destinations, with their share of all its departures."""
     routes = trips_per_route(silver)
-    departures = F.sum("trip_count").over(Window.partitionBy("start_station_id"))
-    shares = routes.withColumn("trip_share", F.col("trip_count") / departures)
+    departures = routes.groupBy("start_station_id").agg(F.sum("trip_count").alias("departures"))
     order = [F.desc("trip_count"), F.asc("end_station_id")]
-    top = top_per_group(shares, ["start_station_id"], order, count, "destination_rank")
-    return top.select("start_station_id", "destination_rank", "end_station_id", "trip_count", "trip_share")
+    top = top_per_group(routes, ["start_station_id"], order, count, "destination_rank")
+    share = (F.col("trip_count") / F.col("departures")).alias("trip_share")
+    ranked = top.join(departures, "start_station_id")
+    return ranked.select("start_station_id", "destination_rank", "end_station_id", "trip_count", share)
 
 
 def pair_imbalance(silver: DataFrame) -> DataFrame:

@@ -5,18 +5,24 @@ Job code goes through the session's Hadoop file systems. Tasks have no JVM handl
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+# Options for file streams. Without the first, Spark ignores a late file that kept an old modification time. Without
+# the second, one file name with a glob character makes it read the other files of that batch twice.
+EVERY_FILE_ONCE = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+
 
 class SharedPath:
     """A file or folder on any file system that the Spark session can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -32,6 +38,26 @@ class SharedPath:
     def child_names(self) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def row_group_sizes(self, max_files: int) -> list[int] | None:
+        """The compressed sizes of a Parquet table's row groups; None if it has subfolders or over ``max_files``."""
+        listing = self._fs.listStatus(self._path)
+        if len(listing) > max_files or any(status.isDirectory() for status in listing):
+            return None
+        reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        files = [status for status in listing if not status.getPath().getName().startswith(("_", "."))]
+        footers = [reader.readFooter(self._fs.getConf(), status) for status in files]
+        return [group.getCompressedSize() for footer in footers for group in footer.getBlocks().toArray()]
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a folder with a name of its own inside this one, and remove it again afterwards."""
+        child = self._path.suffix(f"/{uuid.uuid4().hex}")
+        self._fs.mkdirs(child)
+        try:
+            yield self._fs.makeQualified(child).toString()
+        finally:
+            self._fs.delete(child, True)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -3,7 +3,7 @@
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pedalake.ingest.headers import audit_headers, expected_header
@@ -94,7 +94,13 @@ def only_sources(landing: Landing, files: DataFrame) -> Landing:
 
 def load_all_files(landing: Landing, bronze: Bronze, run_time: datetime) -> RawTrips:
     """Append every landing file to its era's table, whether or not it was loaded before; return the stored rows."""
-    concurrently(bronze.spark, lambda era: bronze.append(era, read_era(landing, era, run_time)), ERAS)
+
+    def load(era: Era) -> None:
+        written = Observation()
+        bronze.append(era, read_era(landing, era, run_time).observe(written, F.count("*").alias("rows")))
+        log.info("%s: appended %d rows", era.name, written.get["rows"])
+
+    concurrently(bronze.spark, load, ERAS)
     return RawTrips(*(rows.where(F.col("ingestion_timestamp") == _as_text(run_time)) for rows in bronze.raw_trips()))
 
 

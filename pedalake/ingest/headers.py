@@ -15,6 +15,10 @@ AUDIT_TABLE = "reports.header_audit"
 log = logging.getLogger(__name__)
 
 
+class WrongHeaders(Exception):
+    """Some landing files don't name their era's columns in order."""
+
+
 def expected_header(extra_columns: tuple[str, ...] = ()) -> Column:
     """The normalized header that a file of the row's schema_era should have."""
     lines = [F.when(F.col("schema_era") == era.name, ",".join(era.header + extra_columns)) for era in ERAS]
@@ -33,9 +37,12 @@ def mismatches_per_era(audit: DataFrame) -> DataFrame:
     return audit.groupBy("schema_era").agg(*counts)
 
 
-def publish_audit(landing: Landing, warehouse: Warehouse) -> DataFrame:
-    """Store the audit, log its outcome per era and return it."""
+def publish_audit(landing: Landing, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Store the audit, log its outcome per era and return it. If ``strict``, a wrong header is an error."""
     audit = warehouse.table(AUDIT_TABLE).replace(audit_headers(landing))
-    for era, checked, wrong in mismatches_per_era(audit).collect():
+    totals = mismatches_per_era(audit).collect()
+    for era, checked, wrong in totals:
         log.log(logging.WARNING if wrong else logging.INFO, "%s: %d of %d headers are wrong", era, wrong, checked)
+    if strict and any(era.mismatches for era in totals):
+        raise WrongHeaders(f"Some headers are wrong; see {AUDIT_TABLE}")
     return audit

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pedalake.files import publish_file, task_filesystem
+from pedalake.files import SharedPath, publish_file, task_filesystem
 from pedalake.ingest.archives import PUBLISHED, SKIPPED_TABLE, Publication, is_taken, route_entries, skipped_archives
 from pedalake.operators.sequences import running_totals
-from pedalake.session import materialize, scratch_folder
+from pedalake.session import materialize, task_count
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.landing import month_file_path
 from pedalake.sources.zips import CsvContent
@@ -38,10 +38,10 @@ def land_archives(archives: DataFrame, warehouse: Warehouse, published: Publicat
 
     Returns one row per written file.
     """
-    pieces = as_pieces(scratch_folder(warehouse.spark, "pieces"))
-    routed = materialize(route_entries(archives, pieces, published))
-    months = write_month_files(routed.where(is_taken()), warehouse.folder(LANDING_FOLDER))
-    return warehouse.replace_all({MONTHS_TABLE: months, SKIPPED_TABLE: skipped_archives(routed)})[MONTHS_TABLE]
+    with SharedPath(warehouse.spark, warehouse.folder("work")).temporary_child() as pieces:
+        routed = materialize(route_entries(archives, as_pieces(pieces), published))
+        months = write_month_files(routed.where(is_taken()), warehouse.folder(LANDING_FOLDER))
+        return warehouse.replace_all({MONTHS_TABLE: months, SKIPPED_TABLE: skipped_archives(routed)})[MONTHS_TABLE]
 
 
 def month_records(archives: DataFrame, published: Publication = PUBLISHED) -> DataFrame:
@@ -93,8 +93,7 @@ def write_month_files(members: DataFrame, landing_root: str) -> DataFrame:
         months = [_write_month(landing_root, key, group) for key, group in groupby(rows, itemgetter("month_key"))]
         yield pa.RecordBatch.from_pylist(months, arrow_schema)
 
-    # The rows are tiny but stand for large files, so the number of tasks mustn't follow the shuffle's size.
-    by_month = members.repartition(members.sparkSession.sparkContext.defaultParallelism, "month_key")
+    by_month = members.repartition(task_count(members.sparkSession), "month_key")
     ordered = by_month.sortWithinPartitions("month_key", "archive_name", "member_path")
     return ordered.select("month_key", "header", "record_count", "piece").mapInArrow(write, schema)
 

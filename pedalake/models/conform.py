@@ -19,9 +19,12 @@ _COORDINATES = {
 }
 
 
-def legacy_ride_id() -> Column:
-    """The id made up for a legacy row, which has none. It is null if the bike or the start time is."""
-    return F.concat(F.lit("legacy"), "bikeid", "starttime")
+def legacy_ride_id(separator: str = "") -> Column:
+    """The id made up for a legacy row, which has none. It is null if the bike or the start time is.
+
+    Existing ids have no separator, so bike 7 on 11/5/2015 and bike 71 on 1/5/2015 can share one.
+    """
+    return F.concat(F.lit("legacy"), "bikeid", F.lit(separator), "starttime")
 
 
 def legacy_duration() -> Column:
@@ -29,12 +32,12 @@ def legacy_duration() -> Column:
     return F.col("tripduration").try_cast("bigint")
 
 
-def conform_legacy(raw: DataFrame) -> DataFrame:
+def conform_legacy(raw: DataFrame, id_separator: str = "") -> DataFrame:
     """Type legacy rows. Unknown user types are kept in lower case."""
     known_types = [F.when(F.col("usertype") == old, new) for old, new in LEGACY_RIDER_TYPES.items()]
     return _as_trips(
         raw,
-        ride_id=legacy_ride_id(),
+        ride_id=legacy_ride_id(id_separator),
         rideable_type=F.lit(None).cast("string"),
         started_at=legacy_time(F.col("starttime")),
         ended_at=legacy_time(F.col("stoptime")),
@@ -45,23 +48,26 @@ def conform_legacy(raw: DataFrame) -> DataFrame:
     )
 
 
-def conform_current(raw: DataFrame) -> DataFrame:
-    """Type current rows. The duration reads the times leniently, so it may be known where a time is null."""
-    start, end = F.col("started_at"), F.col("ended_at")
+def conform_current(raw: DataFrame, lenient_times: bool = False) -> DataFrame:
+    """Type current rows. The duration reads any ISO 8601 times, so it may be known where a time is null.
+
+    The times themselves must have the publisher's usual format, unless ``lenient_times`` is set.
+    """
+    usual = {name: current_time(F.col(name)) for name in ("started_at", "ended_at")}
+    readable = {name: F.coalesce(time, iso_time(F.col(name))) for name, time in usual.items()}
     return _as_trips(
         raw,
-        started_at=current_time(start),
-        ended_at=current_time(end),
-        trip_duration_seconds=whole_seconds_between(iso_time(start), iso_time(end)),
+        **(readable if lenient_times else usual),
+        trip_duration_seconds=whole_seconds_between(readable["started_at"], readable["ended_at"]),
         rider_type=F.col("member_casual"),
         bike_id=F.lit(None).cast("string"),
         **{name: decimal_number(F.col(name)) for name in _COORDINATES},
     )
 
 
-def conform(raw: RawTrips) -> DataFrame:
+def conform(raw: RawTrips, id_separator: str = "", lenient_times: bool = False) -> DataFrame:
     """All rows of both eras in the trip schema, repeats included."""
-    return conform_current(raw.current).unionByName(conform_legacy(raw.legacy))
+    return conform_current(raw.current, lenient_times).unionByName(conform_legacy(raw.legacy, id_separator))
 
 
 def _as_trips(raw: DataFrame, **derived: Column) -> DataFrame:

@@ -18,9 +18,16 @@ def publish_silver(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.table(SILVER_TABLE).replace(silver)
 
 
-def publish_mart(name: str, warehouse: Warehouse) -> DataFrame:
-    """Replace one of ``MARTS`` in the gold namespace, from the stored silver table, and return it as stored."""
-    return warehouse.table(f"gold.{name}").replace(MARTS[name](warehouse.table(SILVER_TABLE).read()))
+def publish_mart(name: str, warehouse: Warehouse, as_view: bool = False) -> DataFrame:
+    """Replace one of ``MARTS`` in the gold namespace, from the stored silver table, and return it as stored.
+
+    With ``as_view`` nothing is stored: the mart becomes a view of this session that is computed when it is read.
+    """
+    mart = MARTS[name](warehouse.table(SILVER_TABLE).read())
+    if as_view:
+        mart.createOrReplaceTempView(name)
+        return warehouse.spark.table(name)
+    return warehouse.table(f"gold.{name}").replace(mart)
 
 
 def publish_with_quarantine(raw: RawTrips, warehouse: Warehouse, rules: SilverRules = DEFAULT_RULES) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalake.models.gold import MARTS
-from pedalake.models.publish import publish_mart, publish_silver
+from pedalake.models.publish import SILVER_TABLE, publish_mart, publish_silver
 from pedalake.models.silver import DEFAULT_RULES, SilverRules, build_silver
 from pedalake.quality.expectations import DataTest, run_tests
 from pedalake.quality.suites import mart_tests, silver_tests
@@ -17,6 +17,7 @@ from pedalake.session import concurrently, report_frame
 from pedalake.sinks.warehouse import Warehouse
 
 SILVER_MODEL = "silver_trips"
+MODEL_TABLES = {SILVER_MODEL: SILVER_TABLE} | {name: f"gold.{name}" for name in MARTS}
 TEST_REPORT_TABLE = "reports.data_tests"
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,7 @@ class Target:
 PROD = Target("prod")
 DEV = Target("dev", isolated=True)
 CI = Target("ci", isolated=True, source_file_contains="202401")
+TARGETS = {target.name: target for target in (PROD, DEV, CI)}
 
 
 class BuildFailed(Exception):
@@ -107,7 +109,7 @@ def build_models(
     warehouse = target.within(warehouse)
     spark = warehouse.spark
     silver = publish_silver(target.slice(build_silver(raw, rules)), warehouse)
-    suites = {SILVER_MODEL: silver_tests(run_time)} | mart_tests(silver)
+    suites = _suites(silver, run_time)
 
     def publish_marts() -> dict[str, DataFrame]:
         return dict(zip(MARTS, concurrently(spark, lambda name: publish_mart(name, warehouse), MARTS)))
@@ -129,6 +131,18 @@ def build_models(
     return report
 
 
+def stored_violations(warehouse: Warehouse, model: str, test_name: str, column: str, run_time: datetime) -> DataFrame:
+    """The rows of a published model that fail one of its tests."""
+    for test in _suites(warehouse.table(SILVER_TABLE).read(), run_time)[model]:
+        if (test.name, test.column) == (test_name, column):
+            return test.violations(warehouse.table(MODEL_TABLES[model]).read())
+    raise ValueError(f"{model} has no {test_name} test on {column}")
+
+
+def _suites(silver: DataFrame, run_time: datetime) -> dict[str, list[DataTest]]:
+    return {SILVER_MODEL: silver_tests(run_time)} | mart_tests(silver)
+
+
 def _outcome(model: str, stored: DataFrame, tests: list[DataTest]) -> ModelOutcome:
     results = run_tests(stored, tests).select("test_name", "column_name", "failures").collect()
     return ModelOutcome(model, stored.count(), sorted(map(tuple, results)))

@@ -10,9 +10,7 @@ from pedalake.ingest.archives import PUBLISHED, Publication
 from pedalake.ingest.bronze import Bronze, read_era
 from pedalake.ingest.headers import publish_audit
 from pedalake.ingest.month_files import LANDING_FOLDER, land_archives
-from pedalake.models.gold import MARTS
-from pedalake.models.publish import SILVER_TABLE
-from pedalake.plans.build import SILVER_MODEL, BuildReport, ModelOutcome, build_models
+from pedalake.plans.build import MODEL_TABLES, BuildReport, ModelOutcome, build_models
 from pedalake.schemas import CURRENT, ERAS, LEGACY, Era
 from pedalake.session import concurrently
 from pedalake.sinks.warehouse import Warehouse
@@ -24,15 +22,22 @@ class DailyRefresh:
 
     Each finished step leaves a marker in the warehouse. The bronze appends also record the run in the tables
     themselves, which covers a stop between an append and its marker; all other steps merely replace their output.
+    With ``strict_headers``, a wrong header ends the run before anything is loaded.
     """
 
     def __init__(
-        self, archives: DataFrame, warehouse: Warehouse, run_time: datetime, published: Publication = PUBLISHED
+        self,
+        archives: DataFrame,
+        warehouse: Warehouse,
+        run_time: datetime,
+        published: Publication = PUBLISHED,
+        strict_headers: bool = False,
     ):
         self.archives = archives
         self.warehouse = warehouse
         self.run_time = run_time
         self.published = published
+        self.strict_headers = strict_headers
         self.run_id = f"run-{run_time.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
         self.bronze = Bronze(warehouse)
         self.landing = LandingFolder.at(warehouse.spark, warehouse.folder(LANDING_FOLDER))
@@ -44,9 +49,9 @@ class DailyRefresh:
         """
         steps = {
             "land": self._land,
+            "audit_headers": self._audit_headers,
             "append_legacy": lambda: self._append(LEGACY),
             "append_current": lambda: self._append(CURRENT),
-            "audit_headers": self._audit_headers,
             "transform": self._transform,
         }
         if stop_after is not None and stop_after not in steps:
@@ -63,8 +68,7 @@ class DailyRefresh:
     def stored_sizes(self) -> dict[str, int]:
         """The number of landing files, and the number of rows that each table holds now."""
         tables = {era.table_name: self.bronze.table(era) for era in ERAS}
-        tables[SILVER_MODEL] = self.warehouse.table(SILVER_TABLE)
-        tables |= {name: self.warehouse.table(f"gold.{name}") for name in MARTS}
+        tables |= {model: self.warehouse.table(name) for model, name in MODEL_TABLES.items()}
         counts = concurrently(self.warehouse.spark, lambda table: table.read().count(), tables.values())
         return {"landing": self.landing.file_count()} | dict(zip(tables, counts))
 
@@ -75,7 +79,7 @@ class DailyRefresh:
         self.bronze.append(era, read_era(self.landing, era, self.run_time), self.run_id)
 
     def _audit_headers(self) -> None:
-        publish_audit(self.landing, self.warehouse)
+        publish_audit(self.landing, self.warehouse, self.strict_headers)
 
     def _transform(self) -> list[ModelOutcome]:
         return build_models(self.bronze.raw_trips(), self.warehouse, self.run_time).outcomes

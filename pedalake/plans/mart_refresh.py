@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalake.functions.calendar import month_start
+from pedalake.models.conform import conform
 from pedalake.models.gold import MART_INPUT_COLUMNS, MARTS
 from pedalake.models.silver import eligible
 from pedalake.operators.joins import with_keys, without_keys
+from pedalake.plans.loads import list_loads
 from pedalake.plans.ride_store import RideStore
-from pedalake.schemas import NAMED_ROUTE
+from pedalake.schemas import NAMED_ROUTE, RawTrips
 from pedalake.session import concurrently
 from pedalake.sinks.table import Table, clustered_by_month
 from pedalake.sinks.warehouse import Warehouse
@@ -42,6 +44,14 @@ class IncrementalMarts:
             self.warehouse.spark, lambda name: self.mart(name).replace(_laid_out(name, MARTS[name](silver)), batch), MARTS
         )
 
+    def apply_loads(self, raw: RawTrips) -> None:
+        """Apply each bronze load that some mart doesn't hold yet, oldest first. The very first builds the marts."""
+        held = set.intersection(*(self.mart(name).batches() for name in MARTS))
+        for load in list_loads(*raw):
+            if load.name not in held:
+                (self.apply if held else self.build)(conform(raw.where(load.holds_row())), load.name)
+                held.add(load.name)
+
     def apply(self, trips: DataFrame, batch: str) -> None:
         """Merge conformed trips into silver and carry the difference over to each mart.
 

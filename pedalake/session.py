@@ -15,13 +15,16 @@ from pedalake.files import SharedPath, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Recording the Python call site of every column expression would triple the time that it takes to build a plan.
+_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def build_session(app_name: str = "pedalake") -> SparkSession:
-    """A session for the command line. Master, memory and partition counts are left to ``spark-submit``."""
-    return use_utc(SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate())
+def build_session(app_name: str = "pedalake", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session for the jobs. Master, memory and partition counts are left to ``spark-submit`` or ``settings``."""
+    return use_utc(SparkSession.builder.appName(app_name).config(map=_DEFAULTS | (settings or {})).getOrCreate())
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -62,6 +65,11 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return written, observation.get
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use for tiny rows that stand for much work, which Spark would merge into a few by size."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that the tail of one doesn't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -41,6 +41,10 @@ class Table:
         """The table's columns; none before the first write."""
         return StructType.fromJson(self._current().schema).names
 
+    def locations(self) -> list[str]:
+        """The folders and files that hold the table now, for any tool that reads Parquet."""
+        return self._current().paths
+
     def batches(self) -> set[str]:
         """The names of all batches written so far."""
         return set(self._current().batches)

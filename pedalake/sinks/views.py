@@ -1,0 +1,33 @@
+"""Makes a warehouse's tables available to SQL users, as views in the session's catalog."""
+
+from os.path import commonprefix
+
+from pedalake.files import literal_path
+from pedalake.sinks.warehouse import Warehouse
+
+
+def register_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
+    """Point a view such as ``gold.gold_popular_routes`` at each table as it is now, and return the views' names.
+
+    Missing databases are created, and no data is copied. A ``prefix`` such as ``ci_`` keeps targets apart.
+    """
+    views = []
+    for name in warehouse.table_names():
+        database, view = map(_quoted, f"{prefix}{name}".split(".", 1))
+        files = _quoted(_one_pattern(warehouse.table(name).locations()))
+        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        warehouse.spark.sql(
+            f"CREATE OR REPLACE VIEW {database}.{view} AS SELECT * FROM parquet.{files} WITH (mergeSchema = true)"
+        )
+        views.append(f"{prefix}{name}")
+    return views
+
+
+def _one_pattern(locations: list[str]) -> str:
+    shared = commonprefix(locations).rpartition("/")[0]
+    choices = [literal_path(location[len(shared) + 1 :]).replace(",", r"\,") for location in locations]
+    return f"{literal_path(shared)}/{{{','.join(choices)}}}"
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -10,6 +10,8 @@ from pedalake.files import SharedPath
 from pedalake.session import concurrently, scratch_folder, use_utc
 from pedalake.sinks.table import Table
 
+NAMESPACES = ("bronze", "silver", "gold", "quarantine", "recovered", "routed", "reports")
+
 log = logging.getLogger(__name__)
 
 
@@ -27,9 +29,15 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table with a name such as ``gold.gold_popular_routes``."""
-        namespace, table_name = name.split(".")
+        namespace, table_name = name.split(".", 1)
         return Table(self.spark, f"{self.root}/{namespace}/{table_name}")
 
+    def table_names(self) -> list[str]:
+        """The names of the tables that have been written to the namespaces meant for readers."""
+        folders = {namespace: SharedPath(self.spark, self.folder(namespace)) for namespace in NAMESPACES}
+        names = [f"{namespace}.{child}" for namespace, folder in folders.items() for child in folder.child_names()]
+        return sorted(name for name in names if self.table(name).exists())
+
     def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side, and return them as stored."""
         return dict(zip(tables, concurrently(self.spark, lambda name: self.table(name).replace(tables[name]), tables)))

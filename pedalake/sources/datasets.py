@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pedalake.files import literal_path
+from pedalake.files import SharedPath, literal_path
 from pedalake.schemas import ERAS, Era, RawTrips
 from pedalake.session import use_utc
 
 # The moment as of which the named queries run, so that their results can be reproduced.
 AS_OF = datetime(2026, 7, 1, tzinfo=UTC)
 
+ARCHIVES_TABLE = "trip_archives"
 ARCHIVES_SCHEMA = "archive_name string, fetched_at timestamp, zip_bytes binary"
+LANDING_FILES_TABLE = "landing_files"
 LANDING_FILES_SCHEMA = "file_path string, landed_at timestamp, file_text string"
 
 _WORTH_SPREADING_BYTES = 1 << 20
-_ROW_GROUP_BYTES = 32 << 20
+_FEW_FILES = 8
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,23 +37,23 @@ def raw_trips(spark: SparkSession, data_dir: str) -> RawTrips:
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per landed file, with its whole text."""
-    return _read(spark, data_dir, "landing_files", LANDING_FILES_SCHEMA)
+    return _read(spark, data_dir, LANDING_FILES_TABLE, LANDING_FILES_SCHEMA)
 
 
 def trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fetched zip file, with its bytes."""
-    return _read(spark, data_dir, "trip_archives", ARCHIVES_SCHEMA)
+    return _read(spark, data_dir, ARCHIVES_TABLE, ARCHIVES_SCHEMA)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
-    """Scan a table, and deal its rows out if it is too small to have a row group for every core.
+    """Scan a table, and deal its rows out if it comes in so few row groups that most cores would stay idle.
 
-    Parquet splits only between row groups, so such a table would be parsed by one or two tasks. Larger tables
-    are never shuffled here.
+    Parquet splits only between row groups. A table of many files or row groups is never shuffled here.
     """
-    rows = use_utc(spark).read.schema(schema).parquet(literal_path(table_path(data_dir, name)))
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    path = table_path(data_dir, name)
+    rows = use_utc(spark).read.schema(schema).parquet(literal_path(path))
+    groups = SharedPath(spark, path).row_group_sizes(_FEW_FILES)
     cores = spark.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES:
+    if groups and 2 * len(groups) < cores and sum(groups) > _WORTH_SPREADING_BYTES:
         return rows.repartition(cores, F.col("_metadata.row_index"))
     return rows

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from pedalake.files import SharedPath, input_locations, literal_path, publish_file, task_filesystem
+from pedalake.files import EVERY_FILE_ONCE, SharedPath, input_locations, literal_path, publish_file, task_filesystem
 from pedalake.functions.csv_text import is_blank
 from pedalake.operators.joins import join_lookup
 from pedalake.operators.sequences import running_totals
@@ -167,8 +167,7 @@ class LandingFolder(Landing):
         """``records`` as a stream of the files that arrive."""
         years = ",".join(map(str, era.years))
         reader = self.spark.readStream.schema(string_schema(era.columns)).options(header=True, **_CSV_OPTIONS)
-        # Without a long maxFileAge, Spark ignores a late file that kept an old modification time.
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, **EVERY_FILE_ONCE)
         return self._of_era(reader.csv(f"{literal_path(self.root)}/{{{years}}}{NAME_SUFFIX}/*/*.csv"), era)
 
     def only(self, files: DataFrame) -> "LandingFolder":

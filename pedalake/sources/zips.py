@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pedalake.files import literal_path, task_filesystem
+from pedalake.session import materialize, task_count
 
 _ENTRY_COLUMNS = ("archive_name string", "member_path string", "size_bytes bigint", "problem string")
 _DAMAGE = (BadZipFile, EOFError, RuntimeError, ValueError, OverflowError, zlib.error, lzma.LZMAError)
@@ -35,19 +36,37 @@ class CsvContent:
     read: Callable[[Iterator[list[str]]], Iterator[dict]]
 
 
-def archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The zip files of a folder by name and location. Tasks open them in place, so they may exceed 2 GB."""
+def archive_folder(spark: SparkSession, folder: str, bytes_per_task: int = 32 << 20) -> DataFrame:
+    """The zip files of a folder. Tasks open them in place, so they may exceed 2 GB, and share a large one's entries."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(literal_path(folder))
-    return listing.select(F.substring_index("path", "/", -1).alias("archive_name"), F.col("path").alias("location"))
+    return listing.select(
+        F.substring_index("path", "/", -1).alias("archive_name"),
+        F.col("path").alias("location"),
+        (F.floor(F.col("length") / bytes_per_task) + 1).alias("share_count"),
+    )
 
 
 def read_entries(archives: DataFrame, nested: Column | None = None, content: CsvContent | None = None) -> DataFrame:
-    """List the entries of archives that are given by archive_name and either zip_bytes or location.
+    """List the entries of archives that come from ``archive_folder``, or as rows of archive_name and zip_bytes.
 
     Every archive gives a row with a null member_path, whose ``problem`` says why it is unreadable if it is. A
     readable one also gives a row per entry; folders end in a slash, and of equal paths the last counts. An entry
     that matches the archive's ``nested`` pattern and is a readable zip is replaced by its own entries.
     """
+    archives = archives.withColumn("nested", F.lit(None).cast("string") if nested is None else nested)
+    if "zip_bytes" in archives.columns:
+        return _unpack(archives.select("archive_name", "zip_bytes", "nested"), content)
+
+    share = F.explode(F.sequence(F.lit(0), F.col("share_count") - 1)).alias("share")
+    shares = archives.select("archive_name", "location", "nested", share, "share_count")
+    rows = materialize(_unpack(shares.repartition(task_count(archives.sparkSession)), content))
+    verdicts = rows.groupBy("archive_name").agg(F.min("problem").alias("problem"))
+    damaged = verdicts.where(F.col("problem").isNotNull())
+    entries = rows.where(F.col("member_path").isNotNull()).join(damaged, "archive_name", "left_anti")
+    return entries.unionByName(verdicts, allowMissingColumns=True)
+
+
+def _unpack(archives: DataFrame, content: CsvContent | None) -> DataFrame:
     schema = StructType.fromDDL(", ".join(_ENTRY_COLUMNS + (content.columns if content else ())))
     arrow_schema = to_arrow_schema(schema)
 
@@ -55,7 +74,7 @@ def read_entries(archives: DataFrame, nested: Column | None = None, content: Csv
         pending, weight = [], 0
         for batch in batches:
             for archive in zip(*batch.columns):
-                for row in _archive_rows(*(value.as_py() for value in archive), content):
+                for row in _archive_rows(content, *(value.as_py() for value in archive)):
                     pending.append(row)
                     weight += 1 + row.get("record_count", 0)
                     if weight >= _RECORDS_PER_BATCH:
@@ -64,23 +83,21 @@ def read_entries(archives: DataFrame, nested: Column | None = None, content: Csv
         if pending:
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    source = "zip_bytes" if "zip_bytes" in archives.columns else "location"
-    pattern = F.lit(None).cast("string") if nested is None else nested
-    return archives.select("archive_name", source, pattern.alias("nested")).mapInArrow(unpack, schema)
+    return archives.mapInArrow(unpack, schema)
 
 
-def _archive_rows(name: str, source: bytes | str, nested: str | None, content: CsvContent | None) -> Iterator[dict]:
+def _archive_rows(
+    content: CsvContent | None, name: str, source: bytes | str, nested: str | None, share: int = 0, share_count: int = 1
+) -> Iterator[dict]:
     with _open_source(source) as stream:
         try:
-            archive = _open_verified(stream)
+            archive = ZipFile(stream)
+            entries = _verified(archive, _latest_entries(archive)[share::share_count])
         except _DAMAGE as damage:
             yield {"archive_name": name, "problem": f"damaged: {damage}"}
             return
         yield {"archive_name": name}
-        last_place = {path: place for place, (path, _, _) in enumerate(_walk(archive, nested))}
-        for place, (path, holder, entry) in enumerate(_walk(archive, nested)):
-            if place != last_place[path]:
-                continue
+        for path, holder, entry in _walk(archive, entries, nested):
             row = {"archive_name": name, "member_path": path, "size_bytes": entry.file_size}
             if content and path.endswith(".csv"):
                 yield from (row | part for part in content.read(_records(holder, entry)))
@@ -92,35 +109,43 @@ def _open_source(source: bytes | str) -> IO[bytes]:
     if isinstance(source, bytes):
         return io.BytesIO(source)
     filesystem, path = task_filesystem(source)
-    return filesystem.open_input_file(path)
+    return io.BufferedReader(filesystem.open_input_file(path), 1 << 20)
+
+
+def _latest_entries(archive: ZipFile) -> list[ZipInfo]:
+    """The entries from last to first, without those whose path comes again later."""
+    return [entry for entry in reversed(archive.infolist()) if archive.getinfo(entry.filename) is entry]
 
 
-def _open_verified(stream: IO[bytes]) -> ZipFile:
+def _verified(archive: ZipFile, entries: list[ZipInfo]) -> list[ZipInfo]:
     """Check every entry's checksum first, so that a damaged archive adds nothing rather than half its rows."""
-    archive = ZipFile(stream)
-    for entry in archive.infolist():
+    for entry in entries:
         if entry.header_offset < 0:
             raise BadZipFile("An entry lies before the start of the file")
         with archive.open(entry) as member:
             while member.read(1 << 20):
                 pass
-    return archive
+    return entries
 
 
-def _walk(archive: ZipFile, nested: str | None) -> Iterator[tuple[str, ZipFile, ZipInfo]]:
-    for entry in archive.infolist():
+def _walk(archive: ZipFile, entries: list[ZipInfo], nested: str | None) -> Iterator[tuple[str, ZipFile, ZipInfo]]:
+    seen = set()
+    for entry in entries:
         inner = _inner_zip(archive, entry) if nested and re.fullmatch(nested, entry.filename, re.ASCII) else None
-        if inner is None:
-            yield entry.filename, archive, entry
-        else:
-            yield from ((f"{entry.filename}/{member.filename}", inner, member) for member in inner.infolist())
+        prefix, members = (f"{entry.filename}/", _latest_entries(inner)) if inner else ("", [entry])
+        for member in members:
+            if (path := prefix + member.filename) not in seen:
+                seen.add(path)
+                yield path, inner or archive, member
 
 
 def _inner_zip(archive: ZipFile, entry: ZipInfo) -> ZipFile | None:
     try:
-        return _open_verified(io.BytesIO(archive.read(entry)))
+        inner = ZipFile(io.BytesIO(archive.read(entry)))
+        _verified(inner, inner.infolist())
     except _DAMAGE:
         return None
+    return inner
 
 
 def _records(holder: ZipFile, entry: ZipInfo) -> Iterator[list[str]]:

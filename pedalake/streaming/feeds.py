@@ -5,24 +5,28 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pedalake.files import literal_path
+from pedalake.files import EVERY_FILE_ONCE, literal_path
 from pedalake.session import scratch_folder
 
 REPLAY_BATCHES = 3
 
 
-def parquet_stream(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+def parquet_stream(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 0) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder, however old they are."""
+    reader = spark.readStream.schema(schema).options(**EVERY_FILE_ONCE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(literal_path(inbox))
 
 
-def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All of a table as a stream of about that many batches, for catching a streaming job up on history."""
-    spark = rows.sparkSession
-    inbox = scratch_folder(spark, "replay")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
-    file_count = len(spark.read.schema(rows.schema).parquet(literal_path(inbox)).inputFiles())
-    return parquet_stream(spark, inbox, rows.schema, math.ceil(file_count / batches))
+def replay(table: DataFrame, location: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """All of the table stored at ``location`` as a stream of about that many batches, to catch a job up on history.
+
+    Its files are read in place. Only a table of fewer files than batches is first cut into more.
+    """
+    spark = table.sparkSession
+    if len(table.inputFiles()) < batches:
+        location = scratch_folder(spark, "replay")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(location)
+        table = spark.read.schema(table.schema).parquet(literal_path(location))
+    return parquet_stream(spark, location, table.schema, math.ceil(len(table.inputFiles()) / batches))

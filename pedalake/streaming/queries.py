@@ -13,7 +13,7 @@ from pedalake.plans.loads import list_loads
 from pedalake.schemas import CURRENT, ERAS, LEGACY, LINEAGE_COLUMNS, STATION_PAIR, Era, RawTrips
 from pedalake.session import concurrently
 from pedalake.sinks.warehouse import Warehouse
-from pedalake.sources.datasets import landing_files, raw_era, raw_trips, trip_archives
+from pedalake.sources.datasets import ARCHIVES_TABLE, landing_files, raw_era, table_path, trip_archives
 from pedalake.sources.landing import PackedLanding
 from pedalake.streaming.events import BikeSessions, SlidingNetFlow
 from pedalake.streaming.feeds import REPLAY_BATCHES, parquet_stream, replay
@@ -25,7 +25,7 @@ from pedalake.streaming.rides import SilverUpserter, StationHourCounter
 def stream_archives_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack archives as they arrive and keep the month files complete; one row per month file."""
     job = ArchiveLander(Warehouse.scratch(spark))
-    job.catch_up(replay(trip_archives(spark, data_dir)))
+    job.catch_up(replay(trip_archives(spark, data_dir), table_path(data_dir, ARCHIVES_TABLE)))
     return job.months().select("month_key", "member_count", "record_count")
 
 
@@ -50,28 +50,28 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the silver table continuously from both raw tables, and return it."""
     job = SilverUpserter(Warehouse.scratch(spark))
-    job.catch_up(conform(RawTrips(*concurrently(spark, replay, raw_trips(spark, data_dir)))))
+    job.catch_up(conform(RawTrips(*concurrently(spark, lambda era: _replay_era(spark, data_dir, era), ERAS))))
     return job.rides.silver()
 
 
 def stream_station_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly station volumes live as current-era trips and their corrections arrive."""
     job = StationHourCounter(Warehouse.scratch(spark))
-    job.catch_up(conform_current(replay(raw_era(spark, data_dir, CURRENT))))
+    job.catch_up(conform_current(_replay_era(spark, data_dir, CURRENT)))
     return job.counts.read()
 
 
 def stream_sliding_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's net flow over an hour that slides by half an hour, as current-era trips arrive."""
     job = SlidingNetFlow(Warehouse.scratch(spark))
-    job.catch_up(conform_current(replay(raw_era(spark, data_dir, CURRENT))))
+    job.catch_up(conform_current(_replay_era(spark, data_dir, CURRENT)))
     return job.windows.read()
 
 
 def stream_bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bike's spells of continuous use, as legacy trips arrive."""
     job = BikeSessions(Warehouse.scratch(spark))
-    job.catch_up(conform_legacy(replay(raw_era(spark, data_dir, LEGACY))))
+    job.catch_up(conform_legacy(_replay_era(spark, data_dir, LEGACY)))
     return job.sessions.read()
 
 
@@ -83,3 +83,7 @@ def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
         delivery.write.mode("append").parquet(inbox)
         job.catch_up(conform_current(parquet_stream(spark, inbox, raw.schema)))
     return job.summary()
+
+
+def _replay_era(spark: SparkSession, data_dir: str, era: Era) -> DataFrame:
+    return replay(raw_era(spark, data_dir, era), table_path(data_dir, era.table_name))
