@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalake.analytics import fleet, rebalancing, ridership, routes, stations, summaries
 from pedalake.models import gold
+from pedalake.models.publish import publish_silver
 from pedalake.models.queries import silver_trips_keep_incomplete
 from pedalake.models.silver import load_silver
 from pedalake.schemas import LEGACY
@@ -49,6 +50,7 @@ def station_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def undocked_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest station, within a kilometre, to each bike that was left outside a dock."""
     trips = silver_trips_keep_incomplete(spark, data_dir)
+    trips = materialize(trips.select("ride_id", "is_complete_trip", *stations.SIGHTING_COLUMNS))
     return stations.nearest_to_undocked(trips, stations.dimension(trips.where("is_complete_trip")))
 
 
@@ -146,6 +148,7 @@ def approx_distinct_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable one-percent sample of every era and month as the silver table of an isolated target."""
-    table = Warehouse.scratch(spark).isolated("sample").table("silver.silver_trips")
-    sample = table.replace(summaries.stratified_sample(load_silver(spark, data_dir)))
+    warehouse = Warehouse.scratch(spark)
+    silver = publish_silver(load_silver(spark, data_dir), warehouse)
+    sample = publish_silver(summaries.stratified_sample(silver), warehouse.isolated("sample"))
     return sample.select("ride_id", "schema_era", "trip_month", "started_at", "rider_type")

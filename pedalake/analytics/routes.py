@@ -9,17 +9,18 @@ from pedalake.operators.joins import join_lookup
 from pedalake.operators.medians import histogram, with_lower_median
 from pedalake.operators.ranking import top_per_group
 from pedalake.schemas import NAMED_ROUTE, STATION_PAIR
+from pedalake.session import materialize_measured
 
 
 def busiest(routes: DataFrame, count: int = 20) -> DataFrame:
     """The busiest rows of the route mart in a reliable order, ranked and with their share of all trips."""
     order = [F.desc("trip_count"), *map(F.asc_nulls_last, NAMED_ROUTE)]
-    all_trips = routes.agg(F.sum("trip_count")).scalar()
+    routes, seen = materialize_measured(routes, trips=F.sum("trip_count"))
     leaders = routes.orderBy(*order).limit(count)
     return leaders.select(
         F.row_number().over(Window.orderBy(*order)).alias("route_rank"),
         *routes.columns,
-        (F.col("trip_count") / all_trips).alias("trip_share"),
+        (F.col("trip_count") / F.lit(seen["trips"])).alias("trip_share"),
     )
 
 

@@ -12,6 +12,11 @@ from pedalake.operators.joins import join_lookup
 from pedalake.operators.proximity import nearest
 from pedalake.operators.ranking import first_per_group
 from pedalake.quality.expectations import TableTest
+from pedalake.schemas import NAMED_ROUTE
+from pedalake.session import materialize
+
+# All that the station tables read of silver.
+SIGHTING_COLUMNS = [*NAMED_ROUTE, "started_at", "start_lat", "start_lng", "ended_at", "end_lat", "end_lng"]
 
 _STATE = ["station_name", "lat", "lng"]
 
@@ -122,11 +127,11 @@ def idle_gaps(silver: DataFrame, min_idle_days: int = 7) -> DataFrame:
 def nearest_to_undocked(
     trips: DataFrame, stations: DataFrame, radius_m: float = 1000, area: Area = SERVICE_AREA
 ) -> DataFrame:
-    """For each trip without an end station, the nearest one in the ``dimension`` that was in service when it ended."""
+    """For each trip without an end station, the nearest one in the ``dimension`` that was in service at the time."""
     undocked = trips.where(F.col("end_station_id").isNull())
-    points = undocked.selectExpr("ride_id AS point_id", "end_lat AS lat", "end_lng AS lng", "ended_at")
-    places = stations.select(F.col("station_id").alias("place_id"), "lat", "lng", "first_seen", "last_seen")
+    points = materialize(undocked.selectExpr("ride_id AS point_id", "end_lat AS lat", "end_lng AS lng", "ended_at"))
+    places = materialize(stations.selectExpr("station_id AS place_id", "lat", "lng", "first_seen", "last_seen"))
     in_service = F.col("ended_at").between(F.col("first_seen"), F.col("last_seen"))
     found = nearest(points, places, in_service, area, [radius_m / 5, radius_m])
-    matched = undocked.select("ride_id").join(found, F.col("ride_id").eqNullSafe(F.col("point_id")), "left")
+    matched = points.selectExpr("point_id AS ride_id").join(found, F.expr("ride_id <=> point_id"), "left")
     return matched.select("ride_id", F.col("place_id").alias("nearest_station_id"), "distance_m")

@@ -14,8 +14,7 @@ _SKETCHED = ("route", "station", "bike")
 # 2^14 registers take 16 KB at most and have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
-# A stratum is cut into 2^16 lots by the leading bits of its rides' lottery numbers.
-_LOT_BITS = 16
+_LOTTERY_BITS = 48
 
 
 def duration_quantiles(silver: DataFrame, accuracy: int = 5_000) -> DataFrame:
@@ -46,17 +45,21 @@ def distinct_usage(sketches: DataFrame) -> DataFrame:
 def stratified_sample(silver: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
     """Exactly ceil(n/one_in) trips of every era and month: those whose ride ids hash lowest. Adds trip_month.
 
-    Counts per lot show how many trips each lot must give, so only a lot is ever sorted, never a whole stratum.
+    The last winning number lies near one ``one_in``-th of the range, and nearer the larger the stratum. So numbers
+    are counted in lots that halve in width towards that point. Earlier lots win whole, and only the lot in which
+    the quota runs out is sorted. It holds about the square root of the quota.
     """
     stratum = ["schema_era", "trip_month"]
-    lottery = F.xxhash64(F.lit(seed), "ride_id")
-    trips = silver.withColumns(
-        {"trip_month": F.date_format("started_at", "yyyyMM"), "lot": F.shiftright(lottery, 64 - _LOT_BITS)}
-    )
-    lots = trips.groupBy(*stratum, "lot").count()
-    quota = F.ceil(F.sum("count").over(Window.partitionBy(*stratum)) / one_in)
-    in_earlier_lots = F.sum("count").over(so_far(stratum, "lot")) - F.col("count")
-    needed = lots.select(*stratum, "lot", (quota - in_earlier_lots).alias("wanted")).where("wanted > 0")
-    place = F.row_number().over(Window.partitionBy(*stratum, "lot").orderBy(lottery, "ride_id"))
-    drawn = trips.join(needed, [*stratum, "lot"]).withColumn("place", place).where("place <= wanted")
-    return drawn.select(*silver.columns, "trip_month")
+    number = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "ride_id"), 64 - _LOTTERY_BITS)
+    offset = number - 2**_LOTTERY_BITS // one_in
+    lot = (F.signum(offset) * F.ceil(F.log2(F.abs(offset) + 1))).cast("int")
+    trips = silver.withColumns({"trip_month": F.date_format("started_at", "yyyyMM"), "lot": lot})
+
+    lots = trips.groupBy(*stratum, "lot").agg(F.count("*").alias("held"))
+    quota = F.ceil(F.sum("held").over(Window.partitionBy(*stratum)) / one_in)
+    in_earlier_lots = F.sum("held").over(so_far(stratum, "lot")) - F.col("held")
+    winning = materialize(lots.withColumn("wanted", quota - in_earlier_lots).where("wanted > 0"))
+
+    rivals = Window.partitionBy(*stratum, F.when(F.col("wanted") >= F.col("held"), number)).orderBy(number, "ride_id")
+    drawn = trips.join(winning, [*stratum, "lot"]).withColumn("place", F.row_number().over(rivals))
+    return drawn.where("place <= wanted").select(*silver.columns, "trip_month")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalake.ingest import archives, bronze, headers, inventory, month_files, repair
+from pedalake.ingest import archives, bronze, headers, inventory, member_audit, month_files, repair
 from pedalake.operators.joins import union_all
 from pedalake.schemas import CURRENT, LEGACY, NAMED_ROUTE, Era
 from pedalake.session import materialize, scratch_folder
@@ -29,6 +29,16 @@ def archive_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.publish_ledger(routed, Warehouse.scratch(spark))
 
 
+def skipped_archive_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives that give no trips and why, as a list of what to fetch again."""
+    return archives.skipped_archives(archives.route_entries(trip_archives(spark, data_dir)))
+
+
+def suspect_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived CSV files with a wrong header or month, which can't be told any more once they are combined."""
+    return member_audit.suspect_members(trip_archives(spark, data_dir))
+
+
 def combine_month_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's archived CSV pieces as one numbered sequence of records."""
     return month_files.month_records(trip_archives(spark, data_dir))

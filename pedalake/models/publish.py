@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from pedalake.models.conform import conform
 from pedalake.models.gold import MARTS
 from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies, with_flags
 from pedalake.schemas import TRIP_COLUMNS, RawTrips
@@ -33,6 +32,6 @@ def publish_mart(name: str, warehouse: Warehouse, as_view: bool = False) -> Data
 def publish_with_quarantine(raw: RawTrips, warehouse: Warehouse, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
     """Send every ride either to silver or, with all the rules it breaks, to quarantine; return the latter."""
     verdict = {"reasons": rules.reasons(), "accepted": rules.accepts()}
-    judged = materialize(latest_copies(conform(raw)).withColumns(verdict))
+    judged = materialize(latest_copies(rules.conform(raw)).withColumns(verdict))
     publish_silver(with_flags(judged.where("accepted").select(*TRIP_COLUMNS)), warehouse)
     return warehouse.table(REJECTED_TABLE).replace(judged.where("NOT accepted").drop("accepted"))

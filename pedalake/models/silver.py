@@ -33,11 +33,20 @@ _PRECEDENCE = [
 
 @dataclass(frozen=True)
 class SilverRules:
-    """What makes a trip valid. With ``keep_incomplete``, a missing station id is flagged instead of rejected."""
+    """How raw rows are read and what makes a trip valid.
+
+    Three settings save rides that the defaults lose: ``keep_incomplete`` flags a missing station id instead of
+    rejecting it, ``id_separator`` keeps made-up legacy ids apart, and ``lenient_times`` takes any ISO 8601 time.
+    """
 
     area: Area = SERVICE_AREA
     current_era_start: date = date(CURRENT.years.start, 1, 1)
     keep_incomplete: bool = False
+    id_separator: str = ""
+    lenient_times: bool = False
+
+    def conform(self, raw: RawTrips) -> DataFrame:
+        return conform(raw, self.id_separator, self.lenient_times)
 
     def requirements(self) -> dict[str, Column]:
         """What a trip must meet, by the reason given when it doesn't. A null outcome doesn't meet it."""
@@ -86,7 +95,7 @@ def valid_trips(trips: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFra
 
 def build_silver(raw: RawTrips, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
     """Conform, deduplicate, filter and flag both eras, with one shuffle by ride id."""
-    return valid_trips(latest_copies(conform(raw)), rules)
+    return valid_trips(latest_copies(rules.conform(raw)), rules)
 
 
 def load_silver(spark: SparkSession, data_dir: str, rules: SilverRules = DEFAULT_RULES) -> DataFrame:

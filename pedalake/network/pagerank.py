@@ -7,9 +7,10 @@ to one, that is PageRank with dead ends jumping anywhere, and no step needs a gl
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalake.operators.joins import join_lookup
 from pedalake.session import materialize, materialize_measured
 
 _STEPS_PER_CYCLE = 8
@@ -46,8 +47,10 @@ def pagerank(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
 def _links(routes: DataFrame, damping: float) -> DataFrame:
     """What share of its score each station passes to each target, and a link to itself that carries its history."""
-    share = damping * F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("start_station_id"))
-    links = routes.withColumn("share", share).selectExpr(
+    departures = routes.groupBy("start_station_id").agg(F.sum("trip_count").alias("departures"))
+    share = damping * F.col("trip_count") / F.col("departures")
+    shares = join_lookup(routes, departures, ["start_station_id"]).withColumn("share", share)
+    links = shares.selectExpr(
         "stack(3, start_station_id, end_station_id, share, false,"
         " start_station_id, start_station_id, 0D, true,"
         " end_station_id, end_station_id, 0D, true) AS (station_id, target, share, stays)"

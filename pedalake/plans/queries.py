@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalake.ingest.bronze import Bronze, load_new_files
 from pedalake.models.conform import conform
+from pedalake.models.silver import load_silver
 from pedalake.plans import backfill, build, changes
 from pedalake.plans.daily import DailyRefresh
 from pedalake.plans.loads import list_loads
@@ -35,6 +36,11 @@ def ci_month_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.per_model(spark)
 
 
+def silver_ci_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver rows that the pre-merge build works on: those whose winning copy lies in its month's files."""
+    return build.CI.slice(load_silver(spark, data_dir))
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily job from the archives; one row per stored dataset with its size and failed tests."""
     job = DailyRefresh(trip_archives(spark, data_dir), Warehouse.scratch(spark), AS_OF)

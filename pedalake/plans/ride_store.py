@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalake.functions.calendar import month_start
-from pedalake.models.conform import conform
 from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies, valid_trips, with_flags
 from pedalake.operators.joins import with_keys
 from pedalake.plans.loads import list_loads
@@ -40,9 +39,9 @@ class RideStore:
         """Merge each bronze load that the table doesn't hold yet, oldest first."""
         for load in list_loads(*raw):
             if load.name not in self.table.batches():
-                self.merge(conform(raw.where(load.holds_row())), load.name)
+                self.merge(self.rules.conform(raw.where(load.holds_row())), load.name)
         if not self.table.exists():
-            self.merge(conform(raw), "empty bronze")
+            self.merge(self.rules.conform(raw), "empty bronze")
 
     def pending_changes(self, trips: DataFrame) -> DataFrame:
         """What merging ``trips`` would do: the silver rows of their rides before (weight -1) and after (weight 1)."""

@@ -1,10 +1,10 @@
 """Follows rows from bronze to the marts, to expose losses and double counts that tests on single rows can't see."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalake.models.conform import conform, legacy_ride_id
-from pedalake.models.silver import DEFAULT_RULES, SilverRules, eligible, latest_copies, with_flags
+from pedalake.models.conform import legacy_ride_id
+from pedalake.models.silver import DEFAULT_RULES, SilverRules, build_silver, eligible, latest_copies, with_flags
 from pedalake.operators.joins import join_lookup, union_all
 from pedalake.schemas import FACT_COLUMNS, RawTrips
 
@@ -49,7 +49,7 @@ def file_funnel(raw: RawTrips, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
     )
     accepted, too_long = F.col("accepted"), F.col("is_over24hour_trip")
     fates = {"rejected_rows": ~accepted, "over24hour_rows": accepted & too_long, "eligible_rows": accepted & ~too_long}
-    winners = with_flags(latest_copies(conform(raw))).withColumn("accepted", rules.accepts())
+    winners = with_flags(latest_copies(rules.conform(raw))).withColumn("accepted", rules.accepts())
     kept = winners.groupBy("source_file").agg(*[F.count_if(fate).alias(name) for name, fate in fates.items()])
     superseded = (F.col("bronze_rows") - sum(map(F.col, fates))).alias("superseded_rows")
     return loaded.join(kept, "source_file", "left").fillna(0, list(fates)).select(*loaded.columns, superseded, *fates)
@@ -89,3 +89,28 @@ def ride_id_losses(raw_legacy: DataFrame) -> DataFrame:
         (F.col("ride_count") - 1).alias("lost_rides"),
         F.sort_array("bike_ids").alias("bike_ids"),
     )
+
+
+def load_yield(trips: DataFrame) -> DataFrame:
+    """For each day's load, its rows, the rides among them, and how many of those no earlier load had.
+
+    Rows with an unreadable ingestion time are the first load, and rows without a ride id count as one ride.
+    """
+    copies = trips.groupBy("ride_id", F.to_date("ingestion_timestamp").alias("load_date")).count()
+    is_new = F.row_number().over(Window.partitionBy("ride_id").orderBy("load_date")) == 1
+    loads = copies.withColumn("is_new", is_new).groupBy("load_date")
+    return loads.agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("ride_count"), F.count_if("is_new").alias("new_rides")
+    )
+
+
+def compare_rules(raw: RawTrips, proposed: SilverRules, present: SilverRules = DEFAULT_RULES) -> DataFrame:
+    """The size of silver per era and month under two sets of rules, to judge a change before making it."""
+    sides = {"present_trips": present, "proposed_trips": proposed}
+    month = F.date_format("started_at", "yyyyMM").alias("trip_month")
+    trips = union_all(
+        build_silver(raw, rules).select("schema_era", month, F.lit(side).alias("side")) for side, rules in sides.items()
+    )
+    counts = [F.count_if(F.col("side") == side).alias(side) for side in sides]
+    sizes = trips.groupBy("schema_era", "trip_month").agg(*counts)
+    return sizes.withColumn("gained_trips", F.col("proposed_trips") - F.col("present_trips"))

@@ -84,14 +84,14 @@ def failing_rows(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     A row fails a table test if it holds one of the test's violating values, as every copy of a repeated id does.
     """
     row_tests, table_tests = _by_kind(tests)
-    results = []
-    for test in table_tests:
-        holders = join_lookup(rows, test.violations(rows).select(test.column), [test.column], "left_semi")
-        results.append(holders.select("*", *_label(test)))
-    if row_tests:
-        failed = F.array_compact(F.array(*[F.when(test.violated, F.struct(*_label(test))) for test in row_tests]))
-        results.append(rows.select("*", F.inline(failed)))
-    return union_all(results)
+    marked = rows
+    for place, test in enumerate(table_tests):
+        mark = f"_fails_{place}"
+        values = test.violations(rows).select(test.column).distinct().withColumn(mark, F.lit(True))
+        marked = join_lookup(marked, values, [test.column], "left")
+        row_tests.append(RowTest(test.name, test.column, F.col(mark)))
+    failed = F.array(*[F.when(test.violated, F.struct(*_label(test))) for test in row_tests])
+    return marked.select(*rows.columns, F.inline(failed)).where(F.col("test_name").isNotNull())
 
 
 def _by_kind(tests: Sequence[DataTest]) -> tuple[list[RowTest], list[TableTest]]:

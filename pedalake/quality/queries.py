@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pedalake.models.conform import conform
 from pedalake.models.gold import MART_INPUT_COLUMNS, MARTS
 from pedalake.models.queries import dedup_latest_ride
-from pedalake.models.silver import load_silver
+from pedalake.models.silver import SilverRules, load_silver
 from pedalake.operators.joins import union_all
 from pedalake.quality import accounting, expectations, profiles, suites
 from pedalake.schemas import LEGACY
@@ -17,7 +17,15 @@ from pedalake.sources.datasets import AS_OF, raw_era, raw_trips
 
 def silver_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the 12 tests declared for the silver table."""
-    return expectations.run_tests(load_silver(spark, data_dir), suites.silver_tests(AS_OF))
+    tests = suites.silver_tests(AS_OF)
+    return expectations.run_tests(_tested_silver(spark, data_dir, tests), tests)
+
+
+def silver_test_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides behind each failure of a silver test, with the file in which to look for them."""
+    tests = suites.silver_tests(AS_OF)
+    failing = expectations.failing_rows(_tested_silver(spark, data_dir, tests, "source_file"), tests)
+    return failing.select("test_name", "column_name", "ride_id", "source_file")
 
 
 def gold_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +54,16 @@ def source_file_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.file_funnel(raw_trips(spark, data_dir))
 
 
+def bronze_load_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new rides each load brought, which shows how much of it merely repeated earlier ones."""
+    return accounting.load_yield(conform(raw_trips(spark, data_dir)))
+
+
+def relaxed_rules_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that silver would gain per month if legacy ids had a separator and any ISO 8601 time were taken."""
+    return accounting.compare_rules(raw_trips(spark, data_dir), SilverRules(id_separator="@", lenient_times=True))
+
+
 def conflicting_ride_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides for which deduplication chooses between different facts instead of dropping mere repeats."""
     return accounting.conflicting_copies(conform(raw_trips(spark, data_dir)))
@@ -89,6 +107,10 @@ def late_filed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.filing_delays(load_silver(spark, data_dir))
 
 
+def _tested_silver(spark: SparkSession, data_dir: str, tests: list[expectations.DataTest], *extra: str) -> DataFrame:
+    return materialize(load_silver(spark, data_dir).select(*dict.fromkeys(test.column for test in tests), *extra))
+
+
 def _silver_and_marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     silver = materialize(load_silver(spark, data_dir).select(*MART_INPUT_COLUMNS))
     return silver, {name: mart(silver) for name, mart in MARTS.items()}

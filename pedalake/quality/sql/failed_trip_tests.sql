@@ -1,6 +1,7 @@
 -- needs: judged_copies
 -- Every conformed row once per row test, with whether it fails.
 SELECT
+    ride_id,
     source_file,
     copy_no = 1 AND len(reasons) = 0 AS in_silver,
     unnest(

@@ -30,7 +30,11 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 def era_of(file_path: Column | str) -> Column:
     """The era of a landing file; null for a path outside the layout or the known years."""
-    year = F.regexp_extract(file_path, LAYOUT, 1).try_cast("int")
+    return era_of_year(F.regexp_extract(file_path, LAYOUT, 1))
+
+
+def era_of_year(digits: Column) -> Column:
+    year = digits.try_cast("int")
     return F.coalesce(*[F.when(year.between(era.years[0], era.years[-1]), era.name) for era in ERAS])
 
 

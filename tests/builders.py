@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from pedalake.models.silver import with_flags
 from pedalake.schemas import CURRENT, LEGACY, RawTrips
+from pedalake.sources.landing import LandingFolder
 
 LOADS = [f"2026-0{month}-01T06:00:00+00:00" for month in (1, 2, 3)]
 ARRIVED_AT = datetime(2026, 6, 15)
@@ -105,6 +106,11 @@ def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
     return str(folder)
 
 
+def landing_folder(spark, parent: Path, files: dict[str, str]) -> LandingFolder:
+    """The landing folder in ``parent``, with these files added."""
+    return LandingFolder.at(spark, write_files(parent / "landing", files))
+
+
 def write_tables(folder: Path, rows=(), landing: dict | None = None, archives: dict | None = None) -> str:
     """A data folder with all four input tables."""
     for era, era_rows in zip((LEGACY, CURRENT), _by_era(rows)):

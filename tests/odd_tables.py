@@ -107,7 +107,9 @@ def odd_archives(current: list[dict], legacy: list[dict]) -> dict[str, bytes]:
             ("wrap/201501-loose.csv", old),
             ("wrap/more/2_February/g.csv", old),
         ),
-        "2015-tripdata_2.zip": zipped(("01 january/a.csv", old), ("201599-tripdata/a.csv", old)),
+        "2015-tripdata_2.zip": zipped(
+            ("01 january/a.csv", old), ("201599-tripdata/a.csv", old), ("202001-tripdata/a.csv", old)
+        ),
         "2020-tripdata_1.zip": zipped(
             ("wrap/202001-tripdata.zip", month_zip),
             ("202002-tripdata.zip", month_zip[:-30]),
