@@ -6,17 +6,13 @@ from pyspark.sql import functions as F
 from pedalake.analytics.ridership import trip_year
 from pedalake.functions.calendar import DAY_SECONDS, month_start, time_slice
 from pedalake.models.gold import trip_count
-from pedalake.models.silver import eligible, station_events
+from pedalake.models.silver import eligible, station_events, with_known_bike
 from pedalake.operators.balances import daily_extremes
 from pedalake.operators.intervals import overlapping_pairs
 from pedalake.operators.sequences import so_far, with_previous
 from pedalake.schemas import STATION_PAIR
 
 
-def with_known_bike(trips: DataFrame) -> DataFrame:
-    return trips.where(F.col("bike_id").isNotNull())
-
-
 def unreturned_report(trips: DataFrame) -> DataFrame:
     """Per start station and year, the trips that never docked or lasted over 24 hours; needs incomplete trips."""
     undocked, too_long = F.col("end_station_id").isNull(), F.col("is_over24hour_trip")

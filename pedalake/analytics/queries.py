@@ -6,11 +6,11 @@ from pedalake.analytics import fleet, rebalancing, ridership, routes, stations,
 from pedalake.models import gold
 from pedalake.models.publish import publish_silver
 from pedalake.models.queries import silver_trips_keep_incomplete
-from pedalake.models.silver import load_silver
+from pedalake.models.silver import load_silver, silver_with_bikes
 from pedalake.schemas import LEGACY
 from pedalake.session import materialize
 from pedalake.sinks.warehouse import Warehouse
-from pedalake.sources.datasets import raw_era
+from pedalake.sources.datasets import raw_era, raw_trips
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def unreturned_bike_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_bike_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of trips in which one bike is ridden twice at the same time."""
-    return fleet.overlapping_trips(load_silver(spark, data_dir))
+    return fleet.overlapping_trips(silver_with_bikes(raw_trips(spark, data_dir)))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,12 +127,12 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Between which stations staff moved bikes, and how long the bikes were away."""
-    return fleet.relocations(load_silver(spark, data_dir))
+    return fleet.relocations(silver_with_bikes(raw_trips(spark, data_dir)))
 
 
 def bike_monthly_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bike's monthly use and accumulated riding time, for planning maintenance."""
-    return fleet.monthly_utilization(load_silver(spark, data_dir))
+    return fleet.monthly_utilization(silver_with_bikes(raw_trips(spark, data_dir)))
 
 
 def approx_station_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ from pedalake.session import materialize, materialize_measured, task_count
 _MOVES = "activity_date date, from_station_id string, to_station_id string, bikes bigint, distance_km double"
 
 
-def plan_moves(flow: DataFrame, stations: DataFrame, district_size: int = 2_000, area: Area = SERVICE_AREA) -> DataFrame:
+def plan_moves(
+    flow: DataFrame, stations: DataFrame, district_size: int = 2_000, area: Area = SERVICE_AREA
+) -> DataFrame:
     """Moves from stations with spare bikes to those that lack some, until one kind has run out on every date.
 
     ``flow`` has one net_flow per station and date, and ``stations`` is the station dimension.

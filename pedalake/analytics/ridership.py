@@ -96,7 +96,7 @@ def distance_and_speed(silver: DataFrame, too_fast_kmh: float = 40) -> DataFrame
 
 def legacy_demographics(raw_legacy: DataFrame) -> DataFrame:
     """Legacy trips by year, age band and gender, from bronze, since silver carries no personal details."""
-    typed = {"started_at": legacy_time(F.col("starttime")), "trip_duration_seconds": legacy_duration()}
+    typed = {"started_at": legacy_time("starttime"), "trip_duration_seconds": legacy_duration()}
     lines = raw_legacy.select(*LEGACY.columns).distinct().withColumns(typed)
     trips = lines.where(F.col("started_at").isNotNull() & F.col("trip_duration_seconds").between(1, DAY_SECONDS))
     born = F.when(F.col("birth_year").rlike(r"^\d{4}\z"), F.col("birth_year").try_cast("int"))

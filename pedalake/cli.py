@@ -8,23 +8,39 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from pedalake.catalog import named_queries
-from pedalake.ingest.archives import PUBLISHED, Publication
+from pedalake.ingest.archives import PUBLISHED, Publication, publish_ledger
 from pedalake.ingest.bronze import Bronze, load_all_files, load_new_files
 from pedalake.ingest.headers import WrongHeaders, publish_audit
+from pedalake.ingest.inventory import month_inventory
 from pedalake.ingest.month_files import LANDING_FOLDER, land_archives
+from pedalake.ingest.repair import load_with_quarantine
+from pedalake.models.conform import conform
 from pedalake.models.silver import SilverRules
 from pedalake.plans import backfill
 from pedalake.plans.build import MODEL_TABLES, TARGETS, BuildFailed, build_models, stored_violations
 from pedalake.plans.daily import DailyRefresh
 from pedalake.plans.mart_refresh import IncrementalMarts
+from pedalake.schemas import ERAS
 from pedalake.session import build_session
 from pedalake.sinks.views import register_views
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.datasets import raw_trips
 from pedalake.sources.landing import LandingFolder
-from pedalake.sources.zips import archive_folder
-
-_LOADERS = {"new": load_new_files, "all": load_all_files, "republished": backfill.replace_republished}
+from pedalake.sources.zips import archive_folder, archive_stream
+from pedalake.streaming.events import BikeSessions, SlidingNetFlow
+from pedalake.streaming.ingestion import ArchiveLander, BronzeLoader
+from pedalake.streaming.rides import SilverUpserter, StationHourCounter
+
+_LOADERS = {
+    "new": load_new_files,
+    "all": load_all_files,
+    "sound-lines": load_with_quarantine,
+    "republished": backfill.replace_republished,
+}
+_ERAS = {era.name: era for era in ERAS}
+
+# The streaming jobs to which a repeated row does no harm, as following bronze requires.
+_TRIP_JOBS = {job.name: job for job in (SilverUpserter, StationHourCounter, SlidingNetFlow, BikeSessions)}
 
 log = logging.getLogger(__name__)
 
@@ -45,24 +61,34 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _daily(options: argparse.Namespace) -> None:
     """Run the whole job from archives to tested marts. Give the same run time again to resume it."""
     warehouse = _warehouse(options)
-    archives, published = archive_folder(warehouse.spark, options.archives), Publication(last_month=options.last_month)
+    archives = archive_folder(warehouse.spark, options.archives)
     log.info("Daily run of %s", options.run_time.isoformat())
-    DailyRefresh(archives, warehouse, options.run_time, published, options.strict_headers).run().raise_on_failure()
+    job = DailyRefresh(archives, warehouse, options.run_time, _published(options), options.strict_headers)
+    job.run().raise_on_failure()
 
 
 def _land(options: argparse.Namespace) -> None:
     """Unpack a folder of zip archives into one CSV file per month."""
     warehouse = _warehouse(options)
-    archives = archive_folder(warehouse.spark, options.archives)
-    land_archives(archives, warehouse, Publication(last_month=options.last_month))
+    land_archives(archive_folder(warehouse.spark, options.archives), warehouse, _published(options))
+
+
+def _ledger(options: argparse.Namespace) -> None:
+    """Show which of the expected archives have arrived and can be loaded."""
+    warehouse, published = _warehouse(options), _published(options)
+    _deliver(publish_ledger(archive_folder(warehouse.spark, options.archives), warehouse, published), options)
+
+
+def _inventory(options: argparse.Namespace) -> None:
+    """Show the landing folder by month, with the months that are missing."""
+    _deliver(month_inventory(_landing(options), _published(options)).orderBy("month_key"), options)
 
 
 def _load(options: argparse.Namespace) -> None:
     """Audit the landing files' headers and load the files into bronze."""
-    warehouse = _warehouse(options)
-    landing = LandingFolder.at(warehouse.spark, options.landing or warehouse.folder(LANDING_FOLDER))
+    warehouse, landing = _warehouse(options), _landing(options)
     publish_audit(landing, warehouse, options.strict_headers)
-    _LOADERS[options.files](landing, Bronze(warehouse), options.run_time)
+    _LOADERS[options.take](landing, Bronze(warehouse), options.run_time)
 
 
 def _build(options: argparse.Namespace) -> None:
@@ -84,6 +110,32 @@ def _compact(options: argparse.Namespace) -> None:
     backfill.compact(Bronze(_warehouse(options)))
 
 
+def _obsolete(options: argparse.Namespace) -> None:
+    """List the data files that no table uses any more. Nothing is removed."""
+    warehouse = _warehouse(options)
+    for name in warehouse.table_names(internal=True):
+        for location in warehouse.table(name).obsolete_files():
+            print(location)
+
+
+def _follow_archives(options: argparse.Namespace) -> None:
+    """Unpack zip archives as they arrive, and keep the month files complete."""
+    job = ArchiveLander(_warehouse(options), _published(options))
+    job.follow(archive_stream(job.warehouse.spark, options.archives), options.every)
+
+
+def _follow_landing(options: argparse.Namespace) -> None:
+    """Load one era's landing files into bronze as they arrive, each exactly once."""
+    era = _ERAS[options.era]
+    BronzeLoader(_warehouse(options), era).follow(_landing(options).record_stream(era), options.every)
+
+
+def _follow_bronze(options: argparse.Namespace) -> None:
+    """Keep silver or a live mart up to date as bronze grows."""
+    warehouse = _warehouse(options)
+    _TRIP_JOBS[options.job](warehouse).follow(conform(Bronze(warehouse).raw_streams()), options.every)
+
+
 def _violations(options: argparse.Namespace) -> None:
     """Show the rows of a published model that fail one of its data tests."""
     warehouse = TARGETS[options.target].within(_warehouse(options))
@@ -112,6 +164,15 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
+def _landing(options: argparse.Namespace) -> LandingFolder:
+    warehouse = _warehouse(options)
+    return LandingFolder.at(warehouse.spark, options.landing or warehouse.folder(LANDING_FOLDER))
+
+
+def _published(options: argparse.Namespace) -> Publication:
+    return Publication(last_month=options.last_month)
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -133,7 +194,8 @@ def _parser() -> argparse.ArgumentParser:
         "--source": {"help": "folder with the two raw tables, if not the warehouse's bronze"},
         "--run-time": {"type": _time, "default": datetime.now(UTC), "help": "ISO 8601, UTC unless stated; default now"},
         "--last-month": {"default": PUBLISHED.last_month, "help": "the latest month published, as yyyyMM"},
-        "--files": {"choices": _LOADERS, "default": "new", "help": "which landing files to load"},
+        "--take": {"choices": _LOADERS, "default": "new", "help": "which landing files or lines to load"},
+        "--every": {"help": "keep running at an interval such as '5 minutes'; by default, stop when caught up"},
         "--target": {"choices": TARGETS, "default": "prod", "help": "dev and ci are isolated; ci covers one month"},
         "--strict-headers": {"action": "store_true", "help": "load nothing if a header is wrong"},
         "--gated": {"action": "store_true", "help": "leave the marts alone if silver fails a test"},
@@ -142,6 +204,8 @@ def _parser() -> argparse.ArgumentParser:
         "--show": {"type": int, "default": 20, "help": "number of rows to print otherwise"},
         "name": {"choices": named_queries(), "metavar": "NAME", "help": "see the list command"},
         "model": {"choices": MODEL_TABLES},
+        "era": {"choices": _ERAS},
+        "job": {"choices": _TRIP_JOBS},
         "test": {"help": "such as not_null"},
         "column": {"help": "the column tested"},
         "statement": {"help": "Spark SQL"},
@@ -149,10 +213,16 @@ def _parser() -> argparse.ArgumentParser:
     commands: dict[Callable, list[str]] = {
         _daily: ["--archives", "--warehouse", "--run-time", "--last-month", "--strict-headers"],
         _land: ["--archives", "--warehouse", "--last-month"],
-        _load: ["--warehouse", "--landing", "--files", "--run-time", "--strict-headers"],
+        _ledger: ["--archives", "--warehouse", "--last-month", "--output", "--show"],
+        _inventory: ["--warehouse", "--landing", "--last-month", "--output", "--show"],
+        _load: ["--warehouse", "--landing", "--take", "--run-time", "--strict-headers"],
         _build: ["--warehouse", "--source", "--target", "--run-time", "--gated", "--keep-incomplete"],
         _refresh: ["--warehouse"],
         _compact: ["--warehouse"],
+        _obsolete: ["--warehouse"],
+        _follow_archives: ["--archives", "--warehouse", "--last-month", "--every"],
+        _follow_landing: ["era", "--warehouse", "--landing", "--every"],
+        _follow_bronze: ["job", "--warehouse", "--every"],
         _violations: ["model", "test", "column", "--warehouse", "--target", "--run-time", "--output", "--show"],
         _sql: ["statement", "--warehouse", "--output", "--show"],
         _query: ["name", "--data", "--output", "--show"],
@@ -161,7 +231,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pedalake", description="Bike-share trip warehouse on Spark.")
     subparsers = parser.add_subparsers(required=True)
     for run, names in commands.items():
-        command = subparsers.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        word = run.__name__.lstrip("_").replace("_", "-")
+        command = subparsers.add_parser(word, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for name in names:
             command.add_argument(name, **arguments[name])

@@ -12,17 +12,13 @@ from urllib.parse import unquote
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
-# Options for file streams. Without the first, Spark ignores a late file that kept an old modification time. Without
-# the second, one file name with a glob character makes it read the other files of that batch twice.
-EVERY_FILE_ONCE = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
-
 
 class SharedPath:
     """A file or folder on any file system that the Spark session can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -43,7 +39,7 @@ class SharedPath:
         listing = self._fs.listStatus(self._path)
         if len(listing) > max_files or any(status.isDirectory() for status in listing):
             return None
-        reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         files = [status for status in listing if not status.getPath().getName().startswith(("_", "."))]
         footers = [reader.readFooter(self._fs.getConf(), status) for status in files]
         return [group.getCompressedSize() for footer in footers for group in footer.getBlocks().toArray()]

@@ -18,7 +18,7 @@ class Area:
     east: float
 
     def contains(self, lat: str, lng: str) -> Column:
-        return F.col(lat).between(self.south, self.north) & F.col(lng).between(self.west, self.east)
+        return F.expr(f"{lat} BETWEEN {self.south}D AND {self.north}D AND {lng} BETWEEN {self.west}D AND {self.east}D")
 
     def z_order(self, lat: str, lng: str, bits: int = 12) -> Column:
         """A position's place on a space-filling curve through the area; nearby places are mostly nearby positions."""
@@ -37,10 +37,9 @@ SERVICE_AREA = Area(south=40.4, north=41.0, west=-74.3, east=-73.6)
 
 def distance_km(lat: str, lng: str, other_lat: str, other_lng: str) -> Column:
     """Great-circle distance between two positions in degrees, by the haversine formula."""
-    north = F.sin(F.radians(F.col(other_lat) - F.col(lat)) / 2)
-    east = F.sin(F.radians(F.col(other_lng) - F.col(lng)) / 2)
-    haversine = north * north + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * east * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(haversine))
+    north, east = f"sin(radians({other_lat} - {lat}) / 2)", f"sin(radians({other_lng} - {lng}) / 2)"
+    haversine = f"pow({north}, 2) + cos(radians({lat})) * cos(radians({other_lat})) * pow({east}, 2)"
+    return F.expr(f"2 * {EARTH_RADIUS_KM}D * asin(sqrt({haversine}))")
 
 
 def trip_km() -> Column:

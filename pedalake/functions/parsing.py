@@ -1,4 +1,4 @@
-"""Typing of raw text. Unreadable values become null.
+"""Typing of raw text columns, which are given by name. Unreadable values become null.
 
 A pattern first decides whether a text has an accepted shape, and only then is it converted. This is stricter
 than a bare cast and cheaper than trying formats in turn, where every miss throws inside the JVM.
@@ -13,23 +13,30 @@ _LEGACY_MONTH_FIRST = r"^\d\d?/\d\d?/\d{4} (\d\d:\d\d:\d\d|\d\d?:\d\d)\z"
 _CURRENT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,3}\z"
 
 
-def legacy_time(text: Column) -> Column:
+def legacy_time(column: str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` with up to four fraction digits, ``M/d/yyyy HH:mm:ss`` or ``M/d/yyyy H:mm``."""
-    month_first = F.try_to_timestamp(text, F.lit("M/d/yyyy H:mm[:ss]"))
-    iso = F.when(text.rlike(_LEGACY_ISO), text.try_cast("timestamp"))
-    return iso.when(text.rlike(_LEGACY_MONTH_FIRST), month_first)
+    month_first = _if_shaped(column, _LEGACY_MONTH_FIRST, f"try_to_timestamp(`{column}`, 'M/d/yyyy H:mm[:ss]')")
+    return F.coalesce(_cast_if_shaped(column, _LEGACY_ISO, "timestamp"), month_first)
 
 
-def current_time(text: Column) -> Column:
+def current_time(column: str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` with a required fraction of one to three digits."""
-    return F.when(text.rlike(_CURRENT), text.try_cast("timestamp"))
+    return _cast_if_shaped(column, _CURRENT, "timestamp")
 
 
-def iso_time(text: Column) -> Column:
+def iso_time(column: str) -> Column:
     """Any ISO 8601 time that starts with a full date. A bare cast would give ``10:00`` today's date."""
-    return F.when(text.rlike(r"^ *\d{4}-\d\d-\d\d"), text.try_cast("timestamp"))
+    return _cast_if_shaped(column, r"^ *\d{4}-\d\d-\d\d", "timestamp")
 
 
-def decimal_number(text: Column) -> Column:
+def decimal_number(column: str) -> Column:
     """A decimal number, perhaps padded with spaces. A bare cast would also take ``NaN``, ``1d`` and hex."""
-    return F.when(text.rlike(r"^[0-9. eE+-]+\z"), text.try_cast("double"))
+    return _cast_if_shaped(column, r"^[0-9. eE+-]+\z", "double")
+
+
+def _cast_if_shaped(column: str, pattern: str, data_type: str) -> Column:
+    return _if_shaped(column, pattern, f"try_cast(`{column}` AS {data_type})")
+
+
+def _if_shaped(column: str, pattern: str, value: str) -> Column:
+    return F.expr(f"CASE WHEN `{column}` RLIKE r'{pattern}' THEN {value} END")

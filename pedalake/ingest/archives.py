@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalake.functions.calendar import MONTH_LIKE, month_key, month_keys
-from pedalake.session import report_frame
+from pedalake.session import materialize, report_frame
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.zips import CsvContent, read_entries
 
@@ -111,8 +111,9 @@ def load_ledger(routed: DataFrame, published: Publication = PUBLISHED) -> DataFr
     )
 
 
-def publish_ledger(routed: DataFrame, warehouse: Warehouse, published: Publication = PUBLISHED) -> DataFrame:
+def publish_ledger(archives: DataFrame, warehouse: Warehouse, published: Publication = PUBLISHED) -> DataFrame:
     """Store the ledger and the list of skipped archives; return the ledger."""
+    routed = materialize(route_entries(archives, published=published))
     reports = {LEDGER_TABLE: load_ledger(routed, published), SKIPPED_TABLE: skipped_archives(routed)}
     return warehouse.replace_all(reports)[LEDGER_TABLE]
 
@@ -125,5 +126,8 @@ def _month_in_year(path: Column, year: Column) -> Column:
     """The month of the first or else the second path segment. A file's own name counts only for a zip."""
     segments = F.split(path, "/")
     is_zip = F.lower(path).endswith(".zip")
-    keys = [F.when((F.size(segments) > depth + 1) | is_zip, month_key(F.get(segments, depth), year)) for depth in (0, 1)]
-    return F.coalesce(*keys)
+
+    def key_at(depth: int) -> Column:
+        return F.when((F.size(segments) > depth + 1) | is_zip, month_key(F.get(segments, depth), year))
+
+    return F.coalesce(key_at(0), key_at(1))

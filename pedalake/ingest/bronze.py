@@ -43,17 +43,20 @@ class Bronze:
         """The era's rows as of now; none if nothing has been loaded."""
         if not self.table(era).exists():
             return self.spark.createDataFrame([], era.raw_schema).limit(0)
-        stored = self.table(era).read()
-        return stored.toDF(*map(identifier, stored.columns))
+        return _with_identifiers(self.table(era).read())
 
     def raw_trips(self) -> RawTrips:
         return RawTrips(*map(self.read, ERAS))
 
+    def raw_streams(self) -> RawTrips:
+        """Both tables as streams, in which a row may come more than once. A first load must have created them."""
+        return RawTrips(*(_with_identifiers(self.table(era).read_stream()) for era in ERAS))
+
     def append(self, era: Era, rows: DataFrame, *batches: str) -> None:
         self.table(era).append(self._as_stored(era, rows), *batches)
 
-    def replace(self, era: Era, rows: DataFrame) -> None:
-        self.table(era).replace(self._as_stored(era, rows))
+    def reorganize(self, era: Era, rows: DataFrame) -> None:
+        self.table(era).reorganize(self._as_stored(era, rows))
 
     def replace_files(self, era: Era, files: DataFrame, rows: DataFrame) -> None:
         """Swap all rows whose source_file is in ``files`` for ``rows``, in one step."""
@@ -144,5 +147,9 @@ def load_with_added_columns(
     bronze.append(era, with_lineage(landing.only(audit.where(is_wide)).records(era, added), era, run_time))
 
 
+def _with_identifiers(stored: DataFrame) -> DataFrame:
+    return stored.toDF(*map(identifier, stored.columns))
+
+
 def _as_text(run_time: datetime) -> str:
     return run_time.astimezone(UTC).isoformat()

@@ -6,21 +6,22 @@ from pyspark.sql import functions as F
 from pedalake.functions.calendar import leading_digits
 from pedalake.ingest.archives import PUBLISHED, Publication
 from pedalake.session import report_frame
-from pedalake.sources.landing import LAYOUT
+from pedalake.sources.landing import LAYOUT, Landing
 
 
-def month_inventory(packed: DataFrame, published: Publication = PUBLISHED) -> DataFrame:
-    """File counts and sizes for each month that is expected or has a folder, from packed landing files."""
+def month_inventory(landing: Landing, published: Publication = PUBLISHED) -> DataFrame:
+    """File counts and sizes for each month that is expected or has a folder."""
+    files = landing.listing()
     month = leading_digits(F.regexp_extract("file_path", LAYOUT, 2), 6)
-    months = packed.where(month.isNotNull()).groupBy(month.alias("month_key"))
+    months = files.where(month.isNotNull()).groupBy(month.alias("month_key"))
     found = months.agg(
         F.count("*").alias("file_count"),
-        F.sum(F.octet_length("file_text")).alias("total_bytes"),
+        F.sum("size_bytes").alias("total_bytes"),
         F.min("file_path").alias("first_path"),
         F.max("landed_at").alias("last_landed_at"),
     )
     keys = [(key, True) for key in published.months]
-    expected = report_frame(packed.sparkSession, keys, "month_key string, expected boolean")
+    expected = report_frame(files.sparkSession, keys, "month_key string, expected boolean")
     status = F.when(F.col("expected").isNull(), "unexpected").when(F.col("file_count") == 0, "missing")
     both = expected.join(found, "month_key", "full").fillna(0, ["file_count", "total_bytes"])
     return both.select("month_key", status.otherwise("present").alias("status"), *found.columns[1:])

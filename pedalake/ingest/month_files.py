@@ -1,8 +1,8 @@
 """Combines the archived CSV pieces of each month, in order of archive name and member path.
 
 Unzipping, decoding and parsing are spread over all archives. They leave each member's records as a clean piece on
-shared storage, and only the pieces' names are shuffled. A single file can have only one writer, but that task
-just copies bytes in constant memory.
+shared storage, and only the pieces' names are shuffled. A file can have only one writer. That task just copies bytes
+in constant memory, and a month too large for one task continues in further files that are written side by side.
 """
 
 import csv
@@ -13,14 +13,14 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pedalake.files import SharedPath, publish_file, task_filesystem
 from pedalake.ingest.archives import PUBLISHED, SKIPPED_TABLE, Publication, is_taken, route_entries, skipped_archives
-from pedalake.operators.sequences import running_totals
+from pedalake.operators.sequences import running_totals, so_far
 from pedalake.session import materialize, task_count
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.landing import month_file_path
@@ -28,19 +28,24 @@ from pedalake.sources.zips import CsvContent
 
 LANDING_FOLDER = "landing"
 MONTHS_TABLE = "reports.landed_months"
+MAX_FILE_BYTES = 16 << 30
 
-_MONTH_SCHEMA = "month_key string, landing_path string, member_count bigint, header array<string>, record_count bigint"
+_FILE_SCHEMA = """
+    month_key string, part int, landing_path string, member_count bigint, header array<string>, record_count bigint
+"""
 _BLOCK_RECORDS = 2_000
 
 
-def land_archives(archives: DataFrame, warehouse: Warehouse, published: Publication = PUBLISHED) -> DataFrame:
+def land_archives(
+    archives: DataFrame, warehouse: Warehouse, published: Publication = PUBLISHED, max_file_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
     """Write or replace one CSV per month in the warehouse's landing folder, and report what was skipped.
 
-    Returns one row per written file.
+    Returns one row per written month.
     """
     with SharedPath(warehouse.spark, warehouse.folder("work")).temporary_child() as pieces:
         routed = materialize(route_entries(archives, as_pieces(pieces), published))
-        months = write_month_files(routed.where(is_taken()), warehouse.folder(LANDING_FOLDER))
+        months = write_month_files(routed.where(is_taken()), warehouse.folder(LANDING_FOLDER), max_file_bytes)
         return warehouse.replace_all({MONTHS_TABLE: months, SKIPPED_TABLE: skipped_archives(routed)})[MONTHS_TABLE]
 
 
@@ -83,39 +88,64 @@ def as_pieces(folder: str) -> CsvContent:
     return CsvContent(("header array<string>", "record_count bigint", "piece string"), write_piece)
 
 
-def write_month_files(members: DataFrame, landing_root: str) -> DataFrame:
-    """A plan that, when run, joins the members' pieces into month files and gives a row for each file."""
-    schema = StructType.fromDDL(_MONTH_SCHEMA)
+def write_month_files(members: DataFrame, landing_root: str, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """A plan that, when run, joins the members' pieces into month files and gives a row for each month."""
+    schema = StructType.fromDDL(_FILE_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
+    file_key = ["month_key", "part", "part_count"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        months = [_write_month(landing_root, key, group) for key, group in groupby(rows, itemgetter("month_key"))]
-        yield pa.RecordBatch.from_pylist(months, arrow_schema)
+        files = [_write_file(landing_root, *key, group) for key, group in groupby(rows, itemgetter(*file_key))]
+        yield pa.RecordBatch.from_pylist(files, arrow_schema)
+
+    by_file = _in_parts(members, max_file_bytes).repartition(task_count(members.sparkSession), *file_key)
+    ordered = by_file.sortWithinPartitions(*file_key, "archive_name", "member_path")
+    written = ordered.select(*file_key, "header", "record_count", "piece").mapInArrow(write, schema)
+    return written.groupBy("month_key").agg(
+        F.min_by("landing_path", "part").alias("landing_path"),
+        F.sum("member_count").alias("member_count"),
+        F.min_by("header", F.when(F.col("header").isNotNull(), F.col("part"))).alias("header"),
+        F.sum("record_count").alias("record_count"),
+    )
+
+
+def _in_parts(members: DataFrame, max_file_bytes: int) -> DataFrame:
+    """Give each member its ``part`` of the month, from 1 to part_count. A part ends with the member that fills it."""
+    month = Window.partitionBy("month_key")
+    bytes_before = F.sum("size_bytes").over(so_far(["month_key"], "archive_name", "member_path")) - F.col("size_bytes")
+    cut = members.withColumn("part", F.floor(bytes_before / max_file_bytes))
+    numbered = cut.withColumn("part", F.dense_rank().over(month.orderBy("part")))
+    return numbered.withColumn("part_count", F.max("part").over(month))
 
-    by_month = members.repartition(task_count(members.sparkSession), "month_key")
-    ordered = by_month.sortWithinPartitions("month_key", "archive_name", "member_path")
-    return ordered.select("month_key", "header", "record_count", "piece").mapInArrow(write, schema)
 
+def _write_file(landing_root: str, month_key: str, part: int, part_count: int, members: Iterator[dict]) -> dict:
+    filesystem, root = task_filesystem(landing_root)
+    surplus = month_file_path(month_key, part_count + 1)
+    if filesystem.get_file_info(f"{root}/{surplus}").is_file:
+        raise FileExistsError(f"The month has shrunk. Remove {surplus} and any later parts, which would repeat trips.")
 
-def _write_month(landing_root: str, month_key: str, members: Iterator[dict]) -> dict:
-    landing_path = month_file_path(month_key)
-    month = {"month_key": month_key, "landing_path": landing_path, "member_count": 0, "header": None, "record_count": 0}
+    path = month_file_path(month_key, part)
+    totals = {"member_count": 0, "header": None, "record_count": 0}
 
     def chunks() -> Iterator[bytes]:
         for member in members:
-            if month["header"] is None and member["header"] is not None:
-                month["header"] = member["header"]
+            if totals["header"] is None and member["header"] is not None:
+                totals["header"] = member["header"]
                 yield _csv_bytes([member["header"]])
-            filesystem, path = task_filesystem(member["piece"])
-            with filesystem.open_input_stream(path) as piece:
-                while chunk := piece.read(1 << 20):
-                    yield chunk
-            month["member_count"] += 1
-            month["record_count"] += member["record_count"]
-
-    publish_file(*task_filesystem(f"{landing_root}/{landing_path}"), chunks())
-    return month
+            yield from _read_piece(member["piece"])
+            totals["member_count"] += 1
+            totals["record_count"] += member["record_count"]
+
+    publish_file(filesystem, f"{root}/{path}", chunks())
+    return {"month_key": month_key, "part": part, "landing_path": path} | totals
+
+
+def _read_piece(location: str) -> Iterator[bytes]:
+    filesystem, path = task_filesystem(location)
+    with filesystem.open_input_stream(path) as piece:
+        while chunk := piece.read(1 << 20):
+            yield chunk
 
 
 def _blocks(records: Iterator[list[str]]) -> Iterator[list[list[str]]]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pedalake.ingest import archives, bronze, headers, inventory, member_audit, month_files, repair
 from pedalake.operators.joins import union_all
 from pedalake.schemas import CURRENT, LEGACY, NAMED_ROUTE, Era
-from pedalake.session import materialize, scratch_folder
+from pedalake.session import scratch_folder
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.datasets import AS_OF, landing_files, trip_archives
 from pedalake.sources.landing import PackedLanding, era_of
@@ -25,8 +25,7 @@ def archive_member_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a comparison of the expected archive periods with what arrived and what could be loaded."""
-    routed = materialize(archives.route_entries(trip_archives(spark, data_dir)))
-    return archives.publish_ledger(routed, Warehouse.scratch(spark))
+    return archives.publish_ledger(trip_archives(spark, data_dir), Warehouse.scratch(spark))
 
 
 def skipped_archive_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def archives_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_month_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder by month, with file counts, sizes and the months that are missing."""
-    return inventory.month_inventory(landing_files(spark, data_dir))
+    return inventory.month_inventory(PackedLanding(landing_files(spark, data_dir)))
 
 
 def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

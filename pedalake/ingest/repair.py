@@ -52,10 +52,10 @@ def realign_files(landing: Landing, warehouse: Warehouse) -> dict[Era, DataFrame
     Mismatched files that lack or repeat a name are listed in a report.
     """
     header = F.col("normalized")
-    names_each_once = F.forall(expected_header(), lambda name: F.size(F.array_remove(header, name)) == F.size(header) - 1)
+    each_once = F.forall(expected_header(), lambda name: F.size(F.array_remove(header, name)) == F.size(header) - 1)
     places = F.transform(expected_header(), lambda name: F.array_position(header, name).cast("int"))
     mismatched = audit_headers(landing).where(~F.col("header_ok"))
-    mismatched = materialize(mismatched.withColumn("places", F.when(names_each_once, places)))
+    mismatched = materialize(mismatched.withColumn("places", F.when(each_once, places)))
     bindings = mismatched.where(F.col("places").isNotNull()).select("file_path", "places")
     lines = join_lookup(landing.only(bindings).lines(), bindings, ["file_path"])
     split = lines.withColumn("fields", raw_fields(F.col("line_text")))

@@ -44,9 +44,8 @@ def forecast_demand(silver: DataFrame, warehouse: Warehouse, start: date = FOREC
     )
     predicted = F.when(_is_weekend(start), F.col("weekend_rate")).otherwise(F.col("weekday_rate"))
     forecast_date = F.date_add(F.lit(start.isoformat()), "day").alias("forecast_date")
-    forecast = warehouse.table(f"gold.{NAME}").replace(
-        compared.select("start_station_id", forecast_date, "actual_trips", "naive_trips", predicted.alias("predicted_trips"))
-    )
+    columns = ["start_station_id", forecast_date, "actual_trips", "naive_trips", predicted.alias("predicted_trips")]
+    forecast = warehouse.table(f"gold.{NAME}").replace(compared.select(*columns))
 
     def error(column: str) -> Column:
         return F.sqrt(F.avg((F.col(column) - F.col("actual_trips")) ** 2))

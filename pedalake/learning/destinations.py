@@ -31,14 +31,15 @@ def predict_destinations(
     docked = F.col("end_station_id").isNotNull()
     training = started.where(starts_before(holdout_start) & docked)
     model = warehouse.table(f"models.{NAME}").replace(fit(training, count, holdout_start))
-    scored = score(started.where(~starts_before(holdout_start)), model).select("ride_id", "end_station_id", "candidates")
+    held_out = started.where(~starts_before(holdout_start))
+    scored = score(held_out, model).select("ride_id", "end_station_id", "candidates")
 
     commonest = _ranked(training.groupBy("end_station_id").agg(F.count("*").alias("weight")), [], count).scalar()
     judged = scored.where(docked).withColumn("commonest", commonest)
     hits = judged.agg(
         F.count("*").alias("trips"),
-        F.avg(flag(F.array_contains("candidates", F.col("end_station_id")))).alias("hit_rate"),
-        F.avg(flag(F.array_contains("commonest", F.col("end_station_id")))).alias("baseline_hit_rate"),
+        F.avg(flag("array_contains(candidates, end_station_id)")).alias("hit_rate"),
+        F.avg(flag("array_contains(commonest, end_station_id)")).alias("baseline_hit_rate"),
     )
     warehouse.report(NAME, **hits.first().asDict())
     return scored

@@ -7,15 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalake.functions.calendar import DAY_SECONDS
-from pedalake.learning.features import (
-    HOLDOUT_START,
-    flag,
-    linear_score,
-    route_features,
-    starts_before,
-    time_features,
-    with_vector,
-)
+from pedalake.learning.features import HOLDOUT_START, fit_linear, flag, starts_before, trip_inputs
 from pedalake.models.silver import eligible
 from pedalake.session import materialize
 from pedalake.sinks.warehouse import Warehouse
@@ -29,32 +21,24 @@ _TYPICAL_SECONDS = 600.0
 def predict_durations(silver: DataFrame, warehouse: Warehouse, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Fit, save and judge the model; returns ride_id, actual_seconds and predicted_seconds of the held-out trips.
 
-    It is linear in the logarithm of the duration. That aims at the median, which has the least absolute error, and
-    is solved in one pass.
+    It is linear in the logarithm of the duration. That aims at the median, which has the least absolute error.
     """
-    inputs = F.array(*route_features(), *time_features(), flag(F.col("rider_type") == "casual"))
-    examples = eligible(silver).select(
-        "ride_id",
-        F.col("trip_duration_seconds").alias("actual_seconds"),
-        F.log("trip_duration_seconds").alias("label"),
-        inputs.alias("inputs"),
-        starts_before(holdout_start).alias("is_training"),
-    )
-    examples = materialize(examples)
-    training, held_out = examples.where("is_training"), examples.where("NOT is_training")
-
-    median = training.agg(F.percentile_approx("actual_seconds", 0.5)).first()[0]
-    if median is None:
-        return held_out.select("ride_id", "actual_seconds", F.lit(_TYPICAL_SECONDS).alias("predicted_seconds"))
-    model = LinearRegression(solver="normal", regParam=1e-6).fit(with_vector(training))
-    model.save(warehouse.model_folder(NAME))
-
-    seconds = F.least(F.greatest(F.exp(linear_score(model)), F.lit(1.0)), F.lit(DAY_SECONDS))
-    scored = held_out.select("ride_id", "actual_seconds", seconds.alias("predicted_seconds"))
-    errors = scored.agg(
+    inputs = trip_inputs() | {"casual": flag("rider_type = 'casual'")}
+    columns = inputs | {"actual_seconds": F.col("trip_duration_seconds"), "is_training": starts_before(holdout_start)}
+    examples = materialize(eligible(silver).withColumns(columns).select("ride_id", *columns))
+    training = examples.where("is_training").withColumn("label", F.log("actual_seconds"))
+
+    learner = LinearRegression(solver="normal", regParam=1e-6)
+    log_seconds = fit_linear(learner, training, list(inputs), warehouse.model_folder(NAME))
+    seconds = F.lit(_TYPICAL_SECONDS) if log_seconds is None else F.exp(log_seconds)
+    predicted = F.least(F.greatest(seconds, F.lit(1.0)), F.lit(DAY_SECONDS)).alias("predicted_seconds")
+    scored = examples.where("NOT is_training").select("ride_id", "actual_seconds", predicted)
+
+    median = training.agg(F.percentile_approx("actual_seconds", 0.5)).scalar()
+    errors = scored.withColumn("median", median).agg(
         F.count("*").alias("trips"),
-        F.avg(F.abs(F.col("actual_seconds") - F.col("predicted_seconds"))).alias("mean_absolute_error"),
-        F.avg(F.abs(F.col("actual_seconds") - median)).alias("baseline_mean_absolute_error"),
+        F.expr("avg(abs(actual_seconds - predicted_seconds)) AS mean_absolute_error"),
+        F.expr("avg(abs(actual_seconds - median)) AS baseline_mean_absolute_error"),
     )
     warehouse.report(NAME, **errors.first().asDict())
     return scored

@@ -1,20 +1,28 @@
-"""Features and scoring helpers that the trip models share."""
+"""Features, fitting and scoring that the trip models share.
+
+The models are linear in a few inputs. Training trips are counted per combination of rounded inputs, and MLlib fits
+those weighted counts. Every trip thus takes part, but is read only once, however many passes the solver makes.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalake.functions.geo import trip_km
+from pedalake.session import materialize_measured
 
 # Trips before this date are learnt from, and later ones are held out.
 HOLDOUT_START = date(2025, 7, 1)
 
 # Parts of the day by first and last hour; the night is what remains.
-_DAY_PARTS = [(5, 9), (10, 15), (16, 19)]
+_DAY_PARTS = {"morning": (5, 9), "midday": (10, 15), "evening": (16, 19)}
+
+# Inputs are flags and logarithms, so this rounds a distance or a duration to within five percent.
+_STEPS_PER_UNIT = 10
 
 _SCORE_BINS = 1_000
 
@@ -23,46 +31,56 @@ def starts_before(day: date) -> Column:
     return F.col("started_at") < day.isoformat()
 
 
-def flag(condition: Column) -> Column:
-    """1 where the condition holds, and 0 where it doesn't or is null."""
-    return F.when(condition, 1.0).otherwise(0.0)
-
-
-def route_features() -> list[Column]:
-    """The way and the bike. Distance is offset, since even the shortest ride takes time."""
-    reach = F.log(trip_km() + 0.25)
-    returns = F.col("start_station_id") == F.col("end_station_id")
-    return [reach, reach * reach, flag(returns), flag(F.col("rideable_type") == "electric_bike")]
-
-
-def time_features() -> list[Column]:
-    """Weekend or not, and the part of the day separately for each, since only weekdays have commuters."""
-    weekend = F.weekday("started_at") >= 5
-    parts = [F.hour("started_at").between(first, last) for first, last in _DAY_PARTS]
-    return [flag(weekend), *[flag(part & days) for part in parts for days in (weekend, ~weekend)]]
-
+def flag(condition: str) -> Column:
+    """1 where an SQL condition holds, and 0 where it doesn't or is null."""
+    return F.expr(f"if({condition}, 1D, 0D)")
 
-def with_vector(examples: DataFrame) -> DataFrame:
-    """Turn the array ``inputs`` into the ``features`` vector that MLlib reads."""
-    return examples.withColumn("features", array_to_vector("inputs"))
 
+def trip_inputs() -> dict[str, Column]:
+    """The way, the bike and the time of a trip, by input name.
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    """A fitted model's weighted sum of ``inputs`` as a plain expression, which Spark compiles with the rest."""
-    weights = enumerate(model.coefficients.toArray().tolist())
-    return sum((F.col("inputs")[place] * weight for place, weight in weights), F.lit(model.intercept))
-
-
-def classify(training: DataFrame, scored: DataFrame, model_folder: str, penalty: float) -> DataFrame:
-    """Fit and save a logistic regression of ``label`` on ``inputs``, and add its ``chance`` to the scored rows.
-
-    With nothing to learn from, every chance is one half.
+    Distance is offset, since even the shortest ride takes time. The parts of the day count separately on weekdays
+    and weekends, since only weekdays have commuters.
     """
-    if training.isEmpty():
-        return scored.withColumn("chance", F.lit(0.5))
-    model = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(with_vector(training))
+    reach = F.log(trip_km() + 0.25)
+    days = {"weekday": "weekday(started_at) < 5", "weekend": "weekday(started_at) >= 5"}
+    times = {
+        f"{kind}_{part}": flag(f"{applies} AND hour(started_at) BETWEEN {first} AND {last}")
+        for kind, applies in days.items()
+        for part, (first, last) in _DAY_PARTS.items()
+    }
+    return {
+        "reach": reach,
+        "reach_squared": reach * reach,
+        "same_station": flag("start_station_id = end_station_id"),
+        "electric": flag("rideable_type = 'electric_bike'"),
+        "weekend": flag(days["weekend"]),
+        **times,
+    }
+
+
+def fit_linear(
+    learner: LinearRegression | LogisticRegression, training: DataFrame, inputs: list[str], model_folder: str
+) -> Column | None:
+    """Fit and save a model of ``label``; returns its weighted sum of the inputs, or None without training rows.
+
+    The sum is a plain expression, which Spark compiles with the rest of the plan.
+    """
+    rounded = [f"rint({name} * {_STEPS_PER_UNIT}) / {_STEPS_PER_UNIT} AS {name}" for name in (*inputs, "label")]
+    counts = training.selectExpr(*rounded).groupBy(*inputs, "label").count()
+    counts, seen = materialize_measured(counts, combinations=F.count("*"))
+    if not seen["combinations"]:
+        return None
+    model = learner.setWeightCol("count").fit(counts.withColumn("features", array_to_vector(F.array(*inputs))))
     model.save(model_folder)
-    return scored.withColumn("chance", 1 / (1 + F.exp(-linear_score(model))))
+    terms = [f"{weight}D * {name}" for name, weight in zip(inputs, model.coefficients.toArray().tolist())]
+    return F.expr(" + ".join(terms)) + model.intercept
+
+
+def fit_chance(training: DataFrame, inputs: list[str], model_folder: str, penalty: float) -> Column:
+    """The chance that ``label`` is 1, by logistic regression. With nothing to learn from, it is one half."""
+    odds = fit_linear(LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4), training, inputs, model_folder)
+    return F.lit(0.5) if odds is None else 1 / (1 + F.exp(-odds))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:

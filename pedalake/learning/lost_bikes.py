@@ -8,9 +8,9 @@ suspect trips of both eras from what the trip itself shows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.analytics.fleet import with_known_bike
 from pedalake.functions.calendar import DAY_SECONDS, time_slice
-from pedalake.learning.features import area_under_roc, classify, flag, route_features, time_features
+from pedalake.learning.features import area_under_roc, fit_chance, flag, trip_inputs
+from pedalake.models.silver import with_known_bike
 from pedalake.operators.sequences import with_previous
 from pedalake.schemas import LEGACY
 from pedalake.session import materialize
@@ -30,19 +30,16 @@ def detect_lost_bikes(trips: DataFrame, warehouse: Warehouse, missing_days: int
     suspects = materialize(suspect_trips(trips, missing_days))
     known = F.col("went_missing").isNotNull()
     start = F.unix_micros("started_at")
-    last_training_start = suspects.where(known).agg(F.percentile_approx(start, _TRAINING_SHARE)).first()[0]
-    inputs = F.array(
-        *route_features(),
-        *time_features(),
-        F.log("trip_duration_seconds"),
-        flag(F.col("is_undocked")),
-        flag(F.col("rider_type") == "casual"),
-    )
-    is_training = known & (start <= F.lit(last_training_start))
-    examples = suspects.withColumns(
-        {"inputs": inputs, "label": F.col("went_missing").cast("double"), "is_training": is_training}
-    )
-    scored = classify(examples.where("is_training"), examples, warehouse.model_folder(NAME), penalty=0.05)
+    last_start = suspects.where(known).agg(F.percentile_approx(start, _TRAINING_SHARE)).first()[0]
+    inputs = trip_inputs() | {
+        "log_seconds": F.log("trip_duration_seconds"),
+        "undocked": flag("is_undocked"),
+        "casual": flag("rider_type = 'casual'"),
+    }
+    roles = {"label": F.col("went_missing").cast("double"), "is_training": known & (start <= F.lit(last_start))}
+    examples = suspects.withColumns(inputs | roles)
+    chance = fit_chance(examples.where("is_training"), list(inputs), warehouse.model_folder(NAME), penalty=0.05)
+    scored = examples.withColumn("chance", chance)
     warehouse.report(NAME, area_under_roc=area_under_roc(scored.where("NOT is_training")))
     facts = ["ride_id", "is_undocked", "is_over24hour_trip", "went_missing", "is_training"]
     return scored.select(*facts, F.col("chance").alias("lost_probability"))

@@ -1,10 +1,10 @@
 """Groups stations by their daily rhythm of departures, such as residential, office and leisure stations."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.learning.features import with_vector
 from pedalake.models.gold import trip_count
 from pedalake.models.silver import eligible
 from pedalake.session import concurrently, materialize_measured
@@ -28,9 +28,11 @@ def cluster_stations(
 ) -> DataFrame:
     """Store the centres of the best of several k-means runs; returns each station's cluster and distance from it."""
     profiles, seen = materialize_measured(hourly_profiles(silver, min_trips), stations=F.count("*"))
-    if seen["stations"]:
+    # MLlib fails if it is asked for more clusters than there are distinct points, or for just one.
+    clusters = profiles.select("inputs").distinct().limit(clusters).count()
+    if clusters > 1:
         model = _best_fit(profiles, seen["stations"], clusters, restarts)
-        assigned = model.transform(with_vector(profiles))
+        assigned = model.transform(profiles.withColumn("features", array_to_vector("inputs")))
     else:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
 
@@ -45,7 +47,7 @@ def cluster_stations(
 def _best_fit(profiles: DataFrame, station_count: int, clusters: int, restarts: int) -> KMeansModel:
     # MLlib draws its first centres per partition, so the layout is made a function of the data alone.
     laid_out = profiles.repartition(1 + station_count // _STATIONS_PER_TASK, "start_station_id")
-    points = with_vector(laid_out.sortWithinPartitions("start_station_id")).select("features").cache()
+    points = laid_out.sortWithinPartitions("start_station_id").select(array_to_vector("inputs").alias("features"))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, maxIter=40, predictionCol="cluster_no").fit(points)
@@ -53,6 +55,7 @@ def _best_fit(profiles: DataFrame, station_count: int, clusters: int, restarts:
     def badness(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), round(model.summary.trainingCost, 9)
 
+    points.cache()
     try:
         return min(concurrently(profiles.sparkSession, fit, range(restarts)), key=badness)
     finally:

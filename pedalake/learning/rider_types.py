@@ -5,14 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.learning.features import (
-    HOLDOUT_START,
-    area_under_roc,
-    classify,
-    route_features,
-    starts_before,
-    time_features,
-)
+from pedalake.learning.features import HOLDOUT_START, area_under_roc, fit_chance, starts_before, trip_inputs
 from pedalake.models.silver import eligible
 from pedalake.session import materialize
 from pedalake.sinks.warehouse import Warehouse
@@ -23,15 +16,10 @@ NAME = "rider_type"
 def predict_rider_types(silver: DataFrame, warehouse: Warehouse, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Fit, save and judge the model; returns the casual_probability of later trips and of those of no valid type."""
     label = F.when(F.col("rider_type") == "casual", 1.0).when(F.col("rider_type") == "member", 0.0)
-    examples = eligible(silver).select(
-        "ride_id",
-        "rider_type",
-        label.alias("label"),
-        F.array(*route_features(), *time_features(), F.log("trip_duration_seconds")).alias("inputs"),
-        (starts_before(holdout_start) & label.isNotNull()).alias("is_training"),
-    )
-    examples = materialize(examples)
-    training, others = examples.where("is_training"), examples.where("NOT is_training")
-    scored = classify(training, others, warehouse.model_folder(NAME), penalty=1e-4)
+    inputs = trip_inputs() | {"log_seconds": F.log("trip_duration_seconds")}
+    columns = inputs | {"label": label, "is_training": starts_before(holdout_start) & label.isNotNull()}
+    examples = materialize(eligible(silver).withColumns(columns).select("ride_id", "rider_type", *columns))
+    chance = fit_chance(examples.where("is_training"), list(inputs), warehouse.model_folder(NAME), penalty=1e-4)
+    scored = examples.where("NOT is_training").withColumn("chance", chance)
     warehouse.report(NAME, area_under_roc=area_under_roc(scored))
     return scored.select("ride_id", "rider_type", F.col("chance").alias("casual_probability"))

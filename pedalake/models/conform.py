@@ -7,6 +7,8 @@ from pedalake.functions.calendar import whole_seconds_between
 from pedalake.functions.parsing import current_time, decimal_number, iso_time, legacy_time
 from pedalake.schemas import TRIP_COLUMNS, RawTrips
 
+LEGACY_ID_PREFIX = "legacy"
+
 # The legacy era's user types and what the current era calls them.
 LEGACY_RIDER_TYPES = {"Subscriber": "member", "Customer": "casual"}
 
@@ -24,7 +26,7 @@ def legacy_ride_id(separator: str = "") -> Column:
 
     Existing ids have no separator, so bike 7 on 11/5/2015 and bike 71 on 1/5/2015 can share one.
     """
-    return F.concat(F.lit("legacy"), "bikeid", F.lit(separator), "starttime")
+    return F.concat(F.lit(LEGACY_ID_PREFIX), "bikeid", F.lit(separator), "starttime")
 
 
 def legacy_duration() -> Column:
@@ -39,12 +41,12 @@ def conform_legacy(raw: DataFrame, id_separator: str = "") -> DataFrame:
         raw,
         ride_id=legacy_ride_id(id_separator),
         rideable_type=F.lit(None).cast("string"),
-        started_at=legacy_time(F.col("starttime")),
-        ended_at=legacy_time(F.col("stoptime")),
+        started_at=legacy_time("starttime"),
+        ended_at=legacy_time("stoptime"),
         trip_duration_seconds=legacy_duration(),
         rider_type=F.coalesce(*known_types, F.lower("usertype")),
         bike_id=F.col("bikeid"),
-        **{name: decimal_number(F.col(source)) for name, source in _COORDINATES.items()},
+        **{name: decimal_number(source) for name, source in _COORDINATES.items()},
     )
 
 
@@ -53,15 +55,15 @@ def conform_current(raw: DataFrame, lenient_times: bool = False) -> DataFrame:
 
     The times themselves must have the publisher's usual format, unless ``lenient_times`` is set.
     """
-    usual = {name: current_time(F.col(name)) for name in ("started_at", "ended_at")}
-    readable = {name: F.coalesce(time, iso_time(F.col(name))) for name, time in usual.items()}
+    usual = {name: current_time(name) for name in ("started_at", "ended_at")}
+    readable = {name: F.coalesce(time, iso_time(name)) for name, time in usual.items()}
     return _as_trips(
         raw,
         **(readable if lenient_times else usual),
         trip_duration_seconds=whole_seconds_between(readable["started_at"], readable["ended_at"]),
         rider_type=F.col("member_casual"),
         bike_id=F.lit(None).cast("string"),
-        **{name: decimal_number(F.col(name)) for name in _COORDINATES},
+        **{name: decimal_number(name) for name in _COORDINATES},
     )
 
 
@@ -72,5 +74,4 @@ def conform(raw: RawTrips, id_separator: str = "", lenient_times: bool = False)
 
 def _as_trips(raw: DataFrame, **derived: Column) -> DataFrame:
     """Project to the trip schema; columns that aren't derived pass through unchanged."""
-    derived["ingestion_timestamp"] = iso_time(F.col("ingestion_timestamp"))
-    return raw.select(*[derived[name].alias(name) if name in derived else name for name in TRIP_COLUMNS])
+    return raw.withColumns(derived | {"ingestion_timestamp": iso_time("ingestion_timestamp")}).selectExpr(*TRIP_COLUMNS)

@@ -52,24 +52,37 @@ def station_net_flow(silver: DataFrame) -> DataFrame:
     A station that has several names on one day gets a row for each departure name and arrival name, which
     repeats counts. Existing consumers expect this; ``conserving_net_flow`` counts every trip once.
     """
-    by_name = _flow_by_name(silver)
-    leaving = by_name.where("departure_count > 0").select(*STATION_DAY, "station_name", "departure_count")
-    arrival_name = F.col("station_name").alias("arrival_name")
-    arriving = by_name.where("arrival_count > 0").select(*STATION_DAY, arrival_name, "arrival_count")
+    trips = eligible(silver)
+
+    def daily_counts(end: str, time: str, count: str) -> DataFrame:
+        station, day = F.col(f"{end}_station_id").alias("station_id"), F.to_date(time).alias("activity_date")
+        return trips.groupBy(station, day, f"{end}_station_name").agg(F.count("*").alias(count))
+
+    leaving = daily_counts("start", "started_at", "departure_count")
+    arriving = daily_counts("end", "ended_at", "arrival_count")
     paired = leaving.join(arriving, STATION_DAY, "full").fillna(0, ["departure_count", "arrival_count"])
-    name = F.coalesce("station_name", "arrival_name").alias("station_name")
+    name = F.coalesce("start_station_name", "end_station_name").alias("station_name")
     return paired.select("station_id", name, "activity_date", "departure_count", "arrival_count", net_flow())
 
 
 def conserving_net_flow(silver: DataFrame) -> DataFrame:
-    """One row per station and day, under the name last seen that day. Net flow sums to zero."""
+    """One row per station and day, under the name last seen that day. Net flow sums to zero.
+
+    Events are counted per name first, so that the sort which choosing a name takes sees those counts only.
+    """
+    events = station_events(eligible(silver), "station_name").withColumn("activity_date", F.to_date("event_at"))
+    by_name = events.groupBy(*STATION_DAY, "station_name").agg(
+        F.count_if("is_departure").alias("departure_count"),
+        F.count_if(~F.col("is_departure")).alias("arrival_count"),
+        F.max("event_at").alias("last_event_at"),
+    )
     named = F.when(F.col("station_name").isNotNull(), F.struct("last_event_at", "station_name"))
-    days = _flow_by_name(silver).groupBy(*STATION_DAY)
-    return days.agg(
+    days = by_name.groupBy(*STATION_DAY).agg(
         F.max(named)["station_name"].alias("station_name"),
         F.sum("departure_count").alias("departure_count"),
         F.sum("arrival_count").alias("arrival_count"),
-    ).select("*", net_flow())
+    )
+    return days.select("*", net_flow())
 
 
 MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -92,18 +105,6 @@ def mean_duration() -> Column:
     return F.avg("trip_duration_seconds").alias("avg_trip_duration_seconds")
 
 
-def flow_counts() -> list[Column]:
-    """Aggregates over station events: departure_count and arrival_count."""
-    leaves = F.col("is_departure")
-    return [F.count_if(leaves).alias("departure_count"), F.count_if(~leaves).alias("arrival_count")]
-
-
 def net_flow() -> Column:
     """Positive where a station loses bikes."""
     return (F.col("departure_count") - F.col("arrival_count")).alias("net_flow")
-
-
-def _flow_by_name(silver: DataFrame) -> DataFrame:
-    day = F.to_date("event_at").alias("activity_date")
-    groups = station_events(eligible(silver), "station_name").groupBy("station_id", day, "station_name")
-    return groups.agg(*flow_counts(), F.max("event_at").alias("last_event_at"))

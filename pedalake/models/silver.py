@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from pedalake.functions.calendar import DAY_SECONDS
 from pedalake.functions.geo import SERVICE_AREA, Area
-from pedalake.models.conform import conform
+from pedalake.models.conform import LEGACY_ID_PREFIX, conform
+from pedalake.operators.joins import with_keys
 from pedalake.operators.ranking import first_per_group
 from pedalake.schemas import CURRENT, TRIP_COLUMNS, RawTrips
+from pedalake.session import materialize
 from pedalake.sources.datasets import raw_trips
 
 # Which copy of a ride wins: the greatest in these columns, then in all others, so no tie is left to chance.
@@ -50,14 +52,13 @@ class SilverRules:
 
     def requirements(self) -> dict[str, Column]:
         """What a trip must meet, by the reason given when it doesn't. A null outcome doesn't meet it."""
-        start = F.col("started_at")
-        too_early = (F.col("schema_era") == CURRENT.name) & (start < self.current_era_start.isoformat())
+        too_early = f"schema_era = '{CURRENT.name}' AND started_at < '{self.current_era_start}'"
         return {
-            "bad_duration": F.col("trip_duration_seconds") > 0,
+            "bad_duration": F.expr("trip_duration_seconds > 0"),
             "missing_station": F.lit(True) if self.keep_incomplete else _has_both_stations(),
             "out_of_area": self.area.contains("start_lat", "start_lng") & self.area.contains("end_lat", "end_lng"),
-            "before_era": ~too_early.eqNullSafe(True),
-            "bad_times": start < F.col("ended_at"),
+            "before_era": F.expr(f"({too_early}) IS NOT TRUE"),
+            "bad_times": F.expr("started_at < ended_at"),
         }
 
     def accepts(self) -> Column:
@@ -84,7 +85,7 @@ def latest_copies(trips: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
 
 def with_flags(trips: DataFrame) -> DataFrame:
     """Mark the trips that hint at a lost bike. They stay in silver, and the marts leave them out."""
-    over_a_day = (F.col("trip_duration_seconds") > DAY_SECONDS).eqNullSafe(True)
+    over_a_day = F.expr(f"(trip_duration_seconds > {DAY_SECONDS}) IS TRUE")
     return trips.withColumns({"is_complete_trip": _has_both_stations(), "is_over24hour_trip": over_a_day})
 
 
@@ -98,23 +99,51 @@ def build_silver(raw: RawTrips, rules: SilverRules = DEFAULT_RULES) -> DataFrame
     return valid_trips(latest_copies(rules.conform(raw)), rules)
 
 
+def rides_in(trips: DataFrame) -> DataFrame:
+    """The distinct ride ids of some trips, stored so that Spark can tell whether they are few enough to broadcast."""
+    return materialize(trips.select("ride_id").distinct())
+
+
+def silver_of_rides(raw: RawTrips, rides: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
+    """The silver rows of the given ride ids. The copies of all other rides are neither typed nor deduplicated."""
+    return valid_trips(latest_copies(with_keys(rules.conform(raw), rides)), rules)
+
+
+def silver_where(raw: RawTrips, rare: Column, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
+    """The same as filtering finished silver, but far cheaper if few conformed rows meet the condition.
+
+    Filtering before deduplication would revive superseded copies. It only finds the rides worth deduplicating.
+    """
+    return silver_of_rides(raw, rides_in(rules.conform(raw).where(rare)), rules).where(rare)
+
+
+def silver_with_bikes(raw: RawTrips, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
+    """The silver rows that name their bike. They are legacy rows, so only current rows that may beat one are read."""
+    rivals = raw.current.where(f"ride_id IS NULL OR startswith(ride_id, '{LEGACY_ID_PREFIX}')")
+    return with_known_bike(build_silver(RawTrips(raw.legacy, rivals), rules))
+
+
 def load_silver(spark: SparkSession, data_dir: str, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
     """Silver as a plan over the raw tables of a data folder, for work that needs its rows but no stored table."""
     return build_silver(raw_trips(spark, data_dir), rules)
 
 
 def within_a_day(silver: DataFrame) -> DataFrame:
-    return silver.where(~F.col("is_over24hour_trip"))
+    return silver.where("NOT is_over24hour_trip")
 
 
 def eligible(silver: DataFrame) -> DataFrame:
     """The trips that marts and reports count: docked at both ends and not over 24 hours."""
-    return silver.where(F.col("is_complete_trip") & ~F.col("is_over24hour_trip"))
+    return silver.where("is_complete_trip AND NOT is_over24hour_trip")
+
+
+def with_known_bike(trips: DataFrame) -> DataFrame:
+    return trips.where("bike_id IS NOT NULL")
 
 
 def between_stations(trips: DataFrame) -> DataFrame:
     """The trips that end at another station than they began."""
-    return trips.where(F.col("start_station_id") != F.col("end_station_id"))
+    return trips.where("start_station_id != end_station_id")
 
 
 def station_events(trips: DataFrame, *attributes: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -125,11 +154,11 @@ def station_events(trips: DataFrame, *attributes: str, keep: tuple[str, ...] = (
     """
 
     def event(end: str, time: str) -> Column:
-        place = [F.col(f"{end}_{name}").alias(name) for name in ("station_id", *attributes)]
-        return F.struct(*place, F.col(time).alias("event_at"), F.lit(end == "start").alias("is_departure"))
+        place = ", ".join(f"{end}_{name} AS {name}" for name in ("station_id", *attributes))
+        return F.expr(f"struct({place}, {time} AS event_at, {end == 'start'} AS is_departure)")
 
     return trips.select(*keep, F.inline(F.array(event("start", "started_at"), event("end", "ended_at"))))
 
 
 def _has_both_stations() -> Column:
-    return F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+    return F.expr("start_station_id IS NOT NULL AND end_station_id IS NOT NULL")

@@ -39,7 +39,8 @@ def find_communities(routes: DataFrame, min_gain: float = 0.01) -> Division:
         stations = _to_community(stations, "node", membership)
         edges = materialize(_summed(_to_community(_to_community(edges, "node", membership), "other", membership)))
     names = stations.groupBy("node").agg(F.min("station_id").alias("community_id"))
-    return Division(join_lookup(stations, names, ["node"]).select("station_id", "community_id", "trip_ends"), modularity)
+    named = join_lookup(stations, names, ["node"])
+    return Division(named.select("station_id", "community_id", "trip_ends"), modularity)
 
 
 def _move_nodes(edges: DataFrame, total: float, min_gain: float) -> tuple[DataFrame | None, float]:
@@ -70,7 +71,7 @@ def _assess(edges: DataFrame, nodes: DataFrame, total: float) -> tuple[DataFrame
         F.sum("degree").alias("volume"), F.count("*").alias("size")
     )
     # A weightless edge to itself makes every node weigh up its own community too.
-    ties = edges.selectExpr("node", "other", "if(node = other, 0, weight) AS weight", "if(node = other, weight, 0) AS loop")
+    ties = edges.withColumn("loop", F.expr("if(node = other, weight, 0)")).withColumn("weight", F.expr("weight - loop"))
     ties = _to_community(ties.union(nodes.selectExpr("node", "node", "0", "0")), "other", nodes)
     options = ties.groupBy("node", "other").agg(F.sum("weight").alias("weight"), F.sum("loop").alias("loop"))
 
@@ -78,7 +79,9 @@ def _assess(edges: DataFrame, nodes: DataFrame, total: float) -> tuple[DataFrame
     fit = F.col("weight") / total - degree * (F.col("volume") / total - F.when(is_own, degree).otherwise(0))
     option = F.struct(fit.alias("fit"), is_own, "other", "size")
     weighed = options.join(volumes, "other").join(nodes, "node").groupBy("node", "community", "degree")
-    chosen = weighed.agg(F.max(option).alias("best"), F.max(F.when(is_own, option)).alias("own"), F.sum("loop").alias("loop"))
+    chosen = weighed.agg(
+        F.max(option).alias("best"), F.max(F.when(is_own, option)).alias("own"), F.sum("loop").alias("loop")
+    )
 
     # Two lone nodes that want each other would merely swap, so a lone node joins another only in one direction.
     waits = F.expr("best.size = 1 AND own.size = 1 AND best.other > community")

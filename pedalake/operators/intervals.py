@@ -23,7 +23,10 @@ def overlapping_pairs(intervals: DataFrame, group: str, identity: str, start: st
     day = time_slice("at", DAY_SECONDS)
     counted = running_totals(events, [group], day, ["at", "opens", identity], starts=F.col("opens"))
     numbered = counted.groupBy(group, identity).agg(
-        F.min("starts").alias("number"), F.max("starts").alias("reach"), F.min("at").alias(start), F.max("at").alias(end)
+        F.min("starts").alias("number"),
+        F.max("starts").alias("reach"),
+        F.min("at").alias(start),
+        F.max("at").alias(end),
     )
 
     blocks = F.sequence(F.floor((F.col("number") + 1) / _BLOCK), F.floor(F.col("reach") / _BLOCK))

@@ -9,11 +9,11 @@ from pedalake.functions.parsing import iso_time
 from pedalake.ingest.bronze import FILE_KEY, Bronze, load_all_files, only_sources, read_era, source_files
 from pedalake.models.conform import conform
 from pedalake.models.publish import publish_silver
-from pedalake.models.silver import build_silver, latest_copies, valid_trips
+from pedalake.models.silver import build_silver, rides_in, silver_of_rides
 from pedalake.operators.joins import with_keys
 from pedalake.operators.ranking import first_per_group
 from pedalake.plans.changes import compare_silver
-from pedalake.schemas import ERAS, Era, RawTrips
+from pedalake.schemas import ERAS, Era
 from pedalake.session import concurrently, materialize
 from pedalake.sources.landing import Landing
 
@@ -26,8 +26,8 @@ def append_and_rebuild(landing: Landing, bronze: Bronze, run_time: datetime) ->
     earlier = bronze.raw_trips()
     appended = load_all_files(landing, bronze, run_time)
     silver = publish_silver(build_silver(bronze.raw_trips()), bronze.warehouse)
-    rides = materialize(conform(appended).select("ride_id").distinct())
-    return compare_silver(_silver_of(rides, earlier), with_keys(silver, rides))
+    rides = rides_in(conform(appended))
+    return compare_silver(silver_of_rides(earlier, rides), with_keys(silver, rides))
 
 
 def replace_republished(landing: Landing, bronze: Bronze, run_time: datetime) -> DataFrame:
@@ -46,8 +46,7 @@ def replace_republished(landing: Landing, bronze: Bronze, run_time: datetime) ->
     concurrently(bronze.spark, swap, ERAS)
     silver = publish_silver(build_silver(bronze.raw_trips()), bronze.warehouse)
 
-    names = reissued.select("source_file")
-    silver_before = _silver_of(materialize(with_keys(conform(earlier), names).select("ride_id").distinct()), earlier)
+    silver_before = silver_of_rides(earlier, rides_in(with_keys(conform(earlier), reissued.select("source_file"))))
     report = reissued.join(bronze.rows_per_file("bronze_rows_after"), FILE_KEY, "left").drop("schema_era")
     for column, trips in (("silver_rows_before", silver_before), ("silver_rows_after", silver)):
         report = report.join(trips.groupBy("source_file").agg(F.count("*").alias(column)), "source_file", "left")
@@ -64,15 +63,10 @@ def compact(bronze: Bronze) -> DataFrame:
     def shrink(era: Era) -> None:
         rows = bronze.read(era)
         content = [name for name in rows.columns if name != "ingestion_timestamp"]
-        latest_first = [iso_time(F.col("ingestion_timestamp")).desc(), F.desc("ingestion_timestamp")]
-        bronze.replace(era, first_per_group(rows, content, latest_first))
+        latest_first = [iso_time("ingestion_timestamp").desc(), F.desc("ingestion_timestamp")]
+        bronze.reorganize(era, first_per_group(rows, content, latest_first))
 
     concurrently(bronze.spark, shrink, ERAS)
     table_name = F.coalesce(*[F.when(F.col("schema_era") == era.name, era.table_name) for era in ERAS])
     counts = before.join(bronze.rows_per_file("rows_after"), FILE_KEY)
     return counts.select(table_name.alias("table_name"), "source_file", "rows_before", "rows_after")
-
-
-def _silver_of(rides: DataFrame, raw: RawTrips) -> DataFrame:
-    """The silver rows of some rides, without deduplicating all others."""
-    return valid_trips(latest_copies(with_keys(conform(raw), rides)))

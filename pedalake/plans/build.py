@@ -6,11 +6,12 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalake.models.gold import MARTS
 from pedalake.models.publish import SILVER_TABLE, publish_mart, publish_silver
-from pedalake.models.silver import DEFAULT_RULES, SilverRules, build_silver
-from pedalake.quality.expectations import DataTest, run_tests
+from pedalake.models.silver import DEFAULT_RULES, SilverRules, build_silver, silver_where
+from pedalake.quality.expectations import DataTest, RowTest, run_tests
 from pedalake.quality.suites import mart_tests, silver_tests
 from pedalake.schemas import RawTrips
 from pedalake.session import concurrently, report_frame
@@ -25,7 +26,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Target:
-    """Where a build goes and how much it covers. The slice is taken from finished silver, after deduplication."""
+    """Where a build goes and how much it covers. A slice holds the rides whose winning copy lies in its files."""
 
     name: str
     isolated: bool = False
@@ -34,10 +35,10 @@ class Target:
     def within(self, warehouse: Warehouse) -> Warehouse:
         return warehouse.isolated(self.name) if self.isolated else warehouse
 
-    def slice(self, silver: DataFrame) -> DataFrame:
+    def silver(self, raw: RawTrips, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
         if self.source_file_contains is None:
-            return silver
-        return silver.where(silver["source_file"].contains(self.source_file_contains))
+            return build_silver(raw, rules)
+        return silver_where(raw, F.col("source_file").contains(self.source_file_contains), rules)
 
 
 PROD = Target("prod")
@@ -108,7 +109,7 @@ def build_models(
     """
     warehouse = target.within(warehouse)
     spark = warehouse.spark
-    silver = publish_silver(target.slice(build_silver(raw, rules)), warehouse)
+    silver = publish_silver(target.silver(raw, rules), warehouse)
     suites = _suites(silver, run_time)
 
     def publish_marts() -> dict[str, DataFrame]:
@@ -144,5 +145,8 @@ def _suites(silver: DataFrame, run_time: datetime) -> dict[str, list[DataTest]]:
 
 
 def _outcome(model: str, stored: DataFrame, tests: list[DataTest]) -> ModelOutcome:
-    results = run_tests(stored, tests).select("test_name", "column_name", "failures").collect()
-    return ModelOutcome(model, stored.count(), sorted(map(tuple, results)))
+    """The model's size is counted in the same pass as its row tests, as a test that every row fails."""
+    every_row = RowTest("size", "*", F.lit(True))
+    failures = {(name, column): count for name, column, count, _ in run_tests(stored, [*tests, every_row]).collect()}
+    results = [(test.name, test.column, failures[test.name, test.column]) for test in tests]
+    return ModelOutcome(model, failures[every_row.name, every_row.column], results)

@@ -4,15 +4,16 @@ import json
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pedalake.files import SharedPath
 from pedalake.ingest.archives import PUBLISHED, Publication
 from pedalake.ingest.bronze import Bronze, read_era
 from pedalake.ingest.headers import publish_audit
 from pedalake.ingest.month_files import LANDING_FOLDER, land_archives
+from pedalake.operators.joins import union_all
 from pedalake.plans.build import MODEL_TABLES, BuildReport, ModelOutcome, build_models
 from pedalake.schemas import CURRENT, ERAS, LEGACY, Era
-from pedalake.session import concurrently
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.landing import LandingFolder
 
@@ -69,8 +70,9 @@ class DailyRefresh:
         """The number of landing files, and the number of rows that each table holds now."""
         tables = {era.table_name: self.bronze.table(era) for era in ERAS}
         tables |= {model: self.warehouse.table(name) for model, name in MODEL_TABLES.items()}
-        counts = concurrently(self.warehouse.spark, lambda table: table.read().count(), tables.values())
-        return {"landing": self.landing.file_count()} | dict(zip(tables, counts))
+        rows = union_all(table.read().select(F.lit(name).alias("dataset")) for name, table in tables.items())
+        counts = dict(rows.groupBy("dataset").count().collect())
+        return {"landing": self.landing.file_count()} | {name: counts.get(name, 0) for name in tables}
 
     def _land(self) -> None:
         land_archives(self.archives, self.warehouse, self.published)

@@ -38,4 +38,4 @@ def list_loads(*raw: DataFrame) -> list[Load]:
 
 
 def _load_day() -> Column:
-    return F.to_date(iso_time(F.col("ingestion_timestamp")))
+    return F.to_date(iso_time("ingestion_timestamp"))

@@ -12,7 +12,7 @@ from pedalake.plans.loads import list_loads
 from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import NAMED_ROUTE, RawTrips
 from pedalake.session import concurrently
-from pedalake.sinks.table import Table, clustered_by_month
+from pedalake.sinks.table import Table
 from pedalake.sinks.warehouse import Warehouse
 
 ROUTE_MART = "gold_popular_routes"
@@ -31,26 +31,37 @@ class IncrementalMarts:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.rides = RideStore(warehouse)
-        self._deltas = warehouse.table("silver.mart_deltas")
+        self._deltas = warehouse.table("state.mart_deltas")
 
     def mart(self, name: str) -> Table:
         return self.warehouse.table(f"gold.{name}")
 
-    def build(self, trips: DataFrame, batch: str) -> None:
+    def build(self, trips: DataFrame, *batches: str) -> None:
         """Merge conformed trips into silver and build all marts in full, as the starting point for ``apply``."""
-        self.rides.merge(trips, batch)
-        silver = self.rides.silver()
-        concurrently(
-            self.warehouse.spark, lambda name: self.mart(name).replace(_laid_out(name, MARTS[name](silver)), batch), MARTS
-        )
+        self.rides.merge(trips, *batches)
+        silver, merged = self.rides.silver(), self.rides.table.batches()
+
+        def publish(name: str) -> None:
+            self.mart(name).replace(_laid_out(name, MARTS[name](silver)), *merged)
+
+        concurrently(self.warehouse.spark, publish, MARTS)
 
     def apply_loads(self, raw: RawTrips) -> None:
-        """Apply each bronze load that some mart doesn't hold yet, oldest first. The very first builds the marts."""
+        """Apply each bronze load that some mart doesn't hold yet, oldest first.
+
+        The marts are built in full if it isn't known what they hold: at first, after another job has replaced them,
+        and if bronze has changed between a stop and the restart in a way that makes the stored difference stale.
+        """
+        loads = {load.name: load for load in list_loads(*raw)}
         held = set.intersection(*(self.mart(name).batches() for name in MARTS))
-        for load in list_loads(*raw):
-            if load.name not in held:
-                (self.apply if held else self.build)(conform(raw.where(load.holds_row())), load.name)
-                held.add(load.name)
+        pending = [name for name in loads if name not in held]
+        begun = (self._deltas.batches() | self.rides.table.batches()) - held
+        resumable = self._deltas.batches().intersection(pending[:1])
+        if not held or begun - resumable:
+            self.build(conform(raw), *loads, *begun)
+            return
+        for name in pending:
+            self.apply(conform(raw.where(loads[name].holds_row())), name)
 
     def apply(self, trips: DataFrame, batch: str) -> None:
         """Merge conformed trips into silver and carry the difference over to each mart.
@@ -102,4 +113,5 @@ class IncrementalMarts:
 
 
 def _laid_out(name: str, mart: DataFrame) -> DataFrame:
-    return clustered_by_month(mart, _DATED_MARTS[name][0]) if name in _DATED_MARTS else mart
+    """Keep a date's rows in one file, since they are replaced together."""
+    return mart.repartitionByRange(_DATED_MARTS[name][0]) if name in _DATED_MARTS else mart

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalake.ingest.bronze import Bronze, load_new_files
 from pedalake.models.conform import conform
-from pedalake.models.silver import load_silver
 from pedalake.plans import backfill, build, changes
 from pedalake.plans.daily import DailyRefresh
 from pedalake.plans.loads import list_loads
@@ -38,7 +37,7 @@ def ci_month_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_ci_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows that the pre-merge build works on: those whose winning copy lies in its month's files."""
-    return build.CI.slice(load_silver(spark, data_dir))
+    return build.CI.silver(raw_trips(spark, data_dir))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts as they were before the newest load, refresh what it touches, and return the route mart."""
     raw, marts = raw_trips(spark, data_dir), IncrementalMarts(Warehouse.scratch(spark))
     loads = list_loads(*raw)
-    marts.build(conform(raw.where(~loads[-1].holds_row()) if loads else raw), "earlier loads")
+    marts.build(conform(raw.where(~loads[-1].holds_row()) if loads else raw), *[load.name for load in loads[:-1]])
     if loads:
         marts.apply(conform(raw.where(loads[-1].holds_row())), loads[-1].name)
     return marts.mart(ROUTE_MART).read()

@@ -8,7 +8,7 @@ from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies, va
 from pedalake.operators.joins import with_keys
 from pedalake.plans.loads import list_loads
 from pedalake.schemas import SILVER_COLUMNS, TRIP_COLUMNS, RawTrips
-from pedalake.sinks.table import clustered_by_month
+from pedalake.sinks.table import clustered_by_time
 from pedalake.sinks.warehouse import Warehouse
 
 
@@ -31,9 +31,9 @@ class RideStore:
             live = live.where(F.col("start_month").isin(wanted) | F.col("end_month").isin(wanted))
         return live.select(*SILVER_COLUMNS)
 
-    def merge(self, trips: DataFrame, batch: str) -> None:
+    def merge(self, trips: DataFrame, *batches: str) -> None:
         """Insert, update and delete by ride id in one atomic step, rewriting only the files that hold those rides."""
-        self.table.merge(trips, ["ride_id"], self._winners, batch)
+        self.table.merge(trips, ["ride_id"], self._winners, *batches)
 
     def merge_loads(self, raw: RawTrips) -> None:
         """Merge each bronze load that the table doesn't hold yet, oldest first."""
@@ -41,7 +41,7 @@ class RideStore:
             if load.name not in self.table.batches():
                 self.merge(self.rules.conform(raw.where(load.holds_row())), load.name)
         if not self.table.exists():
-            self.merge(self.rules.conform(raw), "empty bronze")
+            self.merge(self.rules.conform(raw))
 
     def pending_changes(self, trips: DataFrame) -> DataFrame:
         """What merging ``trips`` would do: the silver rows of their rides before (weight -1) and after (weight 1)."""
@@ -57,4 +57,4 @@ class RideStore:
             "start_month": month_start("started_at"),
             "end_month": month_start("ended_at"),
         }
-        return clustered_by_month(with_flags(latest_copies(trips)), "started_at").withColumns(bookkeeping)
+        return clustered_by_time(with_flags(latest_copies(trips)), "started_at", "ride_id").withColumns(bookkeeping)

@@ -35,7 +35,7 @@ DataTest = RowTest | TableTest
 
 
 def not_null(*columns: str) -> list[RowTest]:
-    return [RowTest("not_null", column, F.col(column).isNull()) for column in columns]
+    return [RowTest("not_null", column, F.isnull(column)) for column in columns]
 
 
 def accepted_range(column: str, low: Any = None, high: Any = None) -> RowTest:
@@ -71,10 +71,9 @@ def total_within(name: str, column: str, source: DataFrame) -> TableTest:
 def run_tests(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     """One row per test: test_name, column_name, failures, passed. All row tests share a single pass."""
     row_tests, table_tests = _by_kind(tests)
-    results = [test.violations(rows).agg(*_label(test), F.count("*").alias("failures")) for test in table_tests]
+    results = [_tally(test.violations(rows), [test], [F.count("*")]) for test in table_tests]
     if row_tests:
-        counts = [F.struct(*_label(test), F.count_if(test.violated).alias("failures")) for test in row_tests]
-        results.append(rows.agg(F.array(*counts).alias("results")).select(F.inline("results")))
+        results.append(_tally(rows, row_tests, [F.count_if(test.violated) for test in row_tests]))
     return union_all(results).withColumn("passed", F.col("failures") == 0)
 
 
@@ -90,7 +89,7 @@ def failing_rows(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
         values = test.violations(rows).select(test.column).distinct().withColumn(mark, F.lit(True))
         marked = join_lookup(marked, values, [test.column], "left")
         row_tests.append(RowTest(test.name, test.column, F.col(mark)))
-    failed = F.array(*[F.when(test.violated, F.struct(*_label(test))) for test in row_tests])
+    failed = F.array(*[F.when(test.violated, _label(test)) for test in row_tests])
     return marked.select(*rows.columns, F.inline(failed)).where(F.col("test_name").isNotNull())
 
 
@@ -98,5 +97,11 @@ def _by_kind(tests: Sequence[DataTest]) -> tuple[list[RowTest], list[TableTest]]
     return [t for t in tests if isinstance(t, RowTest)], [t for t in tests if isinstance(t, TableTest)]
 
 
-def _label(test: DataTest) -> list[Column]:
-    return [F.lit(test.name).alias("test_name"), F.lit(test.column).alias("column_name")]
+def _tally(rows: DataFrame, tests: Sequence[DataTest], counts: list[Column]) -> DataFrame:
+    names, columns = F.lit([test.name for test in tests]), F.lit([test.column for test in tests])
+    results = rows.agg(F.arrays_zip(names, columns, F.array(*counts)).alias("results"))
+    return results.select(F.inline("results")).toDF("test_name", "column_name", "failures")
+
+
+def _label(test: DataTest) -> Column:
+    return F.struct(F.lit(test.name).alias("test_name"), F.lit(test.column).alias("column_name"))

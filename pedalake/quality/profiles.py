@@ -15,6 +15,9 @@ from pedalake.session import report_frame
 # Histogram buckets: their width, and the longest duration for which it is used.
 _DURATION_BUCKETS = [(60, HOUR_SECONDS), (HOUR_SECONDS, DAY_SECONDS), (DAY_SECONDS, 30 * DAY_SECONDS)]
 
+# Some legacy times are given in whole minutes.
+_SLACK_SECONDS = 60
+
 # Numbers outside this box aren't positions at all, not even wrong ones.
 _PLOTTABLE = Area(south=-1000, north=1000, west=-1000, east=1000)
 
@@ -45,7 +48,7 @@ def time_format_census(raw: RawTrips) -> DataFrame:
         (raw.current, ["started_at", "ended_at"], current_time),
     ]
     values = union_all(
-        rows.unpivot("source_file", columns, "column_name", "text").withColumn("time", parse(F.col("text")))
+        rows.unpivot("source_file", columns, "column_name", "text").withColumn("time", parse("text"))
         for rows, columns, parse in sources
     )
     shapes = values.groupBy("source_file", "column_name", F.translate("text", "012345678", "9" * 9).alias("shape"))
@@ -88,16 +91,22 @@ def duration_histogram(silver: DataFrame) -> DataFrame:
     return buckets.withColumn("cumulative_share", up_to_here / in_era)
 
 
-def duration_mismatches(silver: DataFrame, slack_seconds: int = 60) -> DataFrame:
-    """Legacy trips whose stated duration and times disagree by more than times given in minutes can explain."""
+def misstates_duration() -> Column:
+    """True for a legacy trip whose stated duration and times disagree by more than times in minutes can explain."""
+    gap = F.try_subtract("trip_duration_seconds", whole_seconds_between("started_at", "ended_at"))
+    return (F.col("schema_era") == LEGACY.name) & ~gap.between(-_SLACK_SECONDS, _SLACK_SECONDS)
+
+
+def duration_mismatches(silver: DataFrame) -> DataFrame:
+    """The trips that misstate their duration, by how much, and whether a change of the clocks would explain it."""
     elapsed = whole_seconds_between("started_at", "ended_at")
     gap = F.col("trip_duration_seconds") - elapsed
-    return silver.where((F.col("schema_era") == LEGACY.name) & (F.abs(gap) > slack_seconds)).select(
+    return silver.where(misstates_duration()).select(
         "ride_id",
         "trip_duration_seconds",
         elapsed.alias("elapsed_seconds"),
         gap.alias("gap_seconds"),
-        F.abs(gap).between(HOUR_SECONDS - slack_seconds, HOUR_SECONDS + slack_seconds).alias("is_clock_shift"),
+        F.abs(gap).between(HOUR_SECONDS - _SLACK_SECONDS, HOUR_SECONDS + _SLACK_SECONDS).alias("is_clock_shift"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pedalake.models.conform import conform
 from pedalake.models.gold import MART_INPUT_COLUMNS, MARTS
 from pedalake.models.queries import dedup_latest_ride
-from pedalake.models.silver import SilverRules, load_silver
+from pedalake.models.silver import SilverRules, load_silver, silver_where
 from pedalake.operators.joins import union_all
 from pedalake.quality import accounting, expectations, profiles, suites
 from pedalake.schemas import LEGACY
@@ -99,7 +99,7 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_duration_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy trips whose stated duration disagrees with their own times, as after a clock change."""
-    return profiles.duration_mismatches(load_silver(spark, data_dir))
+    return profiles.duration_mismatches(silver_where(raw_trips(spark, data_dir), profiles.misstates_duration()))
 
 
 def late_filed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

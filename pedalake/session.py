@@ -15,8 +15,14 @@ from pedalake.files import SharedPath, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Recording the Python call site of every column expression would triple the time that it takes to build a plan.
-_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression would triple the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same stages many times. These two let them share compiled code, also between streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

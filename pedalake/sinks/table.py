@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pedalake.files import SharedPath, input_locations, literal_path, location_of
-from pedalake.functions.calendar import month_start
 from pedalake.operators.joins import with_keys
+from pedalake.sources.streams import parquet_stream
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,8 @@ class Table:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._data = f"{location}/data"
+        self._latest_seen = _Version()
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -46,7 +48,7 @@ class Table:
         return self._current().paths
 
     def batches(self) -> set[str]:
-        """The names of all batches written so far."""
+        """The names of the batches that the table holds."""
         return set(self._current().batches)
 
     def read(self) -> DataFrame:
@@ -61,6 +63,10 @@ class Table:
         version = self._current()
         return self._scan(version, [version.batches[batch]])
 
+    def read_stream(self) -> DataFrame:
+        """Every row written to the table, at least once: rewritten files and repeated writes deliver theirs again."""
+        return parquet_stream(self.spark, self._data, self.read().schema)
+
     def adopt(self, location: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor ever changed."""
         if self.exists():
@@ -69,12 +75,16 @@ class Table:
         self._publish(_Version(1, rows.schema.jsonValue(), input_locations(rows)))
 
     def replace(self, rows: DataFrame, *batches: str) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+        """Make ``rows`` the whole table and ``batches`` all that it holds; return the rows as stored."""
         version = self._current()
         if not _holds(version, batches):
-            version = self._write(version, rows, rows.schema, [], batches)
+            version = self._write(_Version(version.number), rows, rows.schema, [], batches)
         return self._scan(version, version.paths)
 
+    def reorganize(self, rows: DataFrame) -> None:
+        """Replace the rows by others that stand for the same batches, which thus still can't be written again."""
+        self._write(self._current(), rows, rows.schema, [], ())
+
     def append(self, rows: DataFrame, *batches: str) -> None:
         """Add rows, creating the table if need be. New columns widen it without touching earlier files."""
         version = self._current()
@@ -112,33 +122,47 @@ class Table:
         revised = revise(self._scan(version, sorted(touched)) if touched else stored.limit(0))
         self._write(version, stored.limit(0).unionByName(revised, True), stored.schema, kept, batches)
 
+    def obsolete_files(self) -> list[str]:
+        """The data files of earlier versions and failed writes, which may be removed while no job is running."""
+        stored = self.read()
+        written = self.spark.read.schema(stored.schema).parquet(literal_path(self._data), recursiveFileLookup=True)
+        return sorted(set(input_locations(written)) - set(input_locations(stored)))
+
     def _scan(self, version: _Version, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(literal_path, paths))
 
     def _write(
         self, base: _Version, rows: DataFrame, schema: StructType, kept: list[str], batches: tuple[str, ...]
     ) -> _Version:
-        folder = f"{self.location}/data/{base.number + 1:08}-{uuid.uuid4().hex}"
+        folder = f"{self._data}/{base.number + 1:08}-{uuid.uuid4().hex}"
         rows.write.parquet(folder)
         recorded = dict.fromkeys(batches, folder) | base.batches
         return self._publish(_Version(base.number + 1, schema.jsonValue(), [*kept, folder], recorded))
 
     def _publish(self, version: _Version) -> _Version:
-        pointer = SharedPath(self.spark, f"{self.location}/versions/{version.number:08}.json")
-        pointer.create_text(json.dumps(asdict(version)))
+        self._pointer(version.number).create_text(json.dumps(asdict(version)))
+        self._latest_seen = version
         return version
 
     def _current(self) -> _Version:
-        folder = f"{self.location}/versions"
-        names = [name for name in SharedPath(self.spark, folder).child_names() if name.endswith(".json")]
-        if not names:
-            return _Version()
-        return _Version(**json.loads(SharedPath(self.spark, f"{folder}/{max(names)}").read_text()))
-
-
-def clustered_by_month(rows: DataFrame, time: str) -> DataFrame:
-    """Arrange for files that each hold few months, so that later changes touch few. Spark splits large months."""
-    return rows.withColumn("_month", month_start(time)).hint("rebalance", "_month").drop("_month")
+        """Versions are numbered without gaps, so a few probes find the latest, however many a stream has left."""
+        number, stride = self._latest_seen.number, 1
+        while stride:
+            if self._pointer(number + stride).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number != self._latest_seen.number:
+            self._latest_seen = _Version(**json.loads(self._pointer(number).read_text()))
+        return self._latest_seen
+
+    def _pointer(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.location}/versions/{number:08}.json")
+
+
+def clustered_by_time(rows: DataFrame, time: str, tie_breaker: str) -> DataFrame:
+    """Arrange for files of even size that each cover a short span of time, so that later changes touch few."""
+    return rows.repartitionByRange(time, tie_breaker)
 
 
 def _holds(version: _Version, batches: tuple[str, ...]) -> bool:

@@ -11,6 +11,7 @@ from pedalake.session import concurrently, scratch_folder, use_utc
 from pedalake.sinks.table import Table
 
 NAMESPACES = ("bronze", "silver", "gold", "quarantine", "recovered", "routed", "reports")
+INTERNAL_NAMESPACES = ("models", "state")
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +33,10 @@ class Warehouse:
         namespace, table_name = name.split(".", 1)
         return Table(self.spark, f"{self.root}/{namespace}/{table_name}")
 
-    def table_names(self) -> list[str]:
-        """The names of the tables that have been written to the namespaces meant for readers."""
-        folders = {namespace: SharedPath(self.spark, self.folder(namespace)) for namespace in NAMESPACES}
+    def table_names(self, internal: bool = False) -> list[str]:
+        """The tables written for readers and, if ``internal``, also those that jobs keep for themselves."""
+        namespaces = NAMESPACES + INTERNAL_NAMESPACES if internal else NAMESPACES
+        folders = {namespace: SharedPath(self.spark, self.folder(namespace)) for namespace in namespaces}
         names = [f"{namespace}.{child}" for namespace, folder in folders.items() for child in folder.child_names()]
         return sorted(name for name in names if self.table(name).exists())
 

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from pedalake.files import EVERY_FILE_ONCE, SharedPath, input_locations, literal_path, publish_file, task_filesystem
+from pedalake.files import SharedPath, input_locations, literal_path, publish_file, task_filesystem
 from pedalake.functions.csv_text import is_blank
 from pedalake.operators.joins import join_lookup
 from pedalake.operators.sequences import running_totals
 from pedalake.schemas import ERAS, Era, string_schema
+from pedalake.sources.streams import EVERY_FILE_ONCE
 
 NAME_SUFFIX = "-tripdata"
 LAYOUT = rf"^(\d{{4}}){NAME_SUFFIX}/([^/]+)/[^/]+\.csv\z"
@@ -38,14 +39,19 @@ def era_of_year(digits: Column) -> Column:
     return F.coalesce(*[F.when(year.between(era.years[0], era.years[-1]), era.name) for era in ERAS])
 
 
-def month_file_path(month_key: str) -> str:
-    """Where a month's combined file lies in the landing folder."""
-    return f"{month_key[:4]}{NAME_SUFFIX}/{month_key}{NAME_SUFFIX}/{month_key}{NAME_SUFFIX}.csv"
+def month_file_path(month_key: str, part: int = 1) -> str:
+    """Where a month's combined file lies in the landing folder, or one that continues it."""
+    name = f"{month_key}{NAME_SUFFIX}"
+    return f"{month_key[:4]}{NAME_SUFFIX}/{name}/{name}{'' if part == 1 else f'_part{part}'}.csv"
 
 
 class Landing(ABC):
     """The landing files that belong to an era. A data line is any non-blank line after a file's first."""
 
+    @abstractmethod
+    def listing(self) -> DataFrame:
+        """One row per file, even if it belongs to no era: file_path, size_bytes and landed_at."""
+
     @abstractmethod
     def files(self) -> DataFrame:
         """One row per file, empty ones included: file_path, schema_era and header_line (null if empty)."""
@@ -75,6 +81,9 @@ class PackedLanding(Landing):
 
     packed: DataFrame
 
+    def listing(self) -> DataFrame:
+        return self.packed.select("file_path", F.octet_length("file_text").alias("size_bytes"), "landed_at")
+
     def files(self) -> DataFrame:
         return self._era_files().drop("file_text")
 
@@ -139,10 +148,16 @@ class LandingFolder(Landing):
         """The number of CSV files in the folder, whether or not they belong to an era."""
         return len(self._locations())
 
+    def listing(self) -> DataFrame:
+        """No content is read. Spark's scan passes over empty files, so their landed_at is unknown."""
+        scanned = self._load(self.spark.read.format("binaryFile"))
+        known = scanned.selectExpr("path AS location", "length AS size_bytes", "modificationTime AS landed_at")
+        return self._paths().join(known, "location", "left").fillna(0, ["size_bytes"]).drop("location")
+
     def files(self) -> DataFrame:
         """Tasks read just the head of each file, where a text scan would read all of it."""
         first_line = F.pandas_udf(_first_lines, "string")
-        return self._listing().select("file_path", "schema_era", first_line("location").alias("header_line"))
+        return self._era_paths().select("file_path", "schema_era", first_line("location").alias("header_line"))
 
     def lines(self) -> DataFrame:
         text = self._load(self.spark.read.format("text").schema("line_text string")).select(
@@ -167,7 +182,7 @@ class LandingFolder(Landing):
         reader = self.spark.read.format("csv").schema(string_schema([*era.columns, *extra_columns]))
         return self._of_era(self._load(reader.options(header=True, **_CSV_OPTIONS)), era)
 
-    def record_stream(self, era: Era, files_per_batch: int) -> DataFrame:
+    def record_stream(self, era: Era, files_per_batch: int = 10_000) -> DataFrame:
         """``records`` as a stream of the files that arrive."""
         years = ",".join(map(str, era.years))
         reader = self.spark.readStream.schema(string_schema(era.columns)).options(header=True, **_CSV_OPTIONS)
@@ -176,7 +191,7 @@ class LandingFolder(Landing):
 
     def only(self, files: DataFrame) -> "LandingFolder":
         """Name the files to the reader, so that the others aren't scanned at all."""
-        wanted = self._listing().join(files.select("file_path"), "file_path", "left_semi").select("location")
+        wanted = self._era_paths().join(files.select("file_path"), "file_path", "left_semi").select("location")
         return replace(self, chosen=tuple(location for (location,) in wanted.collect()))
 
     def _load(self, reader: DataFrameReader) -> DataFrame:
@@ -186,10 +201,12 @@ class LandingFolder(Landing):
     def _locations(self) -> list[str]:
         return input_locations(self._load(self.spark.read.format("text")))
 
-    def _listing(self) -> DataFrame:
-        listing = self.spark.createDataFrame(pa.table({"location": pa.array(self._locations(), pa.string())}))
-        listing = listing.withColumn("file_path", self._file_path(F.col("location")))
-        return listing.withColumn("schema_era", era_of("file_path")).where(F.col("schema_era").isNotNull())
+    def _paths(self) -> DataFrame:
+        locations = self.spark.createDataFrame(pa.table({"location": pa.array(self._locations(), pa.string())}))
+        return locations.withColumn("file_path", self._file_path(F.col("location")))
+
+    def _era_paths(self) -> DataFrame:
+        return self._paths().withColumn("schema_era", era_of("file_path")).where("schema_era IS NOT NULL")
 
     def _of_era(self, records: DataFrame, era: Era) -> DataFrame:
         named = records.withColumn("source_file", self._file_path(_decoded(F.col("_metadata.file_path"))))

@@ -22,10 +22,12 @@ from pyspark.sql.types import StructType
 
 from pedalake.files import literal_path, task_filesystem
 from pedalake.session import materialize, task_count
+from pedalake.sources.streams import EVERY_FILE_ONCE
 
 _ENTRY_COLUMNS = ("archive_name string", "member_path string", "size_bytes bigint", "problem string")
 _DAMAGE = (BadZipFile, EOFError, RuntimeError, ValueError, OverflowError, zlib.error, lzma.LZMAError)
 _RECORDS_PER_BATCH = 20_000
+_BYTES_PER_TASK = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -36,14 +38,17 @@ class CsvContent:
     read: Callable[[Iterator[list[str]]], Iterator[dict]]
 
 
-def archive_folder(spark: SparkSession, folder: str, bytes_per_task: int = 32 << 20) -> DataFrame:
+def archive_folder(spark: SparkSession, folder: str, bytes_per_task: int = _BYTES_PER_TASK) -> DataFrame:
     """The zip files of a folder. Tasks open them in place, so they may exceed 2 GB, and share a large one's entries."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(literal_path(folder))
-    return listing.select(
-        F.substring_index("path", "/", -1).alias("archive_name"),
-        F.col("path").alias("location"),
-        (F.floor(F.col("length") / bytes_per_task) + 1).alias("share_count"),
-    )
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
+    return _in_shares(reader.load(literal_path(folder)), bytes_per_task)
+
+
+def archive_stream(spark: SparkSession, folder: str, bytes_per_task: int = _BYTES_PER_TASK) -> DataFrame:
+    """``archive_folder`` as a stream of the zip files that arrive."""
+    reader = spark.readStream.format("binaryFile").options(pathGlobFilter="*.zip", **EVERY_FILE_ONCE)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _in_shares(reader.schema(schema).load(literal_path(folder)), bytes_per_task)
 
 
 def read_entries(archives: DataFrame, nested: Column | None = None, content: CsvContent | None = None) -> DataFrame:
@@ -66,6 +71,14 @@ def read_entries(archives: DataFrame, nested: Column | None = None, content: Csv
     return entries.unionByName(verdicts, allowMissingColumns=True)
 
 
+def _in_shares(listing: DataFrame, bytes_per_task: int) -> DataFrame:
+    return listing.select(
+        F.substring_index("path", "/", -1).alias("archive_name"),
+        F.col("path").alias("location"),
+        (F.floor(F.col("length") / bytes_per_task) + 1).alias("share_count"),
+    )
+
+
 def _unpack(archives: DataFrame, content: CsvContent | None) -> DataFrame:
     schema = StructType.fromDDL(", ".join(_ENTRY_COLUMNS + (content.columns if content else ())))
     arrow_schema = to_arrow_schema(schema)

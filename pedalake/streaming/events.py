@@ -8,7 +8,7 @@ from pedalake.models.gold import net_flow
 from pedalake.models.silver import eligible, station_events, valid_trips
 from pedalake.operators.joins import with_keys, without_keys
 from pedalake.operators.sequences import so_far
-from pedalake.sinks.table import Table, clustered_by_month
+from pedalake.sinks.table import Table, clustered_by_time
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.streaming.job import StreamJob
 
@@ -24,7 +24,7 @@ class SlidingNetFlow(StreamJob):
         super().__init__(warehouse)
         self.length, self.slide = length, slide
         self.windows = warehouse.table("gold.sliding_net_flow")
-        self._seen = warehouse.table("streaming.station_events")
+        self._seen = warehouse.table("state.station_events")
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         trips = eligible(valid_trips(rows.where(F.col("ride_id").isNotNull())))
@@ -47,7 +47,7 @@ class BikeSessions(StreamJob):
         super().__init__(warehouse)
         self.gap_seconds = gap_seconds
         self.sessions = warehouse.table("gold.bike_sessions")
-        self._seen = warehouse.table("streaming.checkouts")
+        self._seen = warehouse.table("state.checkouts")
         self._gap = F.make_dt_interval(mins=F.lit(gap_seconds // 60), secs=F.lit(gap_seconds % 60))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
@@ -82,7 +82,7 @@ class BikeSessions(StreamJob):
             F.max("last_start").alias("last_start"),
             F.sum("checkout_count").alias("checkout_count"),
         )
-        return clustered_by_month(sessions.drop("session"), "first_start")
+        return clustered_by_time(sessions.drop("session"), "first_start", "bike_id")
 
 
 def _first_arrivals(events: DataFrame, time: str, seen: Table, batch: str) -> DataFrame:
@@ -101,4 +101,5 @@ def _first_arrivals(events: DataFrame, time: str, seen: Table, batch: str) -> Da
 
 def _summed_flow(counts: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("departure_count", "arrival_count")]
-    return clustered_by_month(counts.groupBy(*_STATION_WINDOW).agg(*sums), "window_start").select("*", net_flow())
+    windows = counts.groupBy(*_STATION_WINDOW).agg(*sums).select("*", net_flow())
+    return clustered_by_time(windows, "window_start", "station_id")

@@ -27,8 +27,8 @@ class ArchiveLander(StreamJob):
     def __init__(self, warehouse: Warehouse, published: Publication = PUBLISHED):
         super().__init__(warehouse)
         self.published = published
-        self._entries = warehouse.table("streaming.archive_entries")
-        self._written = warehouse.table("streaming.written_months")
+        self._entries = warehouse.table("state.archive_entries")
+        self._written = warehouse.table("state.written_months")
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         self._entries.append(route_entries(rows, as_pieces(self.warehouse.folder("pieces")), self.published), batch)

@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from pedalake.sinks.warehouse import Warehouse
 
@@ -24,12 +23,8 @@ class StreamJob(ABC):
     def absorb(self, rows: DataFrame, batch: str) -> None:
         """Apply one batch, passing its name to every table write."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Follow the stream in the background, with a trigger such as ``processingTime="5 minutes"``."""
+    def follow(self, stream: DataFrame, every: str | None = None) -> None:
+        """Process all that has arrived since the last run, and stop. With an interval such as "5 minutes", go on."""
         writer = stream.writeStream.foreachBatch(lambda rows, number: self.absorb(rows, f"{self.name} {number}"))
-        progress = self.warehouse.folder(f"streams/{self.name}")
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
-
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        writer.option("checkpointLocation", self.warehouse.folder(f"streams/{self.name}")).start().awaitTermination()

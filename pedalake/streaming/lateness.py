@@ -25,7 +25,7 @@ class LateRowRouter(StreamJob):
         super().__init__(warehouse)
         self.allowed_days = allowed_days
         self.outputs = {route: warehouse.table(f"routed.{route}_trips") for route in ROUTES}
-        self._loads = warehouse.table("streaming.latest_starts")
+        self._loads = warehouse.table("state.latest_starts")
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         latest_start = F.max(F.when(_is_plausible(), F.col("started_at"))).alias("latest_start")

@@ -15,8 +15,8 @@ from pedalake.session import concurrently
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.datasets import ARCHIVES_TABLE, landing_files, raw_era, table_path, trip_archives
 from pedalake.sources.landing import PackedLanding
+from pedalake.sources.streams import REPLAY_BATCHES, parquet_stream, replay
 from pedalake.streaming.events import BikeSessions, SlidingNetFlow
-from pedalake.streaming.feeds import REPLAY_BATCHES, parquet_stream, replay
 from pedalake.streaming.ingestion import ArchiveLander, BronzeLoader
 from pedalake.streaming.lateness import LateRowRouter
 from pedalake.streaming.rides import SilverUpserter, StationHourCounter
@@ -25,7 +25,7 @@ from pedalake.streaming.rides import SilverUpserter, StationHourCounter
 def stream_archives_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack archives as they arrive and keep the month files complete; one row per month file."""
     job = ArchiveLander(Warehouse.scratch(spark))
-    job.catch_up(replay(trip_archives(spark, data_dir), table_path(data_dir, ARCHIVES_TABLE)))
+    job.follow(replay(trip_archives(spark, data_dir), table_path(data_dir, ARCHIVES_TABLE)))
     return job.months().select("month_key", "member_count", "record_count")
 
 
@@ -36,7 +36,7 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     files_per_batch = max(1, math.ceil(landing.file_count() / (REPLAY_BATCHES + 1)))
 
     def load(era: Era) -> None:
-        BronzeLoader(warehouse, era).catch_up(landing.record_stream(era, files_per_batch))
+        BronzeLoader(warehouse, era).follow(landing.record_stream(era, files_per_batch))
 
     concurrently(spark, load, ERAS)
     stored = union_all(rows.select(*LINEAGE_COLUMNS, *STATION_PAIR) for rows in Bronze(warehouse).raw_trips())
@@ -50,28 +50,28 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the silver table continuously from both raw tables, and return it."""
     job = SilverUpserter(Warehouse.scratch(spark))
-    job.catch_up(conform(RawTrips(*concurrently(spark, lambda era: _replay_era(spark, data_dir, era), ERAS))))
+    job.follow(conform(RawTrips(*concurrently(spark, lambda era: _replay_era(spark, data_dir, era), ERAS))))
     return job.rides.silver()
 
 
 def stream_station_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly station volumes live as current-era trips and their corrections arrive."""
     job = StationHourCounter(Warehouse.scratch(spark))
-    job.catch_up(conform_current(_replay_era(spark, data_dir, CURRENT)))
+    job.follow(conform_current(_replay_era(spark, data_dir, CURRENT)))
     return job.counts.read()
 
 
 def stream_sliding_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's net flow over an hour that slides by half an hour, as current-era trips arrive."""
     job = SlidingNetFlow(Warehouse.scratch(spark))
-    job.catch_up(conform_current(_replay_era(spark, data_dir, CURRENT)))
+    job.follow(conform_current(_replay_era(spark, data_dir, CURRENT)))
     return job.windows.read()
 
 
 def stream_bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bike's spells of continuous use, as legacy trips arrive."""
     job = BikeSessions(Warehouse.scratch(spark))
-    job.catch_up(conform_legacy(_replay_era(spark, data_dir, LEGACY)))
+    job.follow(conform_legacy(_replay_era(spark, data_dir, LEGACY)))
     return job.sessions.read()
 
 
@@ -81,7 +81,7 @@ def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = job.warehouse.folder("inbox")
     for delivery in [raw.where(load.holds_row()) for load in list_loads(raw)] or [raw]:
         delivery.write.mode("append").parquet(inbox)
-        job.catch_up(conform_current(parquet_stream(spark, inbox, raw.schema)))
+        job.follow(conform_current(parquet_stream(spark, inbox, raw.schema)))
     return job.summary()
 
 

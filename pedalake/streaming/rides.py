@@ -7,7 +7,7 @@ from pedalake.models.silver import eligible
 from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import RIDER_TYPES
 from pedalake.session import materialize
-from pedalake.sinks.table import clustered_by_month
+from pedalake.sinks.table import clustered_by_time
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.streaming.job import StreamJob
 
@@ -35,7 +35,7 @@ class StationHourCounter(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.counts = warehouse.table("gold.live_station_hours")
-        self._rides = RideStore(warehouse, "streaming.counted_rides")
+        self._rides = RideStore(warehouse, "state.counted_rides")
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         # The counts go first: their difference is taken from the rides as they were before this batch.
@@ -50,7 +50,7 @@ class StationHourCounter(StreamJob):
             self.counts.merge(
                 materialize(_net_counts(changes)),
                 _STATION_HOUR,
-                lambda both: clustered_by_month(_net_counts(both), "hour_start"),
+                lambda both: clustered_by_time(_net_counts(both), "hour_start", "start_station_id"),
                 batch,
             )
         self._rides.merge(rows, batch)

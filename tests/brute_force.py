@@ -49,5 +49,18 @@ def modularity(routes: dict[tuple[str, str], int], community: dict[str, str]) ->
     return score
 
 
+def least_squared_spread(points: np.ndarray, clusters: int) -> float:
+    """The smallest sum of squared distances to cluster centres that a hundred runs of k-means reach."""
+    rng, spreads = np.random.default_rng(0), []
+    for _ in range(100):
+        centres = rng.choice(points, clusters, replace=False)
+        for _ in range(20):
+            squares = ((points[:, None] - centres) ** 2).sum(axis=2)
+            nearest = squares.argmin(axis=1)
+            centres = np.array([points[nearest == number].mean(axis=0) for number in np.unique(nearest)])
+        spreads.append(squares.min(axis=1).sum())
+    return min(spreads)
+
+
 def area_under_roc(positives: list[float], negatives: list[float]) -> float:
     return float((np.sign(np.subtract.outer(positives, negatives)).mean() + 1) / 2)

@@ -34,7 +34,8 @@ def file_path(month: str, name: str = "1") -> str:
 def current_row(ride_id: str | None = "R1", **changes: str | None) -> dict:
     """A valid raw row of the current era: ten minutes from station A to B."""
     times = ["2024-01-05 08:00:00.000", "2024-01-05 08:10:00.000"]
-    values = [ride_id, "classic_bike", *times, "Ash St", "A", "Bay St", "B", "40.7", "-74.0", "40.71", "-73.99", "member"]
+    stations = ["Ash St", "A", "Bay St", "B", "40.7", "-74.0", "40.71", "-73.99"]
+    values = [ride_id, "classic_bike", *times, *stations, "member"]
     return dict(zip(CURRENT.raw_schema.names, [*values, file_path("202401"), LOADS[0], "current"])) | changes
 
 
@@ -99,6 +100,15 @@ def zipped(*entries: tuple[str, str | bytes]) -> bytes:
     return buffer.getvalue()
 
 
+def small_archives() -> dict[str, bytes]:
+    """Two legacy rides, one current ride that is listed twice, and a damaged archive."""
+    return {
+        "2015-tripdata.zip": zipped(("1_January/a.csv", csv_text(LEGACY.header, [legacy_row("7"), legacy_row("8")]))),
+        "202401-tripdata.zip": zipped(("a.csv", csv_text(CURRENT.header, [current_row()] * 2))),
+        "202402-tripdata.zip": b"not a zip",
+    }
+
+
 def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
@@ -113,6 +123,7 @@ def landing_folder(spark, parent: Path, files: dict[str, str]) -> LandingFolder:
 
 def write_tables(folder: Path, rows=(), landing: dict | None = None, archives: dict | None = None) -> str:
     """A data folder with all four input tables."""
+    folder.mkdir(exist_ok=True)
     for era, era_rows in zip((LEGACY, CURRENT), _by_era(rows)):
         table = pa.Table.from_pylist(era_rows, to_arrow_schema(era.raw_schema))
         pq.write_table(table, folder / f"{era.table_name}.parquet")

@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB and compares results regardless of order."""
+"""Runs the queries' SQL statements in DuckDB and compares results regardless of order."""
 
 import math
 from collections.abc import Iterable, Iterator
@@ -28,7 +28,7 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
 def running(spark, names: Iterable[str], data_dir: str) -> Iterator[dict[str, Future]]:
     """The named queries' results as Arrow tables. Small jobs mostly wait for planning, so several run at once."""
     queries = named_queries()
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     try:
         yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name]) for name in names}
     finally:

@@ -15,10 +15,12 @@ from pedalake.ingest.member_audit import suspect_members
 from pedalake.ingest.month_files import land_archives
 from pedalake.sources.datasets import trip_archives
 from pedalake.sources.zips import archive_folder
-from tests.builders import write_files, zipped
-from tests.comparison import assert_same_rows, rows_of, running
+from tests.builders import write_files, write_tables, zipped
+from tests.comparison import assert_same_rows, rows_of, run_sql, running
 
 QUERIES = [
+    "daily_refresh_restart",
+    "daily_refresh",
     "resolve_month_keys",
     "archive_member_routing",
     "archive_load_ledger",
@@ -68,11 +70,6 @@ def records_of(data: bytes) -> list[list[str]]:
     return list(csv.reader(io.StringIO(data.decode("utf-8-sig", "replace"), newline="")))
 
 
-@pytest.fixture(scope="module", params=["data_dir", "odd_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def results(spark, folder):
     with running(spark, QUERIES, folder) as pending:
@@ -101,6 +98,10 @@ def months(members):
     return found
 
 
+def month_path(key: str) -> str:
+    return f"{key[:4]}-tripdata/{key}-tripdata/{key}-tripdata.csv"
+
+
 def combined(pieces) -> tuple[list[str] | None, list[list[str]]]:
     header = next((header for *_, header, _ in pieces if header is not None), None)
     return header, [record for *_, records in pieces for record in records]
@@ -141,11 +142,41 @@ def test_batch_and_stream_report_the_same_months(months, results):
     expected = []
     for key, pieces in months.items():
         header, records = combined(pieces)
-        expected.append((key, f"{key[:4]}-tripdata/{key}-tripdata/{key}-tripdata.csv", len(pieces), header, len(records)))
+        expected.append((key, month_path(key), len(pieces), header, len(records)))
     assert_same_rows(results["archives_to_landing"].result(), expected)
     assert_same_rows(results["stream_archives_to_landing"].result(), [month[::2] for month in expected])
 
 
+def test_daily_job_stores_what_unzipping_and_sql_give(months, results, tmp_path):
+    files = {}
+    for key, pieces in months.items():
+        (header, records), text = combined(pieces), io.StringIO()
+        csv.writer(text).writerows([header, *records] if header else [])
+        files[month_path(key)] = text.getvalue()
+    landed = write_tables(tmp_path / "landed", landing=files)
+    legacy, current = (run_sql(f"read_{era}_csv", landed).to_pylist() for era in ("legacy", "current"))
+    built = run_sql("transform_and_test", write_tables(tmp_path / "loaded", legacy + current))
+
+    def datasets(loads: int) -> list[tuple]:
+        bronze = [("trips_raw_legacy", loads * len(legacy), None), ("trips_raw_current", loads * len(current), None)]
+        return [("landing", len(files), None), *bronze, *rows_of(built, "model", "row_count", "tests_failed")]
+
+    assert_same_rows(results["daily_refresh"].result(), datasets(1))
+    sizes = [(run, name, size) for run in (1, 2) for name, size, _ in datasets(run)]
+    assert_same_rows(results["daily_refresh_restart"].result(), sizes)
+
+
+def test_month_too_large_for_one_writer_continues_in_parts(spark, warehouse, tmp_path):
+    members = [("a.csv", "h\n1"), ("b.csv", "h\n" + "2" * 30), ("c.csv", ""), ("d.csv", "h\n3")]
+    fetched = archive_folder(spark, write_files(tmp_path / "fetched", {"202401-x.zip": zipped(*members)}))
+    landed = land_archives(fetched, warehouse, max_file_bytes=10)
+    assert rows_of(landed) == [("202401", month_path("202401"), 4, ["h"], 3)]
+    written = {path.name: path.read_text().split() for path in tmp_path.glob("warehouse/landing/*/*/*")}
+    assert written == {"202401-tripdata.csv": ["h", "1", "2" * 30], "202401-tripdata_part2.csv": ["h", "3"]}
+    with pytest.raises(Exception, match="has shrunk"):
+        land_archives(fetched, warehouse)
+
+
 def test_month_files_from_archives_shared_between_tasks(spark, warehouse, tmp_path, archives, months):
     fetched = archive_folder(spark, write_files(tmp_path / "fetched", archives), bytes_per_task=4_000)
     land_archives(fetched, warehouse)
@@ -156,7 +187,8 @@ def test_month_files_from_archives_shared_between_tasks(spark, warehouse, tmp_pa
 
 
 def test_rerun_replaces_a_month_and_damage_in_one_share_drops_the_archive(spark, warehouse, tmp_path):
-    land_archives(archive_folder(spark, write_files(tmp_path / "a", {"202401-x.zip": zipped(("a.csv", "h\n1"))})), warehouse)
+    first = write_files(tmp_path / "a", {"202401-x.zip": zipped(("a.csv", "h\n1"))})
+    land_archives(archive_folder(spark, first), warehouse)
     fetched = {
         "202401-x 100%.zip": zipped(("a.csv", "h\n2")),
         "202401-y.zip": zipped(("a.csv", "h\n3"), ("b.csv", "h\nsound")).replace(b"sound", b"wrong"),

@@ -53,7 +53,8 @@ def test_bounds_are_included(spark):
 
 
 def test_failing_rows_are_listed_once_per_test(spark):
-    trips = silver(spark, [trip(ride_id="twice"), trip(ride_id="twice", rider_type="staff"), trip(ride_id=None), trip()])
+    repeated = [trip(ride_id="twice"), trip(ride_id="twice", rider_type="staff")]
+    trips = silver(spark, [*repeated, trip(ride_id=None), trip()])
     expected = [(None, "not_null"), ("twice", "accepted_values"), ("twice", "unique"), ("twice", "unique")]
     assert rows_of(failing_rows(trips, silver_tests(AS_OF)), "ride_id", "test_name") == expected
 

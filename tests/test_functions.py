@@ -19,6 +19,10 @@ def evaluate(spark, function, texts) -> dict:
     return dict(rows.select("text", function(F.col("text"))).collect())
 
 
+def parsed(spark, parser, texts) -> dict:
+    return evaluate(spark, lambda _: parser("text"), texts)
+
+
 def test_month_keys_under_both_naming_conventions(spark):
     expected = {
         "202107-tripdata": "202107",
@@ -65,7 +69,7 @@ def test_legacy_times(spark):
     }
     unreadable = ["2018-03-04 05:06:07.89123", "3/4/2015 5:06:07", "2/30/2015 5:06", "2018-03-04T05:06:07", "", None]
     expected |= dict.fromkeys([*unreadable, " 2018-03-04 05:06:07", "2018-03-04 05:06:07\n", "2018-03-04 24:00:00"])
-    assert evaluate(spark, legacy_time, expected) == expected
+    assert parsed(spark, legacy_time, expected) == expected
 
 
 def test_current_times_need_a_short_fraction_and_iso_times_do_not(spark):
@@ -77,13 +81,14 @@ def test_current_times_need_a_short_fraction_and_iso_times_do_not(spark):
     }
     unreadable = dict.fromkeys(["2023-02-29 05:06:07.8", "05:06", "2024", "now", None])
     texts = [*usual, *unusual, *unreadable]
-    assert evaluate(spark, current_time, texts) == usual | dict.fromkeys(unusual) | unreadable
-    assert evaluate(spark, iso_time, texts) == usual | unusual | unreadable
+    assert parsed(spark, current_time, texts) == usual | dict.fromkeys(unusual) | unreadable
+    assert parsed(spark, iso_time, texts) == usual | unusual | unreadable
 
 
 def test_decimal_numbers(spark):
-    expected = {" -73.5 ": -73.5, "4e1": 40.0, ".5": 0.5} | dict.fromkeys(["40,7", "n/a", "NaN", "1d", "0x1p3", "", None])
-    assert evaluate(spark, decimal_number, expected) == expected
+    unreadable = dict.fromkeys(["40,7", "n/a", "NaN", "1d", "0x1p3", "", None])
+    expected = {" -73.5 ": -73.5, "4e1": 40.0, ".5": 0.5} | unreadable
+    assert parsed(spark, decimal_number, expected) == expected
 
 
 def test_fields_of_a_line(spark):

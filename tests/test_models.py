@@ -2,11 +2,13 @@
 
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from pedalake.functions.geo import Area
 from pedalake.models import gold
 from pedalake.models.conform import conform
 from pedalake.models.publish import SILVER_TABLE, publish_mart, publish_silver, publish_with_quarantine
-from pedalake.models.silver import SilverRules, build_silver
+from pedalake.models.silver import SilverRules, build_silver, silver_where, silver_with_bikes
 from pedalake.quality.accounting import compare_rules
 from pedalake.schemas import SILVER_COLUMNS
 from tests.builders import LOADS, current_row, legacy_row, raw, silver, trip
@@ -94,13 +96,25 @@ def test_relaxed_rules_save_colliding_ids_and_unusual_times(spark):
         current_row("unreadable", started_at="soon"),
     ]
     gains = compare_rules(raw(spark, rows), SilverRules(id_separator="@", lenient_times=True))
-    assert rows_of(gains) == [("current", "202401", 1, 2, 1), ("legacy", "201501", 0, 1, 1), ("legacy", "201511", 1, 1, 0)]
+    expected = [("current", "202401", 1, 2, 1), ("legacy", "201501", 0, 1, 1), ("legacy", "201511", 1, 1, 0)]
+    assert rows_of(gains) == expected
+
+
+def test_shortcuts_to_parts_of_silver_revive_no_superseded_copy(spark):
+    later = {"ingestion_timestamp": LOADS[1], "source_file": "later.csv"}
+    superseded = [legacy_row("7"), legacy_row(None), current_row("moved")]
+    winners = [current_row(ride_id, **later) for ride_id in ("legacy72015-01-05 08:00:00", None, "moved")]
+    rows = raw(spark, [*superseded, *winners, legacy_row("8"), current_row("stayed")])
+    assert rows_of(silver_with_bikes(rows), "bike_id") == [("8",)]
+    in_earlier_files = silver_where(rows, F.col("source_file") != "later.csv")
+    assert rows_of(in_earlier_files, "ride_id") == [("legacy82015-01-05 08:00:00",), ("stayed",)]
 
 
 def test_marts_count_only_complete_trips_within_a_day(spark):
     counted = [trip(seconds=100), trip(seconds=300), trip(rider_type="casual"), trip(rider_type=None), trip("B", "A")]
     trips = silver(spark, [*counted, trip(end=None), trip(seconds=86401)])
-    assert rows_of(gold.trips_by_station_hour(trips)) == [("A", "A St", DAY, 8, 4, 2, 1), ("B", "B St", DAY, 8, 1, 1, 0)]
+    hours = gold.trips_by_station_hour(trips)
+    assert rows_of(hours) == [("A", "A St", DAY, 8, 4, 2, 1), ("B", "B St", DAY, 8, 1, 1, 0)]
     assert rows_of(gold.member_vs_casual(trips)) == [(DAY, "casual", 1, 600, 600), (DAY, "member", 3, 1000 / 3, 300)]
     routes = gold.busiest_first(gold.popular_routes(trips)).collect()
     assert list(map(tuple, routes)) == [("A", "A St", "B", "B St", 4, 400), ("B", "B St", "A", "A St", 1, 600)]

@@ -75,7 +75,8 @@ def test_all_overlaps_are_found_and_touching_is_none(spark):
     spans = [("hot", "covers all", midnight, midnight + timedelta(days=30))]
     for number in range(250):
         start = midnight + timedelta(hours=rng.randrange(200))
-        spans.append((rng.choice(["hot", "hot", "a", "b"]), str(number), start, start + timedelta(hours=rng.randint(1, 4))))
+        key = rng.choice(["hot", "hot", "a", "b"])
+        spans.append((key, str(number), start, start + timedelta(hours=rng.randint(1, 4))))
     expected = [
         (one[1], other[1], one[0], other[2], min(one[3], other[3]))
         for one, other in combinations(sorted(spans, key=lambda span: (span[2], span[1])), 2)
@@ -96,7 +97,11 @@ def test_components_of_a_chain_a_star_and_a_lone_node(spark):
 
 def test_widening_search_finds_the_nearest_usable_place(spark):
     rng = random.Random(3)
-    points, places = ([(n, rng.uniform(40.9, 41), rng.uniform(-74.05, -73.95)) for n in range(size)] for size in (300, 90))
+
+    def scattered(count: int) -> list[tuple]:
+        return [(number, rng.uniform(40.9, 41), rng.uniform(-74.05, -73.95)) for number in range(count)]
+
+    points, places = scattered(300), scattered(90)
     places += [(number + 100, lat, lng) for number, lat, lng in places[:20]]
     expected = []
     for point, *here in points:
