@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalake.analytics.ridership import trip_year
-from pedalake.functions.calendar import DAY_SECONDS, month_start, time_slice
+from pedalake.functions.calendar import HOUR_SECONDS, month_start, time_slice
 from pedalake.models.gold import trip_count
 from pedalake.models.silver import eligible, station_events, with_known_bike
 from pedalake.operators.balances import daily_extremes
@@ -50,8 +50,8 @@ def peak_concurrency(silver: DataFrame) -> DataFrame:
 def relocations(silver: DataFrame) -> DataFrame:
     """Moves by staff per pair of stations, inferred from trips that begin elsewhere than the bike was last left."""
     trips = with_known_bike(silver).select("bike_id", "ride_id", "started_at", "ended_at", *STATION_PAIR)
-    day = time_slice("started_at", DAY_SECONDS)
-    successive = with_previous(trips, ["bike_id"], day, ["started_at", "ride_id"], "end_station_id", "ended_at")
+    hour = time_slice("started_at", HOUR_SECONDS)
+    successive = with_previous(trips, ["bike_id"], hour, ["started_at", "ride_id"], "end_station_id", "ended_at")
     gap_seconds = (F.unix_micros("started_at") - F.unix_micros("previous.ended_at")) / 1e6
     left_at, found_at = F.col("previous.end_station_id"), F.col("start_station_id")
     moves = successive.where((left_at != found_at) & (gap_seconds >= 0))

@@ -61,9 +61,11 @@ class Bronze:
     def replace_files(self, era: Era, files: DataFrame, rows: DataFrame) -> None:
         """Swap all rows whose source_file is in ``files`` for ``rows``, in one step."""
         names, new_rows = files.select("source_file"), self._as_stored(era, rows)
-        self.table(era).rewrite(
-            lambda stored: with_keys(stored, names), lambda old: without_keys(old, names).unionByName(new_rows, True)
-        )
+        if self.table(era).exists():
+            self.table(era).rewrite(
+                lambda stored: with_keys(stored, names),
+                lambda old: without_keys(old, names).unionByName(new_rows, allowMissingColumns=True),
+            )
 
     def rows_per_file(self, name: str) -> DataFrame:
         """The number of rows now stored for each source_file of each era's table, in the column ``name``."""
@@ -95,15 +97,17 @@ def only_sources(landing: Landing, files: DataFrame) -> Landing:
     return landing.only(files.select(F.col("source_file").alias("file_path")))
 
 
-def load_all_files(landing: Landing, bronze: Bronze, run_time: datetime) -> RawTrips:
-    """Append every landing file to its era's table, whether or not it was loaded before; return the stored rows."""
-
-    def load(era: Era) -> None:
+def load_era(landing: Landing, bronze: Bronze, era: Era, run_time: datetime, *batches: str) -> None:
+    """Append the era's landing files to its table, unless it has the batches already, and log the number of rows."""
+    if not bronze.table(era).holds(*batches):
         written = Observation()
-        bronze.append(era, read_era(landing, era, run_time).observe(written, F.count("*").alias("rows")))
+        bronze.append(era, read_era(landing, era, run_time).observe(written, F.count("*").alias("rows")), *batches)
         log.info("%s: appended %d rows", era.name, written.get["rows"])
 
-    concurrently(bronze.spark, load, ERAS)
+
+def load_all_files(landing: Landing, bronze: Bronze, run_time: datetime) -> RawTrips:
+    """Append every landing file to its era's table, whether or not it was loaded before; return the stored rows."""
+    concurrently(bronze.spark, lambda era: load_era(landing, bronze, era, run_time), ERAS)
     return RawTrips(*(rows.where(F.col("ingestion_timestamp") == _as_text(run_time)) for rows in bronze.raw_trips()))
 
 

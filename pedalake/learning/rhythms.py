@@ -50,7 +50,8 @@ def _best_fit(profiles: DataFrame, station_count: int, clusters: int, restarts:
     points = laid_out.sortWithinPartitions("start_station_id").select(array_to_vector("inputs").alias("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=40, predictionCol="cluster_no").fit(points)
+        # Each seeding step finds at least one more centre, however few the points are.
+        return KMeans(k=clusters, initSteps=clusters - 1, seed=seed, maxIter=40, predictionCol="cluster_no").fit(points)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), round(model.summary.trainingCost, 9)

@@ -92,6 +92,13 @@ MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "gold_station_net_flow": station_net_flow,
 }
 
+# The date column of each mart that has one.
+MART_DATES = {
+    "gold_trips_by_station_hour": "trip_date",
+    "gold_member_vs_casual": "trip_date",
+    "gold_station_net_flow": "activity_date",
+}
+
 
 def trip_date() -> Column:
     return F.to_date("started_at").alias("trip_date")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pedalake.files import SharedPath
 from pedalake.ingest.archives import PUBLISHED, Publication
-from pedalake.ingest.bronze import Bronze, read_era
+from pedalake.ingest.bronze import Bronze, load_era
 from pedalake.ingest.headers import publish_audit
 from pedalake.ingest.month_files import LANDING_FOLDER, land_archives
 from pedalake.operators.joins import union_all
@@ -78,7 +78,7 @@ class DailyRefresh:
         land_archives(self.archives, self.warehouse, self.published)
 
     def _append(self, era: Era) -> None:
-        self.bronze.append(era, read_era(self.landing, era, self.run_time), self.run_id)
+        load_era(self.landing, self.bronze, era, self.run_time, self.run_id)
 
     def _audit_headers(self) -> None:
         publish_audit(self.landing, self.warehouse, self.strict_headers)

@@ -1,102 +1,81 @@
-"""Keeps the stored marts current by touching only the dates and routes that a load changes."""
+"""Keeps the stored marts current by touching only the dates and routes that new loads change."""
+
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.functions.calendar import month_start
-from pedalake.models.conform import conform
-from pedalake.models.gold import MART_INPUT_COLUMNS, MARTS
+from pedalake.models.gold import MART_DATES, MART_INPUT_COLUMNS, MARTS
 from pedalake.models.silver import eligible
-from pedalake.operators.joins import with_keys, without_keys
-from pedalake.plans.loads import list_loads
+from pedalake.operators.dates import clustered_by_time, dates_in, on_dates
+from pedalake.operators.joins import with_keys
 from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import NAMED_ROUTE, RawTrips
-from pedalake.session import concurrently
+from pedalake.session import concurrently, materialize
 from pedalake.sinks.table import Table
 from pedalake.sinks.warehouse import Warehouse
 
 ROUTE_MART = "gold_popular_routes"
 
-# The marts with a date in their grain: that column, and the trip times that fall on it.
-_DATED_MARTS = {
-    "gold_trips_by_station_hour": ("trip_date", ["started_at"]),
-    "gold_member_vs_casual": ("trip_date", ["started_at"]),
-    "gold_station_net_flow": ("activity_date", ["started_at", "ended_at"]),
-}
-
 
 class IncrementalMarts:
-    """Silver and the four marts as stored tables. Each records the batches it has, so a restart does the rest."""
+    """Silver and the four marts as stored tables.
+
+    Each mart records the version of silver that it reflects, so a restart does just what is left.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.rides = RideStore(warehouse)
-        self._deltas = warehouse.table("state.mart_deltas")
 
     def mart(self, name: str) -> Table:
         return self.warehouse.table(f"gold.{name}")
 
-    def build(self, trips: DataFrame, *batches: str) -> None:
-        """Merge conformed trips into silver and build all marts in full, as the starting point for ``apply``."""
-        self.rides.merge(trips, *batches)
-        silver, merged = self.rides.silver(), self.rides.table.batches()
-
-        def publish(name: str) -> None:
-            self.mart(name).replace(_laid_out(name, MARTS[name](silver)), *merged)
-
-        concurrently(self.warehouse.spark, publish, MARTS)
-
     def apply_loads(self, raw: RawTrips) -> None:
-        """Apply each bronze load that some mart doesn't hold yet, oldest first.
-
-        The marts are built in full if it isn't known what they hold: at first, after another job has replaced them,
-        and if bronze has changed between a stop and the restart in a way that makes the stored difference stale.
-        """
-        loads = {load.name: load for load in list_loads(*raw)}
-        held = set.intersection(*(self.mart(name).batches() for name in MARTS))
-        pending = [name for name in loads if name not in held]
-        begun = (self._deltas.batches() | self.rides.table.batches()) - held
-        resumable = self._deltas.batches().intersection(pending[:1])
-        if not held or begun - resumable:
-            self.build(conform(raw), *loads, *begun)
-            return
-        for name in pending:
-            self.apply(conform(raw.where(loads[name].holds_row())), name)
-
-    def apply(self, trips: DataFrame, batch: str) -> None:
-        """Merge conformed trips into silver and carry the difference over to each mart.
-
-        The difference is stored first, because it can't be worked out any more once silver has changed.
-        """
-        changes = eligible(self.rides.pending_changes(trips))
-        net = changes.groupBy(*MART_INPUT_COLUMNS).agg(F.sum("weight").alias("weight")).where("weight != 0")
-        self._deltas.append(net, batch)
-        self.rides.merge(trips, batch)
-
-        deltas = self._deltas.read_batch(batch)
-        months = deltas.select(F.explode(F.array(month_start("started_at"), month_start("ended_at"))).alias("month"))
-        silver = self.rides.silver([month for (month,) in months.distinct().selectExpr("string(month)").collect()])
-
-        def refresh(name: str) -> None:
+        """Merge the bronze loads that silver doesn't hold yet, and refresh the marts."""
+        self.rides.merge_loads(raw)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Bring every mart up to date with silver. One that is new, or that another job replaced, is built in full."""
+        marts_by_version = defaultdict(list)
+        for name in MARTS:
+            marts_by_version[self.rides.version_in(self.mart(name))].append(name)
+        for version, names in marts_by_version.items():
+            if version == 0:
+                concurrently(self.warehouse.spark, self._build, names)
+            elif version < self.rides.table.version():
+                self._catch_up(names, version)
+
+    def _build(self, name: str) -> None:
+        rows = MARTS[name](self.rides.silver())
+        laid_out = rows if name == ROUTE_MART else clustered_by_time(rows, MART_DATES[name])
+        self.mart(name).replace(laid_out, self.rides.mark())
+
+    def _catch_up(self, names: list[str], version: int) -> None:
+        changes = eligible(self.rides.changes_since(version)).groupBy(*MART_INPUT_COLUMNS)
+        deltas = materialize(changes.agg(F.sum("weight").alias("weight")).where("weight != 0"))
+        dates = dates_in(deltas, "started_at", "ended_at")
+
+        def update(name: str) -> None:
             if name == ROUTE_MART:
-                self._adjust_routes(deltas, batch)
+                self._adjust_routes(deltas)
             else:
-                self._recompute_dates(name, deltas, silver, batch)
+                self._recompute_dates(name, dates)
 
-        concurrently(self.warehouse.spark, refresh, MARTS)
+        concurrently(self.warehouse.spark, update, names)
 
-    def _recompute_dates(self, name: str, deltas: DataFrame, silver: DataFrame, batch: str) -> None:
+    def _recompute_dates(self, name: str, dates: list[str]) -> None:
         """Medians and name pairings can't be adjusted by a difference, so the affected dates are built afresh."""
-        date_column, times = _DATED_MARTS[name]
-        dates = deltas.select(F.explode(F.array(*map(F.to_date, times))).alias(date_column)).distinct()
-        fresh = with_keys(MARTS[name](silver), dates)
+        affected = on_dates(MART_DATES[name], dates)
+        fresh = MARTS[name](self.rides.silver_on(dates)).where(affected)
         self.mart(name).rewrite(
-            lambda stored: with_keys(stored, dates),
-            lambda old: _laid_out(name, without_keys(old, dates).unionByName(fresh)),
-            batch,
+            lambda stored: stored.where(affected),
+            lambda old: clustered_by_time(old.where(~affected).unionByName(fresh), MART_DATES[name]),
+            self.rides.mark(),
         )
 
-    def _adjust_routes(self, deltas: DataFrame, batch: str) -> None:
+    def _adjust_routes(self, deltas: DataFrame) -> None:
         """Routes span all history, so their sums are adjusted instead. Mean times count gives back whole seconds."""
         count, mean = F.col("trip_count"), "avg_trip_duration_seconds"
         added_seconds = (F.col("weight") * F.col("trip_duration_seconds")).alias("seconds")
@@ -109,9 +88,4 @@ class IncrementalMarts:
             return routes.agg(F.sum(count).alias("trip_count"), new_mean).where(count > 0)
 
         touched = deltas.select(*NAMED_ROUTE).distinct()
-        self.mart(ROUTE_MART).rewrite(lambda stored: with_keys(stored, touched), revise, batch)
-
-
-def _laid_out(name: str, mart: DataFrame) -> DataFrame:
-    """Keep a date's rows in one file, since they are replaced together."""
-    return mart.repartitionByRange(_DATED_MARTS[name][0]) if name in _DATED_MARTS else mart
+        self.mart(ROUTE_MART).rewrite(lambda stored: with_keys(stored, touched), revise, self.rides.mark())

@@ -102,9 +102,11 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts as they were before the newest load, refresh what it touches, and return the route mart."""
     raw, marts = raw_trips(spark, data_dir), IncrementalMarts(Warehouse.scratch(spark))
     loads = list_loads(*raw)
-    marts.build(conform(raw.where(~loads[-1].holds_row()) if loads else raw), *[load.name for load in loads[:-1]])
-    if loads:
-        marts.apply(conform(raw.where(loads[-1].holds_row())), loads[-1].name)
+    if len(loads) > 1:
+        *earlier, newest = loads
+        marts.rides.merge(conform(raw.where(~newest.holds_row())), *[load.name for load in earlier])
+        marts.refresh()
+    marts.apply_loads(raw)
     return marts.mart(ROUTE_MART).read()
 
 

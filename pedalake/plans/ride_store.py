@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.functions.calendar import month_start
-from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies, valid_trips, with_flags
+from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies, with_flags
+from pedalake.operators.dates import clustered_by_time, on_dates
 from pedalake.operators.joins import with_keys
 from pedalake.plans.loads import list_loads
-from pedalake.schemas import SILVER_COLUMNS, TRIP_COLUMNS, RawTrips
-from pedalake.sinks.table import clustered_by_time
+from pedalake.schemas import SILVER_COLUMNS, RawTrips
+from pedalake.sinks.table import Table
 from pedalake.sinks.warehouse import Warehouse
 
+_MARK = "rides as of version "
+
 
 class RideStore:
     """The winning copy so far of every ride.
@@ -23,38 +25,48 @@ class RideStore:
         self.table = warehouse.table(name)
         self.rules = rules
 
-    def silver(self, months: list[str] | None = None) -> DataFrame:
-        """The stored silver table; with ``months`` (their first days), only the trips that start or end in one."""
-        live = self.table.read().where(~F.col("is_deleted"))
-        if months is not None:
-            wanted = [F.lit(month).cast("date") for month in months]
-            live = live.where(F.col("start_month").isin(wanted) | F.col("end_month").isin(wanted))
-        return live.select(*SILVER_COLUMNS)
+    def silver(self) -> DataFrame:
+        """The stored silver table."""
+        return _live(self.table.read())
+
+    def silver_on(self, dates: list[str]) -> DataFrame:
+        """The silver trips that start or end on one of the dates."""
+        return _live(self.table.read().where(on_dates("start_date", dates) | on_dates("end_date", dates)))
 
     def merge(self, trips: DataFrame, *batches: str) -> None:
         """Insert, update and delete by ride id in one atomic step, rewriting only the files that hold those rides."""
-        self.table.merge(trips, ["ride_id"], self._winners, *batches)
+        rides = trips.select("ride_id").distinct()
+        self.table.merge(trips, lambda stored: with_keys(stored, rides), self._winners, *batches)
 
     def merge_loads(self, raw: RawTrips) -> None:
         """Merge each bronze load that the table doesn't hold yet, oldest first."""
         for load in list_loads(*raw):
-            if load.name not in self.table.batches():
+            if not self.table.holds(load.name):
                 self.merge(self.rules.conform(raw.where(load.holds_row())), load.name)
         if not self.table.exists():
             self.merge(self.rules.conform(raw))
 
-    def pending_changes(self, trips: DataFrame) -> DataFrame:
-        """What merging ``trips`` would do: the silver rows of their rides before (weight -1) and after (weight 1)."""
-        stored = self.table.read().select(*TRIP_COLUMNS) if self.table.exists() else trips.limit(0)
-        before = with_keys(stored, trips.select("ride_id").distinct())
-        leaving = valid_trips(before, self.rules).withColumn("weight", F.lit(-1))
-        entering = valid_trips(latest_copies(before.unionByName(trips)), self.rules).withColumn("weight", F.lit(1))
-        return leaving.unionByName(entering)
+    def mark(self) -> str:
+        """The batch name by which a table derived from silver records that it is up to date as of now."""
+        return f"{_MARK}{self.table.version()}"
+
+    def version_in(self, derived: Table) -> int:
+        """The version of silver at a derived table's latest ``mark``; 0 if it has none."""
+        return max((int(name.removeprefix(_MARK)) for name in derived.batches() if name.startswith(_MARK)), default=0)
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The silver rows that have gone (weight -1) and come (weight 1). Rows that were just copied cancel out."""
+        gone, come = map(_live, self.table.changes_since(version))
+        return come.withColumn("weight", F.lit(1)).unionByName(gone.withColumn("weight", F.lit(-1)))
 
     def _winners(self, trips: DataFrame) -> DataFrame:
         bookkeeping = {
             "is_deleted": ~self.rules.accepts(),
-            "start_month": month_start("started_at"),
-            "end_month": month_start("ended_at"),
+            "start_date": F.to_date("started_at"),
+            "end_date": F.to_date("ended_at"),
         }
-        return clustered_by_time(with_flags(latest_copies(trips)), "started_at", "ride_id").withColumns(bookkeeping)
+        return with_flags(clustered_by_time(latest_copies(trips), "started_at", "ride_id")).withColumns(bookkeeping)
+
+
+def _live(rides: DataFrame) -> DataFrame:
+    return rides.where("NOT is_deleted").selectExpr(*SILVER_COLUMNS)

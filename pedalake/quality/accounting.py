@@ -4,19 +4,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalake.models.conform import legacy_ride_id
+from pedalake.models.gold import MART_DATES
 from pedalake.models.silver import DEFAULT_RULES, SilverRules, build_silver, eligible, latest_copies, with_flags
 from pedalake.operators.joins import join_lookup, union_all
+from pedalake.quality.expectations import unique
 from pedalake.schemas import FACT_COLUMNS, RawTrips
+from pedalake.session import materialize
 
-# For each mart: its date column, and its measures with the column summed and the trip time that dates them.
+# For each mart, its measures with the column summed and the trip time that dates them.
 _MEASURES = {
-    "gold_trips_by_station_hour": ("trip_date", [("hourly_trips", "trip_count", "started_at")]),
-    "gold_member_vs_casual": ("trip_date", [("rider_trips", "trip_count", "started_at")]),
-    "gold_popular_routes": (None, [("route_trips", "trip_count", None)]),
-    "gold_station_net_flow": (
-        "activity_date",
-        [("departures", "departure_count", "started_at"), ("arrivals", "arrival_count", "ended_at")],
-    ),
+    "gold_trips_by_station_hour": [("hourly_trips", "trip_count", "started_at")],
+    "gold_member_vs_casual": [("rider_trips", "trip_count", "started_at")],
+    "gold_popular_routes": [("route_trips", "trip_count", None)],
+    "gold_station_net_flow": [
+        ("departures", "departure_count", "started_at"),
+        ("arrivals", "arrival_count", "ended_at"),
+    ],
 }
 
 
@@ -29,7 +32,8 @@ def reconcile_totals(silver: DataFrame, marts: dict[str, DataFrame]) -> DataFram
 
     days = eligible(silver).groupBy(*[F.to_date(time).alias(time) for time in ("started_at", "ended_at")]).count()
     sides, from_silver = [], []
-    for name, (mart_date, measures) in _MEASURES.items():
+    for name, measures in _MEASURES.items():
+        mart_date = MART_DATES.get(name)
         from_mart = [entry(measure, mart_date, F.col(column).alias("mart_total")) for measure, column, _ in measures]
         sides.append(marts[name].select(F.inline(F.array(*from_mart)), F.lit(0).alias("silver_total")))
         from_silver += [entry(measure, time, F.col("count").alias("silver_total")) for measure, _, time in measures]
@@ -58,10 +62,13 @@ def file_funnel(raw: RawTrips, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
 def conflicting_copies(trips: DataFrame) -> DataFrame:
     """Rides whose copies state different facts, the columns concerned, and whether load time alone can't choose.
 
-    Copies are folded into versions first, and versions are compared by aggregates rather than in pairs.
+    The ids alone tell which rides have copies at all. Those are folded into versions, and versions are compared by
+    aggregates rather than in pairs.
     """
-    copies = trips.where(F.col("ride_id").isNotNull()).groupBy("ride_id", *FACT_COLUMNS)
-    versions = copies.agg(F.count("*").alias("copies"), F.max(F.unix_micros("ingestion_timestamp")).alias("loaded"))
+    repeated = materialize(unique("ride_id").violations(trips).select("ride_id"))
+    copies = trips.join(repeated, "ride_id", "left_semi").groupBy("ride_id", *FACT_COLUMNS)
+    loaded = F.max(F.unix_micros("ingestion_timestamp")).alias("loaded")
+    versions = materialize(copies.agg(F.count("*").alias("copies"), loaded))
     contested = versions.groupBy("ride_id").agg(
         F.sum("copies").alias("copy_count"), F.count("*").alias("version_count"), F.max("loaded").alias("last_loaded")
     )

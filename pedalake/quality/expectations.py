@@ -7,7 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.operators.joins import join_lookup, union_all
+from pedalake.operators.joins import union_all
+from pedalake.session import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -86,8 +87,8 @@ def failing_rows(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     marked = rows
     for place, test in enumerate(table_tests):
         mark = f"_fails_{place}"
-        values = test.violations(rows).select(test.column).distinct().withColumn(mark, F.lit(True))
-        marked = join_lookup(marked, values, [test.column], "left")
+        values = materialize(test.violations(rows).select(test.column).distinct())
+        marked = marked.join(values.withColumn(mark, F.lit(True)), test.column, "left")
         row_tests.append(RowTest(test.name, test.column, F.col(mark)))
     failed = F.array(*[F.when(test.violated, _label(test)) for test in row_tests])
     return marked.select(*rows.columns, F.inline(failed)).where(F.col("test_name").isNotNull())

@@ -19,9 +19,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression would triple the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs repeat the same stages many times. These two let them share compiled code, also between streams.
+    # A job has more distinct stages than the 100 for which Spark keeps compiled code, and repeats them per batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 Item = TypeVar("Item")

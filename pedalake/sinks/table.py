@@ -7,7 +7,7 @@ they contain. Nothing is modified or removed, so earlier readers keep working. A
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pedalake.files import SharedPath, input_locations, literal_path, location_of
-from pedalake.operators.joins import with_keys
 from pedalake.sources.streams import parquet_stream
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict = field(default_factory=StructType().jsonValue)
     paths: list[str] = field(default_factory=list)
-    batches: dict[str, str] = field(default_factory=dict)
+    batches: list[str] = field(default_factory=list)
+
+    def keeping(self, paths: list[str]) -> "_Version":
+        return _Version(self.number, self.schema, paths, self.batches)
 
 
 class Table:
@@ -36,8 +40,12 @@ class Table:
         self._data = f"{location}/data"
         self._latest_seen = _Version()
 
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._current().number
+
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version() > 0
 
     def columns(self) -> list[str]:
         """The table's columns; none before the first write."""
@@ -51,6 +59,10 @@ class Table:
         """The names of the batches that the table holds."""
         return set(self._current().batches)
 
+    def holds(self, *batches: str) -> bool:
+        """Whether a write that names these batches would do nothing."""
+        return bool(batches) and self.batches().issuperset(batches)
+
     def read(self) -> DataFrame:
         """The rows as of now, unaffected by later writes. Columns that older files lack are null."""
         version = self._current()
@@ -58,91 +70,91 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.location}")
         return self._scan(version, version.paths)
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """Only the rows that one append brought."""
+    def read_last_write(self) -> DataFrame:
+        """Only the rows that the latest write brought."""
         version = self._current()
-        return self._scan(version, [version.batches[batch]])
+        return self._scan(version, version.paths[-1:])
 
     def read_stream(self) -> DataFrame:
         """Every row written to the table, at least once: rewritten files and repeated writes deliver theirs again."""
         return parquet_stream(self.spark, self._data, self.read().schema)
 
+    def changes_since(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files dropped and of those added since a version. Rows that were just copied are in both."""
+        version = self._current()
+        before, after = self._files(self._load(number)), self._files(version)
+        return self._scan(version, before - after), self._scan(version, after - before)
+
+    def obsolete_files(self) -> list[str]:
+        """The data files of earlier versions and failed writes, which no job needs once all have finished."""
+        written = self.spark.read.schema(self.read().schema).parquet(literal_path(self._data), recursiveFileLookup=True)
+        return sorted(set(input_locations(written)) - self._files(self._current()))
+
     def adopt(self, location: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor ever changed."""
         if self.exists():
             raise FileExistsError(f"{self.location} already holds a table")
-        rows = self.spark.read.option("recursiveFileLookup", True).parquet(literal_path(location))
+        rows = self.spark.read.parquet(literal_path(location), recursiveFileLookup=True)
         self._publish(_Version(1, rows.schema.jsonValue(), input_locations(rows)))
 
     def replace(self, rows: DataFrame, *batches: str) -> DataFrame:
         """Make ``rows`` the whole table and ``batches`` all that it holds; return the rows as stored."""
-        version = self._current()
-        if not _holds(version, batches):
-            version = self._write(_Version(version.number), rows, rows.schema, [], batches)
-        return self._scan(version, version.paths)
+        if not self.holds(*batches):
+            self._extend(_Version(self.version()), rows, batches)
+        return self.read()
 
     def reorganize(self, rows: DataFrame) -> None:
         """Replace the rows by others that stand for the same batches, which thus still can't be written again."""
-        self._write(self._current(), rows, rows.schema, [], ())
+        self._extend(self._current().keeping([]), rows, ())
 
     def append(self, rows: DataFrame, *batches: str) -> None:
         """Add rows, creating the table if need be. New columns widen it without touching earlier files."""
-        version = self._current()
-        if not _holds(version, batches):
-            known = StructType.fromJson(version.schema)
-            widened = StructType(known.fields + [column for column in rows.schema if column.name not in known.names])
-            self._write(version, rows, widened, version.paths, batches)
-
-    def merge(self, rows: DataFrame, keys: list[str], combine: Callable[[DataFrame], DataFrame], *batches: str) -> None:
-        """Upsert by key. ``combine`` gets new and stored rows together and resolves those with equal keys."""
-        if not self.exists():
-            self.replace(combine(rows), *batches)
-            return
-        self.rewrite(
-            lambda stored: with_keys(stored, rows.select(*keys).distinct()),
-            lambda old: combine(old.select(*rows.columns).unionByName(rows)),
-            *batches,
-        )
-
-    def rewrite(
-        self, affected: Callable[[DataFrame], DataFrame], revise: Callable[[DataFrame], DataFrame], *batches: str
-    ) -> None:
+        if not self.holds(*batches):
+            self._extend(self._current(), rows, batches)
+
+    def merge(self, rows: DataFrame, affected: Transform, combine: Transform, *batches: str) -> None:
+        """Upsert by ``rewrite``, creating the table if need be. ``combine`` gets new and stored rows together."""
+        if self.exists():
+            self.rewrite(affected, lambda old: combine(old.select(*rows.columns).unionByName(rows)), *batches)
+        else:
+            self.append(combine(rows), *batches)
+
+    def rewrite(self, affected: Transform, revise: Transform, *batches: str) -> None:
         """Change some rows by rewriting only the files that hold them.
 
         ``affected`` filters the stored rows down to those that may change. ``revise`` gets every row of the
         files concerned and returns what takes their place, new rows included.
         """
-        version = self._current()
-        if _holds(version, batches):
+        if self.holds(*batches):
             return
+        version = self._current()
         stored = self._scan(version, version.paths)
         hits = affected(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
         touched = {location_of(uri) for (uri,) in hits.collect()}
         kept = [path for path in input_locations(stored) if path not in touched]
-        revised = revise(self._scan(version, sorted(touched)) if touched else stored.limit(0))
-        self._write(version, stored.limit(0).unionByName(revised, True), stored.schema, kept, batches)
+        self._extend(version.keeping(kept), revise(self._scan(version, touched)), batches)
 
-    def obsolete_files(self) -> list[str]:
-        """The data files of earlier versions and failed writes, which may be removed while no job is running."""
-        stored = self.read()
-        written = self.spark.read.schema(stored.schema).parquet(literal_path(self._data), recursiveFileLookup=True)
-        return sorted(set(input_locations(written)) - set(input_locations(stored)))
-
-    def _scan(self, version: _Version, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(literal_path, paths))
-
-    def _write(
-        self, base: _Version, rows: DataFrame, schema: StructType, kept: list[str], batches: tuple[str, ...]
-    ) -> _Version:
+    def _extend(self, base: _Version, rows: DataFrame, batches: tuple[str, ...]) -> None:
+        """Write ``rows`` and publish them, together with what ``base`` holds, as the version after it."""
         folder = f"{self._data}/{base.number + 1:08}-{uuid.uuid4().hex}"
         rows.write.parquet(folder)
-        recorded = dict.fromkeys(batches, folder) | base.batches
-        return self._publish(_Version(base.number + 1, schema.jsonValue(), [*kept, folder], recorded))
+        known = StructType.fromJson(base.schema)
+        schema = StructType(known.fields + [column for column in rows.schema if column.name not in known.names])
+        names = list(dict.fromkeys([*base.batches, *batches]))
+        self._publish(_Version(base.number + 1, schema.jsonValue(), [*base.paths, folder], names))
+
+    def _scan(self, version: _Version, paths: Iterable[str]) -> DataFrame:
+        schema, paths = StructType.fromJson(version.schema), sorted(map(literal_path, paths))
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _publish(self, version: _Version) -> _Version:
+    def _files(self, version: _Version) -> set[str]:
+        return set(input_locations(self._scan(version, version.paths)))
+
+    def _publish(self, version: _Version) -> None:
         self._pointer(version.number).create_text(json.dumps(asdict(version)))
         self._latest_seen = version
-        return version
 
     def _current(self) -> _Version:
         """Versions are numbered without gaps, so a few probes find the latest, however many a stream has left."""
@@ -153,17 +165,11 @@ class Table:
             else:
                 stride //= 2
         if number != self._latest_seen.number:
-            self._latest_seen = _Version(**json.loads(self._pointer(number).read_text()))
+            self._latest_seen = self._load(number)
         return self._latest_seen
 
+    def _load(self, number: int) -> _Version:
+        return _Version(**json.loads(self._pointer(number).read_text())) if number else _Version()
+
     def _pointer(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/versions/{number:08}.json")
-
-
-def clustered_by_time(rows: DataFrame, time: str, tie_breaker: str) -> DataFrame:
-    """Arrange for files of even size that each cover a short span of time, so that later changes touch few."""
-    return rows.repartitionByRange(time, tie_breaker)
-
-
-def _holds(version: _Version, batches: tuple[str, ...]) -> bool:
-    return bool(batches) and all(batch in version.batches for batch in batches)

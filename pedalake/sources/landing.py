@@ -26,6 +26,10 @@ LAYOUT = rf"^(\d{{4}}){NAME_SUFFIX}/([^/]+)/[^/]+\.csv\z"
 
 # Short lines are padded with nulls and long ones cut; a quote inside quotes is doubled.
 _CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
+# Every file gets a buffer of its own, and the default one is far larger than many files are.
+_CSV_FILE_OPTIONS = _CSV_OPTIONS | {"header": "true", "inputBufferSize": "65536"}
+
+_SCHEME_AND_HOST = r"^[^/]*+(?://[^/]*+)?+"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -135,7 +139,7 @@ class LandingFolder(Landing):
     spark: SparkSession
     root: str
     escaped_names: bool = False
-    chosen: tuple[str, ...] | None = None
+    chosen: tuple[tuple[str, str], ...] | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, escaped_names: bool = False) -> "LandingFolder":
@@ -146,11 +150,11 @@ class LandingFolder(Landing):
 
     def file_count(self) -> int:
         """The number of CSV files in the folder, whether or not they belong to an era."""
-        return len(self._locations())
+        return len(self._all_files().inputFiles())
 
     def listing(self) -> DataFrame:
         """No content is read. Spark's scan passes over empty files, so their landed_at is unknown."""
-        scanned = self._load(self.spark.read.format("binaryFile"))
+        scanned = self._all_files()
         known = scanned.selectExpr("path AS location", "length AS size_bytes", "modificationTime AS landed_at")
         return self._paths().join(known, "location", "left").fillna(0, ["size_bytes"]).drop("location")
 
@@ -160,15 +164,11 @@ class LandingFolder(Landing):
         return self._era_paths().select("file_path", "schema_era", first_line("location").alias("header_line"))
 
     def lines(self) -> DataFrame:
-        text = self._load(self.spark.read.format("text").schema("line_text string")).select(
-            self._file_path(_decoded(F.col("_metadata.file_path"))).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("scan_order"),
-            "line_text",
-        )
+        scanned = self._load(self.spark.read.format("text").schema("line_text string"), self._starts(*ERAS))
+        place = {"split_start": F.col("_metadata.file_block_start"), "scan_order": F.monotonically_increasing_id()}
         filled = ~is_blank(F.col("line_text"))
         numbered = running_totals(
-            text.where(era_of("file_path").isNotNull()),
+            self._with_path(scanned, "file_path").withColumns(place),
             ["file_path"],
             F.col("split_start"),
             ["scan_order"],
@@ -180,44 +180,60 @@ class LandingFolder(Landing):
 
     def records(self, era: Era, extra_columns: tuple[str, ...] = ()) -> DataFrame:
         reader = self.spark.read.format("csv").schema(string_schema([*era.columns, *extra_columns]))
-        return self._of_era(self._load(reader.options(header=True, **_CSV_OPTIONS)), era)
+        return self._with_path(self._load(reader.options(**_CSV_FILE_OPTIONS), self._starts(era)), "source_file")
 
     def record_stream(self, era: Era, files_per_batch: int = 10_000) -> DataFrame:
         """``records`` as a stream of the files that arrive."""
-        years = ",".join(map(str, era.years))
-        reader = self.spark.readStream.schema(string_schema(era.columns)).options(header=True, **_CSV_OPTIONS)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, **EVERY_FILE_ONCE)
-        return self._of_era(reader.csv(f"{literal_path(self.root)}/{{{years}}}{NAME_SUFFIX}/*/*.csv"), era)
+        pattern = f"{literal_path(self.root)}/{{{','.join(_year_folders(era))}}}"
+        reader = self.spark.readStream.schema(string_schema(era.columns))
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, **_CSV_FILE_OPTIONS, **EVERY_FILE_ONCE)
+        return self._with_path(reader.csv(pattern, pathGlobFilter="*.csv"), "source_file")
 
     def only(self, files: DataFrame) -> "LandingFolder":
         """Name the files to the reader, so that the others aren't scanned at all."""
-        wanted = self._era_paths().join(files.select("file_path"), "file_path", "left_semi").select("location")
-        return replace(self, chosen=tuple(location for (location,) in wanted.collect()))
+        wanted = self._era_paths().join(files.select("file_path"), "file_path", "left_semi")
+        return replace(self, chosen=tuple(wanted.select("schema_era", "location").collect()))
+
+    def _starts(self, *eras: Era) -> list[str]:
+        """Where to look for the eras' files: in their year folders, unless single files have been chosen."""
+        if self.chosen is not None:
+            return [location for era in eras for name, location in self.chosen if name == era.name]
+        present = SharedPath(self.spark, self.root).child_names()
+        return [f"{self.root}/{folder}" for era in eras for folder in _year_folders(era) if folder in present]
 
-    def _load(self, reader: DataFrameReader) -> DataFrame:
-        locations = [self.root] if self.chosen is None else self.chosen
-        return reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(list(map(literal_path, locations)))
+    def _load(self, reader: DataFrameReader, starts: list[str]) -> DataFrame:
+        if not starts:
+            return self._load(reader, [self.root]).limit(0)
+        return reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(list(map(literal_path, starts)))
 
-    def _locations(self) -> list[str]:
-        return input_locations(self._load(self.spark.read.format("text")))
+    def _all_files(self) -> DataFrame:
+        starts = [self.root] if self.chosen is None else self._starts(*ERAS)
+        return self._load(self.spark.read.format("binaryFile"), starts)
 
     def _paths(self) -> DataFrame:
-        locations = self.spark.createDataFrame(pa.table({"location": pa.array(self._locations(), pa.string())}))
-        return locations.withColumn("file_path", self._file_path(F.col("location")))
+        listed = pa.table({"location": pa.array(input_locations(self._all_files()), pa.string())})
+        locations = self.spark.createDataFrame(listed).where(self._is_two_folders_down("location"))
+        return locations.withColumn("file_path", self._unescaped(F.substring_index("location", "/", -3)))
 
     def _era_paths(self) -> DataFrame:
         return self._paths().withColumn("schema_era", era_of("file_path")).where("schema_era IS NOT NULL")
 
-    def _of_era(self, records: DataFrame, era: Era) -> DataFrame:
-        named = records.withColumn("source_file", self._file_path(_decoded(F.col("_metadata.file_path"))))
-        return named.where(era_of("source_file") == era.name)
+    def _with_path(self, scanned: DataFrame, column: str) -> DataFrame:
+        """Skip the files at other depths, and add each row's file path relative to the root."""
+        uri = "_metadata.file_path"
+        relative = self._unescaped(_decoded(F.substring_index(uri, "/", -3)))
+        return scanned.where(self._is_two_folders_down(uri)).withColumn(column, relative)
+
+    def _is_two_folders_down(self, location: str) -> Column:
+        depth = re.sub(_SCHEME_AND_HOST, "", self.root).rstrip("/").count("/") + 3
+        return F.col(location).rlike(rf"{_SCHEME_AND_HOST}(?:/[^/]++){{{depth}}}\z")
+
+    def _unescaped(self, file_path: Column) -> Column:
+        return _decoded(file_path) if self.escaped_names else file_path
+
 
-    def _file_path(self, location: Column) -> Column:
-        """A location relative to the root; null unless it is exactly two folders down."""
-        tail = F.substring_index(location, "/", -3)
-        root = self.root.partition(":")[2].lstrip("/")
-        relative = F.when(location.endswith(F.concat(F.lit(f"/{root}/"), tail)), tail)
-        return _decoded(relative) if self.escaped_names else relative
+def _year_folders(era: Era) -> list[str]:
+    return [f"{year}{NAME_SUFFIX}" for year in era.years]
 
 
 def _escape(file_path: str) -> str:

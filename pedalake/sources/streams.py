@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pedalake.files import literal_path
@@ -13,9 +14,10 @@ from pedalake.session import scratch_folder
 EVERY_FILE_ONCE = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 
 REPLAY_BATCHES = 3
+_FILES_PER_CUT_BATCH = 8
 
 
-def parquet_stream(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 0) -> DataFrame:
+def parquet_stream(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int = 0) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, however old they are."""
     reader = spark.readStream.schema(schema).options(**EVERY_FILE_ONCE)
     if files_per_batch:
@@ -23,14 +25,15 @@ def parquet_stream(spark: SparkSession, inbox: str, schema: StructType, files_pe
     return reader.parquet(literal_path(inbox))
 
 
-def replay(table: DataFrame, location: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All of the table stored at ``location`` as a stream of about that many batches, to catch a job up on history.
+def replay(spark: SparkSession, location: str, schema: StructType | str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """All of a stored table as a stream of about that many batches, to catch a job up on history.
 
-    Its files are read in place. Only a table of fewer files than batches is first cut into more.
+    Its files are read in place. Only a table of fewer files than batches is first cut into more, in its own order.
     """
-    spark = table.sparkSession
-    if len(table.inputFiles()) < batches:
-        location = scratch_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(location)
-        table = spark.read.schema(table.schema).parquet(literal_path(location))
-    return parquet_stream(spark, location, table.schema, math.ceil(len(table.inputFiles()) / batches))
+    table = spark.read.schema(schema).parquet(literal_path(location))
+    file_count = len(table.inputFiles())
+    if file_count < batches:
+        file_count, location = batches * _FILES_PER_CUT_BATCH, scratch_folder(spark, "replay")
+        place = (F.col("_metadata.row_index") * file_count / max(table.count(), 1)).cast("int")
+        table.repartitionById(file_count, place).write.parquet(location)
+    return parquet_stream(spark, location, schema, math.ceil(file_count / batches))

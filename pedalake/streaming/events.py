@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from pedalake.functions.calendar import HOUR_SECONDS, time_slice
 from pedalake.models.gold import net_flow
-from pedalake.models.silver import eligible, station_events, valid_trips
-from pedalake.operators.joins import with_keys, without_keys
+from pedalake.models.silver import DEFAULT_RULES, station_events, with_flags
+from pedalake.operators.dates import clustered_by_time
 from pedalake.operators.sequences import so_far
-from pedalake.sinks.table import Table, clustered_by_time
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.streaming.job import StreamJob
-
-_STATION_WINDOW = ["station_id", "window_start"]
+from pedalake.streaming.state import RunningCounts, SeenEvents
 
 
 class SlidingNetFlow(StreamJob):
@@ -23,19 +21,24 @@ class SlidingNetFlow(StreamJob):
     def __init__(self, warehouse: Warehouse, length: str = "60 minutes", slide: str = "30 minutes"):
         super().__init__(warehouse)
         self.length, self.slide = length, slide
-        self.windows = warehouse.table("gold.sliding_net_flow")
-        self._seen = warehouse.table("state.station_events")
+        self._seen = SeenEvents(warehouse.table("state.station_events"), "event_at")
+        self._totals = RunningCounts(warehouse.table("gold.sliding_net_flow"), "station_id", "window_start")
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        trips = eligible(valid_trips(rows.where(F.col("ride_id").isNotNull())))
-        events = _first_arrivals(station_events(trips, keep=("ride_id",)), "event_at", self._seen, batch)
+        # Other trips just lose their times. A filter would be pushed below the parsing and repeat it for each rule.
+        counted = DEFAULT_RULES.accepts() & ~F.col("is_over24hour_trip")
+        trips = with_flags(rows).withColumns({at: F.when(counted, F.col(at)) for at in ("started_at", "ended_at")})
+        events = self._seen.admit(station_events(trips, keep=("ride_id",)).dropna(), batch)
         counts = events.select(
             "station_id",
             F.window("event_at", self.length, self.slide)["start"].alias("window_start"),
             F.col("is_departure").cast("bigint").alias("departure_count"),
             (~F.col("is_departure")).cast("bigint").alias("arrival_count"),
         )
-        self.windows.merge(counts, ["window_start"], _summed_flow, batch)
+        self._totals.add(counts.select("*", net_flow()), batch)
+
+    def windows(self) -> DataFrame:
+        return self._totals.read()
 
 
 class BikeSessions(StreamJob):
@@ -47,11 +50,11 @@ class BikeSessions(StreamJob):
         super().__init__(warehouse)
         self.gap_seconds = gap_seconds
         self.sessions = warehouse.table("gold.bike_sessions")
-        self._seen = warehouse.table("state.checkouts")
+        self._seen = SeenEvents(warehouse.table("state.checkouts"), "started_at")
         self._gap = F.make_dt_interval(mins=F.lit(gap_seconds // 60), secs=F.lit(gap_seconds % 60))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        checkouts = _first_arrivals(rows.select("bike_id", "started_at").dropna(), "started_at", self._seen, batch)
+        checkouts = self._seen.admit(rows.select("bike_id", "started_at").dropna(), batch)
         # Checkouts within one slice as long as the gap always belong together, so even a hot bike leaves few rows.
         slices = checkouts.groupBy("bike_id", time_slice("started_at", self.gap_seconds).alias("slice"))
         spells = slices.agg(
@@ -59,17 +62,14 @@ class BikeSessions(StreamJob):
             F.max("started_at").alias("last_start"),
             F.count("*").alias("checkout_count"),
         ).drop("slice")
-        if not self.sessions.exists():
-            self.sessions.replace(self._joined(spells), batch)
-            return
         reach = checkouts.groupBy("bike_id").agg(
             (F.min("started_at") - self._gap).alias("since"), (F.max("started_at") + self._gap).alias("until")
         )
-        self.sessions.rewrite(
-            lambda stored: stored.join(reach, "bike_id").where("last_start >= since AND first_start <= until"),
-            lambda old: self._joined(old.unionByName(spells)),
-            batch,
-        )
+
+        def within_reach(stored: DataFrame) -> DataFrame:
+            return stored.join(reach, "bike_id").where("last_start >= since AND first_start <= until")
+
+        self.sessions.merge(spells, within_reach, self._joined, batch)
 
     def _joined(self, spells: DataFrame) -> DataFrame:
         """Merge the spells of a bike that overlap or lie at most the gap apart."""
@@ -83,23 +83,3 @@ class BikeSessions(StreamJob):
             F.sum("checkout_count").alias("checkout_count"),
         )
         return clustered_by_time(sessions.drop("session"), "first_start", "bike_id")
-
-
-def _first_arrivals(events: DataFrame, time: str, seen: Table, batch: str) -> DataFrame:
-    """Record and return the batch's distinct events that no earlier batch had.
-
-    Only the stored events of the batch's own dates are compared with it.
-    """
-    fresh = events.distinct()
-    if seen.exists():
-        day = F.to_date(time).alias("day")
-        same_days = with_keys(seen.read().select("*", day), events.select(day).distinct()).drop("day")
-        fresh = without_keys(events, same_days).distinct()
-    seen.append(fresh, batch)
-    return seen.read_batch(batch)
-
-
-def _summed_flow(counts: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("departure_count", "arrival_count")]
-    windows = counts.groupBy(*_STATION_WINDOW).agg(*sums).select("*", net_flow())
-    return clustered_by_time(windows, "window_start", "station_id")

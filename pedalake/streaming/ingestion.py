@@ -32,7 +32,7 @@ class ArchiveLander(StreamJob):
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         self._entries.append(route_entries(rows, as_pieces(self.warehouse.folder("pieces")), self.published), batch)
-        touched = self._entries.read_batch(batch).where(is_taken()).select("month_key").distinct()
+        touched = self._entries.read_last_write().where(is_taken()).select("month_key").distinct()
         members = with_keys(self._entries.read().where(is_taken()), touched)
         self._written.append(write_month_files(members, self.warehouse.folder(LANDING_FOLDER)), batch)
 

@@ -13,7 +13,7 @@ from pedalake.plans.loads import list_loads
 from pedalake.schemas import CURRENT, ERAS, LEGACY, LINEAGE_COLUMNS, STATION_PAIR, Era, RawTrips
 from pedalake.session import concurrently
 from pedalake.sinks.warehouse import Warehouse
-from pedalake.sources.datasets import ARCHIVES_TABLE, landing_files, raw_era, table_path, trip_archives
+from pedalake.sources.datasets import ARCHIVES_SCHEMA, ARCHIVES_TABLE, landing_files, raw_era, table_path
 from pedalake.sources.landing import PackedLanding
 from pedalake.sources.streams import REPLAY_BATCHES, parquet_stream, replay
 from pedalake.streaming.events import BikeSessions, SlidingNetFlow
@@ -25,7 +25,7 @@ from pedalake.streaming.rides import SilverUpserter, StationHourCounter
 def stream_archives_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack archives as they arrive and keep the month files complete; one row per month file."""
     job = ArchiveLander(Warehouse.scratch(spark))
-    job.follow(replay(trip_archives(spark, data_dir), table_path(data_dir, ARCHIVES_TABLE)))
+    job.follow(replay(spark, table_path(data_dir, ARCHIVES_TABLE), ARCHIVES_SCHEMA))
     return job.months().select("month_key", "member_count", "record_count")
 
 
@@ -58,14 +58,14 @@ def stream_station_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly station volumes live as current-era trips and their corrections arrive."""
     job = StationHourCounter(Warehouse.scratch(spark))
     job.follow(conform_current(_replay_era(spark, data_dir, CURRENT)))
-    return job.counts.read()
+    return job.counts()
 
 
 def stream_sliding_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's net flow over an hour that slides by half an hour, as current-era trips arrive."""
     job = SlidingNetFlow(Warehouse.scratch(spark))
     job.follow(conform_current(_replay_era(spark, data_dir, CURRENT)))
-    return job.windows.read()
+    return job.windows()
 
 
 def stream_bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +86,4 @@ def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_era(spark: SparkSession, data_dir: str, era: Era) -> DataFrame:
-    return replay(raw_era(spark, data_dir, era), table_path(data_dir, era.table_name))
+    return replay(spark, table_path(data_dir, era.table_name), era.raw_schema)

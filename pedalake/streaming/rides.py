@@ -7,11 +7,9 @@ from pedalake.models.silver import eligible
 from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import RIDER_TYPES
 from pedalake.session import materialize
-from pedalake.sinks.table import clustered_by_time
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.streaming.job import StreamJob
-
-_STATION_HOUR = ["start_station_id", "hour_start"]
+from pedalake.streaming.state import RunningCounts
 
 
 class SilverUpserter(StreamJob):
@@ -34,30 +32,20 @@ class StationHourCounter(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.counts = warehouse.table("gold.live_station_hours")
+        self._totals = RunningCounts(warehouse.table("gold.live_station_hours"), "start_station_id", "hour_start")
         self._rides = RideStore(warehouse, "state.counted_rides")
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        # The counts go first: their difference is taken from the rides as they were before this batch.
-        if batch not in self.counts.batches():
-            weight = F.col("weight")
-            changes = eligible(self._rides.pending_changes(rows)).select(
-                "start_station_id",
-                F.date_trunc("hour", "started_at").alias("hour_start"),
-                weight.alias("trip_count"),
-                *[F.when(F.col("rider_type") == r, weight).otherwise(0).alias(f"{r}_trip_count") for r in RIDER_TYPES],
-            )
-            self.counts.merge(
-                materialize(_net_counts(changes)),
-                _STATION_HOUR,
-                lambda both: clustered_by_time(_net_counts(both), "hour_start", "start_station_id"),
-                batch,
-            )
         self._rides.merge(rows, batch)
-
-
-def _net_counts(counts: DataFrame) -> DataFrame:
-    """Sum the counts per station and hour, and drop the groups in which all come to nothing."""
-    measures = [name for name in counts.columns if name not in _STATION_HOUR]
-    summed = counts.groupBy(*_STATION_HOUR).agg(*[F.sum(name).alias(name) for name in measures])
-    return summed.where(" OR ".join(f"{name} != 0" for name in measures))
+        changes = eligible(self._rides.changes_since(self._rides.version_in(self._totals.table)))
+        weight = F.col("weight")
+        weights = changes.select(
+            "start_station_id",
+            F.date_trunc("hour", "started_at").alias("hour_start"),
+            weight.alias("trip_count"),
+            *[F.when(F.col("rider_type") == r, weight).otherwise(0).alias(f"{r}_trip_count") for r in RIDER_TYPES],
+        )
+        self._totals.add(materialize(self._totals.summed(weights)), self._rides.mark())
+
+    def counts(self) -> DataFrame:
+        return self._totals.read()

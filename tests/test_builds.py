@@ -1,15 +1,17 @@
 """The build of silver and the marts for each target, and the daily job's recovery from a stop."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from pedalake.files import SharedPath
 from pedalake.models.gold import MARTS
 from pedalake.plans.build import CI, MODEL_TABLES, TEST_REPORT_TABLE, BuildFailed, build_models, stored_violations
 from pedalake.plans.daily import DailyRefresh
+from pedalake.plans.queries import ci_month_build
 from pedalake.sources.datasets import AS_OF
 from pedalake.sources.zips import archive_folder
-from tests.builders import LOADS, current_row, file_path, legacy_row, raw, small_archives, write_files
-from tests.comparison import rows_of
+from tests.builders import LOADS, current_row, file_path, legacy_row, raw, small_archives, write_files, write_tables
+from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
 def test_gated_build_leaves_the_marts_alone_if_silver_fails(spark, warehouse):
@@ -36,6 +38,12 @@ def test_ci_build_covers_one_month_in_a_place_of_its_own(spark, warehouse):
     assert set(CI.within(warehouse).table_names()) == {*MODEL_TABLES.values(), TEST_REPORT_TABLE}
 
 
+def test_ci_build_equals_a_gated_build_of_just_its_rides(spark, folder, tmp_path):
+    rides = set(run_sql("silver_ci_slice", folder)["ride_id"].to_pylist())
+    rows = [row for row in pq.read_table(f"{folder}/trips_raw_current.parquet").to_pylist() if row["ride_id"] in rides]
+    assert_same_rows(ci_month_build(spark, folder), run_sql("gated_release_build", write_tables(tmp_path, rows)))
+
+
 def test_daily_job_stopped_between_an_append_and_its_marker_loads_nothing_twice(warehouse, tmp_path, monkeypatch):
     archives = archive_folder(warehouse.spark, write_files(tmp_path / "fetched", small_archives()))
     create_text = SharedPath.create_text

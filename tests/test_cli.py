@@ -36,9 +36,10 @@ def test_daily_run_and_what_an_operator_looks_at_afterwards(run, output, tmp_pat
     assert run("follow-bronze", "silver_upsert") == 0
     assert rows_of(output("sql", "SELECT count(*) AS rides FROM silver.rides")) == [(3,)]
 
-    loaded = {path.as_uri() for path in tmp_path.glob("warehouse/bronze/*/data/*/*.parquet")}
     assert run("compact") == run("obsolete") == 0
-    assert {line.replace("file:", "file://") for line in capsys.readouterr().out.split()} == loaded
+    written_twice = ["bronze/*", "reports/skipped_archives"]
+    first_files = [path for table in written_twice for path in tmp_path.glob(f"*/{table}/data/00000001-*/*.parquet")]
+    assert set(capsys.readouterr().out.split()) == {f"file:{path}" for path in first_files}
 
 
 def test_failed_data_test_sets_the_exit_status(run, output, tmp_path):

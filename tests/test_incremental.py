@@ -44,7 +44,7 @@ def test_all_marts_are_right_after_a_refresh_that_was_stopped(spark, warehouse,
         patch.setattr(IncrementalMarts, "_adjust_routes", stop)
         IncrementalMarts(warehouse).apply_loads(bronze)
 
-    monkeypatch.setattr(IncrementalMarts, "build", stop)
+    monkeypatch.setattr(IncrementalMarts, "_build", stop)
     marts = IncrementalMarts(warehouse)
     marts.apply_loads(bronze)
     for name in MARTS:

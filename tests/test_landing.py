@@ -19,6 +19,8 @@ def test_folder_and_packed_files_read_alike(spark, odd_dir, tmp_path):
     folder = packed.restore(str(tmp_path))
     assert_same_rows(folder.files(), packed.files())
     assert_same_rows(folder.lines(), packed.lines())
+    sizes, packed_sizes = (set(rows_of(form.listing(), "file_path", "size_bytes")) for form in (folder, packed))
+    assert sizes <= packed_sizes and len(sizes) == folder.file_count()
     for era in ERAS:
         assert_same_rows(folder.records(era), packed.records(era))
     for paths in ([file_path("202403", "100%+[x]"), file_path("201501")], []):
@@ -26,6 +28,14 @@ def test_folder_and_packed_files_read_alike(spark, odd_dir, tmp_path):
         assert_same_rows(folder.only(chosen).records(CURRENT), packed.only(chosen).records(CURRENT))
 
 
+def test_files_outside_the_layout_are_ignored(spark, tmp_path):
+    strays = ["a.csv", "2024-tripdata/a.csv", "2024-tripdata/b/c/a.csv", "2024-tripdata/b/a.CSV", file_path("201312")]
+    paths = [file_path("202401"), f"2024-tripdata/{file_path('202402')}", file_path("202403") + ".tmp", *strays]
+    text = csv_text(CURRENT.header, [current_row()])
+    landing = landing_folder(spark, tmp_path / "odd [name] 100%", dict.fromkeys(paths, text))
+    assert rows_of(landing.records(CURRENT), "source_file") == rows_of(landing.files(), "file_path") == [(paths[0],)]
+
+
 def test_file_larger_than_a_split_keeps_its_line_numbers(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 4_000)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalake.files import SharedPath
+from pedalake.operators.joins import with_keys
 from pedalake.session import CHECKPOINT_SETTING, materialize_measured, scratch_folder
 from pedalake.sinks.views import register_views
 from pedalake.sinks.warehouse import Warehouse
@@ -46,7 +47,7 @@ def test_named_batch_is_written_once(spark, warehouse):
     for batch, total in [("first", 1), ("second", 2), ("first", 3)]:
         table.append(counts(spark, ("a", total)), batch)
     assert rows_of(table.read()) == [("a", 1), ("a", 2)]
-    assert rows_of(table.read_batch("second")) == [("a", 2)]
+    assert rows_of(table.read_last_write()) == [("a", 2)]
 
 
 def test_new_column_widens_the_table_without_a_rewrite(spark, warehouse):
@@ -61,10 +62,13 @@ def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
     table = warehouse.table("gold.counts")
     untouched = set(table.replace(counts(spark, ("a", 1))).inputFiles())
     table.append(counts(spark, ("b", 2), (None, 3)))
+    more = counts(spark, (None, 10), ("c", 20))
     for _ in range(2):
-        table.merge(counts(spark, (None, 10), ("c", 20)), ["key"], summed, "more")
+        table.merge(more, lambda stored: with_keys(stored, more.select("key")), summed, "more")
     assert rows_of(table.read()) == [(None, 13), ("a", 1), ("b", 2), ("c", 20)]
     assert untouched < set(table.read().inputFiles())
+    assert list(map(rows_of, table.changes_since(2))) == [[(None, 3), ("b", 2)], [(None, 13), ("b", 2), ("c", 20)]]
+    assert len(table.obsolete_files()) == 1
 
 
 def test_views_follow_tables_wherever_they_lie(spark, tmp_path):

@@ -66,7 +66,7 @@ def test_correction_moves_a_ride_and_empties_its_group(warehouse):
     corrections = [current_row("moved", start_station_id="C", member_casual="casual"), current_row("gone", end_lat="0")]
     later = [row | {"ingestion_timestamp": LOADS[1]} for row in corrections]
     deliver(job, [current_row("moved"), current_row("gone")], later)
-    assert rows_of(job.counts.read()) == [("C", datetime(2024, 1, 5, 8), 1, 0, 1)]
+    assert rows_of(job.counts()) == [("C", datetime(2024, 1, 5, 8), 1, 0, 1)]
 
 
 def test_each_event_counts_once_in_both_of_its_windows(warehouse):
@@ -74,7 +74,7 @@ def test_each_event_counts_once_in_both_of_its_windows(warehouse):
     deliver(job, [current_row()] * 2, [current_row(end_station_id="A"), current_row("R2"), current_row(None)])
     starts = [datetime(2024, 1, 5, 7, 30), datetime(2024, 1, 5, 8)]
     expected = [("A", start, 2, 1, 1) for start in starts] + [("B", start, 0, 2, -2) for start in starts]
-    assert rows_of(job.windows.read()) == expected
+    assert rows_of(job.windows()) == expected
 
 
 def test_late_checkout_joins_two_sessions(warehouse):
