@@ -9,13 +9,13 @@ from pedalake.models.queries import silver_trips_keep_incomplete
 from pedalake.models.silver import load_silver, silver_with_bikes
 from pedalake.schemas import LEGACY
 from pedalake.session import materialize
-from pedalake.sinks.warehouse import Warehouse
-from pedalake.sources.datasets import raw_era, raw_trips
+from pedalake.sources.datasets import raw_era, raw_trips, results_warehouse
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one record per station, with its usual name and position."""
-    return Warehouse.scratch(spark).table("gold.stations").replace(stations.dimension(load_silver(spark, data_dir)))
+    dimension = stations.dimension(load_silver(spark, data_dir))
+    return results_warehouse(spark, data_dir).table("gold.stations").replace(dimension)
 
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = materialize(stations.history(load_silver(spark, data_dir)))
     if not stations.seamless_versions().violations(versions).isEmpty():
         raise ValueError("Station versions overlap or leave gaps")
-    return Warehouse.scratch(spark).table("gold.station_history").replace(versions)
+    return results_warehouse(spark, data_dir).table("gold.station_history").replace(versions)
 
 
 def trips_with_station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,12 +143,12 @@ def approx_station_duration_quantiles(spark: SparkSession, data_dir: str) -> Dat
 def approx_distinct_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches, and from them estimate distinct routes, stations and bikes per month, year and in all."""
     sketches = summaries.monthly_sketches(load_silver(spark, data_dir))
-    return summaries.distinct_usage(Warehouse.scratch(spark).table("gold.monthly_sketches").replace(sketches))
+    stored = results_warehouse(spark, data_dir).table("gold.monthly_sketches").replace(sketches)
+    return summaries.distinct_usage(stored)
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable one-percent sample of every era and month as the silver table of an isolated target."""
-    warehouse = Warehouse.scratch(spark)
-    silver = publish_silver(load_silver(spark, data_dir), warehouse)
-    sample = publish_silver(summaries.stratified_sample(silver), warehouse.isolated("sample"))
+    drawn = summaries.stratified_sample(load_silver(spark, data_dir))
+    sample = publish_silver(drawn, results_warehouse(spark, data_dir).isolated("sample"))
     return sample.select("ride_id", "schema_era", "trip_month", "started_at", "rider_type")

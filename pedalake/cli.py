@@ -150,7 +150,7 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a named query on a folder of input tables."""
+    """Run a named query on a folder of input tables or, if it reads only trips, on a warehouse."""
     _deliver(named_queries()[options.name](build_session(), options.data), options)
 
 
@@ -189,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "--warehouse": {"required": True, "help": "folder on shared storage that holds all tables"},
         "--archives": {"required": True, "help": "folder of fetched zip files"},
-        "--data": {"required": True, "help": "folder of input tables"},
+        "--data": {"required": True, "help": "folder of input tables, or a warehouse"},
         "--landing": {"help": "folder of CSV files, if not the warehouse's own"},
         "--source": {"help": "folder with the two raw tables, if not the warehouse's bronze"},
         "--run-time": {"type": _time, "default": datetime.now(UTC), "help": "ISO 8601, UTC unless stated; default now"},

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pedalake.ingest.headers import audit_headers, expected_header
 from pedalake.operators.joins import union_all, with_keys, without_keys
-from pedalake.schemas import ERAS, Era, RawTrips, identifier
+from pedalake.schemas import ERAS, Era, RawTrips, identifier, with_identifiers
 from pedalake.session import concurrently, materialize
 from pedalake.sinks.table import Table
 from pedalake.sinks.warehouse import Warehouse
@@ -37,20 +37,20 @@ class Bronze:
         return bronze
 
     def table(self, era: Era) -> Table:
-        return self.warehouse.table(f"bronze.{era.table_name}")
+        return self.warehouse.table(era.bronze_table)
 
     def read(self, era: Era) -> DataFrame:
         """The era's rows as of now; none if nothing has been loaded."""
         if not self.table(era).exists():
             return self.spark.createDataFrame([], era.raw_schema).limit(0)
-        return _with_identifiers(self.table(era).read())
+        return with_identifiers(self.table(era).read())
 
     def raw_trips(self) -> RawTrips:
         return RawTrips(*map(self.read, ERAS))
 
     def raw_streams(self) -> RawTrips:
         """Both tables as streams, in which a row may come more than once. A first load must have created them."""
-        return RawTrips(*(_with_identifiers(self.table(era).read_stream()) for era in ERAS))
+        return RawTrips(*(with_identifiers(self.table(era).read_stream()) for era in ERAS))
 
     def append(self, era: Era, rows: DataFrame, *batches: str) -> None:
         self.table(era).append(self._as_stored(era, rows), *batches)
@@ -151,9 +151,5 @@ def load_with_added_columns(
     bronze.append(era, with_lineage(landing.only(audit.where(is_wide)).records(era, added), era, run_time))
 
 
-def _with_identifiers(stored: DataFrame) -> DataFrame:
-    return stored.toDF(*map(identifier, stored.columns))
-
-
 def _as_text(run_time: datetime) -> str:
     return run_time.astimezone(UTC).isoformat()

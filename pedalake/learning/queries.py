@@ -10,34 +10,34 @@ from pedalake.learning.rhythms import cluster_stations
 from pedalake.learning.rider_types import predict_rider_types
 from pedalake.models.queries import silver_trips_keep_incomplete
 from pedalake.models.silver import load_silver
-from pedalake.sinks.warehouse import Warehouse
+from pedalake.sources.datasets import results_warehouse
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual and the predicted duration of every trip since July 2025, learnt from the trips before."""
-    return predict_durations(load_silver(spark, data_dir), Warehouse.scratch(spark))
+    return predict_durations(load_silver(spark, data_dir), results_warehouse(spark, data_dir))
 
 
 def rider_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that the rider was casual, for trips since July 2025 and those whose type is missing or invalid."""
-    return predict_rider_types(load_silver(spark, data_dir), Warehouse.scratch(spark))
+    return predict_rider_types(load_silver(spark, data_dir), results_warehouse(spark, data_dir))
 
 
 def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's forecast departures for the four weeks from 4 May 2026, beside what happened."""
-    return forecast_demand(load_silver(spark, data_dir), Warehouse.scratch(spark))
+    return forecast_demand(load_silver(spark, data_dir), results_warehouse(spark, data_dir))
 
 
 def destination_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five likeliest destinations of every trip since July 2025, also of those that never docked."""
-    return predict_destinations(silver_trips_keep_incomplete(spark, data_dir), Warehouse.scratch(spark))
+    return predict_destinations(silver_trips_keep_incomplete(spark, data_dir), results_warehouse(spark, data_dir))
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of stations with a similar daily rhythm of departures."""
-    return cluster_stations(load_silver(spark, data_dir), Warehouse.scratch(spark))
+    return cluster_stations(load_silver(spark, data_dir), results_warehouse(spark, data_dir))
 
 
 def lost_bike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that the bike was lost, for each trip that never docked or lasted over 24 hours."""
-    return detect_lost_bikes(silver_trips_keep_incomplete(spark, data_dir), Warehouse.scratch(spark))
+    return detect_lost_bikes(silver_trips_keep_incomplete(spark, data_dir), results_warehouse(spark, data_dir))

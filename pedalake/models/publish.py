@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 
 from pedalake.models.gold import MARTS
-from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies, with_flags
+from pedalake.models.silver import DEFAULT_RULES, SILVER_TABLE, SilverRules, latest_copies, with_flags
 from pedalake.schemas import TRIP_COLUMNS, RawTrips
 from pedalake.session import materialize
 from pedalake.sinks.warehouse import Warehouse
 
-SILVER_TABLE = "silver.silver_trips"
 REJECTED_TABLE = "quarantine.rejected_trips"
 
 

@@ -25,7 +25,7 @@ def dedup_latest_ride(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the silver table and return its stored rows."""
-    return publish.publish_silver(silver.load_silver(spark, data_dir), Warehouse.scratch(spark))
+    return publish.publish_silver(silver.build_silver(datasets.raw_trips(spark, data_dir)), Warehouse.scratch(spark))
 
 
 def silver_trips_keep_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:

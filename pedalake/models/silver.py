@@ -19,8 +19,11 @@ from pedalake.operators.joins import with_keys
 from pedalake.operators.ranking import first_per_group
 from pedalake.schemas import CURRENT, TRIP_COLUMNS, RawTrips
 from pedalake.session import materialize
+from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.datasets import raw_trips
 
+SILVER_TABLE = "silver.silver_trips"
+
 # Which copy of a ride wins: the greatest in these columns, then in all others, so no tie is left to chance.
 _PRECEDENCE = [
     "ingestion_timestamp",
@@ -124,7 +127,10 @@ def silver_with_bikes(raw: RawTrips, rules: SilverRules = DEFAULT_RULES) -> Data
 
 
 def load_silver(spark: SparkSession, data_dir: str, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
-    """Silver as a plan over the raw tables of a data folder, for work that needs its rows but no stored table."""
+    """The silver rows of a data folder: its stored table if it is a warehouse, else a plan over its raw tables."""
+    stored = Warehouse(spark, data_dir).table(SILVER_TABLE)
+    if rules == DEFAULT_RULES and stored.exists():
+        return stored.read().where("is_complete_trip")
     return build_silver(raw_trips(spark, data_dir), rules)
 
 

@@ -9,7 +9,7 @@ from pedalake.network.communities import find_communities
 from pedalake.network.identity import identity_groups
 from pedalake.network.pagerank import pagerank
 from pedalake.network.paths import times_from_hub
-from pedalake.sinks.warehouse import Warehouse
+from pedalake.sources.datasets import results_warehouse
 
 
 def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store which station ids are one physical station, so that its history can be followed across eras."""
     groups = identity_groups(dimension(load_silver(spark, data_dir)))
-    return Warehouse.scratch(spark).table("gold.station_identities").replace(groups)
+    return results_warehouse(spark, data_dir).table("gold.station_identities").replace(groups)
 
 
 def fastest_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,5 +31,5 @@ def fastest_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts of stations whose trips mostly stay inside, as areas for operations; reports their modularity."""
     division = find_communities(trips_per_route(between_stations(load_silver(spark, data_dir))))
-    Warehouse.scratch(spark).report("station_communities", modularity=division.modularity)
+    results_warehouse(spark, data_dir).report("station_communities", modularity=division.modularity)
     return division.stations

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalake.models.gold import MARTS
-from pedalake.models.publish import SILVER_TABLE, publish_mart, publish_silver
-from pedalake.models.silver import DEFAULT_RULES, SilverRules, build_silver, silver_where
+from pedalake.models.publish import publish_mart, publish_silver
+from pedalake.models.silver import DEFAULT_RULES, SILVER_TABLE, SilverRules, build_silver, silver_where
 from pedalake.quality.expectations import DataTest, RowTest, run_tests
 from pedalake.quality.suites import mart_tests, silver_tests
 from pedalake.schemas import RawTrips

@@ -14,6 +14,10 @@ def identifier(header_name: str) -> str:
     return header_name.replace(" ", "_")
 
 
+def with_identifiers(stored: DataFrame) -> DataFrame:
+    return stored.toDF(*map(identifier, stored.columns))
+
+
 def string_schema(columns: list[str]) -> StructType:
     """A schema of nullable strings, since raw data is never typed on the way in."""
     return StructType([StructField(column, StringType()) for column in columns])
@@ -35,6 +39,10 @@ class Era:
     def table_name(self) -> str:
         return f"trips_raw_{self.name}"
 
+    @property
+    def bronze_table(self) -> str:
+        return f"bronze.{self.table_name}"
+
     @property
     def raw_schema(self) -> StructType:
         return string_schema(self.columns + LINEAGE_COLUMNS)

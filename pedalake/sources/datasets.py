@@ -1,4 +1,7 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder, each stored as ``<name>.parquet``.
+
+For work that reads only trips, the folder may be a warehouse instead, whose bronze tables then stand in for them.
+"""
 
 from datetime import UTC, datetime
 
@@ -7,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pedalake.files import SharedPath, literal_path
-from pedalake.schemas import ERAS, Era, RawTrips
+from pedalake.schemas import ERAS, Era, RawTrips, with_identifiers
 from pedalake.session import use_utc
+from pedalake.sinks.warehouse import Warehouse
 
 # The moment as of which the named queries run, so that their results can be reproduced.
 AS_OF = datetime(2026, 7, 1, tzinfo=UTC)
@@ -28,6 +32,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def raw_era(spark: SparkSession, data_dir: str, era: Era) -> DataFrame:
     """One era's untyped rows, one per CSV line and load."""
+    bronze = Warehouse(spark, data_dir).table(era.bronze_table)
+    if bronze.exists():
+        return with_identifiers(bronze.read())
     return _read(spark, data_dir, era.table_name, era.raw_schema)
 
 
@@ -45,6 +52,12 @@ def trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, ARCHIVES_TABLE, ARCHIVES_SCHEMA)
 
 
+def results_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Where a report keeps its tables and models: in the folder if that is a warehouse, else in scratch space."""
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse if any(warehouse.table(era.bronze_table).exists() for era in ERAS) else Warehouse.scratch(spark)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
     """Scan a table, and deal its rows out if it comes in so few row groups that most cores would stay idle.
 

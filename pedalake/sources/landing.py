@@ -8,6 +8,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from urllib.parse import quote
 
 import pandas as pd
 import pyarrow as pa
@@ -238,7 +239,7 @@ def _year_folders(era: Era) -> list[str]:
 
 def _escape(file_path: str) -> str:
     """Percent-encode whatever would hide a file from Spark, trip up Hadoop's paths or lead out of the folder."""
-    return re.sub(r"[%:]|(?<![^/])[._]", lambda found: f"%{ord(found.group()):02X}", file_path)
+    return re.sub(r"(?<![^/])[._]", lambda found: f"%{ord(found.group()):02X}", quote(file_path))
 
 
 def _decoded(path: Column) -> Column:

@@ -25,21 +25,25 @@ class LateRowRouter(StreamJob):
         super().__init__(warehouse)
         self.allowed_days = allowed_days
         self.outputs = {route: warehouse.table(f"routed.{route}_trips") for route in ROUTES}
-        self._loads = warehouse.table("state.latest_starts")
+        self._loads = warehouse.table("state.load_cutoffs")
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        latest_start = F.max(F.when(_is_plausible(), F.col("started_at"))).alias("latest_start")
-        self._loads.append(rows.groupBy(F.col("ingestion_timestamp").alias("load_time")).agg(latest_start), batch)
+        cutoffs = self._update_cutoffs(rows).select("load_time", "cutoff")
         route = F.when(~_is_plausible(), "implausible").when(F.expr("started_at < cutoff"), "late").otherwise("on_time")
-        judged = rows.join(self.cutoffs(), F.expr("ingestion_timestamp <=> load_time")).drop("load_time")
+        judged = rows.join(cutoffs, F.expr("ingestion_timestamp <=> load_time")).drop("load_time")
         concurrently(self.warehouse.spark, lambda to: self.outputs[to].append(judged.where(route == to), batch), ROUTES)
 
-    def cutoffs(self) -> DataFrame:
-        """Each load's cutoff. The window has no partitions, but it sees only one row per load."""
-        loads = self._loads.read().groupBy("load_time").agg(F.max("latest_start").alias("latest_start"))
+    def _update_cutoffs(self, rows: DataFrame) -> DataFrame:
+        """Store and return each load's latest start and cutoff. These are maxima, so repeating a batch is harmless."""
+        plausible_start = F.when(_is_plausible(), F.col("started_at")).alias("latest_start")
+        starts = rows.select(F.col("ingestion_timestamp").alias("load_time"), plausible_start)
+        if self._loads.exists():
+            starts = starts.unionByName(self._loads.read().drop("cutoff"))
+        loads = starts.groupBy("load_time").agg(F.max("latest_start").alias("latest_start"))
+        # This window has no partitions, but it sees only one row per load.
         earlier = Window.orderBy("load_time").rowsBetween(Window.unboundedPreceding, -1)
         cutoff = F.max("latest_start").over(earlier) - F.make_dt_interval(F.lit(self.allowed_days))
-        return loads.select("load_time", cutoff.alias("cutoff"))
+        return self._loads.replace(loads.withColumn("cutoff", cutoff))
 
     def summary(self) -> DataFrame:
         """Per load, its cutoff and how many of its rows each output holds."""

@@ -70,7 +70,7 @@ def odd_landing_files(current: list[dict], legacy: list[dict]) -> dict[str, str]
         file_path("202401"): usual,
         file_path("202401", "marked"): "\ufeff" + csv_text(CURRENT.header, current[20:30], lineterminator="\r\n"),
         file_path("202402", "ragged"): f"{header}\n\n{line},more\nshort,line\n{header}\n{line}\n,,\n{line}",
-        file_path("202402", "blank top"): f"\n\n{header}\n{line}\n",
+        file_path("202402", "blank top: été"): f"\n\n{header}\n{line}\n",
         file_path("202403", "100%+[x]"): usual,
         file_path("202404", "reversed"): csv_text(("note", *CURRENT.header[::-1]), current[30:40]) + "a,b\n",
         file_path("202404", "doubled"): csv_text(("ride_id", *CURRENT.header), current[40:45]),

@@ -6,8 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pedalake.ingest.bronze import Bronze
-from pedalake.models.publish import SILVER_TABLE
-from pedalake.models.silver import build_silver
+from pedalake.models.silver import SILVER_TABLE, build_silver
 from pedalake.plans.backfill import compact, replace_republished
 from pedalake.schemas import CURRENT, ERAS
 from pedalake.sources.datasets import AS_OF

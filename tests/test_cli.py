@@ -33,6 +33,10 @@ def test_daily_run_and_what_an_operator_looks_at_afterwards(run, output, tmp_pat
     months = rows_of(output("inventory"), "month_key", "total_bytes")
     assert [month for month, size in months if size] == ["201501", "202401"]
 
+    assert main(["query", "station_dimension", "--data", str(tmp_path / "warehouse")]) == 0
+    assert "Ash St" in capsys.readouterr().out
+    assert rows_of(output("sql", "SELECT station_id FROM gold.stations")) == [("1",), ("2",), ("A",), ("B",)]
+
     assert run("follow-bronze", "silver_upsert") == 0
     assert rows_of(output("sql", "SELECT count(*) AS rides FROM silver.rides")) == [(3,)]
 

@@ -56,7 +56,7 @@ def test_correcting_one_ride_rewrites_one_file(spark, warehouse):
 
 def test_task_lost_after_unpacking_repeats_no_record(spark, warehouse, tmp_path):
     @F.udf("bigint")
-    def lost_at_first(value: int) -> int:
+    def lost_at_first(value):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("planted")
         return value
