@@ -45,6 +45,7 @@ def _in_districts(unsettled: DataFrame, size: int, mix_kinds: bool) -> DataFrame
     """Cut each day that still has both kinds of station into runs along the space-filling curve.
 
     With ``mix_kinds`` the two kinds are cut separately, so that districts get both even where they lie far apart.
+    The windows see one row per station, however busy the day was.
     """
     day = Window.partitionBy("activity_date")
     run = Window.partitionBy("activity_date", F.col("surplus") > 0) if mix_kinds else day

@@ -15,9 +15,9 @@ from pedalake.ingest.inventory import month_inventory
 from pedalake.ingest.month_files import LANDING_FOLDER, land_archives
 from pedalake.ingest.repair import load_with_quarantine
 from pedalake.models.conform import conform
-from pedalake.models.silver import SilverRules
+from pedalake.models.silver import SILVER_TABLE, SilverRules
 from pedalake.plans import backfill
-from pedalake.plans.build import MODEL_TABLES, TARGETS, BuildFailed, build_models, stored_violations
+from pedalake.plans.build import MODEL_TABLES, TARGETS, BuildFailed, build_models, check_models, stored_violations
 from pedalake.plans.daily import DailyRefresh
 from pedalake.plans.mart_refresh import IncrementalMarts
 from pedalake.schemas import ERAS
@@ -100,9 +100,17 @@ def _build(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """Merge the bronze loads that are new, and update only the mart rows that they change."""
+    """Merge the bronze loads that are new, update only the mart rows that they change, and run the data tests."""
     warehouse = _warehouse(options)
-    IncrementalMarts(warehouse).apply_loads(Bronze(warehouse).raw_trips())
+    marts = IncrementalMarts(warehouse)
+    marts.apply_loads(Bronze(warehouse).raw_trips())
+    check_models(marts.rides.silver(), warehouse, options.run_time).raise_on_failure()
+
+
+def _test(options: argparse.Namespace) -> None:
+    """Run the data tests on the models as last built."""
+    warehouse = TARGETS[options.target].within(_warehouse(options))
+    check_models(warehouse.table(SILVER_TABLE).read(), warehouse, options.run_time).raise_on_failure()
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -217,7 +225,8 @@ def _parser() -> argparse.ArgumentParser:
         _inventory: ["--warehouse", "--landing", "--last-month", "--output", "--show"],
         _load: ["--warehouse", "--landing", "--take", "--run-time", "--strict-headers"],
         _build: ["--warehouse", "--source", "--target", "--run-time", "--gated", "--keep-incomplete"],
-        _refresh: ["--warehouse"],
+        _refresh: ["--warehouse", "--run-time"],
+        _test: ["--warehouse", "--target", "--run-time"],
         _compact: ["--warehouse"],
         _obsolete: ["--warehouse"],
         _follow_archives: ["--archives", "--warehouse", "--last-month", "--every"],

@@ -9,7 +9,8 @@ DAY_SECONDS = 86400
 # English month names, as used in archive folders such as ``1_January``.
 MONTH_NAMES = "january february march april may june july august september october november december".split()
 
-_SEPARATOR = r"[_\-\s]+"
+# Underscores, hyphens and any white space, spelt so that Java and Python read it alike.
+_SEPARATOR = r"[_\-\s\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 _NUMBER_AND_WORD = rf"^(\d\d?){_SEPARATOR}([A-Za-z]+)"
 
 # Matches at the start of exactly those names that ``month_key`` resolves.

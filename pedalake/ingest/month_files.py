@@ -7,6 +7,7 @@ in constant memory, and a month too large for one task continues in further file
 
 import csv
 import io
+import logging
 import uuid
 from collections.abc import Iterator
 from itertools import groupby, islice
@@ -21,20 +22,24 @@ from pyspark.sql.types import StructType
 from pedalake.files import SharedPath, publish_file, task_filesystem
 from pedalake.ingest.archives import PUBLISHED, SKIPPED_TABLE, Publication, is_taken, route_entries, skipped_archives
 from pedalake.operators.sequences import running_totals, so_far
-from pedalake.session import materialize, task_count
+from pedalake.session import materialize, materialize_measured, task_count
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.landing import month_file_path
 from pedalake.sources.zips import CsvContent
 
 LANDING_FOLDER = "landing"
 MONTHS_TABLE = "reports.landed_months"
-MAX_FILE_BYTES = 16 << 30
+
+# One task copies this in about a minute, and an object store can still rename it in one step.
+MAX_FILE_BYTES = 4 << 30
 
 _FILE_SCHEMA = """
     month_key string, part int, landing_path string, member_count bigint, header array<string>, record_count bigint
 """
 _BLOCK_RECORDS = 2_000
 
+log = logging.getLogger(__name__)
+
 
 def land_archives(
     archives: DataFrame, warehouse: Warehouse, published: Publication = PUBLISHED, max_file_bytes: int = MAX_FILE_BYTES
@@ -44,7 +49,9 @@ def land_archives(
     Returns one row per written month.
     """
     with SharedPath(warehouse.spark, warehouse.folder("work")).temporary_child() as pieces:
-        routed = materialize(route_entries(archives, as_pieces(pieces), published))
+        entries = route_entries(archives, as_pieces(pieces), published)
+        routed, seen = materialize_measured(entries, taken=F.count_if(is_taken()), unreadable=F.count("problem"))
+        log.info("Taking %d CSV files; %d archives are damaged or unexpected", seen["taken"], seen["unreadable"])
         months = write_month_files(routed.where(is_taken()), warehouse.folder(LANDING_FOLDER), max_file_bytes)
         return warehouse.replace_all({MONTHS_TABLE: months, SKIPPED_TABLE: skipped_archives(routed)})[MONTHS_TABLE]
 
@@ -111,7 +118,10 @@ def write_month_files(members: DataFrame, landing_root: str, max_file_bytes: int
 
 
 def _in_parts(members: DataFrame, max_file_bytes: int) -> DataFrame:
-    """Give each member its ``part`` of the month, from 1 to part_count. A part ends with the member that fills it."""
+    """Give each member its ``part`` of the month, from 1 to part_count. A part ends with the member that fills it.
+
+    The windows see one small row per member, not its records.
+    """
     month = Window.partitionBy("month_key")
     bytes_before = F.sum("size_bytes").over(so_far(["month_key"], "archive_name", "member_path")) - F.col("size_bytes")
     cut = members.withColumn("part", F.floor(bytes_before / max_file_bytes))

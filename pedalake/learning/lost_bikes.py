@@ -1,19 +1,19 @@
 """Separates lost or stolen bikes from legitimate long rentals.
 
 No table says which bikes were lost, but legacy trips name their bike, so its later fate can stand in: a bike that
-nobody checks out for weeks after a suspect trip counts as lost. The model learns from those trips and scores the
+nobody checks out for a week after a suspect trip counts as lost. The model learns from those trips and scores the
 suspect trips of both eras from what the trip itself shows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.functions.calendar import DAY_SECONDS, time_slice
+from pedalake.functions.calendar import HOUR_SECONDS, time_slice
 from pedalake.learning.features import area_under_roc, fit_chance, flag, trip_inputs
 from pedalake.models.silver import with_known_bike
 from pedalake.operators.sequences import with_previous
 from pedalake.schemas import LEGACY
-from pedalake.session import materialize
+from pedalake.session import materialize_measured
 from pedalake.sinks.warehouse import Warehouse
 
 NAME = "lost_bike"
@@ -21,13 +21,15 @@ NAME = "lost_bike"
 _TRAINING_SHARE = 0.75
 
 
-def detect_lost_bikes(trips: DataFrame, warehouse: Warehouse, missing_days: int = 30) -> DataFrame:
+def detect_lost_bikes(trips: DataFrame, warehouse: Warehouse, missing_days: int = 7) -> DataFrame:
     """Fit, save and judge the model, and score every trip that never docked or lasted over 24 hours.
 
     ``trips`` must include incomplete ones. The latest quarter of the trips with a known fate is held out.
     Columns: ride_id, is_undocked, is_over24hour_trip, went_missing (null if unknown), is_training, lost_probability.
     """
-    suspects = materialize(suspect_trips(trips, missing_days))
+    suspects, evidence = materialize_measured(
+        suspect_trips(trips, missing_days), known_fates=F.count("went_missing"), missing=F.count_if("went_missing")
+    )
     known = F.col("went_missing").isNotNull()
     start = F.unix_micros("started_at")
     last_start = suspects.where(known).agg(F.percentile_approx(start, _TRAINING_SHARE)).first()[0]
@@ -40,7 +42,7 @@ def detect_lost_bikes(trips: DataFrame, warehouse: Warehouse, missing_days: int
     examples = suspects.withColumns(inputs | roles)
     chance = fit_chance(examples.where("is_training"), list(inputs), warehouse.model_folder(NAME), penalty=0.05)
     scored = examples.withColumn("chance", chance)
-    warehouse.report(NAME, area_under_roc=area_under_roc(scored.where("NOT is_training")))
+    warehouse.report(NAME, area_under_roc=area_under_roc(scored.where("NOT is_training")), **evidence)
     facts = ["ride_id", "is_undocked", "is_over24hour_trip", "went_missing", "is_training"]
     return scored.select(*facts, F.col("chance").alias("lost_probability"))
 
@@ -52,7 +54,7 @@ def suspect_trips(trips: DataFrame, missing_days: int) -> DataFrame:
     """
     latest_first = [F.desc("started_at"), F.desc("ride_id")]
     tracked = with_known_bike(trips)
-    followed = with_previous(tracked, ["bike_id"], time_slice("started_at", DAY_SECONDS), latest_first, "started_at")
+    followed = with_previous(tracked, ["bike_id"], time_slice("started_at", HOUR_SECONDS), latest_first, "started_at")
     records_end = tracked.where(F.year("started_at") <= LEGACY.years[-1]).agg(F.max("started_at")).scalar()
     deadline = F.col("ended_at") + F.make_dt_interval(F.lit(missing_days))
     seen_again = (F.col("previous.started_at") <= deadline).eqNullSafe(True)

@@ -1,6 +1,7 @@
 """Builds silver and the marts from bronze and tests what was published."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -108,28 +109,17 @@ def build_models(
     marts as they were.
     """
     warehouse = target.within(warehouse)
-    spark = warehouse.spark
     silver = publish_silver(target.silver(raw, rules), warehouse)
-    suites = _suites(silver, run_time)
+    gate = [_outcome(SILVER_MODEL, silver, silver_tests(run_time))] if gated else []
+    if any(outcome.failed_tests for outcome in gate):
+        return _publish_report(gate + [ModelOutcome(name, None, []) for name in MARTS], warehouse)
+    concurrently(warehouse.spark, lambda name: publish_mart(name, warehouse), MARTS)
+    return _publish_report(gate + _outcomes(MARTS if gated else MODEL_TABLES, silver, warehouse, run_time), warehouse)
 
-    def publish_marts() -> dict[str, DataFrame]:
-        return dict(zip(MARTS, concurrently(spark, lambda name: publish_mart(name, warehouse), MARTS)))
 
-    def tested(models: dict[str, DataFrame]) -> list[ModelOutcome]:
-        return concurrently(spark, lambda name: _outcome(name, models[name], suites[name]), models)
-
-    if gated:
-        outcomes = tested({SILVER_MODEL: silver})
-        skipped = [ModelOutcome(name, None, []) for name in MARTS]
-        outcomes += skipped if outcomes[0].failed_tests else tested(publish_marts())
-    else:
-        outcomes = tested({SILVER_MODEL: silver} | publish_marts())
-
-    report = BuildReport(outcomes)
-    warehouse.table(TEST_REPORT_TABLE).replace(report.per_test(spark).coalesce(1))
-    for test in report.failed_tests:
-        log.warning("Data test failed: %s", test)
-    return report
+def check_models(silver: DataFrame, warehouse: Warehouse, run_time: datetime) -> BuildReport:
+    """Run all tests on stored silver and on the warehouse's marts without building anything, and store the report."""
+    return _publish_report(_outcomes(MODEL_TABLES, silver, warehouse, run_time), warehouse)
 
 
 def stored_violations(warehouse: Warehouse, model: str, test_name: str, column: str, run_time: datetime) -> DataFrame:
@@ -144,6 +134,24 @@ def _suites(silver: DataFrame, run_time: datetime) -> dict[str, list[DataTest]]:
     return {SILVER_MODEL: silver_tests(run_time)} | mart_tests(silver)
 
 
+def _publish_report(outcomes: list[ModelOutcome], warehouse: Warehouse) -> BuildReport:
+    report = BuildReport(outcomes)
+    warehouse.table(TEST_REPORT_TABLE).replace(report.per_test(warehouse.spark).coalesce(1))
+    for test in report.failed_tests:
+        log.warning("Data test failed: %s", test)
+    return report
+
+
+def _outcomes(models: Iterable[str], silver: DataFrame, warehouse: Warehouse, run_time: datetime) -> list[ModelOutcome]:
+    suites = _suites(silver, run_time)
+
+    def tested(model: str) -> ModelOutcome:
+        stored = silver if model == SILVER_MODEL else warehouse.table(MODEL_TABLES[model]).read()
+        return _outcome(model, stored, suites[model])
+
+    return concurrently(warehouse.spark, tested, models)
+
+
 def _outcome(model: str, stored: DataFrame, tests: list[DataTest]) -> ModelOutcome:
     """The model's size is counted in the same pass as its row tests, as a test that every row fails."""
     every_row = RowTest("size", "*", F.lit(True))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalake.models.conform import conform
-from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies
+from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies, rides_in
 from pedalake.operators.joins import with_keys
 from pedalake.schemas import FACT_COLUMNS, RawTrips
 from pedalake.sinks.warehouse import Warehouse
@@ -41,7 +41,7 @@ def publish_changes(raw: RawTrips, warehouse: Warehouse) -> DataFrame:
     if published is None:
         table.append(changes_per_load(trips))
     else:
-        reloaded = trips.where(F.to_date("ingestion_timestamp") > published).select("ride_id").distinct()
+        reloaded = rides_in(trips.where(F.to_date("ingestion_timestamp") > published))
         table.append(changes_per_load(with_keys(trips, reloaded)).where(F.col("load_date") > published))
     return table.read()
 

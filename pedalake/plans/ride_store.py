@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies, with_flags
+from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies, rides_in, with_flags
 from pedalake.operators.dates import clustered_by_time, on_dates
 from pedalake.operators.joins import with_keys
 from pedalake.plans.loads import list_loads
@@ -35,8 +35,7 @@ class RideStore:
 
     def merge(self, trips: DataFrame, *batches: str) -> None:
         """Insert, update and delete by ride id in one atomic step, rewriting only the files that hold those rides."""
-        rides = trips.select("ride_id").distinct()
-        self.table.merge(trips, lambda stored: with_keys(stored, rides), self._winners, *batches)
+        self.table.merge(trips, lambda stored: with_keys(stored, rides_in(trips)), self._winners, *batches)
 
     def merge_loads(self, raw: RawTrips) -> None:
         """Merge each bronze load that the table doesn't hold yet, oldest first."""

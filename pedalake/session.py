@@ -21,6 +21,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has more distinct stages than the 100 for which Spark keeps compiled code, and repeats them per batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The default encoding of times is deprecated, and has no statistics by which a scan could skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 Item = TypeVar("Item")

@@ -1,6 +1,6 @@
 """Opens zip archives inside tasks and turns their entries into rows.
 
-Members are streamed, so a task holds one archive and one inner zip at most, however far they unpack.
+Members are streamed, so a task's memory doesn't depend on how far an archive unpacks.
 """
 
 import csv
@@ -28,6 +28,7 @@ _ENTRY_COLUMNS = ("archive_name string", "member_path string", "size_bytes bigin
 _DAMAGE = (BadZipFile, EOFError, RuntimeError, ValueError, OverflowError, zlib.error, lzma.LZMAError)
 _RECORDS_PER_BATCH = 20_000
 _BYTES_PER_TASK = 32 << 20
+_IN_MEMORY_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -135,9 +136,15 @@ def _verified(archive: ZipFile, entries: list[ZipInfo]) -> list[ZipInfo]:
     for entry in entries:
         if entry.header_offset < 0:
             raise BadZipFile("An entry lies before the start of the file")
-        with archive.open(entry) as member:
-            while member.read(1 << 20):
-                pass
+        try:
+            with archive.open(entry) as member:
+                while member.read(1 << 20):
+                    pass
+        except OSError as error:
+            # This is how bzip2 reports damage. Any other such error comes from the storage, and must fail the task.
+            if str(error) != "Invalid data stream":
+                raise
+            raise BadZipFile(error) from error
     return entries
 
 
@@ -145,7 +152,7 @@ def _walk(archive: ZipFile, entries: list[ZipInfo], nested: str | None) -> Itera
     seen = set()
     for entry in entries:
         inner = _inner_zip(archive, entry) if nested and re.fullmatch(nested, entry.filename, re.ASCII) else None
-        prefix, members = (f"{entry.filename}/", _latest_entries(inner)) if inner else ("", [entry])
+        prefix, members = (f"{entry.filename}/", _latest_entries(inner)[::-1]) if inner else ("", [entry])
         for member in members:
             if (path := prefix + member.filename) not in seen:
                 seen.add(path)
@@ -153,8 +160,9 @@ def _walk(archive: ZipFile, entries: list[ZipInfo], nested: str | None) -> Itera
 
 
 def _inner_zip(archive: ZipFile, entry: ZipInfo) -> ZipFile | None:
+    """None if it is damaged. A large one is read in place, which takes several passes over it but no memory."""
     try:
-        inner = ZipFile(io.BytesIO(archive.read(entry)))
+        inner = ZipFile(archive.open(entry) if entry.file_size > _IN_MEMORY_BYTES else io.BytesIO(archive.read(entry)))
         _verified(inner, inner.infolist())
     except _DAMAGE:
         return None

@@ -4,8 +4,12 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
+from pedalake.session import task_count
 from pedalake.sinks.warehouse import Warehouse
 
+# Unless this is set, Spark starts one task for every file of a batch just to look up its size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class StreamJob(ABC):
     """Folds a stream's batches into tables.
@@ -25,6 +29,9 @@ class StreamJob(ABC):
 
     def follow(self, stream: DataFrame, every: str | None = None) -> None:
         """Process all that has arrived since the last run, and stop. With an interval such as "5 minutes", go on."""
+        spark = self.warehouse.spark
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, task_count(spark))
         writer = stream.writeStream.foreachBatch(lambda rows, number: self.absorb(rows, f"{self.name} {number}"))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         writer.option("checkpointLocation", self.warehouse.folder(f"streams/{self.name}")).start().awaitTermination()

@@ -91,10 +91,10 @@ def csv_text(columns, rows: list[dict], **dialect) -> str:
     return text.getvalue()
 
 
-def zipped(*entries: tuple[str, str | bytes]) -> bytes:
-    """An uncompressed zip file of (path, content) entries, whose paths may repeat."""
+def zipped(*entries: tuple[str, str | bytes], method: int = zipfile.ZIP_STORED) -> bytes:
+    """A zip file of (path, content) entries, whose paths may repeat. By default it is uncompressed."""
     buffer = io.BytesIO()
-    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w") as archive:
+    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w", method) as archive:
         for path, content in entries:
             archive.writestr(path, content)
     return buffer.getvalue()

@@ -12,10 +12,10 @@ import pytest
 
 from pedalake.ingest.archives import PUBLISHED, SKIPPED_TABLE, Publication, route_entries
 from pedalake.ingest.member_audit import suspect_members
-from pedalake.ingest.month_files import land_archives
+from pedalake.ingest.month_files import land_archives, month_records
 from pedalake.sources.datasets import trip_archives
 from pedalake.sources.zips import archive_folder
-from tests.builders import write_files, write_tables, zipped
+from tests.builders import frame, write_files, write_tables, zipped
 from tests.comparison import assert_same_rows, rows_of, run_sql, running
 
 QUERIES = [
@@ -177,7 +177,8 @@ def test_month_too_large_for_one_writer_continues_in_parts(spark, warehouse, tmp
         land_archives(fetched, warehouse)
 
 
-def test_month_files_from_archives_shared_between_tasks(spark, warehouse, tmp_path, archives, months):
+def test_month_files_from_archives_shared_between_tasks(spark, warehouse, tmp_path, archives, months, monkeypatch):
+    monkeypatch.setattr("pedalake.sources.zips._IN_MEMORY_BYTES", 0)
     fetched = archive_folder(spark, write_files(tmp_path / "fetched", archives), bytes_per_task=4_000)
     land_archives(fetched, warehouse)
     written = {path.name[:6]: records_of(path.read_bytes()) for path in tmp_path.glob("warehouse/landing/*/*/*")}
@@ -201,6 +202,18 @@ def test_rerun_replaces_a_month_and_damage_in_one_share_drops_the_archive(spark,
     assert reasons == {"202401-y.zip": "damaged", "202402-x.zip": "no month data", "203001-x.zip": "unexpected period"}
 
 
+def test_no_damage_to_an_archive_stops_the_job_or_gives_part_of_it(spark):
+    # Made-up damage: each byte in turn of a small archive is spoilt, under every compression method.
+    fetched = []
+    for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
+        sound = zipped(("a.csv", "h\n1\n2\n3"), method=method)
+        fetched += [(f"202401-{method}-{at}.zip", sound[:at] + b"\xff" + sound[at + 1 :]) for at in range(len(sound))]
+    records = month_records(frame(spark, fetched, "archive_name string, zip_bytes binary")).toArrow()
+    survivors = set(records["archive_name"].to_pylist())
+    assert 0 < len(survivors) < len(fetched)
+    assert rows_of(records, "archive_name", "fields") == sorted((name, [text]) for name in survivors for text in "123")
+
+
 def test_later_months_are_taken_once_they_are_published(spark, tmp_path):
     fetched = archive_folder(spark, write_files(tmp_path, {"202608-x.zip": zipped(("a.csv", "h\n1"))}))
     routed = route_entries(fetched, published=Publication(last_month="202608"))

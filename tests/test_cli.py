@@ -27,7 +27,7 @@ def output(run, tmp_path_factory):
 
 def test_daily_run_and_what_an_operator_looks_at_afterwards(run, output, tmp_path, capsys):
     fetched = write_files(tmp_path / "fetched", small_archives())
-    assert run("daily", "--archives", fetched) == 0
+    assert run("daily", "--archives", fetched) == run("test") == 0
     assert rows_of(output("sql", "SELECT sum(trip_count) AS trips FROM gold.gold_popular_routes")) == [(3,)]
     assert ("202402", "skipped") in rows_of(output("ledger", "--archives", fetched), "period", "status")
     months = rows_of(output("inventory"), "month_key", "total_bytes")
@@ -41,11 +41,20 @@ def test_daily_run_and_what_an_operator_looks_at_afterwards(run, output, tmp_pat
     assert rows_of(output("sql", "SELECT count(*) AS rides FROM silver.rides")) == [(3,)]
 
     assert run("compact") == run("obsolete") == 0
-    written_twice = ["bronze/*", "reports/skipped_archives"]
+    written_twice = ["bronze/*", "reports/skipped_archives", "reports/data_tests"]
     first_files = [path for table in written_twice for path in tmp_path.glob(f"*/{table}/data/00000001-*/*.parquet")]
     assert set(capsys.readouterr().out.split()) == {f"file:{path}" for path in first_files}
 
 
+def test_incremental_commands_test_what_they_refresh(run, warehouse, tmp_path):
+    text = csv_text(CURRENT.header, [current_row(), current_row("R2", member_casual="staff")])
+    landing = write_files(tmp_path / "landing", {file_path("202401"): text})
+    assert run("follow-landing", "current", "--landing", landing) == 0
+    assert run("refresh") == 1
+    failed = warehouse.table("reports.data_tests").read().where("NOT passed")
+    assert rows_of(failed, "model", "failures") == [("gold_member_vs_casual", 1), ("silver_trips", 1)]
+
+
 def test_failed_data_test_sets_the_exit_status(run, output, tmp_path):
     source = write_tables(tmp_path / "tables", [current_row(member_casual="staff")])
     assert run("build", "--source", source, "--target", "dev", "--gated") == 1

@@ -31,6 +31,7 @@ def test_month_keys_under_both_naming_conventions(spark):
         "11_November": "201711",
         "06 - jUNE trips": "201706",
         "4_March": "201703",
+        "8\N{NO-BREAK SPACE}August": "201708",
         "14_April": "201704",
         "9-Setpember": "201709",
         "3_Mayday": "201703",

@@ -131,9 +131,9 @@ def test_lost_bikes_are_told_from_long_rentals(spark, warehouse, tmp_path):
         rows.append(trip("A", None if lost else "B", str(day), rng.randint(90_000, 300_000), bike_id=bike))
         rows += [] if lost else [trip(at=str(day + timedelta(10)), bike_id=bike)]
     rows.append(trip(end=None, at="2024-01-05", seconds=100_000, ride_id="unknown bike"))
-    scored = detect_lost_bikes(silver(spark, rows), warehouse).toArrow()
+    scored = detect_lost_bikes(silver(spark, rows), warehouse, missing_days=30).toArrow()
     fates = rows_of(scored, "went_missing", "is_undocked", "lost_probability")
     assert Counter(row[:2] for row in fates) == {(True, True): 40, (False, False): 40, (None, True): 1}
     assert all((chance > 0.5) == undocked for _, undocked, chance in fates)
     (report,) = tmp_path.glob("warehouse/reports/lost_bike/*.json")
-    assert json.loads(report.read_text()) == {"area_under_roc": 1.0}
+    assert json.loads(report.read_text()) == {"area_under_roc": 1.0, "known_fates": 80, "missing": 40}
