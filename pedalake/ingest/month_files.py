@@ -36,7 +36,9 @@ MAX_FILE_BYTES = 4 << 30
 _FILE_SCHEMA = """
     month_key string, part int, landing_path string, member_count bigint, header array<string>, record_count bigint
 """
-_BLOCK_RECORDS = 2_000
+
+# Small, because Spark holds thousands of rows at once however large each one is.
+_BLOCK_RECORDS = 128
 
 log = logging.getLogger(__name__)
 

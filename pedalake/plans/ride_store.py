@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies, rides_in, with_flags
+from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies, with_flags
 from pedalake.operators.dates import clustered_by_time, on_dates
-from pedalake.operators.joins import with_keys
+from pedalake.operators.joins import with_keys, without_keys
 from pedalake.plans.loads import list_loads
-from pedalake.schemas import SILVER_COLUMNS, RawTrips
+from pedalake.schemas import SILVER_COLUMNS, TRIP_COLUMNS, RawTrips
+from pedalake.session import materialize_measured
 from pedalake.sinks.table import Table
 from pedalake.sinks.warehouse import Warehouse
 
 _MARK = "rides as of version "
 
+# What a key takes in a broadcast hash table, beyond its own text.
+_BYTES_PER_ENTRY = 100
+
 
 class RideStore:
     """The winning copy so far of every ride.
@@ -21,6 +25,8 @@ class RideStore:
     can't bring it back. Merging is therefore independent of order and harmless to repeat.
     """
 
+    broadcast_bytes = 128 << 20
+
     def __init__(self, warehouse: Warehouse, name: str = "silver.rides", rules: SilverRules = DEFAULT_RULES):
         self.table = warehouse.table(name)
         self.rules = rules
@@ -34,8 +40,30 @@ class RideStore:
         return _live(self.table.read().where(on_dates("start_date", dates) | on_dates("end_date", dates)))
 
     def merge(self, trips: DataFrame, *batches: str) -> None:
-        """Insert, update and delete by ride id in one atomic step, rewriting only the files that hold those rides."""
-        self.table.merge(trips, lambda stored: with_keys(stored, rides_in(trips)), self._winners, *batches)
+        """Insert, update and delete by ride id in one atomic step, rewriting only the files that hold those rides.
+
+        If the ids are few enough to broadcast, the other rides in those files are copied without any shuffle.
+        """
+        if self.table.holds(*batches):
+            return
+        if not self.table.exists():
+            self.table.append(self._winners(trips), *batches)
+            return
+
+        size = F.sum(F.octet_length("ride_id") + _BYTES_PER_ENTRY)
+        rides, seen = materialize_measured(trips.select("ride_id").distinct(), size=size)
+        few = (seen["size"] or 0) <= self.broadcast_bytes
+        rides = F.broadcast(rides) if few else rides
+
+        def with_new_copies(old: DataFrame) -> DataFrame:
+            return self._winners(old.selectExpr(*TRIP_COLUMNS).unionByName(trips))
+
+        def revise(old: DataFrame) -> DataFrame:
+            if not few:
+                return with_new_copies(old)
+            return with_new_copies(with_keys(old, rides)).unionByName(without_keys(old, rides))
+
+        self.table.rewrite(lambda stored: with_keys(stored, rides), revise, *batches)
 
     def merge_loads(self, raw: RawTrips) -> None:
         """Merge each bronze load that the table doesn't hold yet, oldest first."""

@@ -19,11 +19,14 @@ BROKEN = current_row(start_lat="0", ingestion_timestamp=LOADS[1])
 MENDED = current_row(end_station_id="C", ingestion_timestamp=LOADS[2])
 
 
-def test_only_a_later_copy_revives_a_removed_ride(spark, warehouse):
+@pytest.mark.parametrize("broadcast_bytes", [0, RideStore.broadcast_bytes])
+def test_only_a_later_copy_revives_a_removed_ride(spark, warehouse, broadcast_bytes):
     rides = RideStore(warehouse)
-    for copy, expected in [(BROKEN, []), (VALID, []), (MENDED, [("C",)])]:
+    rides.broadcast_bytes = broadcast_bytes
+    rides.merge(conform(raw(spark, [VALID, current_row(None)])))
+    for copy, expected in [(BROKEN, []), (VALID, []), (MENDED, [("R1", "C")])]:
         rides.merge(conform(raw(spark, [copy])))
-        assert rows_of(rides.silver(), "end_station_id") == expected
+        assert rows_of(rides.silver(), "ride_id", "end_station_id") == [(None, "B"), *expected]
 
 
 def test_change_feed_goes_on_where_it_left_off(spark, warehouse):
