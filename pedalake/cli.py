@@ -17,9 +17,18 @@ from pedalake.ingest.repair import load_with_quarantine
 from pedalake.models.conform import conform
 from pedalake.models.silver import SILVER_TABLE, SilverRules
 from pedalake.plans import backfill
-from pedalake.plans.build import MODEL_TABLES, TARGETS, BuildFailed, build_models, check_models, stored_violations
+from pedalake.plans.build import (
+    MODEL_TABLES,
+    TARGETS,
+    BuildFailed,
+    UnknownTest,
+    build_models,
+    check_models,
+    stored_violations,
+)
 from pedalake.plans.daily import DailyRefresh
 from pedalake.plans.mart_refresh import IncrementalMarts
+from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import ERAS
 from pedalake.session import build_session
 from pedalake.sinks.views import register_views
@@ -46,7 +55,7 @@ log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a data test fails or a strict header check does."""
+    """Run a command. The exit status is 1 if a data test or strict header check fails, and 2 for a wrong argument."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pedalake").setLevel(logging.INFO)
@@ -55,6 +64,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (BuildFailed, WrongHeaders) as failure:
         log.error("%s", failure)
         return 1
+    except (FileNotFoundError, UnknownTest) as mistake:
+        log.error("%s", mistake)
+        return 2
     return 0
 
 
@@ -110,7 +122,7 @@ def _refresh(options: argparse.Namespace) -> None:
 def _test(options: argparse.Namespace) -> None:
     """Run the data tests on the models as last built."""
     warehouse = TARGETS[options.target].within(_warehouse(options))
-    check_models(warehouse.table(SILVER_TABLE).read(), warehouse, options.run_time).raise_on_failure()
+    check_models(_stored_silver(warehouse, options), warehouse, options.run_time).raise_on_failure()
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -147,7 +159,9 @@ def _follow_bronze(options: argparse.Namespace) -> None:
 def _violations(options: argparse.Namespace) -> None:
     """Show the rows of a published model that fail one of its data tests."""
     warehouse = TARGETS[options.target].within(_warehouse(options))
-    _deliver(stored_violations(warehouse, options.model, options.test, options.column, options.run_time), options)
+    silver = _stored_silver(warehouse, options)
+    rows = stored_violations(silver, warehouse, options.model, options.test, options.column, options.run_time)
+    _deliver(rows, options)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -172,6 +186,10 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
+def _stored_silver(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return RideStore(warehouse).silver() if options.merged else warehouse.table(SILVER_TABLE).read()
+
+
 def _landing(options: argparse.Namespace) -> LandingFolder:
     warehouse = _warehouse(options)
     return LandingFolder.at(warehouse.spark, options.landing or warehouse.folder(LANDING_FOLDER))
@@ -208,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
         "--strict-headers": {"action": "store_true", "help": "load nothing if a header is wrong"},
         "--gated": {"action": "store_true", "help": "leave the marts alone if silver fails a test"},
         "--keep-incomplete": {"action": "store_true", "help": "keep and flag trips without a station id"},
+        "--merged": {"action": "store_true", "help": "use the silver that refresh keeps, not that of build"},
         "--output": {"help": "write all rows to this new Parquet folder"},
         "--show": {"type": int, "default": 20, "help": "number of rows to print otherwise"},
         "name": {"choices": named_queries(), "metavar": "NAME", "help": "see the list command"},
@@ -218,23 +237,24 @@ def _parser() -> argparse.ArgumentParser:
         "column": {"help": "the column tested"},
         "statement": {"help": "Spark SQL"},
     }
+    result = ["--output", "--show"]
     commands: dict[Callable, list[str]] = {
         _daily: ["--archives", "--warehouse", "--run-time", "--last-month", "--strict-headers"],
         _land: ["--archives", "--warehouse", "--last-month"],
-        _ledger: ["--archives", "--warehouse", "--last-month", "--output", "--show"],
-        _inventory: ["--warehouse", "--landing", "--last-month", "--output", "--show"],
+        _ledger: ["--archives", "--warehouse", "--last-month", *result],
+        _inventory: ["--warehouse", "--landing", "--last-month", *result],
         _load: ["--warehouse", "--landing", "--take", "--run-time", "--strict-headers"],
         _build: ["--warehouse", "--source", "--target", "--run-time", "--gated", "--keep-incomplete"],
         _refresh: ["--warehouse", "--run-time"],
-        _test: ["--warehouse", "--target", "--run-time"],
+        _test: ["--warehouse", "--target", "--run-time", "--merged"],
         _compact: ["--warehouse"],
         _obsolete: ["--warehouse"],
         _follow_archives: ["--archives", "--warehouse", "--last-month", "--every"],
         _follow_landing: ["era", "--warehouse", "--landing", "--every"],
         _follow_bronze: ["job", "--warehouse", "--every"],
-        _violations: ["model", "test", "column", "--warehouse", "--target", "--run-time", "--output", "--show"],
-        _sql: ["statement", "--warehouse", "--output", "--show"],
-        _query: ["name", "--data", "--output", "--show"],
+        _violations: ["model", "test", "column", "--warehouse", "--target", "--run-time", "--merged", *result],
+        _sql: ["statement", "--warehouse", *result],
+        _query: ["name", "--data", *result],
         _list: [],
     }
     parser = argparse.ArgumentParser(prog="pedalake", description="Bike-share trip warehouse on Spark.")

@@ -83,6 +83,21 @@ def input_locations(rows: DataFrame) -> list[str]:
     return sorted(location_of(uri) for uri in rows.inputFiles())
 
 
+def file_listing(scan: DataFrame) -> DataFrame:
+    """The location, size_bytes and modified_at of the files behind a ``binaryFile`` scan, without their content.
+
+    The scan itself passes over empty files. They are listed here too, but without a time.
+    """
+    known = scan.selectExpr("path AS location", "length AS size_bytes", "modificationTime AS modified_at")
+    return location_rows(scan).join(known, "location", "left").fillna(0, ["size_bytes"])
+
+
+def location_rows(scan: DataFrame) -> DataFrame:
+    """``input_locations`` as the column location."""
+    locations = pyarrow.array(input_locations(scan), pyarrow.string())
+    return scan.sparkSession.createDataFrame(pyarrow.table({"location": locations}))
+
+
 def literal_path(location: str) -> str:
     """Escape a location so that Spark's readers don't expand it as a glob."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", location)

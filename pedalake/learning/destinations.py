@@ -22,7 +22,7 @@ _RECENT_YEARS = 8
 def predict_destinations(
     trips: DataFrame, warehouse: Warehouse, count: int = 5, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
-    """Fit, save and judge the model; returns each later trip's end_station_id and its likeliest candidates.
+    """Fit, save and assess the model; returns each later trip's end_station_id and its likeliest candidates.
 
     ``trips`` may include those that never docked, which are scored like any other.
     """

@@ -19,7 +19,7 @@ _TYPICAL_SECONDS = 600.0
 
 
 def predict_durations(silver: DataFrame, warehouse: Warehouse, holdout_start: date = HOLDOUT_START) -> DataFrame:
-    """Fit, save and judge the model; returns ride_id, actual_seconds and predicted_seconds of the held-out trips.
+    """Fit, save and assess the model; returns ride_id, actual_seconds and predicted_seconds of the held-out trips.
 
     It is linear in the logarithm of the duration. That aims at the median, which has the least absolute error.
     """

@@ -22,10 +22,11 @@ _TRAINING_SHARE = 0.75
 
 
 def detect_lost_bikes(trips: DataFrame, warehouse: Warehouse, missing_days: int = 7) -> DataFrame:
-    """Fit, save and judge the model, and score every trip that never docked or lasted over 24 hours.
+    """Fit, save and assess the model, and score every trip that never docked or lasted over 24 hours.
 
     ``trips`` must include incomplete ones. The latest quarter of the trips with a known fate is held out.
-    Columns: ride_id, is_undocked, is_over24hour_trip, went_missing (null if unknown), is_training, lost_probability.
+    Columns: ride_id, is_undocked, is_over24hour_trip, went_missing (null if unknown), is_training, lost_probability
+    and looks_lost, which flags about as large a share of the trips as is known to have gone missing.
     """
     suspects, evidence = materialize_measured(
         suspect_trips(trips, missing_days), known_fates=F.count("went_missing"), missing=F.count_if("went_missing")
@@ -43,8 +44,12 @@ def detect_lost_bikes(trips: DataFrame, warehouse: Warehouse, missing_days: int
     chance = fit_chance(examples.where("is_training"), list(inputs), warehouse.model_folder(NAME), penalty=0.05)
     scored = examples.withColumn("chance", chance)
     warehouse.report(NAME, area_under_roc=area_under_roc(scored.where("NOT is_training")), **evidence)
+
+    returned_share = 1 - evidence["missing"] / (evidence["known_fates"] or 1)
+    threshold = scored.where("is_training").agg(F.percentile_approx("chance", returned_share)).first()[0]
+    looks_lost = (F.col("chance") > F.lit(threshold)).eqNullSafe(True).alias("looks_lost")
     facts = ["ride_id", "is_undocked", "is_over24hour_trip", "went_missing", "is_training"]
-    return scored.select(*facts, F.col("chance").alias("lost_probability"))
+    return scored.select(*facts, F.col("chance").alias("lost_probability"), looks_lost)
 
 
 def suspect_trips(trips: DataFrame, missing_days: int) -> DataFrame:

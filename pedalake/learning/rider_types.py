@@ -14,7 +14,7 @@ NAME = "rider_type"
 
 
 def predict_rider_types(silver: DataFrame, warehouse: Warehouse, holdout_start: date = HOLDOUT_START) -> DataFrame:
-    """Fit, save and judge the model; returns the casual_probability of later trips and of those of no valid type."""
+    """Fit, save and assess the model; returns the casual_probability of later trips and of those of no valid type."""
     label = F.when(F.col("rider_type") == "casual", 1.0).when(F.col("rider_type") == "member", 0.0)
     inputs = trip_inputs() | {"log_seconds": F.log("trip_duration_seconds")}
     columns = inputs | {"label": label, "is_training": starts_before(holdout_start) & label.isNotNull()}

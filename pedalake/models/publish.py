@@ -32,5 +32,6 @@ def publish_with_quarantine(raw: RawTrips, warehouse: Warehouse, rules: SilverRu
     """Send every ride either to silver or, with all the rules it breaks, to quarantine; return the latter."""
     verdict = {"reasons": rules.reasons(), "accepted": rules.accepts()}
     judged = materialize(latest_copies(rules.conform(raw)).withColumns(verdict))
-    publish_silver(with_flags(judged.where("accepted").select(*TRIP_COLUMNS)), warehouse)
-    return warehouse.table(REJECTED_TABLE).replace(judged.where("NOT accepted").drop("accepted"))
+    accepted = with_flags(judged.where("accepted").select(*TRIP_COLUMNS))
+    rejected = judged.where("NOT accepted").drop("accepted")
+    return warehouse.replace_all({SILVER_TABLE: accepted, REJECTED_TABLE: rejected})[REJECTED_TABLE]

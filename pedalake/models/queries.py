@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalake.models import conform, gold, publish, silver
 from pedalake.schemas import CURRENT, LEGACY
-from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources import datasets
 
 
@@ -25,7 +24,8 @@ def dedup_latest_ride(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the silver table and return its stored rows."""
-    return publish.publish_silver(silver.build_silver(datasets.raw_trips(spark, data_dir)), Warehouse.scratch(spark))
+    rebuilt = silver.build_silver(datasets.raw_trips(spark, data_dir))
+    return publish.publish_silver(rebuilt, datasets.results_warehouse(spark, data_dir))
 
 
 def silver_trips_keep_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +35,8 @@ def silver_trips_keep_incomplete(spark: SparkSession, data_dir: str) -> DataFram
 
 def silver_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, quarantine the rides that it drops, and list the rules that each one breaks."""
-    rejected = publish.publish_with_quarantine(datasets.raw_trips(spark, data_dir), Warehouse.scratch(spark))
-    return rejected.select("ride_id", "schema_era", "source_file", "reasons")
+    raw, warehouse = datasets.raw_trips(spark, data_dir), datasets.results_warehouse(spark, data_dir)
+    return publish.publish_with_quarantine(raw, warehouse).select("ride_id", "schema_era", "source_file", "reasons")
 
 
 def gold_trips_by_station_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,8 @@ def station_net_flow_conserving(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _published_mart(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    publish.publish_silver(silver.load_silver(spark, data_dir), warehouse)
+    """Publish a mart from the stored silver table, which is built first if there is none."""
+    warehouse = datasets.results_warehouse(spark, data_dir)
+    if not warehouse.table(silver.SILVER_TABLE).exists():
+        publish.publish_silver(silver.load_silver(spark, data_dir), warehouse)
     return publish.publish_mart(name, warehouse)

@@ -52,6 +52,10 @@ class BuildFailed(Exception):
     """A data test has failures."""
 
 
+class UnknownTest(Exception):
+    """A model has no such data test."""
+
+
 class ModelOutcome(NamedTuple):
     """A model's size, which is None if it was skipped, and (test_name, column_name, failures) for each test."""
 
@@ -122,12 +126,18 @@ def check_models(silver: DataFrame, warehouse: Warehouse, run_time: datetime) ->
     return _publish_report(_outcomes(MODEL_TABLES, silver, warehouse, run_time), warehouse)
 
 
-def stored_violations(warehouse: Warehouse, model: str, test_name: str, column: str, run_time: datetime) -> DataFrame:
-    """The rows of a published model that fail one of its tests."""
-    for test in _suites(warehouse.table(SILVER_TABLE).read(), run_time)[model]:
-        if (test.name, test.column) == (test_name, column):
-            return test.violations(warehouse.table(MODEL_TABLES[model]).read())
-    raise ValueError(f"{model} has no {test_name} test on {column}")
+def stored_violations(
+    silver: DataFrame, warehouse: Warehouse, model: str, test_name: str, column: str, run_time: datetime
+) -> DataFrame:
+    """The rows of stored silver, or of one of the warehouse's marts, that fail one of its tests."""
+    tests = {f"{test.name} on {test.column}": test for test in _suites(silver, run_time)[model]}
+    if (wanted := f"{test_name} on {column}") not in tests:
+        raise UnknownTest(f"{model} has no test {wanted}, only {', '.join(tests)}")
+    return tests[wanted].violations(_stored(model, silver, warehouse))
+
+
+def _stored(model: str, silver: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return silver if model == SILVER_MODEL else warehouse.table(MODEL_TABLES[model]).read()
 
 
 def _suites(silver: DataFrame, run_time: datetime) -> dict[str, list[DataTest]]:
@@ -146,8 +156,7 @@ def _outcomes(models: Iterable[str], silver: DataFrame, warehouse: Warehouse, ru
     suites = _suites(silver, run_time)
 
     def tested(model: str) -> ModelOutcome:
-        stored = silver if model == SILVER_MODEL else warehouse.table(MODEL_TABLES[model]).read()
-        return _outcome(model, stored, suites[model])
+        return _outcome(model, _stored(model, silver, warehouse), suites[model])
 
     return concurrently(warehouse.spark, tested, models)
 

@@ -12,7 +12,7 @@ from pedalake.session import materialize_measured
 from pedalake.sinks.table import Table
 from pedalake.sinks.warehouse import Warehouse
 
-_MARK = "rides as of version "
+_MARK = "rides as of version#"
 
 # What a key takes in a broadcast hash table, beyond its own text.
 _BYTES_PER_ENTRY = 100

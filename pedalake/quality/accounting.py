@@ -112,7 +112,7 @@ def load_yield(trips: DataFrame) -> DataFrame:
 
 
 def compare_rules(raw: RawTrips, proposed: SilverRules, present: SilverRules = DEFAULT_RULES) -> DataFrame:
-    """The size of silver per era and month under two sets of rules, to judge a change before making it."""
+    """The size of silver per era and month under two sets of rules, to assess a change before making it."""
     sides = {"present_trips": present, "proposed_trips": proposed}
     month = F.date_format("started_at", "yyyyMM").alias("trip_month")
     trips = union_all(

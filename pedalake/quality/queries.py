@@ -11,21 +11,19 @@ from pedalake.operators.joins import union_all
 from pedalake.quality import accounting, expectations, profiles, suites
 from pedalake.schemas import LEGACY
 from pedalake.session import materialize
-from pedalake.sinks.warehouse import Warehouse
-from pedalake.sources.datasets import AS_OF, raw_era, raw_trips
+from pedalake.sources.datasets import AS_OF, raw_era, raw_trips, results_warehouse
 
 
 def silver_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the 12 tests declared for the silver table."""
-    tests = suites.silver_tests(AS_OF)
-    return expectations.run_tests(_tested_silver(spark, data_dir, tests), tests)
+    return expectations.run_tests(load_silver(spark, data_dir), suites.silver_tests(AS_OF))
 
 
 def silver_test_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides behind each failure of a silver test, with the file in which to look for them."""
     tests = suites.silver_tests(AS_OF)
-    failing = expectations.failing_rows(_tested_silver(spark, data_dir, tests, "source_file"), tests)
-    return failing.select("test_name", "column_name", "ride_id", "source_file")
+    tested = materialize(load_silver(spark, data_dir).select("source_file", *{test.column for test in tests}))
+    return expectations.failing_rows(tested, tests).select("test_name", "column_name", "ride_id", "source_file")
 
 
 def gold_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +38,7 @@ def gold_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def unfiltered_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows that fail a trip test before deduplication and filtering; their number per file and test."""
     failing = expectations.failing_rows(conform(raw_trips(spark, data_dir)), suites.trip_tests(AS_OF))
-    stored = Warehouse.scratch(spark).table("quarantine.failing_rows").replace(failing)
+    stored = results_warehouse(spark, data_dir).table("quarantine.failing_rows").replace(failing)
     return stored.groupBy("source_file", "test_name", "column_name").agg(F.count("*").alias("failing_rows"))
 
 
@@ -107,10 +105,6 @@ def late_filed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.filing_delays(load_silver(spark, data_dir))
 
 
-def _tested_silver(spark: SparkSession, data_dir: str, tests: list[expectations.DataTest], *extra: str) -> DataFrame:
-    return materialize(load_silver(spark, data_dir).select(*dict.fromkeys(test.column for test in tests), *extra))
-
-
 def _silver_and_marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     silver = materialize(load_silver(spark, data_dir).select(*MART_INPUT_COLUMNS))
     return silver, {name: mart(silver) for name, mart in MARTS.items()}

@@ -32,7 +32,10 @@ class _Version:
 
 
 class Table:
-    """A stored table. Writes may name the ``batches`` they carry, and do nothing if the table has them already."""
+    """A stored table. Writes may name the ``batches`` they carry, and do nothing if the table has them already.
+
+    Of names such as ``stream#7`` and ``stream#8`` only the last is kept, since a stream repeats only its last batch.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -140,7 +143,7 @@ class Table:
         rows.write.parquet(folder)
         known = StructType.fromJson(base.schema)
         schema = StructType(known.fields + [column for column in rows.schema if column.name not in known.names])
-        names = list(dict.fromkeys([*base.batches, *batches]))
+        names = list({name.partition("#")[0]: name for name in [*base.batches, *batches]}.values())
         self._publish(_Version(base.number + 1, schema.jsonValue(), [*base.paths, folder], names))
 
     def _scan(self, version: _Version, paths: Iterable[str]) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from pedalake.files import SharedPath, input_locations, literal_path, publish_file, task_filesystem
+from pedalake.files import SharedPath, file_listing, literal_path, location_rows, publish_file, task_filesystem
 from pedalake.functions.csv_text import is_blank
 from pedalake.operators.joins import join_lookup
 from pedalake.operators.sequences import running_totals
@@ -154,10 +154,7 @@ class LandingFolder(Landing):
         return len(self._all_files().inputFiles())
 
     def listing(self) -> DataFrame:
-        """No content is read. Spark's scan passes over empty files, so their landed_at is unknown."""
-        scanned = self._all_files()
-        known = scanned.selectExpr("path AS location", "length AS size_bytes", "modificationTime AS landed_at")
-        return self._paths().join(known, "location", "left").fillna(0, ["size_bytes"]).drop("location")
+        return self._in_layout(file_listing(self._all_files())).withColumnRenamed("modified_at", "landed_at")
 
     def files(self) -> DataFrame:
         """Tasks read just the head of each file, where a text scan would read all of it."""
@@ -211,13 +208,14 @@ class LandingFolder(Landing):
         starts = [self.root] if self.chosen is None else self._starts(*ERAS)
         return self._load(self.spark.read.format("binaryFile"), starts)
 
-    def _paths(self) -> DataFrame:
-        listed = pa.table({"location": pa.array(input_locations(self._all_files()), pa.string())})
-        locations = self.spark.createDataFrame(listed).where(self._is_two_folders_down("location"))
-        return locations.withColumn("file_path", self._unescaped(F.substring_index("location", "/", -3)))
+    def _in_layout(self, files: DataFrame) -> DataFrame:
+        """Skip the listed files at other depths, and add the file_path of the rest."""
+        relative = self._unescaped(F.substring_index("location", "/", -3))
+        return files.where(self._is_two_folders_down("location")).withColumn("file_path", relative)
 
     def _era_paths(self) -> DataFrame:
-        return self._paths().withColumn("schema_era", era_of("file_path")).where("schema_era IS NOT NULL")
+        files = self._in_layout(location_rows(self._all_files()))
+        return files.withColumn("schema_era", era_of("file_path")).where("schema_era IS NOT NULL")
 
     def _with_path(self, scanned: DataFrame, column: str) -> DataFrame:
         """Skip the files at other depths, and add each row's file path relative to the root."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pedalake.files import literal_path, task_filesystem
+from pedalake.files import file_listing, literal_path, task_filesystem
 from pedalake.session import materialize, task_count
 from pedalake.sources.streams import EVERY_FILE_ONCE
 
@@ -42,14 +42,15 @@ class CsvContent:
 def archive_folder(spark: SparkSession, folder: str, bytes_per_task: int = _BYTES_PER_TASK) -> DataFrame:
     """The zip files of a folder. Tasks open them in place, so they may exceed 2 GB, and share a large one's entries."""
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
-    return _in_shares(reader.load(literal_path(folder)), bytes_per_task)
+    return _in_shares(file_listing(reader.load(literal_path(folder))), bytes_per_task)
 
 
 def archive_stream(spark: SparkSession, folder: str, bytes_per_task: int = _BYTES_PER_TASK) -> DataFrame:
-    """``archive_folder`` as a stream of the zip files that arrive."""
+    """``archive_folder`` as a stream of the non-empty zip files that arrive."""
     reader = spark.readStream.format("binaryFile").options(pathGlobFilter="*.zip", **EVERY_FILE_ONCE)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _in_shares(reader.schema(schema).load(literal_path(folder)), bytes_per_task)
+    arrivals = reader.schema(schema).load(literal_path(folder))
+    return _in_shares(arrivals.selectExpr("path AS location", "length AS size_bytes"), bytes_per_task)
 
 
 def read_entries(archives: DataFrame, nested: Column | None = None, content: CsvContent | None = None) -> DataFrame:
@@ -74,9 +75,9 @@ def read_entries(archives: DataFrame, nested: Column | None = None, content: Csv
 
 def _in_shares(listing: DataFrame, bytes_per_task: int) -> DataFrame:
     return listing.select(
-        F.substring_index("path", "/", -1).alias("archive_name"),
-        F.col("path").alias("location"),
-        (F.floor(F.col("length") / bytes_per_task) + 1).alias("share_count"),
+        F.substring_index("location", "/", -1).alias("archive_name"),
+        "location",
+        (F.floor(F.col("size_bytes") / bytes_per_task) + 1).alias("share_count"),
     )
 
 

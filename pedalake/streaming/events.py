@@ -67,7 +67,8 @@ class BikeSessions(StreamJob):
         )
 
         def within_reach(stored: DataFrame) -> DataFrame:
-            return stored.join(reach, "bike_id").where("last_start >= since AND first_start <= until")
+            recent = stored.where(F.col("last_start") >= checkouts.agg(F.min("started_at") - self._gap).scalar())
+            return recent.join(reach, "bike_id").where("last_start >= since AND first_start <= until")
 
         self.sessions.merge(spells, within_reach, self._joined, batch)
 

@@ -32,6 +32,6 @@ class StreamJob(ABC):
         spark = self.warehouse.spark
         if spark.conf.get(_LISTING_TASKS, None) is None:
             spark.conf.set(_LISTING_TASKS, task_count(spark))
-        writer = stream.writeStream.foreachBatch(lambda rows, number: self.absorb(rows, f"{self.name} {number}"))
+        writer = stream.writeStream.foreachBatch(lambda rows, number: self.absorb(rows, f"{self.name}#{number}"))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         writer.option("checkpointLocation", self.warehouse.folder(f"streams/{self.name}")).start().awaitTermination()

@@ -38,7 +38,7 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """Sample tables with enough trips to judge estimates and models by."""
+    """Sample tables with enough trips to assess estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -194,12 +194,14 @@ def test_rerun_replaces_a_month_and_damage_in_one_share_drops_the_archive(spark,
         "202401-x 100%.zip": zipped(("a.csv", "h\n2")),
         "202401-y.zip": zipped(("a.csv", "h\n3"), ("b.csv", "h\nsound")).replace(b"sound", b"wrong"),
         "202402-x.zip": zipped(("notes.txt", "")),
+        "202403-x.zip": b"",
         "203001-x.zip": zipped(("a.csv", "h\n4")),
     }
     land_archives(archive_folder(spark, write_files(tmp_path / "b", fetched), bytes_per_task=100), warehouse)
     assert [path.read_text() for path in tmp_path.glob("warehouse/landing/*/*/*")] == ["h\n2\n"]
     reasons = {name: reason.split(":")[0] for name, reason in rows_of(warehouse.table(SKIPPED_TABLE).read())}
-    assert reasons == {"202401-y.zip": "damaged", "202402-x.zip": "no month data", "203001-x.zip": "unexpected period"}
+    damaged = dict.fromkeys(["202401-y.zip", "202403-x.zip"], "damaged")
+    assert reasons == damaged | {"202402-x.zip": "no month data", "203001-x.zip": "unexpected period"}
 
 
 def test_no_damage_to_an_archive_stops_the_job_or_gives_part_of_it(spark):

@@ -24,7 +24,8 @@ def test_gated_build_leaves_the_marts_alone_if_silver_fails(spark, warehouse):
     with pytest.raises(BuildFailed, match="accepted_values on silver_trips.rider_type"):
         report.raise_on_failure()
     assert rows_of(warehouse.table("gold.gold_popular_routes").read(), "trip_count") == [(1,)]
-    violations = stored_violations(warehouse, "silver_trips", "accepted_values", "rider_type", AS_OF)
+    silver = warehouse.table(MODEL_TABLES["silver_trips"]).read()
+    violations = stored_violations(silver, warehouse, "silver_trips", "accepted_values", "rider_type", AS_OF)
     assert rows_of(violations, "ride_id") == [("R2",)]
 
 

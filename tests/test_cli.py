@@ -46,13 +46,16 @@ def test_daily_run_and_what_an_operator_looks_at_afterwards(run, output, tmp_pat
     assert set(capsys.readouterr().out.split()) == {f"file:{path}" for path in first_files}
 
 
-def test_incremental_commands_test_what_they_refresh(run, warehouse, tmp_path):
+def test_incremental_commands_test_what_they_refresh(run, output, warehouse, tmp_path):
     text = csv_text(CURRENT.header, [current_row(), current_row("R2", member_casual="staff")])
     landing = write_files(tmp_path / "landing", {file_path("202401"): text})
     assert run("follow-landing", "current", "--landing", landing) == 0
     assert run("refresh") == 1
     failed = warehouse.table("reports.data_tests").read().where("NOT passed")
     assert rows_of(failed, "model", "failures") == [("gold_member_vs_casual", 1), ("silver_trips", 1)]
+    violations = output("violations", "silver_trips", "accepted_values", "rider_type", "--merged")
+    assert rows_of(violations, "ride_id") == [("R2",)]
+    assert run("test") == run("violations", "silver_trips", "no such test", "rider_type", "--merged") == 2
 
 
 def test_failed_data_test_sets_the_exit_status(run, output, tmp_path):

@@ -135,5 +135,7 @@ def test_lost_bikes_are_told_from_long_rentals(spark, warehouse, tmp_path):
     fates = rows_of(scored, "went_missing", "is_undocked", "lost_probability")
     assert Counter(row[:2] for row in fates) == {(True, True): 40, (False, False): 40, (None, True): 1}
     assert all((chance > 0.5) == undocked for _, undocked, chance in fates)
+    training = scored.filter(scored["is_training"])
+    assert training["looks_lost"].to_pylist() == training["went_missing"].to_pylist()
     (report,) = tmp_path.glob("warehouse/reports/lost_bike/*.json")
     assert json.loads(report.read_text()) == {"area_under_roc": 1.0, "known_fates": 80, "missing": 40}

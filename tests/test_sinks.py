@@ -50,6 +50,13 @@ def test_named_batch_is_written_once(spark, warehouse):
     assert rows_of(table.read_last_write()) == [("a", 2)]
 
 
+def test_only_the_last_batch_of_a_stream_is_remembered(spark, warehouse):
+    table = warehouse.table("gold.counts")
+    for batch in ("load", "stream#0", "stream#1", "stream#1"):
+        table.append(counts(spark, ("a", 1)), batch)
+    assert (table.batches(), warehouse.table("gold.counts").version()) == ({"load", "stream#1"}, 3)
+
+
 def test_new_column_widens_the_table_without_a_rewrite(spark, warehouse):
     table = warehouse.table("gold.counts")
     first_files = set(table.replace(counts(spark, ("a", 1))).inputFiles())
