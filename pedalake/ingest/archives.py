@@ -31,11 +31,13 @@ class Publication:
 
     @property
     def periods(self) -> list[str]:
+        """How the archives' names begin: ``yyyy`` or ``yyyyMM``."""
         years = [str(year) for year in range(self.first_year, self.first_monthly_year)]
         return years + month_keys(f"{self.first_monthly_year}01", self.last_month)
 
     @property
     def months(self) -> list[str]:
+        """The keys of all months that the archives cover."""
         return month_keys(f"{self.first_year}01", self.last_month)
 
 
@@ -75,6 +77,7 @@ def route_entries(
 
 
 def is_taken() -> Column:
+    """True for the rows of ``route_entries`` whose trips go to the landing folder."""
     return F.col("decision") == "taken"
 
 

@@ -53,9 +53,11 @@ class Bronze:
         return RawTrips(*(with_identifiers(self.table(era).read_stream()) for era in ERAS))
 
     def append(self, era: Era, rows: DataFrame, *batches: str) -> None:
+        """Add rows, unless the era's table has the batches already."""
         self.table(era).append(self._as_stored(era, rows), *batches)
 
     def reorganize(self, era: Era, rows: DataFrame) -> None:
+        """Replace the era's rows by an equivalent set. Finished runs still can't append again."""
         self.table(era).reorganize(self._as_stored(era, rows))
 
     def replace_files(self, era: Era, files: DataFrame, rows: DataFrame) -> None:

@@ -22,6 +22,7 @@ class Grid:
     side_m: float
 
     def cell(self, lat: str = "lat", lng: str = "lng") -> Column:
+        """The number of the cell that holds a position."""
         step = self.side_m / _METRES_PER_DEGREE
         return F.floor(F.col(lat) / step) * _CELLS_PER_ROW + F.floor(F.col(lng) * max(self._widths()) / step)
 

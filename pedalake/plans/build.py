@@ -34,9 +34,11 @@ class Target:
     source_file_contains: str | None = None
 
     def within(self, warehouse: Warehouse) -> Warehouse:
+        """The part of a warehouse that this target writes to."""
         return warehouse.isolated(self.name) if self.isolated else warehouse
 
     def silver(self, raw: RawTrips, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
+        """The silver rows that this target covers."""
         if self.source_file_contains is None:
             return build_silver(raw, rules)
         return silver_where(raw, F.col("source_file").contains(self.source_file_contains), rules)
@@ -85,15 +87,18 @@ class BuildReport:
         return [test for outcome in self.outcomes for test in outcome.failed_tests]
 
     def raise_on_failure(self) -> None:
+        """Raise ``BuildFailed`` if any test has failures."""
         if self.failed_tests:
             raise BuildFailed("; ".join(self.failed_tests))
 
     def per_model(self, spark: SparkSession) -> DataFrame:
+        """One row per model with its status, size and numbers of tests run and failed."""
         rows = [(o.model, o.status, o.row_count, len(o.tests), len(o.failed_tests)) for o in self.outcomes]
         schema = "model string, status string, row_count bigint, tests_run int, tests_failed int"
         return report_frame(spark, rows, schema)
 
     def per_test(self, spark: SparkSession) -> DataFrame:
+        """One row per test that was run."""
         rows = [(outcome.model, *test, test[-1] == 0) for outcome in self.outcomes for test in outcome.tests]
         schema = "model string, test_name string, column_name string, failures bigint, passed boolean"
         return report_frame(spark, rows, schema)

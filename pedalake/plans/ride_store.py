@@ -73,6 +73,11 @@ class RideStore:
         if not self.table.exists():
             self.merge(self.rules.conform(raw))
 
+    def rebuild(self, raw: RawTrips) -> None:
+        """Start afresh from all of bronze. No merge can take back a copy that has been removed from there."""
+        held = [f"rebuild#{self.table.version()}", *[load.name for load in list_loads(*raw)]]
+        self.table.replace(self._winners(self.rules.conform(raw)), *held)
+
     def mark(self) -> str:
         """The batch name by which a table derived from silver records that it is up to date as of now."""
         return f"{_MARK}{self.table.version()}"

@@ -36,6 +36,7 @@ DataTest = RowTest | TableTest
 
 
 def not_null(*columns: str) -> list[RowTest]:
+    """A test for each column that it always has a value."""
     return [RowTest("not_null", column, F.isnull(column)) for column in columns]
 
 
@@ -45,6 +46,7 @@ def accepted_range(column: str, low: Any = None, high: Any = None) -> RowTest:
 
 
 def accepted_values(column: str, values: Sequence) -> RowTest:
+    """The value is exactly one of those given."""
     return RowTest("accepted_values", column, ~F.col(column).isin(*values))
 
 

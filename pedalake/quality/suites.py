@@ -36,6 +36,7 @@ def trip_tests(run_time: datetime) -> list[DataTest]:
 
 
 def silver_tests(run_time: datetime) -> list[DataTest]:
+    """The tests of any trips, and that silver's two flags are always set."""
     return [*trip_tests(run_time), *not_null("is_over24hour_trip", "is_complete_trip")]
 
 

@@ -15,6 +15,7 @@ def identifier(header_name: str) -> str:
 
 
 def with_identifiers(stored: DataFrame) -> DataFrame:
+    """Rename all columns by ``identifier``."""
     return stored.toDF(*map(identifier, stored.columns))
 
 

@@ -40,6 +40,7 @@ def era_of(file_path: Column | str) -> Column:
 
 
 def era_of_year(digits: Column) -> Column:
+    """The name of the era that a year, given as text, belongs to; null if there is none."""
     year = digits.try_cast("int")
     return F.coalesce(*[F.when(year.between(era.years[0], era.years[-1]), era.name) for era in ERAS])
 

@@ -38,6 +38,7 @@ class SlidingNetFlow(StreamJob):
         self._totals.add(counts.select("*", net_flow()), batch)
 
     def windows(self) -> DataFrame:
+        """Departures, arrivals and net flow so far, per station_id and window_start."""
         return self._totals.read()
 
 

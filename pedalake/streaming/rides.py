@@ -48,4 +48,5 @@ class StationHourCounter(StreamJob):
         self._totals.add(materialize(self._totals.summed(weights)), self._rides.mark())
 
     def counts(self) -> DataFrame:
+        """The trips so far, in all and by rider type, per start_station_id and hour_start."""
         return self._totals.read()

@@ -8,6 +8,7 @@ import pytest
 from pedalake.ingest.bronze import Bronze
 from pedalake.models.silver import SILVER_TABLE, build_silver
 from pedalake.plans.backfill import compact, replace_republished
+from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import CURRENT, ERAS
 from pedalake.sources.datasets import AS_OF
 from tests.builders import LOADS, csv_text, current_row, file_path, landing_folder, raw, write_tables
@@ -65,12 +66,13 @@ def test_withdrawn_ride_leaves_or_falls_back_and_a_second_run_changes_nothing(sp
     tables = write_tables(tmp_path / "tables", [*first_edition, current_row("shared", source_file=february)])
     bronze = Bronze.adopt(warehouse, tables)
     landing = landing_folder(spark, tmp_path, {january: csv_text(CURRENT.header, first_edition[:1])})
-    states = []
+    merged, states = RideStore(warehouse), []
+    merged.merge_loads(bronze.raw_trips())
     for _ in range(2):
         replace_republished(landing, bronze, AS_OF)
         states.append(rows_of(bronze.read(CURRENT)))
-        silver = warehouse.table(SILVER_TABLE).read()
-        assert rows_of(silver, "ride_id", "source_file") == [("kept", january), ("shared", february)]
+        for silver in (warehouse.table(SILVER_TABLE).read(), merged.silver()):
+            assert rows_of(silver, "ride_id", "source_file") == [("kept", january), ("shared", february)]
     assert states[0] == states[1]
 
 
