@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalake.llm import bpe
+from pedalake.llm.embedding_dedup import near_duplicate_vectors
 from pedalake.llm.jaccard import near_duplicate_groups
 from pedalake.llm.mixing import MixRecipe, plan_mix
+from pedalake.llm.multi_index import nearest_neighbours
 from pedalake.llm.quality import fit_log_ratios, resample
 from pedalake.llm.sharding import assign_shards
 from pedalake.llm.surrogates import replace_personal_data
@@ -37,6 +39,17 @@ def sample_like_good_labels(documents: DataFrame, labels: DataFrame) -> DataFram
     return resample(documents, fit_log_ratios(documents, labels.where("quality = 1")))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those with its label, at a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.98)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every twentieth vector."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), 20)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.load()
