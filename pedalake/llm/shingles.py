@@ -7,7 +7,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pedalake.llm.arrays import column, from_lists, offsets_of, regroup, scramble, starts_run, to_lists
 from pedalake.llm.words import Words, ngrams, text_slices
@@ -76,8 +75,10 @@ def shared_counts(documents: DataFrame, width: int, total_shingles: int) -> Data
         partial(_post, width=width, bucket_count=bucket_count),
         "bucket long, holders array<long>, counts array<int>, codes array<int>, repeated array<int>",
     )
-    credits = postings.groupBy("bucket").applyInArrow(_credit, "id long, shared long")
-    return credits.groupBy("id").agg(F.sum("shared").alias("shared"))
+    credits = postings.groupBy("bucket").applyInArrow(
+        lambda bucket: _credit(bucket, bucket_count), "bucket long, holders array<long>, counts array<long>"
+    )
+    return credits.groupBy("bucket").applyInArrow(_add_up, "id long, shared long")
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -123,17 +124,23 @@ def _pack(keys: np.ndarray, holders: np.ndarray, repeated: np.ndarray) -> pa.Rec
     return pa.record_batch([buckets, *columns], _POSTINGS)
 
 
-def _credit(bucket: pa.Table) -> pa.Table:
+def _credit(bucket: pa.Table, bucket_count: int) -> pa.Table:
+    """How many shared shingles each holder has in this bucket, packed for the way back by a hash of the holder."""
     settled, posted = bucket.filter(bucket["codes"].is_null()), bucket.filter(bucket["codes"].is_valid())
     holders, counts, codes, repeated = (from_lists(posted[name])[0] for name in _POSTINGS.names[1:])
     is_shared, _ = _repeats(np.concatenate([codes, repeated]))
-    ids, shared = np.unique(np.repeat(holders, counts)[is_shared[: len(codes)]], return_counts=True)
-    return pa.table(
-        {
-            "id": np.concatenate([ids, from_lists(settled["holders"])[0]]),
-            "shared": np.concatenate([shared, from_lists(settled["counts"])[0]]),
-        }
-    )
+    holders, counts = np.unique(np.repeat(holders, counts)[is_shared[: len(codes)]], return_counts=True)
+    holders = np.concatenate([holders, from_lists(settled["holders"])[0]])
+    counts = np.concatenate([counts, from_lists(settled["counts"])[0]])
+
+    homes = (scramble(holders.view(np.uint64)) % bucket_count).view(np.int64)
+    order, (buckets, sizes) = np.argsort(homes, kind="stable"), np.unique(homes, return_counts=True)
+    return pa.table({"bucket": buckets, "holders": to_lists(holders[order], sizes), "counts": to_lists(counts[order], sizes)})
+
+
+def _add_up(credits: pa.Table) -> pa.Table:
+    ids, numbers = np.unique(from_lists(credits["holders"])[0], return_inverse=True)
+    return pa.table({"id": ids, "shared": np.bincount(numbers, from_lists(credits["counts"])[0]).astype(np.int64)})
 
 
 def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
