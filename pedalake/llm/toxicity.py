@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.llm.arrays import column, from_lists, owners_of, scramble, starts_run, to_lists
+from pedalake.llm.arrays import column, from_lists, owners_of, scramble, to_lists
 from pedalake.llm.tables import broadcast_if_few, hash_sample
 from pedalake.llm.words import Words, byte_class, text_slices
 from pedalake.session import materialize_measured
@@ -19,6 +19,8 @@ from pedalake.session import materialize_measured
 _SEPARATORS = byte_class((string.whitespace + string.punctuation).encode())
 # Beside whole words, their beginnings are features, which lets inflected forms share their evidence.
 _STEM_BYTES = (5, 7)
+# A feature adds evidence up to this many times in a text.
+_SATURATION = 3
 
 
 @dataclass(frozen=True)
@@ -32,15 +34,15 @@ class Training:
     max_positives: int = 10_000
     max_unlabelled: int = 30_000
     max_features: int = 4096
-    min_evidence: float = 8.0
-    sparsity: float = 0.3
-    steps: int = 300
-    learning_rate: float = 0.1
+    min_evidence: float = 10.0
+    sparsity: float = 0.003
+    steps: int = 200
+    learning_rate: float = 0.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model of which features a text has. Length doesn't dilute a slur, as counts aren't normalised."""
+    """A linear model of the features in a text. Length doesn't dilute a slur, as counts aren't normalised."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -111,7 +113,7 @@ def _enriched_features(sample: DataFrame, positives: int, unlabelled: int, train
 def _minimise_risk(
     examples: pa.Table, feature_count: int, prior: float, positives: int, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Adam on the logistic risk, with an L1 penalty and weights that can only raise a score.
+    """Adam on the risk under the sigmoid loss, with an L1 penalty and weights that can only raise a score.
 
     The risk on harmless texts is estimated as that on the unlabelled ones less the positives' part of it. Once that
     falls below zero the model is overfitting, and the step climbs back instead.
@@ -120,15 +122,14 @@ def _minimise_risk(
     rows = owners_of(lengths)
     toxic = prior * column(examples, "positive")
     harmless = column(examples, "unlabelled") - toxic
-    penalty = training.sparsity * prior / positives
+    penalty = training.sparsity * prior / np.sqrt(positives)
 
     parameters = np.append(np.zeros(feature_count), np.log(prior / (1 - prior)))
     momentum, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, training.steps + 1):
-        margins = parameters[-1] + np.bincount(rows, parameters[features], len(lengths))
-        scores = _sigmoid(margins)
-        overfitting = harmless @ np.logaddexp(0, margins) < 0
-        slopes = -harmless * scores if overfitting else harmless * scores - toxic * (1 - scores)
+        scores = _sigmoid(parameters[-1] + np.bincount(rows, parameters[features], len(lengths)))
+        overfitting = harmless @ scores < 0
+        slopes = scores * (1 - scores) * (-harmless if overfitting else harmless - toxic)
         gradient = np.append(np.bincount(features, slopes[rows], feature_count) + penalty, slopes.sum())
 
         momentum += 0.1 * (gradient - momentum)
@@ -154,24 +155,24 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners).astype(np.int64), np.concatenate(hashes).view(np.int64)
 
 
-def _distinct_pairs(texts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sorted_pairs(texts: np.ndarray, features: np.ndarray, max_repeats: int) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.sort(texts << 32 | features)
-    pairs = pairs[starts_run(pairs)]
+    pairs = np.delete(pairs, np.flatnonzero(pairs[max_repeats:] == pairs[:-max_repeats]))
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the place in ``features`` of one that it has."""
+    """Pairs of a text's number and the place in ``features`` of one that it has, as often as that counts."""
     owners, hashes = _occurrences(texts)
     places = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-    return _distinct_pairs(owners[places >= 0], places[places >= 0])
+    return _sorted_pairs(owners[places >= 0], places[places >= 0], _SATURATION)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
         owners, hashes = _occurrences(rows["text"])
         encoded = pa.array(hashes).dictionary_encode()
-        texts, features = _distinct_pairs(owners, encoded.indices.to_numpy())
+        texts, features = _sorted_pairs(owners, encoded.indices.to_numpy(), 1)
         counts = {role: np.bincount(features, column(rows, role)[texts]) * 1.0 for role in ("positive", "unlabelled")}
         yield pa.record_batch({"feature": encoded.dictionary, **counts})
 
