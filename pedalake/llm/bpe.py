@@ -3,7 +3,8 @@
 import base64
 import json
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,16 +23,14 @@ from pedalake.session import task_count
 
 _RANK_BUCKETS = 1 << 15
 _LONG_WORD_BYTES = 48
-
-# The rank of the bytes of a word from one boundary to another, or null.
-RankOf = Callable[[Column, Column], Column]
+_WORDS_PER_ROW = 50_000
 
 
 def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
     keep: Sequence[str] = ("doc_id",),
-    common_words: int = 500_000,
+    common_words: int = 1_000_000,
     block_words: int = 1_000_000,
 ) -> DataFrame:
     """One row per row of ``documents``: the columns ``keep``, and the ``token_ids`` of its whole text.
@@ -58,22 +57,8 @@ def encode(
 
 
 def encode_words(words: Column | str, vocabulary: Vocabulary) -> Column:
-    """The token ids of each word in an array of binary words.
-
-    A word starts with a boundary around every byte. A merge removes the boundary inside the pair of pieces that has
-    the lowest rank, leftmost first, until no pair has a rank.
-    """
-
-    def ids_of(word: Column, rank_map: Column) -> Column:
-        def rank_of(start: Column, end: Column) -> Column:
-            piece = F.substring(word, start, end - start)
-            return F.get(rank_map, F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1))[piece]
-
-        bounds = F.sequence(F.lit(1), F.length(word) + 1)
-        is_short = F.length(word) <= _LONG_WORD_BYTES
-        return F.when(is_short, _merge_singly(bounds, rank_of)).otherwise(_merge_by_rank(bounds, rank_of))
-
-    return let(_rank_map(vocabulary), lambda rank_map: F.transform(words, lambda word: ids_of(word, rank_map)))
+    """The token ids of each word in an array of binary words."""
+    return let(_rank_map(vocabulary), lambda rank_map: F.transform(words, lambda word: _Word(word, rank_map).ids()))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -85,46 +70,63 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.array_join(looked_up, "").cast("binary")
 
 
-def _ranks(bounds: Column, rank_of: RankOf, pieces: int) -> Column:
-    """At each boundary, the rank of the next so many pieces together."""
-    return F.transform(bounds, lambda start, place: rank_of(start, F.get(bounds, place + pieces)))
-
+@dataclass(frozen=True)
+class _Word:
+    """The expressions that merge one word.
 
-def _merge_singly(bounds: Column, rank_of: RankOf) -> Column:
-    """One merge per step. A pair's rank and inner boundary share one number, so that a minimum finds both."""
-
-    def merge(state: Column, _: Column) -> Column:
-        def rank_and_inner(start: Column, place: Column) -> Column:
-            return F.shiftleft(rank_of(start, F.get(state, place + 2)).cast("long"), 32) + F.get(state, place + 1)
+    It starts with a boundary around every byte. A merge removes the boundary inside the pair of pieces that has the
+    lowest rank, leftmost first, until no pair has a rank.
+    """
 
-        inner = F.array_min(F.transform(state, rank_and_inner)).bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.coalesce(F.array_remove(state, inner), state)
+    content: Column
+    rank_map: Column
+
+    def ids(self) -> Column:
+        length = F.length(self.content)
+        bounds, steps = F.sequence(F.lit(1), length + 1), F.array_repeat(F.lit(0), length - 1)
+        short = F.aggregate(steps, bounds, lambda state, _: self._merge_first(state), lambda state: self._ids_of(state))
+        long = F.aggregate(
+            steps,
+            F.struct(bounds.alias("bounds"), F.lit(True).alias("changed")),
+            lambda state, _: F.when(state["changed"], self._merge_all(state["bounds"])).otherwise(state),
+            lambda state: self._ids_of(state["bounds"]),
+        )
+        return F.when(length <= _LONG_WORD_BYTES, short).otherwise(long)
 
-    steps = F.array_repeat(F.lit(0), F.size(bounds) - 2)
-    return F.aggregate(steps, bounds, merge, lambda state: F.array_compact(_ranks(state, rank_of, 1)))
+    def _merge_first(self, bounds: Column) -> Column:
+        """A pair's rank and place share one number, so that a minimum finds both."""
+        ranked = F.transform(self._spans(bounds, 2), lambda pair, place: F.shiftleft(self._rank(pair), 8).bitwiseOR(place))
+        inner = F.get(bounds, F.array_min(ranked).bitwiseAND(255) + 1)
+        return F.coalesce(F.array_remove(bounds, inner), bounds)
 
+    def _merge_all(self, bounds: Column) -> Column:
+        """All merges of the lowest rank at once, so that a long word needs far fewer steps than it has bytes.
 
-def _merge_by_rank(bounds: Column, rank_of: RankOf) -> Column:
-    """All merges of the lowest rank per step, so a long word needs far fewer steps than it has bytes.
+        The result is the same, because a trained token ranks after the tokens that it was merged from.
+        """
 
-    The result is the same, because a trained token ranks after the tokens that it was merged from.
-    """
+        def marked(ranks: Column) -> Column:
+            hits = let(F.array_min(ranks), lambda low: F.transform(ranks, lambda rank: F.when(rank == low, "x")))
+            # Replacing works from the left and without overlap, just as merging does. An i marks an inner boundary.
+            return F.regexp_replace(F.array_join(hits, "", "-"), "x.", "-i").cast("binary")
 
-    def merge(state: Column, _: Column) -> Column:
         def without_inner(marks: Column) -> Column:
-            outer = F.filter(state["bounds"], lambda _, place: F.substring(marks, place + 1, 1) != b"i")
+            outer = F.filter(bounds, lambda _, place: F.substring(marks, place + 1, 1) != b"i")
             return F.struct(outer.alias("bounds"), F.contains(marks, F.lit(b"i")).alias("changed"))
 
-        def marked(ranks: Column) -> Column:
-            hits = let(F.array_min(ranks), lambda low: F.transform(ranks, lambda rank: F.when(rank == low, "x")))
-            # Replacing works from the left and without overlap, just as merging does.
-            return F.regexp_replace(F.array_join(hits, "", "-"), "x.", "-i").cast("binary")
+        ranks = F.transform(self._spans(bounds, 2), lambda pair: self._rank(pair))
+        return let(let(ranks, marked), without_inner)
+
+    def _ids_of(self, bounds: Column) -> Column:
+        return F.transform(F.array_compact(self._spans(bounds, 1)), lambda piece: self._rank(piece))
 
-        merged = let(let(_ranks(state["bounds"], rank_of, 2), marked), without_inner)
-        return F.when(state["changed"], merged).otherwise(state)
+    def _spans(self, bounds: Column, pieces: int) -> Column:
+        """At each boundary, the bytes of the next so many pieces; null if the word ends before."""
+        ends = F.slice(bounds, pieces + 1, F.size(bounds))
+        return F.zip_with(bounds, ends, lambda start, end: F.substring(self.content, start, end - start))
 
-    start = F.struct(bounds.alias("bounds"), F.lit(True).alias("changed"))
-    return F.aggregate(bounds, start, merge, lambda state: F.array_compact(_ranks(state["bounds"], rank_of, 1)))
+    def _rank(self, piece: Column) -> Column:
+        return F.get(self.rank_map, F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1))[piece]
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
@@ -151,16 +153,16 @@ def _encode_common(rows: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Ta
     counts = words.where(F.octet_length("word") <= _LONG_WORD_BYTES).groupBy("word").count().where("count > 1")
     common = counts.orderBy(F.desc("count"), "word").limit(limit).select(F.col("word").cast("binary"))
 
-    tasks = task_count(rows.sparkSession)
+    tasks = min(task_count(rows.sparkSession), 1 + limit // _WORDS_PER_ROW)
     dealt = common.repartition(tasks).mapInArrow(_as_one_list, "words array<binary>")
     encoded = dealt.select(F.col("words").alias("word"), encode_words("words", vocabulary).alias("ids"))
-    return encoded.select(F.inline(F.arrays_zip("word", "ids"))).toArrow().combine_chunks()
+    return encoded.select(F.inline(F.arrays_zip("word", "ids"))).toArrow()
 
 
 def _as_one_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rank map is set up once per row, so words are merged many to a row."""
-    for batch in batches:
-        yield _one_row(words=batch["word"])
+    for rows in regroup(batches, _WORDS_PER_ROW):
+        yield _one_row(words=rows["word"].combine_chunks())
 
 
 def _one_row(**columns: pa.Array) -> pa.RecordBatch:
@@ -170,6 +172,7 @@ def _one_row(**columns: pa.Array) -> pa.RecordBatch:
 def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, size: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
     """One row per block. Its documents list their words as places in its known words followed by its new ones."""
     find_words = regex.compile(pattern).findall
+    common_words, common_ids = common.value.columns
 
     def split(rows: pa.RecordBatch) -> pa.RecordBatch:
         words = [find_words(text or "", concurrent=False) for text in rows["text"].to_pylist()]
@@ -178,12 +181,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, size: int, common:
     for block in regroup(map(split, text_slices(batches)), size, lambda rows: len(rows["words"].values) + len(rows)):
         words = block["words"].combine_chunks()
         distinct = words.flatten().dictionary_encode()
-        found = pc.index_in(distinct.dictionary, common.value["word"])
-        is_new = found.is_null().to_numpy(zero_copy_only=False)
-        place = np.where(is_new, np.sum(~is_new) + np.cumsum(is_new), np.cumsum(~is_new)).astype(np.int32) - 1
+        found = pc.index_in(common_words, distinct.dictionary)
+        known = found.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct.dictionary)), known)
+        place = np.argsort(np.concatenate([known, new])).astype(np.int32)
         places = to_lists(place[distinct.indices.to_numpy()], words.value_lengths().to_numpy())
         yield _one_row(
             documents=pa.StructArray.from_arrays([block["kept"].combine_chunks(), places], ["kept", "places"]),
-            new_words=distinct.dictionary.filter(is_new),
-            known_ids=common.value["ids"].take(found.drop_null()).combine_chunks(),
+            new_words=distinct.dictionary.take(new),
+            known_ids=common_ids.filter(found.is_valid()).combine_chunks(),
         )
