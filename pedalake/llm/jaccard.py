@@ -22,7 +22,7 @@ from pedalake.llm.components import LINK_SCHEMA, connected_components, smallest_
 from pedalake.llm.prefix_sums import with_prefix_sums
 from pedalake.llm.shingles import set_fingerprints, shared_counts, shingle_sets
 from pedalake.llm.signature_tree import similar_sets
-from pedalake.llm.tables import broadcast_if_few
+from pedalake.llm.tables import broadcast_if_small
 from pedalake.operators.joins import join_lookup
 from pedalake.session import materialize, materialize_measured, task_count
 
@@ -58,7 +58,7 @@ def near_duplicate_groups(documents: DataFrame, rule: JaccardRule = JaccardRule(
 def drop_near_duplicates(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """One row of each group, that with the smallest id, with its columns unchanged. Rows with a null id all stay."""
     exceptions = _grouped(documents, rule).where("id != component_id OR rows > 1")
-    exceptions = broadcast_if_few(exceptions.selectExpr("id", "content", "id = component_id AS stays"))
+    exceptions = broadcast_if_small(exceptions.selectExpr("id", "content", "id = component_id AS stays"))
     keyed = documents.select(*_identity(), F.struct("*").alias("document"))
     repeated = keyed.join(exceptions.where("stays"), ["id", "content"], "left_semi").dropDuplicates(["id"])
     return keyed.join(exceptions, "id", "left_anti").unionByName(repeated).select("document.*")
@@ -106,10 +106,10 @@ def _forest(documents: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataFra
     classes = join_lookup(prints, equal.where("ids > 1"), ["fingerprint"], "left")
     classes = materialize(classes.selectExpr("id", "content", "rows", "size", "coalesce(first, id) AS class_id"))
 
-    distinct = texts.join(broadcast_if_few(classes.where("id != class_id").select("id")), "id", "left_anti")
+    distinct = texts.join(broadcast_if_small(classes.where("id != class_id").select("id")), "id", "left_anti")
     shared = shared_counts(distinct.select("id", "text"), rule.width, seen["shingles"] or 0)
     hopeful = classes.join(shared, "id").where(100 * F.col("shared") >= rule.percent * F.col("size"))
-    candidates = texts.join(broadcast_if_few(hopeful.select("id", "content")), ["id", "content"], "left_semi")
+    candidates = texts.join(broadcast_if_small(hopeful.select("id", "content")), ["id", "content"], "left_semi")
     sets = materialize(shingle_sets(candidates.dropDuplicates(["id"]), rule.width))
 
     groups = connected_components(_prefix_links(sets, rule)).toDF("id", "group")

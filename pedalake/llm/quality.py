@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pedalake.llm.arrays import GOLDEN, column, starts_run
 from pedalake.llm.prefix_sums import with_prefix_sums
-from pedalake.llm.tables import broadcast_if_few, hash_sample, row_key
+from pedalake.llm.tables import broadcast_if_small, hash_sample, row_key
 from pedalake.llm.words import Words, ngrams, text_slices
 
 # Unigrams and bigrams of words, and of word shapes, each have their own range of buckets.
@@ -34,7 +34,7 @@ def fit_log_ratios(
     """
     targets = hash_sample(target_ids.select("doc_id").distinct(), "doc_id", max_targets)
     marked = documents.select("doc_id", "text").join(
-        broadcast_if_few(targets.withColumn("is_target", F.lit(True))), "doc_id", "left"
+        broadcast_if_small(targets.withColumn("is_target", F.lit(True))), "doc_id", "left"
     )
     counts = marked.mapInArrow(_count_ngrams, "bucket long, raw long, target long")
     totals = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
@@ -79,7 +79,7 @@ def resample(
 
 def keep_sampled(documents: DataFrame, sample: DataFrame) -> DataFrame:
     """The rows of ``documents`` that ``resample`` kept, unchanged. Repeated rows go together if any was rejected."""
-    rejected = broadcast_if_few(sample.where("NOT kept").select("row_key"))
+    rejected = broadcast_if_small(sample.where("NOT kept").select("row_key"))
     keyed = documents.select(row_key("text").alias("row_key"), F.struct("*").alias("document"))
     return keyed.join(rejected, "row_key", "left_anti").select("document.*")
 

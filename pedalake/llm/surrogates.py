@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pedalake.llm.entities import GIVEN_NAMES, KINDS, TITLES, WORD_END, WORD_START, Kind
 from pedalake.llm.expressions import let
+from pedalake.llm.tables import broadcast_if_small
 from pedalake.operators.joins import union_all
 from pedalake.session import materialize, materialize_measured
 
@@ -37,7 +38,8 @@ def replace_personal_data(documents: DataFrame, key: str, given_names: NameLists
     rendered = _by_kind(lambda kind: kind.render(F.col("mention"), F.col("surrogate")), F.col("surrogate"))
     in_order = F.sort_array(F.collect_list(F.struct("place", F.struct("kind", "surrogate").alias("entity"))))
     replacements = mentions.join(table, ["kind", "identity"]).withColumn("surrogate", rendered)
-    per_text = materialize(replacements.groupBy("digest").agg(in_order["entity"].alias("entities")))
+    per_text = replacements.groupBy("digest").agg(in_order["entity"].alias("entities"))
+    per_text = broadcast_if_small(per_text, payload_bytes=2 * F.octet_length(F.to_json("entities")))
 
     text = F.col("document.text")
     between = F.split(text, _entity_pattern(_names_in(text, given_names)))

@@ -7,7 +7,8 @@ from pedalake.files import literal_path
 from pedalake.session import materialize_measured
 from pedalake.sources.datasets import table_path
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+_KEY_BYTES = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,10 +16,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(table_path(data_dir, name)))
 
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Store a table of fixed-width rows and count it. If it is short, joining it moves no texts; if not, both shuffle."""
-    stored, seen = materialize_measured(ids, count=F.count("*"))
-    return F.broadcast(stored) if seen["count"] <= MAX_BROADCAST_ROWS else stored
+def broadcast_if_small(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
+    """Store and measure a table of short keys, with ``payload_bytes`` more per row.
+
+    If it is small, joining it moves no texts. If not, both sides are shuffled.
+    """
+    stored, seen = materialize_measured(rows, size=F.sum(F.lit(_KEY_BYTES) + payload_bytes))
+    return F.broadcast(stored) if (seen["size"] or 0) <= MAX_BROADCAST_BYTES else stored
 
 
 def hash_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalake.llm.arrays import column, from_lists, owners_of, scramble, to_lists
-from pedalake.llm.tables import broadcast_if_few, hash_sample
+from pedalake.llm.tables import broadcast_if_small, hash_sample
 from pedalake.llm.words import Words, byte_class, text_slices
 from pedalake.session import materialize_measured
 
@@ -77,7 +77,7 @@ def fit_toxicity(
     positives = hash_sample(positive_ids.select("doc_id").intersect(ids), "doc_id", training.max_positives)
     unlabelled = hash_sample(ids, "doc_id", training.max_unlabelled).distinct()
     roles = positives.withColumn("positive", F.lit(1)).join(unlabelled.withColumn("unlabelled", F.lit(1)), "doc_id", "full")
-    texts = documents.select("doc_id", "text").join(broadcast_if_few(roles.fillna(0)), "doc_id")
+    texts = documents.select("doc_id", "text").join(broadcast_if_small(roles.fillna(0)), "doc_id")
     sample, sizes = materialize_measured(
         texts.groupBy("doc_id", "positive", "unlabelled").agg(F.max("text").alias("text")),
         positive=F.sum("positive"),
