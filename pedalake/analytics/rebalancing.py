@@ -1,10 +1,14 @@
 """Plans the bike moves that undo each day's net flow over a short total distance.
 
 Spark reduces the trips to one surplus per station and day and cuts each day into districts of bounded size. A small
-routine then plans each district, and what districts can't settle among their own stations is planned again.
+routine then plans each district, and what districts can't settle among their own stations is planned again. Where a
+day has borders, its moves are then cut into ever different districts and improved there, until that stops paying.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -12,37 +16,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalake.functions.geo import EARTH_RADIUS_KM, SERVICE_AREA, Area
+from pedalake.functions.geo import EARTH_RADIUS_KM, SERVICE_AREA, Area, distance_km
 from pedalake.models.gold import STATION_DAY
 from pedalake.operators.joins import union_all
-from pedalake.operators.transport import short_plan
+from pedalake.operators.proximity import Grid
+from pedalake.operators.transport import short_plan, shorter_plan
 from pedalake.session import materialize, materialize_measured, task_count
 
-_MOVES = "activity_date date, from_station_id string, to_station_id string, bikes bigint, distance_km double"
+_PLACE = ["station_id", "lat", "lng"]
+# A leg without a source or without a sink stands for bikes that stay lacking or spare.
+_LEGS = """
+    activity_date date, source struct<station_id: string, lat: double, lng: double>,
+    sink struct<station_id: string, lat: double, lng: double>, bikes bigint, distance_km double
+"""
+
+log = logging.getLogger(__name__)
 
 
 def plan_moves(
-    flow: DataFrame, stations: DataFrame, district_size: int = 2_000, area: Area = SERVICE_AREA
+    flow: DataFrame, stations: DataFrame, district_size: int = 2_000, area: Area = SERVICE_AREA, min_saving: float = 0.01
 ) -> DataFrame:
     """Moves from stations with spare bikes to those that lack some, until one kind has run out on every date.
 
-    ``flow`` has one net_flow per station and date, and ``stations`` is the station dimension.
+    ``flow`` has one net_flow per station and date, and ``stations`` is the station dimension. Improving a plan ends
+    when a pass saves less than the share ``min_saving`` of its length.
     """
-    places = stations.select("station_id", "lat", "lng", area.z_order("lat", "lng").alias("curve"))
     surplus = flow.where("net_flow != 0").select(*STATION_DAY, (-F.col("net_flow")).alias("surplus"))
-    unsettled = surplus.join(places, "station_id")
-    plans = []
-    for attempt in count():
-        districts = _in_districts(unsettled, district_size, mix_kinds=attempt > 0)
-        districts, seen = materialize_measured(districts, last_district=F.max("district"))
-        if not seen["last_district"]:
-            return union_all([*plans, _plan_districts(districts)])
-        plans.append(materialize(_plan_districts(districts)))
-        unsettled = _left_over(districts, plans[-1])
-
-
-def _in_districts(unsettled: DataFrame, size: int, mix_kinds: bool) -> DataFrame:
-    """Cut each day that still has both kinds of station into runs along the space-filling curve.
+    placed = surplus.join(stations.select(*_PLACE, area.z_order("lat", "lng").alias("curve")), "station_id")
+    needs, divided_days = _in_districts(placed, district_size, mix_kinds=False)
+    plan = partial(_plan, min_saving=min_saving)
+    if not divided_days:
+        return _as_moves(_per_district(needs, [*_PLACE, "surplus"], plan))
+
+    plans, districts, unfinished = [], needs, True
+    while True:
+        plans.append(materialize(_per_district(districts, [*_PLACE, "surplus"], plan)))
+        if not unfinished:
+            break
+        districts, unfinished = _in_districts(_left_over(districts, plans[-1]), district_size, mix_kinds=True)
+
+    legs, is_divided = union_all(plans), F.col("activity_date").isin(divided_days)
+    improved = _across_borders(legs.where(is_divided), needs.where(is_divided), district_size, area, min_saving)
+    return _as_moves(legs.where(~is_divided).unionByName(improved))
+
+
+def least_km(needs: DataFrame, area: Area = SERVICE_AREA, radius_km: float = 0.5) -> float:
+    """A lower bound for any plan: each bike of the scarcer kind goes at least to the nearest station of the other."""
+    grid = Grid(area, 1050 * radius_km)
+    day_total = F.sum("surplus").over(Window.partitionBy("activity_date"))
+    sides = needs.withColumns({"is_scarce": (F.col("surplus") > 0) == (day_total < 0), "cell": grid.cell()})
+    near = sides.where("NOT is_scarce").withColumn("step", F.explode(F.lit(grid.offsets(1000 * radius_km))))
+    partners = near.selectExpr("activity_date", "cell + step AS cell", "lat AS other_lat", "lng AS other_lng")
+    pairs = sides.where("is_scarce").join(partners, ["activity_date", "cell"], "left")
+    km = F.least(F.min(distance_km("lat", "lng", "other_lat", "other_lng")), F.lit(radius_km))
+    each = pairs.groupBy(*STATION_DAY, "surplus").agg((F.abs("surplus") * km).alias("km"))
+    return each.agg(F.sum("km")).first()[0] or 0.0
+
+
+def _in_districts(unsettled: DataFrame, size: int, mix_kinds: bool) -> tuple[DataFrame, list]:
+    """Cut each day that still has both kinds of station into runs along the curve; also tells which days got several.
 
     With ``mix_kinds`` the two kinds are cut separately, so that districts get both even where they lie far apart.
     The windows see one row per station, however busy the day was.
@@ -52,46 +84,88 @@ def _in_districts(unsettled: DataFrame, size: int, mix_kinds: bool) -> DataFrame
     share = (F.row_number().over(run.orderBy("curve", "station_id")) - 1) / F.count("*").over(run)
     district = F.floor(share * F.ceil(F.count("*").over(day) / size))
     is_open = (F.max("surplus").over(day) > 0) & (F.min("surplus").over(day) < 0)
-    return unsettled.withColumns({"district": district, "is_open": is_open}).where("is_open").drop("is_open")
+    districts, seen = materialize_measured(
+        unsettled.withColumns({"district": district, "is_open": is_open}).where("is_open").drop("is_open"),
+        divided=F.collect_set(F.when(F.col("district") > 0, F.col("activity_date"))),
+    )
+    return districts, seen["divided"]
 
 
-def _left_over(districts: DataFrame, moves: DataFrame) -> DataFrame:
-    ends = [
-        F.struct(F.col(f"{end}_station_id").alias("station_id"), (sign * F.col("bikes")).alias("gained"))
-        for end, sign in (("from", -1), ("to", 1))
-    ]
-    moved = moves.select("activity_date", F.inline(F.array(*ends))).groupBy(*STATION_DAY)
-    after = districts.join(moved.agg(F.sum("gained").alias("gained")), STATION_DAY, "left").fillna(0, ["gained"])
+def _left_over(needs: DataFrame, legs: DataFrame) -> DataFrame:
+    ends = legs.selectExpr("activity_date", "stack(2, source.station_id, -bikes, sink.station_id, bikes) AS (station_id, gained)")
+    moved = ends.groupBy(*STATION_DAY).agg(F.sum("gained").alias("gained"))
+    after = needs.join(moved, STATION_DAY, "left").fillna(0, ["gained"])
     return after.withColumn("surplus", F.col("surplus") + F.col("gained")).where("surplus != 0").drop("gained")
 
 
-def _plan_districts(districts: DataFrame) -> DataFrame:
+def _across_borders(legs: DataFrame, needs: DataFrame, size: int, area: Area, min_saving: float) -> DataFrame:
+    """Cut the legs by their sources and by their sinks in turn, each time along a shifted curve, and improve them."""
+    place, is_spare = F.struct(*_PLACE), F.col("surplus") > 0
+    ends = F.when(is_spare, place), F.when(~is_spare, place)
+    legs = legs.union(_left_over(needs, legs).select("activity_date", *ends, F.abs("surplus"), F.lit(0.0)))
+    improve, shifts, lengths = partial(_improve, min_saving=min_saving / 5), np.random.default_rng(0), []
+
+    for turn in count():
+        south, west = shifts.random(2) * [area.north - area.south, area.east - area.west]
+        shifted = replace(area, south=area.south - south.item(), west=area.west - west.item())
+        located = legs.withColumn("at", F.coalesce("sink", "source") if turn % 2 else F.coalesce("source", "sink"))
+        along_curve = Window.partitionBy("activity_date").orderBy(shifted.z_order("at.lat", "at.lng"), "source", "sink")
+        districts = located.withColumn("district", F.ceil(2 * F.row_number().over(along_curve) / size))
+        traded = _per_district(districts, ["source", "sink", "bikes"], improve).groupBy("activity_date", "source", "sink")
+        legs, seen = materialize_measured(
+            traded.agg(F.sum("bikes").alias("bikes"), F.max("distance_km").alias("distance_km")),
+            km=F.sum(F.col("bikes") * F.col("distance_km")),
+        )
+        lengths.append(seen["km"])
+        if turn >= 2 and lengths[-1] >= (1 - min_saving) * lengths[-3]:
+            break
+    log.info("Days of several districts take %.0f bike-km; no plan takes under %.0f", lengths[-1], least_km(needs, area))
+    return legs.dropna(subset=["source", "sink"])
+
+
+def _as_moves(legs: DataFrame) -> DataFrame:
+    ids = "source.station_id AS from_station_id", "sink.station_id AS to_station_id"
+    return legs.selectExpr("activity_date", *ids, "bikes", "distance_km")
+
+
+def _per_district(rows: DataFrame, columns: list[str], solve: Callable[[pa.StructArray], pa.Table]) -> DataFrame:
+    """The legs that ``solve`` makes of each district's rows."""
+
+    def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            solved = zip(batch["activity_date"], (solve(members.values) for members in batch["members"]))
+            plans = [legs.add_column(0, "activity_date", pa.repeat(day, len(legs))) for day, legs in solved]
+            yield from pa.concat_tables(plans).combine_chunks().to_batches()
+
     keys = ["activity_date", "district"]
-    groups = districts.repartition(task_count(districts.sparkSession), *keys).groupBy(*keys)
-    members = F.sort_array(F.collect_list(F.struct("station_id", "lat", "lng", "surplus"))).alias("members")
-    return groups.agg(members).mapInArrow(_plan_batches, _MOVES)
-
-
-def _plan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        plans = [_plan(day, members.values) for day, members in zip(batch["activity_date"], batch["members"])]
-        yield from pa.concat_tables(plans).combine_chunks().to_batches()
-
-
-def _plan(day: pa.Scalar, members: pa.StructArray) -> pa.Table:
-    ids, lat, lng, surplus = members.flatten()
-    lat, lng, surplus = np.radians(lat.to_numpy()), np.radians(lng.to_numpy()), surplus.to_numpy()
-    spare, lacking = np.flatnonzero(surplus > 0), np.flatnonzero(surplus < 0)
-    axes = np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)
-    chords = np.sqrt(sum(np.subtract.outer(axis[spare], axis[lacking]) ** 2 for axis in axes))
-    km = 2 * EARTH_RADIUS_KM * np.arcsin(chords / 2)
-    sources, sinks, bikes = short_plan(km, surplus[spare], -surplus[lacking])
-    return pa.table(
-        {
-            "activity_date": pa.repeat(day, len(bikes)),
-            "from_station_id": ids.take(spare[sources]),
-            "to_station_id": ids.take(lacking[sinks]),
-            "bikes": bikes,
-            "distance_km": km[sources, sinks],
-        }
-    )
+    groups = rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+    return groups.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("members")).mapInArrow(solve_all, _LEGS)
+
+
+def _plan(stations: pa.StructArray, min_saving: float) -> pa.Table:
+    *place, surplus = stations.flatten()
+    places, surplus = pa.StructArray.from_arrays(place, _PLACE), surplus.to_numpy()
+    spare, lacking = places.filter(surplus > 0), places.filter(surplus < 0)
+    km = _km_between(spare, lacking)
+    return _legs(spare, lacking, km, *short_plan(km, surplus[surplus > 0], -surplus[surplus < 0], min_saving))
+
+
+def _improve(legs: pa.StructArray, min_saving: float) -> pa.Table:
+    sources, sinks, bikes = legs.flatten()
+    km = np.nan_to_num(_km_between(sources, sinks))
+    return _legs(sources, sinks, km, *shorter_plan(km.astype(np.float32), bikes.to_numpy(), min_saving))
+
+
+def _legs(
+    sources: pa.StructArray, sinks: pa.StructArray, km: np.ndarray, source: np.ndarray, sink: np.ndarray, bikes: np.ndarray
+) -> pa.Table:
+    return pa.table({"source": sources.take(source), "sink": sinks.take(sink), "bikes": bikes, "distance_km": km[source, sink]})
+
+
+def _km_between(sources: pa.StructArray, sinks: pa.StructArray) -> np.ndarray:
+    def axes(places: pa.StructArray) -> tuple[np.ndarray, ...]:
+        lat, lng = (np.radians(degrees.to_numpy(zero_copy_only=False)) for degrees in places.flatten()[1:])
+        return np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)
+
+    chords = np.sqrt(sum(np.subtract.outer(one, other) ** 2 for one, other in zip(axes(sources), axes(sinks))))
+    return 2 * EARTH_RADIUS_KM * np.arcsin(chords / 2)

@@ -4,14 +4,13 @@ import numpy as np
 
 Plan = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-_WORTHWHILE_SAVING = 0.01
 
-
-def short_plan(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> Plan:
+def short_plan(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray, min_saving: float) -> Plan:
     """Ship the smaller of total supply and total demand cheaply; returns (source, sink, amount) per shipment.
 
     The closest pairs are served first. That strands the last ones far apart, so shipments then trade their sinks
-    for as long as it pays. An imaginary source and sink, dearer than any real one, absorb the excess.
+    until a pass saves less than the share ``min_saving``. An imaginary source and sink, dearer than any real one,
+    absorb the excess.
     """
     if not cost.size:
         return (np.empty(0, np.int64),) * 3
@@ -20,12 +19,21 @@ def short_plan(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> Plan
     padded[:-1, :-1] = cost
     shipped = _closest_first(padded, np.append(supply, max(-excess, 0)), np.append(demand, max(excess, 0)))
     real = shipped[:-1, :-1]
-    while _trade_sinks(padded, shipped) > _WORTHWHILE_SAVING * (real * cost).sum():
+    while _trade_sinks(padded, shipped) > min_saving * (real * cost).sum():
         pass
     sources, sinks = np.nonzero(real)
     return sources, sinks, real[sources, sinks]
 
 
+def shorter_plan(cost: np.ndarray, amounts: np.ndarray, min_saving: float) -> Plan:
+    """Improve the plan that ships ``amounts[i]`` from source i to sink i. The result is never dearer."""
+    shipped = np.diag(amounts)
+    while _trade_sinks(cost, shipped) > min_saving * (shipped * cost).sum():
+        pass
+    sources, sinks = np.nonzero(shipped)
+    return sources, sinks, shipped[sources, sinks]
+
+
 def _closest_first(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
     shipped = np.zeros(cost.shape, np.int64)
     while supply.any():
