@@ -5,6 +5,7 @@ system saw over the same weeks of earlier years. Recent days count more, and sta
 system's weekend share.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -24,14 +25,20 @@ _YEAR_OF_WEEKS = 364
 # How many trips' worth of evidence it takes to depart from the system's weekend share, and from no seasonal change.
 _STATION_PRIOR_TRIPS = 10
 _SEASON_PRIOR_TRIPS = 50
-_SEASON_LIMITS = (2 / 3, 3 / 2)
 
+log = logging.getLogger(__name__)
 
-def forecast_demand(silver: DataFrame, warehouse: Warehouse, start: date = FORECAST_START, days: int = 28) -> DataFrame:
-    """Store a forecast for every recently used station, beside what happened and a repeat of the last week."""
+
+def forecast_demand(
+    silver: DataFrame, warehouse: Warehouse, start: date = FORECAST_START, days: int = 28, max_season: float = 1.5
+) -> DataFrame:
+    """Store a forecast for every recently used station, beside what happened and a repeat of the last week.
+
+    The seasonal change may raise or lower demand by at most the factor ``max_season``; a warning tells if it would.
+    """
     day = F.datediff("started_at", F.lit(start.isoformat())).alias("day")
     daily = materialize(eligible(silver).groupBy("start_station_id", day).agg(F.count("*").alias("trips")))
-    rates = fit(daily.where("day < 0"), start, days)
+    rates = fit(daily.where("day < 0"), start, days, max_season)
 
     ahead = rates.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     actual = daily.where("day >= 0").withColumnRenamed("trips", "actual_trips")
@@ -55,7 +62,7 @@ def forecast_demand(silver: DataFrame, warehouse: Warehouse, start: date = FOREC
     return forecast
 
 
-def fit(past: DataFrame, start: date, days: int) -> DataFrame:
+def fit(past: DataFrame, start: date, days: int, max_season: float) -> DataFrame:
     """Each recently used station's weekday_rate and weekend_rate, from its trips per (negative) day before start."""
     weights = {day: 2 ** (day / _HALF_LIFE_DAYS) for day in range(-_HISTORY_DAYS, 0)}
     all_days = sum(weights.values())
@@ -75,7 +82,9 @@ def fit(past: DataFrame, start: date, days: int) -> DataFrame:
     change = (then_after + _SEASON_PRIOR_TRIPS) / (then_before + _SEASON_PRIOR_TRIPS)
     usual_share, season = past.agg(F.try_divide(on_weekends, lately), change).first()
 
-    level = lately * min(max(season, _SEASON_LIMITS[0]), _SEASON_LIMITS[1])
+    if not 1 / max_season <= season <= max_season:
+        log.warning("Earlier years suggest a seasonal factor of %.2f, which is limited by %.2f", season, max_season)
+    level = lately * min(max(season, 1 / max_season), max_season)
     share = (on_weekends + _STATION_PRIOR_TRIPS * (usual_share or 0)) / (lately + _STATION_PRIOR_TRIPS)
     weekday_rate = (level * (1 - share) / (all_days - weekend_days)).alias("weekday_rate")
     weekend_rate = (level * share / weekend_days).alias("weekend_rate")

@@ -4,6 +4,7 @@ The models are linear in a few inputs. Training trips are counted per combinatio
 those weighted counts. Every trip thus takes part, but is read only once, however many passes the solver makes.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,6 +27,8 @@ _STEPS_PER_UNIT = 10
 
 _SCORE_BINS = 1_000
 
+log = logging.getLogger(__name__)
+
 
 def starts_before(day: date) -> Column:
     return F.col("started_at") < day.isoformat()
@@ -72,14 +75,19 @@ def fit_linear(
     if not seen["combinations"]:
         return None
     model = learner.setWeightCol("count").fit(counts.withColumn("features", array_to_vector(F.array(*inputs))))
+    if model.summary.totalIterations >= learner.getMaxIter():
+        log.warning("The fit for %s stopped after %d iterations without converging", model_folder, learner.getMaxIter())
     model.save(model_folder)
     terms = [f"{weight}D * {name}" for name, weight in zip(inputs, model.coefficients.toArray().tolist())]
     return F.expr(" + ".join(terms)) + model.intercept
 
 
-def fit_chance(training: DataFrame, inputs: list[str], model_folder: str, penalty: float) -> Column:
+def fit_chance(
+    training: DataFrame, inputs: list[str], model_folder: str, penalty: float, max_iterations: int = 500
+) -> Column:
     """The chance that ``label`` is 1, by logistic regression. With nothing to learn from, it is one half."""
-    odds = fit_linear(LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4), training, inputs, model_folder)
+    learner = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=1e-4)
+    odds = fit_linear(learner, training, inputs, model_folder)
     return F.lit(0.5) if odds is None else 1 / (1 + F.exp(-odds))
 
 

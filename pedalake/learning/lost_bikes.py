@@ -1,70 +1,89 @@
 """Separates lost or stolen bikes from legitimate long rentals.
 
-No table says which bikes were lost, but legacy trips name their bike, so its later fate can stand in: a bike that
-nobody checks out for a week after a suspect trip counts as lost. The model learns from those trips and scores the
-suspect trips of both eras from what the trip itself shows.
+Staff report losses, but only up to three weeks later. The model learns from the suspect trips whose fate is known by
+now, and scores all of them from what the trip itself shows, so that a search can start at once.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.functions.calendar import HOUR_SECONDS, time_slice
 from pedalake.learning.features import area_under_roc, fit_chance, flag, trip_inputs
 from pedalake.models.silver import with_known_bike
-from pedalake.operators.sequences import with_previous
-from pedalake.schemas import LEGACY
-from pedalake.session import materialize_measured
+from pedalake.operators.joins import join_lookup
+from pedalake.session import materialize, materialize_measured
 from pedalake.sinks.warehouse import Warehouse
 
 NAME = "lost_bike"
 
-_TRAINING_SHARE = 0.75
-
 
-def detect_lost_bikes(trips: DataFrame, warehouse: Warehouse, missing_days: int = 7) -> DataFrame:
+def detect_lost_bikes(
+    trips: DataFrame,
+    reports: DataFrame,
+    warehouse: Warehouse,
+    as_of: datetime,
+    reporting_days: int = 21,
+    training_share: float = 0.75,
+) -> DataFrame:
     """Fit, save and assess the model, and score every trip that never docked or lasted over 24 hours.
 
-    ``trips`` must include incomplete ones. The latest quarter of the trips with a known fate is held out.
-    Columns: ride_id, is_undocked, is_over24hour_trip, went_missing (null if unknown), is_training, lost_probability
-    and looks_lost, which flags about as large a share of the trips as is known to have gone missing.
+    ``trips`` must include incomplete ones. Of those with a known fate, the earliest ``training_share`` are learnt
+    from. The rest measure the model, beside the plain rule that a bike which never docked is lost.
+
+    Columns: ride_id, is_undocked, is_over24hour_trip, was_lost (null if it is too early to tell), is_training,
+    lost_probability and looks_lost, which flags about as large a share of the trips as was lost in training.
     """
     suspects, evidence = materialize_measured(
-        suspect_trips(trips, missing_days), known_fates=F.count("went_missing"), missing=F.count_if("went_missing")
+        suspect_trips(trips, reports, as_of - timedelta(reporting_days)),
+        known_fates=F.count("was_lost"),
+        lost=F.count_if("was_lost"),
     )
-    known = F.col("went_missing").isNotNull()
+    known = F.col("was_lost").isNotNull()
     start = F.unix_micros("started_at")
-    last_start = suspects.where(known).agg(F.percentile_approx(start, _TRAINING_SHARE)).first()[0]
+    last_start = suspects.where(known).agg(F.percentile_approx(start, training_share)).first()[0]
     inputs = trip_inputs() | {
         "log_seconds": F.log("trip_duration_seconds"),
         "undocked": flag("is_undocked"),
+        "over_a_day": flag("is_over24hour_trip"),
         "casual": flag("rider_type = 'casual'"),
     }
-    roles = {"label": F.col("went_missing").cast("double"), "is_training": known & (start <= F.lit(last_start))}
+    roles = {"label": F.col("was_lost").cast("double"), "is_training": known & (start <= F.lit(last_start))}
     examples = suspects.withColumns(inputs | roles)
-    chance = fit_chance(examples.where("is_training"), list(inputs), warehouse.model_folder(NAME), penalty=0.05)
+    chance = fit_chance(examples.where("is_training"), list(inputs), warehouse.model_folder(NAME), penalty=0.01)
     scored = examples.withColumn("chance", chance)
-    warehouse.report(NAME, area_under_roc=area_under_roc(scored.where("NOT is_training")), **evidence)
 
-    returned_share = 1 - evidence["missing"] / (evidence["known_fates"] or 1)
-    threshold = scored.where("is_training").agg(F.percentile_approx("chance", returned_share)).first()[0]
+    training, held_out = scored.where("is_training"), scored.where("NOT is_training")
+    by_rule = area_under_roc(held_out.withColumn("chance", F.col("undocked")))
+    warehouse.report(NAME, area_under_roc=area_under_roc(held_out), undocked_rule_area_under_roc=by_rule, **evidence)
+
+    returned_share = 1 - (training.agg(F.avg("label")).first()[0] or 0.0)
+    threshold = training.agg(F.percentile_approx("chance", returned_share)).first()[0]
     looks_lost = (F.col("chance") > F.lit(threshold)).eqNullSafe(True).alias("looks_lost")
-    facts = ["ride_id", "is_undocked", "is_over24hour_trip", "went_missing", "is_training"]
+    facts = ["ride_id", "is_undocked", "is_over24hour_trip", "was_lost", "is_training"]
     return scored.select(*facts, F.col("chance").alias("lost_probability"), looks_lost)
 
 
-def suspect_trips(trips: DataFrame, missing_days: int) -> DataFrame:
-    """The trips that never docked or lasted over 24 hours, with is_undocked and went_missing.
+def suspect_trips(trips: DataFrame, reports: DataFrame, reported_until: datetime) -> DataFrame:
+    """The trips that never docked or lasted over 24 hours, with is_undocked and was_lost.
+
+    The latter is null for an unreported trip that ended after ``reported_until``, as its report may still come.
+    """
+    suspects = trips.withColumn("is_undocked", F.col("end_station_id").isNull()).where("is_undocked OR is_over24hour_trip")
+    lost = materialize(_lost_rides(trips, reports).withColumn("is_reported", F.lit(True)))
+    matched = suspects.join(lost, F.upper("ride_id") == F.col("lost_ride"), "left")
+    returned = F.when(F.col("ended_at") <= F.lit(reported_until), False)
+    return matched.withColumn("was_lost", F.coalesce("is_reported", returned)).drop("lost_ride", "is_reported")
+
+
+def _lost_rides(trips: DataFrame, reports: DataFrame) -> DataFrame:
+    """The ids, in upper case, of the rides on which a bike was lost.
 
-    The latter is null where the bike is unknown, or where the records of bikes end too soon after the trip to tell.
+    A report names the ride or, in the legacy era, the bike and a date. It then means the bike's last ride of all, if
+    that began on this date. A bike that was ridden again wasn't lost.
     """
-    latest_first = [F.desc("started_at"), F.desc("ride_id")]
-    tracked = with_known_bike(trips)
-    followed = with_previous(tracked, ["bike_id"], time_slice("started_at", HOUR_SECONDS), latest_first, "started_at")
-    records_end = tracked.where(F.year("started_at") <= LEGACY.years[-1]).agg(F.max("started_at")).scalar()
-    deadline = F.col("ended_at") + F.make_dt_interval(F.lit(missing_days))
-    seen_again = (F.col("previous.started_at") <= deadline).eqNullSafe(True)
-    fates = followed.withColumn("went_missing", F.when(deadline <= records_end, ~seen_again)).drop("previous")
-
-    every_trip = fates.unionByName(trips.where(F.col("bike_id").isNull()), allowMissingColumns=True)
-    marked = every_trip.withColumn("is_undocked", F.col("end_station_id").isNull())
-    return marked.where("is_undocked OR is_over24hour_trip")
+    last_rides = with_known_bike(trips).groupBy("bike_id").agg(F.max(F.struct("started_at", "ride_id")).alias("last"))
+    by_bike = join_lookup(reports.select("bike_id", "missing_since"), last_rides, ["bike_id"])
+    on_that_ride = by_bike.where("missing_since IS NULL OR missing_since = date(last.started_at)").select("last.ride_id")
+    named = reports.select("ride_id").unionByName(on_that_ride)
+    return named.select(F.upper("ride_id").alias("lost_ride")).dropna().distinct()

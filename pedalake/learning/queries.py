@@ -10,7 +10,7 @@ from pedalake.learning.rhythms import cluster_stations
 from pedalake.learning.rider_types import predict_rider_types
 from pedalake.models.queries import silver_trips_keep_incomplete
 from pedalake.models.silver import load_silver
-from pedalake.sources.datasets import results_warehouse
+from pedalake.sources.datasets import AS_OF, loss_reports, results_warehouse
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +40,5 @@ def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_bike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that the bike was lost, for each trip that never docked or lasted over 24 hours."""
-    return detect_lost_bikes(silver_trips_keep_incomplete(spark, data_dir), results_warehouse(spark, data_dir))
+    trips, reports = silver_trips_keep_incomplete(spark, data_dir), loss_reports(spark, data_dir)
+    return detect_lost_bikes(trips, reports, results_warehouse(spark, data_dir), AS_OF)

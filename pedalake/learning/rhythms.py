@@ -1,5 +1,7 @@
 """Groups stations by their daily rhythm of departures, such as residential, office and leisure stations."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -15,6 +17,8 @@ CENTRES_TABLE = "models.station_rhythm_centres"
 _HOURS = range(24)
 _STATIONS_PER_TASK = 100_000
 
+log = logging.getLogger(__name__)
+
 
 def hourly_profiles(silver: DataFrame, min_trips: int) -> DataFrame:
     """Each well-used station's trip_count and, as ``inputs``, its 24 shares of departures by hour."""
@@ -24,14 +28,21 @@ def hourly_profiles(silver: DataFrame, min_trips: int) -> DataFrame:
 
 
 def cluster_stations(
-    silver: DataFrame, warehouse: Warehouse, clusters: int = 4, min_trips: int = 20, restarts: int = 8
+    silver: DataFrame,
+    warehouse: Warehouse,
+    clusters: int = 4,
+    min_trips: int = 20,
+    restarts: int = 8,
+    max_iterations: int = 500,
 ) -> DataFrame:
     """Store the centres of the best of several k-means runs; returns each station's cluster and distance from it."""
     profiles, seen = materialize_measured(hourly_profiles(silver, min_trips), stations=F.count("*"))
     # MLlib fails if it is asked for more clusters than there are distinct points, or for just one.
     clusters = profiles.select("inputs").distinct().limit(clusters).count()
     if clusters > 1:
-        model = _best_fit(profiles, seen["stations"], clusters, restarts)
+        model = _best_fit(profiles, seen["stations"], clusters, restarts, max_iterations)
+        if model.summary.numIter >= max_iterations:
+            log.warning("The best clustering stopped after %d iterations without converging", max_iterations)
         assigned = model.transform(profiles.withColumn("features", array_to_vector("inputs")))
     else:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
@@ -44,14 +55,15 @@ def cluster_stations(
     return placed.select("start_station_id", "trip_count", "cluster_no", distance.alias("centre_distance"))
 
 
-def _best_fit(profiles: DataFrame, station_count: int, clusters: int, restarts: int) -> KMeansModel:
+def _best_fit(profiles: DataFrame, station_count: int, clusters: int, restarts: int, iterations: int) -> KMeansModel:
     # MLlib draws its first centres per partition, so the layout is made a function of the data alone.
     laid_out = profiles.repartition(1 + station_count // _STATIONS_PER_TASK, "start_station_id")
     points = laid_out.sortWithinPartitions("start_station_id").select(array_to_vector("inputs").alias("features"))
 
     def fit(seed: int) -> KMeansModel:
         # Each seeding step finds at least one more centre, however few the points are.
-        return KMeans(k=clusters, initSteps=clusters - 1, seed=seed, maxIter=40, predictionCol="cluster_no").fit(points)
+        learner = KMeans(k=clusters, initSteps=clusters - 1, seed=seed, maxIter=iterations)
+        return learner.setPredictionCol("cluster_no").fit(points)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), round(model.summary.trainingCost, 9)

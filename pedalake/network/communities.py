@@ -4,6 +4,7 @@ Nodes move to the neighbouring community that raises modularity most. When that
 becomes one node and the same is done again. All choices go by hashes and ids, so results can be repeated.
 """
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pedalake.operators.joins import join_lookup
 from pedalake.session import materialize, materialize_measured
 
-_MAX_SWEEPS_PER_LEVEL = 16
+log = logging.getLogger(__name__)
 
 
 class Division(NamedTuple):
@@ -22,10 +23,11 @@ class Division(NamedTuple):
     modularity: float
 
 
-def find_communities(routes: DataFrame, min_gain: float = 0.01) -> Division:
+def find_communities(routes: DataFrame, min_gain: float = 0.01, max_sweeps: int = 100) -> Division:
     """Divide the stations of ``routes`` (start_station_id, end_station_id, trip_count), ignoring direction.
 
-    A level ends when all the moves still open promise less than ``min_gain`` of modularity together.
+    A level ends when all the moves still open promise less than ``min_gain`` of modularity together, or
+    else, with a warning, after ``max_sweeps``.
     """
     both_ways = "stack(2, start_station_id, end_station_id, end_station_id, start_station_id) AS (node, other)"
     ends = routes.selectExpr(both_ways, "trip_count AS weight")
@@ -33,7 +35,7 @@ def find_communities(routes: DataFrame, min_gain: float = 0.01) -> Division:
     stations = edges.groupBy(F.col("node").alias("station_id"), "node").agg(F.sum("weight").alias("trip_ends"))
     modularity = 0.0
     while seen["trip_ends"]:
-        membership, modularity = _move_nodes(edges, float(seen["trip_ends"]), min_gain)
+        membership, modularity = _move_nodes(edges, float(seen["trip_ends"]), min_gain, max_sweeps)
         if membership is None:
             break
         stations = _to_community(stations, "node", membership)
@@ -43,7 +45,7 @@ def find_communities(routes: DataFrame, min_gain: float = 0.01) -> Division:
     return Division(named.select("station_id", "community_id", "trip_ends"), modularity)
 
 
-def _move_nodes(edges: DataFrame, total: float, min_gain: float) -> tuple[DataFrame | None, float]:
+def _move_nodes(edges: DataFrame, total: float, min_gain: float, max_sweeps: int) -> tuple[DataFrame | None, float]:
     """The best membership found from single nodes, or None if they are best left alone, and its modularity.
 
     Nodes that move at once can spoil each other's gain. So only a share of them moves in a sweep, and a sweep
@@ -52,7 +54,7 @@ def _move_nodes(edges: DataFrame, total: float, min_gain: float) -> tuple[DataFr
     alone = edges.groupBy("node", F.col("node").alias("community")).agg(F.sum("weight").alias("degree"))
     best, modularity, promise = _assess(edges, alone, total)
     improved, share = False, 0.9
-    for sweep in range(_MAX_SWEEPS_PER_LEVEL):
+    for sweep in range(max_sweeps):
         if promise < min_gain:
             break
         moves = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(1000)) < share * 1000
@@ -62,6 +64,8 @@ def _move_nodes(edges: DataFrame, total: float, min_gain: float) -> tuple[DataFr
             (best, modularity, promise), improved = trial, True
         else:
             share = max(0.6 * share, 0.25)
+    if promise >= min_gain:
+        log.warning("A level ended after %d sweeps with %.3f of modularity still promised", max_sweeps, promise)
     return best if improved else None, modularity
 
 

@@ -21,6 +21,8 @@ ARCHIVES_TABLE = "trip_archives"
 ARCHIVES_SCHEMA = "archive_name string, fetched_at timestamp, zip_bytes binary"
 LANDING_FILES_TABLE = "landing_files"
 LANDING_FILES_SCHEMA = "file_path string, landed_at timestamp, file_text string"
+LOSS_REPORTS_TABLE = "bike_loss_reports"
+LOSS_REPORTS_SCHEMA = "bike_id string, ride_id string, missing_since date"
 
 _WORTH_SPREADING_BYTES = 1 << 20
 _FEW_FILES = 8
@@ -52,6 +54,11 @@ def trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, ARCHIVES_TABLE, ARCHIVES_SCHEMA)
 
 
+def loss_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per report by staff that a bike is lost or stolen."""
+    return _read(spark, data_dir, LOSS_REPORTS_TABLE, LOSS_REPORTS_SCHEMA)
+
+
 def results_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """Where a report keeps its tables and models: in the folder if that is a warehouse, else in scratch space."""
     warehouse = Warehouse(spark, data_dir)

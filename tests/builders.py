@@ -122,8 +122,10 @@ def landing_folder(spark, parent: Path, files: dict[str, str]) -> LandingFolder:
 
 
 def write_tables(folder: Path, rows=(), landing: dict | None = None, archives: dict | None = None) -> str:
-    """A data folder with all four input tables."""
+    """A data folder with all input tables. No bike is reported lost."""
     folder.mkdir(exist_ok=True)
+    reports = pa.schema({"bike_id": pa.string(), "ride_id": pa.string(), "missing_since": pa.date32()})
+    pq.write_table(reports.empty_table(), folder / "bike_loss_reports.parquet")
     for era, era_rows in zip((LEGACY, CURRENT), _by_era(rows)):
         table = pa.Table.from_pylist(era_rows, to_arrow_schema(era.raw_schema))
         pq.write_table(table, folder / f"{era.table_name}.parquet")

@@ -3,7 +3,7 @@
 import json
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,11 +12,13 @@ from pyspark.ml.classification import LogisticRegressionModel
 
 from pedalake.learning.destinations import predict_destinations
 from pedalake.learning.durations import predict_durations
-from pedalake.learning.lost_bikes import detect_lost_bikes
+from pedalake.learning.lost_bikes import suspect_trips
+from pedalake.learning.queries import lost_bike_detection
 from pedalake.learning.rhythms import cluster_stations
 from pedalake.learning.rider_types import predict_rider_types
+from pedalake.sources.datasets import LOSS_REPORTS_SCHEMA
 from tests.brute_force import area_under_roc, least_squared_spread
-from tests.builders import silver, trip
+from tests.builders import frame, silver, trip
 from tests.comparison import rows_of, run_sql, running
 
 QUERIES = [
@@ -124,18 +126,33 @@ def test_destinations_for_unseen_stations_and_undocked_trips(spark, warehouse):
     assert [row[1:] for row in rows_of(predicted)] == [("never seen", ["D", "E", "B"]), (None, ["B", "D", "E"])]
 
 
-def test_lost_bikes_are_told_from_long_rentals(spark, warehouse, tmp_path):
-    rng, rows = random.Random(6), [trip(at="2016-01-01", bike_id="last seen")]
-    for number in range(80):
-        day, bike, lost = date(2015, 1, 1) + timedelta(number), str(number), number % 2 == 0
-        rows.append(trip("A", None if lost else "B", str(day), rng.randint(90_000, 300_000), bike_id=bike))
-        rows += [] if lost else [trip(at=str(day + timedelta(10)), bike_id=bike)]
-    rows.append(trip(end=None, at="2024-01-05", seconds=100_000, ride_id="unknown bike"))
-    scored = detect_lost_bikes(silver(spark, rows), warehouse, missing_days=30).toArrow()
-    fates = rows_of(scored, "went_missing", "is_undocked", "lost_probability")
-    assert Counter(row[:2] for row in fates) == {(True, True): 40, (False, False): 40, (None, True): 1}
-    assert all((chance > 0.5) == undocked for _, undocked, chance in fates)
-    training = scored.filter(scored["is_training"])
-    assert training["looks_lost"].to_pylist() == training["went_missing"].to_pylist()
-    (report,) = tmp_path.glob("warehouse/reports/lost_bike/*.json")
-    assert json.loads(report.read_text()) == {"area_under_roc": 1.0, "known_fates": 80, "missing": 40}
+def test_lost_bikes_are_ranked_better_than_by_the_undocked_rule(spark, large_dir):
+    scored = lost_bike_detection(spark, large_dir).toPandas()
+    held_out = scored[~scored["is_training"] & scored["was_lost"].notna()]
+    lost = held_out["was_lost"].astype(bool)
+    scores = (held_out[name].to_numpy(float) for name in ("lost_probability", "is_undocked"))
+    by_model, by_rule = (area_under_roc(score[lost], score[~lost]) for score in scores)
+    assert by_model >= max(0.75, by_rule + 0.1)
+
+    trips = run_sql("silver_trips_keep_incomplete", large_dir).to_pandas().dropna(subset="bike_id")
+    is_lost = trips["ride_id"].isin(scored["ride_id"][scored["was_lost"].eq(True)])
+    is_last = trips["started_at"] == trips.groupby("bike_id")["started_at"].transform("max")
+    assert is_lost.any() and is_last[is_lost].all()
+
+
+def test_fate_of_a_suspect_trip_follows_the_reports(spark):
+    undocked = {"named": "2024-01-05", "unreported": "2024-01-05", "recent": "2024-03-01", "recent and named": "2024-03-01"}
+    rows = [trip(end=None, at=day, ride_id=name.upper()) for name, day in undocked.items()]
+    rows += [trip(end=None, at="2015-01-05", ride_id=name, bike_id=name) for name in ("gone", "found")]
+    rows += [trip(at="2015-06-01", bike_id="found")]
+    named = [(None, ride_id, None) for ride_id in ("named", "NAMED", "recent and named", None)]
+    reports = frame(spark, named + [(bike, None, date(2015, 1, 5)) for bike in ("gone", "found")], LOSS_REPORTS_SCHEMA)
+    fates = suspect_trips(silver(spark, rows), reports, datetime(2024, 2, 1, tzinfo=UTC))
+    assert dict(rows_of(fates, "ride_id", "was_lost")) == {
+        "NAMED": True,
+        "UNREPORTED": False,
+        "RECENT": None,
+        "RECENT AND NAMED": True,
+        "gone": True,
+        "found": False,
+    }
