@@ -16,13 +16,14 @@ from pedalake.sources.datasets import AS_OF, raw_era, raw_trips, results_warehou
 
 def silver_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the 12 tests declared for the silver table."""
-    return expectations.run_tests(load_silver(spark, data_dir), suites.silver_tests(AS_OF))
+    tests = suites.silver_tests(AS_OF)
+    return expectations.run_tests(_tested_silver(spark, data_dir, tests), tests)
 
 
 def silver_test_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides behind each failure of a silver test, with the file in which to look for them."""
     tests = suites.silver_tests(AS_OF)
-    tested = materialize(load_silver(spark, data_dir).select("source_file", *{test.column for test in tests}))
+    tested = _tested_silver(spark, data_dir, tests, "source_file")
     return expectations.failing_rows(tested, tests).select("test_name", "column_name", "ride_id", "source_file")
 
 
@@ -108,3 +109,8 @@ def late_filed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def _silver_and_marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     silver = materialize(load_silver(spark, data_dir).select(*MART_INPUT_COLUMNS))
     return silver, {name: mart(silver) for name, mart in MARTS.items()}
+
+
+def _tested_silver(spark: SparkSession, data_dir: str, tests: list[expectations.DataTest], *more: str) -> DataFrame:
+    """The columns of silver that the tests read, built only once."""
+    return materialize(load_silver(spark, data_dir).select(*more, *sorted({test.column for test in tests})))

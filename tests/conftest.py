@@ -32,14 +32,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir():
+def data_dir(sample_root):
+    return os.path.join(sample_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(sample_root):
     """Sample tables with enough trips to assess estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(sample_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")
