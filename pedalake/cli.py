@@ -11,11 +11,11 @@ from pedalake.catalog import named_queries
 from pedalake.ingest.archives import PUBLISHED, Publication, publish_ledger
 from pedalake.ingest.bronze import Bronze, load_all_files, load_new_files
 from pedalake.ingest.headers import WrongHeaders, publish_audit
-from pedalake.ingest.inventory import month_inventory
+from pedalake.ingest.inventory import month_inventory, publish_unread_files
 from pedalake.ingest.month_files import LANDING_FOLDER, land_archives
 from pedalake.ingest.repair import load_with_quarantine
-from pedalake.models.conform import conform
-from pedalake.models.silver import SILVER_TABLE, SilverRules
+from pedalake.models.publish import register_all
+from pedalake.models.silver import SilverRules
 from pedalake.plans import backfill
 from pedalake.plans.build import (
     MODEL_TABLES,
@@ -28,10 +28,8 @@ from pedalake.plans.build import (
 )
 from pedalake.plans.daily import DailyRefresh
 from pedalake.plans.mart_refresh import IncrementalMarts
-from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import ERAS
 from pedalake.session import build_session
-from pedalake.sinks.views import register_views
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.datasets import raw_trips
 from pedalake.sources.landing import LandingFolder
@@ -64,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (BuildFailed, WrongHeaders) as failure:
         log.error("%s", failure)
         return 1
-    except (FileNotFoundError, UnknownTest) as mistake:
+    except (FileExistsError, FileNotFoundError, UnknownTest) as mistake:
         log.error("%s", mistake)
         return 2
     return 0
@@ -97,8 +95,9 @@ def _inventory(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    """Audit the landing files' headers and load the files into bronze."""
+    """Audit the landing files' names and headers, and load the files into bronze."""
     warehouse, landing = _warehouse(options), _landing(options)
+    publish_unread_files(landing, warehouse)
     publish_audit(landing, warehouse, options.strict_headers)
     _LOADERS[options.take](landing, Bronze(warehouse), options.run_time)
 
@@ -108,21 +107,21 @@ def _build(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     raw = raw_trips(warehouse.spark, options.source) if options.source else Bronze(warehouse).raw_trips()
     rules = SilverRules(keep_incomplete=options.keep_incomplete)
-    build_models(raw, warehouse, options.run_time, TARGETS[options.target], options.gated, rules).raise_on_failure()
+    target = TARGETS[options.target]
+    build_models(raw, warehouse, options.run_time, target, options.gated, rules, options.views).raise_on_failure()
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Merge the bronze loads that are new, update only the mart rows that they change, and run the data tests."""
     warehouse = _warehouse(options)
-    marts = IncrementalMarts(warehouse)
-    marts.apply_loads(Bronze(warehouse).raw_trips())
-    check_models(marts.rides.silver(), warehouse, options.run_time).raise_on_failure()
+    IncrementalMarts(warehouse).apply_loads(Bronze(warehouse).raw_trips())
+    check_models(warehouse, options.run_time).raise_on_failure()
 
 
 def _test(options: argparse.Namespace) -> None:
     """Run the data tests on the models as last built."""
     warehouse = TARGETS[options.target].within(_warehouse(options))
-    check_models(_stored_silver(warehouse, options), warehouse, options.run_time).raise_on_failure()
+    check_models(warehouse, options.run_time).raise_on_failure()
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -130,14 +129,6 @@ def _compact(options: argparse.Namespace) -> None:
     backfill.compact(Bronze(_warehouse(options)))
 
 
-def _obsolete(options: argparse.Namespace) -> None:
-    """List the data files that no table uses any more. Nothing is removed."""
-    warehouse = _warehouse(options)
-    for name in warehouse.table_names(internal=True):
-        for location in warehouse.table(name).obsolete_files():
-            print(location)
-
-
 def _follow_archives(options: argparse.Namespace) -> None:
     """Unpack zip archives as they arrive, and keep the month files complete."""
     job = ArchiveLander(_warehouse(options), _published(options))
@@ -152,22 +143,19 @@ def _follow_landing(options: argparse.Namespace) -> None:
 
 def _follow_bronze(options: argparse.Namespace) -> None:
     """Keep silver or a live mart up to date as bronze grows."""
-    warehouse = _warehouse(options)
-    _TRIP_JOBS[options.job](warehouse).follow(conform(Bronze(warehouse).raw_streams()), options.every)
+    _TRIP_JOBS[options.job](_warehouse(options)).follow_bronze(options.every)
 
 
 def _violations(options: argparse.Namespace) -> None:
     """Show the rows of a published model that fail one of its data tests."""
     warehouse = TARGETS[options.target].within(_warehouse(options))
-    silver = _stored_silver(warehouse, options)
-    rows = stored_violations(silver, warehouse, options.model, options.test, options.column, options.run_time)
-    _deliver(rows, options)
+    _deliver(stored_violations(warehouse, options.model, options.test, options.column, options.run_time), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Register the warehouse's tables as views, such as gold.gold_popular_routes, and run a statement."""
+    """Run a statement on the warehouse's tables, such as gold.gold_popular_routes, with or without a metastore."""
     warehouse = _warehouse(options)
-    register_views(warehouse)
+    register_all(warehouse)
     _deliver(warehouse.spark.sql(options.statement), options)
 
 
@@ -183,16 +171,13 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse)
-
-
-def _stored_silver(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    return RideStore(warehouse).silver() if options.merged else warehouse.table(SILVER_TABLE).read()
+    return Warehouse(build_session(), options.warehouse, options.catalog_prefix)
 
 
 def _landing(options: argparse.Namespace) -> LandingFolder:
     warehouse = _warehouse(options)
-    return LandingFolder.at(warehouse.spark, options.landing or warehouse.folder(LANDING_FOLDER))
+    root = options.landing or warehouse.folder(LANDING_FOLDER)
+    return LandingFolder.at(warehouse.spark, root, _published(options).eras)
 
 
 def _published(options: argparse.Namespace) -> Publication:
@@ -214,6 +199,7 @@ def _time(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "--warehouse": {"required": True, "help": "folder on shared storage that holds all tables"},
+        "--catalog-prefix": {"default": "", "help": "put before the database names bronze, silver, gold and so on"},
         "--archives": {"required": True, "help": "folder of fetched zip files"},
         "--data": {"required": True, "help": "folder of input tables, or a warehouse"},
         "--landing": {"help": "folder of CSV files, if not the warehouse's own"},
@@ -226,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
         "--strict-headers": {"action": "store_true", "help": "load nothing if a header is wrong"},
         "--gated": {"action": "store_true", "help": "leave the marts alone if silver fails a test"},
         "--keep-incomplete": {"action": "store_true", "help": "keep and flag trips without a station id"},
-        "--merged": {"action": "store_true", "help": "use the silver that refresh keeps, not that of build"},
+        "--views": {"action": "store_true", "help": "publish the marts as views over silver instead of storing them"},
         "--output": {"help": "write all rows to this new Parquet folder"},
         "--show": {"type": int, "default": 20, "help": "number of rows to print otherwise"},
         "name": {"choices": named_queries(), "metavar": "NAME", "help": "see the list command"},
@@ -243,16 +229,15 @@ def _parser() -> argparse.ArgumentParser:
         _land: ["--archives", "--warehouse", "--last-month"],
         _ledger: ["--archives", "--warehouse", "--last-month", *result],
         _inventory: ["--warehouse", "--landing", "--last-month", *result],
-        _load: ["--warehouse", "--landing", "--take", "--run-time", "--strict-headers"],
-        _build: ["--warehouse", "--source", "--target", "--run-time", "--gated", "--keep-incomplete"],
+        _load: ["--warehouse", "--landing", "--take", "--run-time", "--last-month", "--strict-headers"],
+        _build: ["--warehouse", "--source", "--target", "--run-time", "--gated", "--keep-incomplete", "--views"],
         _refresh: ["--warehouse", "--run-time"],
-        _test: ["--warehouse", "--target", "--run-time", "--merged"],
+        _test: ["--warehouse", "--target", "--run-time"],
         _compact: ["--warehouse"],
-        _obsolete: ["--warehouse"],
         _follow_archives: ["--archives", "--warehouse", "--last-month", "--every"],
-        _follow_landing: ["era", "--warehouse", "--landing", "--every"],
+        _follow_landing: ["era", "--warehouse", "--landing", "--last-month", "--every"],
         _follow_bronze: ["job", "--warehouse", "--every"],
-        _violations: ["model", "test", "column", "--warehouse", "--target", "--run-time", "--merged", *result],
+        _violations: ["model", "test", "column", "--warehouse", "--target", "--run-time", *result],
         _sql: ["statement", "--warehouse", *result],
         _query: ["name", "--data", *result],
         _list: [],
@@ -263,6 +248,6 @@ def _parser() -> argparse.ArgumentParser:
         word = run.__name__.lstrip("_").replace("_", "-")
         command = subparsers.add_parser(word, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for name in names:
+        for name in names + ["--catalog-prefix"] * ("--warehouse" in names):
             command.add_argument(name, **arguments[name])
     return parser

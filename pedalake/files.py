@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from urllib.parse import unquote
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class SharedPath:
@@ -34,6 +34,24 @@ class SharedPath:
     def child_names(self) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def date_children_by_name(self) -> None:
+        """Give the files in this folder modification times in the order of their names, which streams then follow."""
+        for place, name in enumerate(sorted(self.child_names()), start=1):
+            child, milliseconds = self._path.suffix(f"/{name}"), 1000 * place
+            self._fs.setTimes(child, milliseconds, -1)
+            if self._fs.getFileStatus(child).getModificationTime() != milliseconds:
+                raise OSError(f"The file system of {self.qualified()} can't set modification times.")
+
+    def make_folder_until_exit(self) -> None:
+        """Make a new folder that is removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.qualified())
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
     def row_group_sizes(self, max_files: int) -> list[int] | None:
         """The compressed sizes of a Parquet table's row groups; None if it has subfolders or over ``max_files``."""
         listing = self._fs.listStatus(self._path)
@@ -78,26 +96,6 @@ def location_of(uri: str) -> str:
     return unquote(re.sub(r"^([\w+.-]+):///", r"\1:/", uri))
 
 
-def input_locations(rows: DataFrame) -> list[str]:
-    """The files behind a DataFrame, taken from the index that Spark has already built."""
-    return sorted(location_of(uri) for uri in rows.inputFiles())
-
-
-def file_listing(scan: DataFrame) -> DataFrame:
-    """The location, size_bytes and modified_at of the files behind a ``binaryFile`` scan, without their content.
-
-    The scan itself passes over empty files. They are listed here too, but without a time.
-    """
-    known = scan.selectExpr("path AS location", "length AS size_bytes", "modificationTime AS modified_at")
-    return location_rows(scan).join(known, "location", "left").fillna(0, ["size_bytes"])
-
-
-def location_rows(scan: DataFrame) -> DataFrame:
-    """``input_locations`` as the column location."""
-    locations = pyarrow.array(input_locations(scan), pyarrow.string())
-    return scan.sparkSession.createDataFrame(pyarrow.table({"location": locations}))
-
-
 def literal_path(location: str) -> str:
     """Escape a location so that Spark's readers don't expand it as a glob."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", location)

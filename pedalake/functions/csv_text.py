@@ -16,6 +16,16 @@ def raw_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
 
 
+def without_final_return(line: Column) -> Column:
+    """A line that was cut at LF, without the CR of a CRLF. Any other CR is part of the line."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def leading_fields(line: Column, count: int) -> Column:
+    """The start of a line, up to and with the comma after its first ``count`` fields."""
+    return F.regexp_extract(F.concat(line, F.lit(",")), f"^(?:(?:{_QUOTED}|[^,]*+),){{0,{count}}}", 0)
+
+
 def field_value(raw_field: Column) -> Column:
     """A raw field without its enclosing quotes; null if it is empty."""
     enclosed = F.replace(raw_field.substr(F.lit(2), F.length(raw_field) - 2), F.lit('""'), F.lit('"'))

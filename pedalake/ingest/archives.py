@@ -4,15 +4,16 @@ Up to 2023 there is an archive per year, with month folders or month zips at the
 Since then there is one per month, with CSV files at any depth.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalake.functions.calendar import MONTH_LIKE, month_key, month_keys
+from pedalake.schemas import CURRENT, LEGACY, Era
 from pedalake.session import materialize, report_frame
 from pedalake.sinks.warehouse import Warehouse
-from pedalake.sources.zips import CsvContent, read_entries
+from pedalake.sources.zips import entry_paths, read_entries
 
 LEDGER_TABLE = "reports.archive_ledger"
 SKIPPED_TABLE = "reports.skipped_archives"
@@ -40,40 +41,37 @@ class Publication:
         """The keys of all months that the archives cover."""
         return month_keys(f"{self.first_year}01", self.last_month)
 
+    @property
+    def eras(self) -> tuple[Era, ...]:
+        """The eras, of which the current one lasts at least to the end of the last month's year."""
+        end = max(CURRENT.years.stop, int(self.last_month[:4]) + 1)
+        return LEGACY, replace(CURRENT, years=range(CURRENT.years.start, end))
+
 
 PUBLISHED = Publication()
 
 
 def entry_month_keys(archives: DataFrame) -> DataFrame:
     """Every distinct folder and file name in the yearly archives, with the month that it stands for."""
-    entries = read_entries(archives.where(F.col("archive_name").rlike(r"^\d{4}-")))
+    entries = entry_paths(archives.where(F.col("archive_name").rlike(r"^\d{4}-")))
     names = entries.select(_period().alias("archive_year"), F.explode(F.split("member_path", "/")).alias("entry_name"))
     distinct = names.where(F.col("entry_name") != "").distinct()
     return distinct.withColumn("month_key", month_key(F.col("entry_name"), F.col("archive_year")))
 
 
-def route_entries(
-    archives: DataFrame, content: CsvContent | None = None, published: Publication = PUBLISHED
-) -> DataFrame:
+def route_entries(archives: DataFrame, pieces: str | None = None, published: Publication = PUBLISHED) -> DataFrame:
     """The files of the expected archives, each with its month_key and the decision to take it or why not.
 
-    Every archive also has a row without a member_path, so that those which give nothing can be reported.
+    Only taken files are inflated, and their records go to the folder ``pieces`` if there is one. Every archive also
+    has a row without a member_path, so that those which give nothing can be reported.
     """
     expected = F.col("archive_name").rlike(f"^({'|'.join(published.periods)})-")
-    yearly = F.length(_period()) == 4
-    path = F.col("member_path")
-    entries = read_entries(archives.where(expected), F.when(yearly, _MONTH_ZIP), content)
-    files = entries.where(path.isNull() | ~path.endswith("/"))
-    decision = (
-        F.when(path.contains("__MACOSX"), "junk")
-        .when(F.col("month_key").isNull(), "no_month")
-        .when(~path.endswith(".csv"), "not_csv")
-        .when(path.rlike(r"(^|/)\."), "hidden")
-        .otherwise("taken")
-    )
-    keyed = files.withColumn("month_key", F.when(yearly, _month_in_year(path, _period())).otherwise(_period()))
+    nested, path = F.when(_is_yearly(), _MONTH_ZIP), F.col("member_path")
+    entries = read_entries(archives.where(expected), nested, lambda entry: _decision(entry, _month(entry)) == "taken", pieces)
+    keyed = entries.where(path.isNull() | ~path.endswith("/")).withColumn("month_key", _month(path))
+    decided = keyed.withColumn("decision", F.when(path.isNotNull(), _decision(path, F.col("month_key"))))
     unexpected = archives.where(~expected).select("archive_name", F.lit("unexpected period").alias("problem"))
-    return keyed.withColumn("decision", F.when(path.isNotNull(), decision)).unionByName(unexpected, True)
+    return decided.unionByName(unexpected, allowMissingColumns=True)
 
 
 def is_taken() -> Column:
@@ -125,6 +123,24 @@ def _period() -> Column:
     return F.substring_index("archive_name", "-", 1)
 
 
+def _is_yearly() -> Column:
+    return F.length(_period()) == 4
+
+
+def _decision(path: Column, month: Column) -> Column:
+    return (
+        F.when(path.contains("__MACOSX"), "junk")
+        .when(month.isNull(), "no_month")
+        .when(~path.endswith(".csv"), "not_csv")
+        .when(path.rlike(r"(^|/)\."), "hidden")
+        .otherwise("taken")
+    )
+
+
+def _month(path: Column) -> Column:
+    return F.when(_is_yearly(), _month_in_year(path, _period())).otherwise(_period())
+
+
 def _month_in_year(path: Column, year: Column) -> Column:
     """The month of the first or else the second path segment. A file's own name counts only for a zip."""
     segments = F.split(path, "/")

@@ -6,18 +6,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from pedalake.files import SharedPath, literal_path, location_of
 from pedalake.ingest.headers import audit_headers, expected_header
 from pedalake.operators.joins import union_all, with_keys, without_keys
 from pedalake.schemas import ERAS, Era, RawTrips, identifier, with_identifiers
 from pedalake.session import concurrently, materialize
-from pedalake.sinks.table import Table
+from pedalake.sinks.table import POINTER_FOLDER, Table
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.datasets import table_path
 from pedalake.sources.landing import Landing
+from pedalake.sources.streams import EVERY_FILE_ONCE
 
 LOAD_REPORT_TABLE = "reports.bronze_load"
 FILE_KEY = ["source_file", "schema_era"]
 
+_WRITES_PER_BATCH = 100
+
 log = logging.getLogger(__name__)
 
 
@@ -39,18 +43,28 @@ class Bronze:
     def table(self, era: Era) -> Table:
         return self.warehouse.table(era.bronze_table)
 
-    def read(self, era: Era) -> DataFrame:
-        """The era's rows as of now; none if nothing has been loaded."""
-        if not self.table(era).exists():
+    def read(self, era: Era, within: set[str] | None = None) -> DataFrame:
+        """The era's rows as of now, or just those ``within`` some folders; none if nothing has been loaded."""
+        table = self.table(era)
+        if not table.exists():
             return self.spark.createDataFrame([], era.raw_schema).limit(0)
-        return with_identifiers(self.table(era).read())
+        return with_identifiers(table.read() if within is None else table.read_folders(within & set(table.locations())))
 
     def raw_trips(self) -> RawTrips:
         return RawTrips(*map(self.read, ERAS))
 
-    def raw_streams(self) -> RawTrips:
-        """Both tables as streams, in which a row may come more than once. A first load must have created them."""
-        return RawTrips(*(with_identifiers(self.table(era).read_stream()) for era in ERAS))
+    def write_stream(self) -> DataFrame:
+        """A stream with one row for each write that either table publishes. ``rows_of`` gives their trips."""
+        folder = self.warehouse.folder("bronze")
+        SharedPath(self.spark, folder).make_folder()
+        reader = self.spark.readStream.schema("added array<string>")
+        reader = reader.options(pathGlobFilter="*.json", maxFilesPerTrigger=_WRITES_PER_BATCH, **EVERY_FILE_ONCE)
+        return reader.json(f"{literal_path(folder)}/*/{POINTER_FOLDER}")
+
+    def rows_of(self, writes: DataFrame) -> RawTrips:
+        """What a batch of ``write_stream`` brought and the tables still hold. Rows that were moved come again."""
+        added = {location for (location,) in writes.select(F.explode("added")).collect()}
+        return RawTrips(*(self.read(era, added) for era in ERAS))
 
     def append(self, era: Era, rows: DataFrame, *batches: str) -> None:
         """Add rows, unless the era's table has the batches already."""
@@ -58,16 +72,19 @@ class Bronze:
 
     def reorganize(self, era: Era, rows: DataFrame) -> None:
         """Replace the era's rows by an equivalent set. Finished runs still can't append again."""
-        self.table(era).reorganize(self._as_stored(era, rows))
+        self.table(era).swap(self.table(era).locations(), self._as_stored(era, rows))
 
     def replace_files(self, era: Era, files: DataFrame, rows: DataFrame) -> None:
-        """Swap all rows whose source_file is in ``files`` for ``rows``, in one step."""
-        names, new_rows = files.select("source_file"), self._as_stored(era, rows)
-        if self.table(era).exists():
-            self.table(era).rewrite(
-                lambda stored: with_keys(stored, names),
-                lambda old: without_keys(old, names).unionByName(new_rows, allowMissingColumns=True),
-            )
+        """Swap all rows whose source_file is in ``files`` for ``rows``, rewriting only the loads that have any."""
+        table, names = self.table(era), files.select("source_file")
+        if not table.exists():
+            return
+        folder = F.regexp_extract("_metadata.file_path", "^(.*/)", 1)
+        hits = with_keys(table.read().withColumn("folder", folder), names).select("folder").distinct()
+        folders = [location_of(uri) for (uri,) in hits.collect()]
+        touched = [path for path in table.locations() if any(_may_hold(path, folder) for folder in folders)]
+        others = without_keys(table.read_folders(touched), names)
+        table.swap(touched, others.unionByName(self._as_stored(era, rows), allowMissingColumns=True))
 
     def rows_per_file(self, name: str) -> DataFrame:
         """The number of rows now stored for each source_file of each era's table, in the column ``name``."""
@@ -75,7 +92,7 @@ class Bronze:
         return union_all(tables).groupBy(*FILE_KEY).agg(F.count("*").alias(name))
 
     def _as_stored(self, era: Era, rows: DataFrame) -> DataFrame:
-        names = self.table(era).columns() or era.header
+        names = self.table(era).schema().names or era.header
         return rows.withColumnsRenamed({identifier(name): name for name in names})
 
 
@@ -153,5 +170,10 @@ def load_with_added_columns(
     bronze.append(era, with_lineage(landing.only(audit.where(is_wide)).records(era, added), era, run_time))
 
 
+def _may_hold(location: str, folder: str) -> bool:
+    """Whether a table's location, which is a folder or one adopted file, covers files that lie in ``folder``."""
+    return folder.startswith(f"{location}/") or folder == f"{location.rpartition('/')[0]}/"
+
+
 def _as_text(run_time: datetime) -> str:
     return run_time.astimezone(UTC).isoformat()

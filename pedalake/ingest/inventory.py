@@ -1,12 +1,19 @@
-"""What the landing folder holds for each month, and which months it lacks."""
+"""What the landing folder holds for each month, which months it lacks, and which of its files go unread."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pedalake.functions.calendar import leading_digits
 from pedalake.ingest.archives import PUBLISHED, Publication
 from pedalake.session import report_frame
-from pedalake.sources.landing import LAYOUT, Landing
+from pedalake.sinks.warehouse import Warehouse
+from pedalake.sources.landing import LAYOUT, NAME_SUFFIX, Landing, era_of_year
+
+UNREAD_TABLE = "reports.unread_files"
+
+log = logging.getLogger(__name__)
 
 
 def month_inventory(landing: Landing, published: Publication = PUBLISHED) -> DataFrame:
@@ -25,3 +32,25 @@ def month_inventory(landing: Landing, published: Publication = PUBLISHED) -> Dat
     status = F.when(F.col("expected").isNull(), "unexpected").when(F.col("file_count") == 0, "missing")
     both = expected.join(found, "month_key", "full").fillna(0, ["file_count", "total_bytes"])
     return both.select("month_key", status.otherwise("present").alias("status"), *found.columns[1:])
+
+
+def unread_files(landing: Landing) -> DataFrame:
+    """The landed files that no era's load reads: file_path, the first reason that applies, and size_bytes."""
+    segments = F.split("file_path", "/")
+    reason = (
+        F.when(F.size(segments) != 3, "wrong_depth")
+        .when(~segments[0].rlike(rf"^\d{{4}}{NAME_SUFFIX}\z"), "no_year_folder")
+        .when(~F.col("file_path").endswith(".csv"), "not_csv")
+        .when(era_of_year(F.left("file_path", F.lit(4)), landing.eras).isNull(), "no_era")
+        .when(F.col("is_hidden") | ~F.col("file_path").rlike(LAYOUT), "hidden")
+    )
+    return landing.listing().select("file_path", reason.alias("reason"), "size_bytes").where("reason IS NOT NULL")
+
+
+def publish_unread_files(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """Store and return ``unread_files``, and warn if there are any, so that no trips miss bronze unnoticed."""
+    written = Observation()
+    unread = warehouse.table(UNREAD_TABLE).replace(unread_files(landing).observe(written, F.count("*").alias("files")))
+    if written.get["files"]:
+        log.warning("No load reads %d of the landed files; see %s", written.get["files"], UNREAD_TABLE)
+    return unread

@@ -1,10 +1,8 @@
-"""Checks the archived CSV pieces before they are combined.
+"""Checks the archived CSV members before they are combined.
 
-A month file keeps only its first piece's header, so afterwards nothing shows that a later piece had other columns.
+A month file keeps only its first member's header, so afterwards nothing shows that a later one had other columns.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +11,11 @@ from pedalake.functions.csv_text import normalized_header
 from pedalake.ingest.archives import PUBLISHED, Publication, is_taken, route_entries
 from pedalake.ingest.headers import expected_header
 from pedalake.sources.landing import era_of_year
-from pedalake.sources.zips import CsvContent
 
 
 def suspect_members(archives: DataFrame, published: Publication = PUBLISHED) -> DataFrame:
     """The taken members that would spoil their month's file or make a false one, with all of their faults."""
-
-    def first_record(records: Iterator[list[str]]) -> Iterator[dict]:
-        yield {"header": next(records, None)}
-
-    members = route_entries(archives, CsvContent(("header array<string>",), first_record), published).where(is_taken())
+    members = route_entries(archives, published=published).where(is_taken())
     year = F.substring("month_key", 1, 4)
     faults = {
         "impossible_month": month_ordinal(F.col("month_key")).isNull(),
@@ -31,5 +24,5 @@ def suspect_members(archives: DataFrame, published: Publication = PUBLISHED) ->
         "wrong_header": normalized_header(F.array_join("header", ",")) != expected_header(),
     }
     found = F.array_compact(F.array(*[F.when(applies, fault) for fault, applies in faults.items()]))
-    judged = members.withColumn("schema_era", era_of_year(year)).withColumn("faults", found)
+    judged = members.withColumn("schema_era", era_of_year(year, published.eras)).withColumn("faults", found)
     return judged.where(F.size("faults") > 0).select("archive_name", "member_path", "month_key", "faults")

@@ -1,173 +1,94 @@
-"""Combines the archived CSV pieces of each month, in order of archive name and member path.
+"""Combines the archived CSV members of each month, in order of archive name and member path.
 
-Unzipping, decoding and parsing are spread over all archives. They leave each member's records as a clean piece on
-shared storage, and only the pieces' names are shuffled. A file can have only one writer. That task just copies bytes
-in constant memory, and a month too large for one task continues in further files that are written side by side.
+Unzipping, decoding and parsing are spread over all archives. They leave the members' records in pieces on shared
+storage, and only one small row per member is shuffled. A file can have only one writer, and that task just copies
+bytes in constant memory.
 """
 
-import csv
 import io
 import logging
-import uuid
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from pedalake.files import SharedPath, publish_file, task_filesystem
 from pedalake.ingest.archives import PUBLISHED, SKIPPED_TABLE, Publication, is_taken, route_entries, skipped_archives
-from pedalake.operators.sequences import running_totals, so_far
-from pedalake.session import materialize, materialize_measured, task_count
+from pedalake.operators.row_streams import map_rows
+from pedalake.operators.sequences import running_totals
+from pedalake.session import materialize, materialize_measured, scratch_folder, task_count
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.landing import month_file_path
-from pedalake.sources.zips import CsvContent
+from pedalake.sources.pieces import PIECE_RANGE, csv_bytes, csv_records, with_streams
 
 LANDING_FOLDER = "landing"
 MONTHS_TABLE = "reports.landed_months"
 
-# One task copies this in about a minute, and an object store can still rename it in one step.
-MAX_FILE_BYTES = 4 << 30
-
-_FILE_SCHEMA = """
-    month_key string, part int, landing_path string, member_count bigint, header array<string>, record_count bigint
-"""
-
-# Small, because Spark holds thousands of rows at once however large each one is.
-_BLOCK_RECORDS = 128
+_FILE_SCHEMA = "month_key string, landing_path string, member_count bigint, header array<string>, record_count bigint"
+_RECORD_SCHEMA = "month_key string, record_no bigint, archive_name string, member_path string, fields array<string>"
 
 log = logging.getLogger(__name__)
 
 
-def land_archives(
-    archives: DataFrame, warehouse: Warehouse, published: Publication = PUBLISHED, max_file_bytes: int = MAX_FILE_BYTES
-) -> DataFrame:
+def land_archives(archives: DataFrame, warehouse: Warehouse, published: Publication = PUBLISHED) -> DataFrame:
     """Write or replace one CSV per month in the warehouse's landing folder, and report what was skipped.
 
     Returns one row per written month.
     """
     with SharedPath(warehouse.spark, warehouse.folder("work")).temporary_child() as pieces:
-        entries = route_entries(archives, as_pieces(pieces), published)
+        entries = route_entries(archives, pieces, published)
         routed, seen = materialize_measured(entries, taken=F.count_if(is_taken()), unreadable=F.count("problem"))
         log.info("Taking %d CSV files; %d archives are damaged or unexpected", seen["taken"], seen["unreadable"])
-        months = write_month_files(routed.where(is_taken()), warehouse.folder(LANDING_FOLDER), max_file_bytes)
+        months = write_month_files(routed.where(is_taken()), warehouse.folder(LANDING_FOLDER))
         return warehouse.replace_all({MONTHS_TABLE: months, SKIPPED_TABLE: skipped_archives(routed)})[MONTHS_TABLE]
 
 
 def month_records(archives: DataFrame, published: Publication = PUBLISHED) -> DataFrame:
     """Each month's records as rows, numbered in the order of its combined file and traceable to their members.
 
-    Records travel in blocks, and the numbering runs per archive, so a large month never meets in one task.
+    The members' counts say where each one's numbers start, so the records themselves are never shuffled.
     """
+    spark = archives.sparkSession
+    members = materialize(route_entries(archives, scratch_folder(spark, "pieces"), published).where(is_taken()))
+    counted = running_totals(members, ["month_key"], F.col("archive_name"), ["member_path"], last=F.col("record_count"))
 
-    def numbered_blocks(records: Iterator[list[str]]) -> Iterator[dict]:
-        for block_no, block in enumerate(_blocks(islice(records, 1, None))):
-            yield {"block_no": block_no, "record_count": len(block), "records": block}
+    def numbered(members: Iterator[dict]) -> Iterator[dict]:
+        for member, stream in with_streams(members):
+            records = csv_records(io.BufferedReader(stream), "utf-8")
+            for number, fields in enumerate(records, member["last"] - member["record_count"] + 1):
+                yield member | {"record_no": number, "fields": fields}
 
-    content = CsvContent(("block_no int", "record_count bigint", "records array<array<string>>"), numbered_blocks)
-    blocks = materialize(route_entries(archives, content, published).where(is_taken()))
-    counted = running_totals(
-        blocks, ["month_key"], F.col("archive_name"), ["member_path", "block_no"], through_block=F.col("record_count")
-    )
-    records = counted.select("*", F.posexplode("records").alias("index", "fields"))
-    record_no = F.col("through_block") - F.col("record_count") + F.col("index") + 1
-    return records.select("month_key", record_no.alias("record_no"), "archive_name", "member_path", "fields")
+    dealt = counted.repartition(task_count(spark), *PIECE_RANGE).sortWithinPartitions(*PIECE_RANGE)
+    return map_rows(dealt, numbered, _RECORD_SCHEMA)
 
 
-def as_pieces(folder: str) -> CsvContent:
-    """Write each member's data records to a file of its own in ``folder``.
+def write_month_files(members: DataFrame, landing_root: str) -> DataFrame:
+    """A plan that, when run, joins the members' records into one file per month and gives a row for each."""
 
-    Every attempt of a task uses new names, so a retry can't spoil a piece that is already in use.
-    """
+    def write(rows: Iterator[dict]) -> Iterator[dict]:
+        return (_write_file(landing_root, month, group) for month, group in groupby(rows, itemgetter("month_key")))
 
-    def write_piece(records: Iterator[list[str]]) -> Iterator[dict]:
-        piece = {"header": next(records, None), "record_count": 0, "piece": f"{folder}/{uuid.uuid4().hex}.csv"}
-        filesystem, path = task_filesystem(piece["piece"])
-        filesystem.create_dir(path.rpartition("/")[0])
-        with filesystem.open_output_stream(path) as stream:
-            for block in _blocks(records):
-                stream.write(_csv_bytes(block))
-                piece["record_count"] += len(block)
-        yield piece
-
-    return CsvContent(("header array<string>", "record_count bigint", "piece string"), write_piece)
-
-
-def write_month_files(members: DataFrame, landing_root: str, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
-    """A plan that, when run, joins the members' pieces into month files and gives a row for each month."""
-    schema = StructType.fromDDL(_FILE_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
-    file_key = ["month_key", "part", "part_count"]
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        files = [_write_file(landing_root, *key, group) for key, group in groupby(rows, itemgetter(*file_key))]
-        yield pa.RecordBatch.from_pylist(files, arrow_schema)
-
-    by_file = _in_parts(members, max_file_bytes).repartition(task_count(members.sparkSession), *file_key)
-    ordered = by_file.sortWithinPartitions(*file_key, "archive_name", "member_path")
-    written = ordered.select(*file_key, "header", "record_count", "piece").mapInArrow(write, schema)
-    return written.groupBy("month_key").agg(
-        F.min_by("landing_path", "part").alias("landing_path"),
-        F.sum("member_count").alias("member_count"),
-        F.min_by("header", F.when(F.col("header").isNotNull(), F.col("part"))).alias("header"),
-        F.sum("record_count").alias("record_count"),
-    )
-
-
-def _in_parts(members: DataFrame, max_file_bytes: int) -> DataFrame:
-    """Give each member its ``part`` of the month, from 1 to part_count. A part ends with the member that fills it.
-
-    The windows see one small row per member, not its records.
-    """
-    month = Window.partitionBy("month_key")
-    bytes_before = F.sum("size_bytes").over(so_far(["month_key"], "archive_name", "member_path")) - F.col("size_bytes")
-    cut = members.withColumn("part", F.floor(bytes_before / max_file_bytes))
-    numbered = cut.withColumn("part", F.dense_rank().over(month.orderBy("part")))
-    return numbered.withColumn("part_count", F.max("part").over(month))
+    by_month = members.repartition(task_count(members.sparkSession), "month_key")
+    ordered = by_month.sortWithinPartitions("month_key", "archive_name", "member_path")
+    return map_rows(ordered.select("month_key", "header", "record_count", *PIECE_RANGE), write, _FILE_SCHEMA)
 
 
-def _write_file(landing_root: str, month_key: str, part: int, part_count: int, members: Iterator[dict]) -> dict:
+def _write_file(landing_root: str, month_key: str, members: Iterator[dict]) -> dict:
     filesystem, root = task_filesystem(landing_root)
-    surplus = month_file_path(month_key, part_count + 1)
-    if filesystem.get_file_info(f"{root}/{surplus}").is_file:
-        raise FileExistsError(f"The month has shrunk. Remove {surplus} and any later parts, which would repeat trips.")
-
-    path = month_file_path(month_key, part)
+    path = month_file_path(month_key)
     totals = {"member_count": 0, "header": None, "record_count": 0}
 
     def chunks() -> Iterator[bytes]:
-        for member in members:
+        for member, stream in with_streams(members):
             if totals["header"] is None and member["header"] is not None:
                 totals["header"] = member["header"]
-                yield _csv_bytes([member["header"]])
-            yield from _read_piece(member["piece"])
+                yield csv_bytes([member["header"]])
+            while chunk := stream.read(1 << 20):
+                yield chunk
             totals["member_count"] += 1
             totals["record_count"] += member["record_count"]
 
     publish_file(filesystem, f"{root}/{path}", chunks())
-    return {"month_key": month_key, "part": part, "landing_path": path} | totals
-
-
-def _read_piece(location: str) -> Iterator[bytes]:
-    filesystem, path = task_filesystem(location)
-    with filesystem.open_input_stream(path) as piece:
-        while chunk := piece.read(1 << 20):
-            yield chunk
-
-
-def _blocks(records: Iterator[list[str]]) -> Iterator[list[list[str]]]:
-    """The records in lists of bounded length, without empty lines."""
-    filled = filter(None, records)
-    while block := list(islice(filled, _BLOCK_RECORDS)):
-        yield block
-
-
-def _csv_bytes(records: list[list[str]]) -> bytes:
-    text = io.StringIO()
-    csv.writer(text).writerows(records)
-    return text.getvalue().encode()
+    return {"month_key": month_key, "landing_path": path} | totals

@@ -53,6 +53,11 @@ def landing_month_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.month_inventory(PackedLanding(landing_files(spark, data_dir)))
 
 
+def unread_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that neither era's load reads, and why."""
+    return inventory.unread_files(PackedLanding(landing_files(spark, data_dir)))
+
+
 def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landing file's header names its era's columns in order."""
     return headers.publish_audit(PackedLanding(landing_files(spark, data_dir)), Warehouse.scratch(spark))

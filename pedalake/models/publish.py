@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from pedalake.models.gold import MARTS
 from pedalake.models.silver import DEFAULT_RULES, SILVER_TABLE, SilverRules, latest_copies, with_flags
+from pedalake.models.views import MART_VIEWS
 from pedalake.schemas import TRIP_COLUMNS, RawTrips
 from pedalake.session import materialize
 from pedalake.sinks.warehouse import Warehouse
@@ -19,13 +20,33 @@ def publish_silver(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
 def publish_mart(name: str, warehouse: Warehouse, as_view: bool = False) -> DataFrame:
     """Replace one of ``MARTS`` in the gold namespace, from the stored silver table, and return it as stored.
 
-    With ``as_view`` nothing is stored: the mart becomes a view of this session that is computed when it is read.
+    With ``as_view`` nothing is stored: the mart becomes a lasting view in the catalog, which follows silver by itself.
     """
-    mart = MARTS[name](warehouse.table(SILVER_TABLE).read())
-    if as_view:
-        mart.createOrReplaceTempView(name)
-        return warehouse.spark.table(name)
-    return warehouse.table(f"gold.{name}").replace(mart)
+    table = warehouse.table(f"gold.{name}")
+    if not as_view:
+        return table.replace(MARTS[name](warehouse.table(SILVER_TABLE).read()))
+    if warehouse.metastore is None:
+        raise ValueError("Views need a warehouse that is registered in the catalog.")
+    if table.exists():
+        raise FileExistsError(f"{table.location} holds a stored mart, which would go stale beside a view.")
+    warehouse.metastore.register_view(f"gold.{name}", MART_VIEWS[name].format(silver=warehouse.metastore.name_of(SILVER_TABLE)))
+    return warehouse.spark.table(warehouse.metastore.name_of(f"gold.{name}"))
+
+
+def read_mart(name: str, warehouse: Warehouse) -> DataFrame:
+    """A mart as its readers get it: the stored table or, without one, computed from silver as its view would be."""
+    table = warehouse.table(f"gold.{name}")
+    return table.read() if table.exists() else MARTS[name](warehouse.table(SILVER_TABLE).read())
+
+
+def register_all(warehouse: Warehouse) -> None:
+    """Enter all tables into a catalog that doesn't know them yet, and the marts that aren't stored as views."""
+    names = warehouse.table_names()
+    for name in names:
+        warehouse.metastore.register_table(name, warehouse.table(name))
+    for mart in MARTS:
+        if SILVER_TABLE in names and f"gold.{mart}" not in names:
+            publish_mart(mart, warehouse, as_view=True)
 
 
 def publish_with_quarantine(raw: RawTrips, warehouse: Warehouse, rules: SilverRules = DEFAULT_RULES) -> DataFrame:

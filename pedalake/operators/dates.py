@@ -1,7 +1,6 @@
-"""Narrows a large stored table to the dates that a few new rows concern.
+"""Narrows a large stored table to the months and dates that a few new rows concern.
 
-The calendar bounds the number of dates, so they can be spelt out in a filter. Unlike a join, that reaches the scan,
-which skips the files of all other dates.
+The calendar bounds their number, so they can be named to the reader, which then skips all other files.
 """
 
 from collections.abc import Collection
@@ -9,6 +8,18 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SEVERAL_MONTHS = "several"
+
+
+def month_of(time: Column | str) -> Column:
+    """The partition of a time or date: its month as yyyyMM, or ``none``."""
+    return F.coalesce((F.year(time) * 100 + F.month(time)).cast("string"), F.lit("none"))
+
+
+def months_seen(*times: Column | str) -> Column:
+    """An aggregate: the distinct months of some times."""
+    return F.array_distinct(F.concat(*[F.collect_set(month_of(time)) for time in times]))
+
 
 def dates_in(rows: DataFrame, *times: str) -> list[str]:
     """The distinct dates, as ISO texts, on which the non-null values of some time or date columns fall."""
@@ -16,12 +27,12 @@ def dates_in(rows: DataFrame, *times: str) -> list[str]:
     return sorted(date for (date,) in dates.select(F.col("date").cast("string")).collect())
 
 
-def on_dates(column: str, dates: Collection[str]) -> Column:
-    """True where a date column holds one of the dates."""
+def on_dates(time: str, dates: Collection[str]) -> Column:
+    """True where a time or date column falls on one of the dates."""
     literals = ", ".join(f"DATE '{date}'" for date in dates)
-    return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
+    return F.expr(f"date({time}) IN ({literals})") if dates else F.lit(False)
 
 
-def clustered_by_time(rows: DataFrame, time: str, *tie_breakers: str) -> DataFrame:
-    """Arrange for files of even size that each cover a short span of time, so that later changes touch few."""
-    return rows.repartitionByRange(time, *tie_breakers)
+def month_of_span(start: str, end: str) -> Column:
+    """The partition of something that lasts: its month, or ``SEVERAL_MONTHS`` for the few that cross a month's end."""
+    return F.when(month_of(start) == month_of(end), month_of(start)).otherwise(SEVERAL_MONTHS)

@@ -13,7 +13,6 @@ from pedalake.models.silver import build_silver, rides_in, silver_of_rides
 from pedalake.operators.joins import with_keys
 from pedalake.operators.ranking import first_per_group
 from pedalake.plans.changes import compare_silver
-from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import ERAS, Era
 from pedalake.session import concurrently, materialize
 from pedalake.sources.landing import Landing
@@ -46,9 +45,6 @@ def replace_republished(landing: Landing, bronze: Bronze, run_time: datetime) ->
 
     concurrently(bronze.spark, swap, ERAS)
     silver = publish_silver(build_silver(bronze.raw_trips()), bronze.warehouse)
-    merged_silver = RideStore(bronze.warehouse)
-    if merged_silver.table.exists():
-        merged_silver.rebuild(bronze.raw_trips())
 
     silver_before = silver_of_rides(earlier, rides_in(with_keys(conform(earlier), reissued.select("source_file"))))
     report = reissued.join(bronze.rows_per_file("bronze_rows_after"), FILE_KEY, "left").drop("schema_era")

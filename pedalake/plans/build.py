@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalake.models.gold import MARTS
-from pedalake.models.publish import publish_mart, publish_silver
+from pedalake.models.publish import publish_mart, publish_silver, read_mart
 from pedalake.models.silver import DEFAULT_RULES, SILVER_TABLE, SilverRules, build_silver, silver_where
 from pedalake.quality.expectations import DataTest, RowTest, run_tests
 from pedalake.quality.suites import mart_tests, silver_tests
@@ -111,30 +111,33 @@ def build_models(
     target: Target = PROD,
     gated: bool = False,
     rules: SilverRules = DEFAULT_RULES,
+    as_views: bool = False,
 ) -> BuildReport:
     """Publish silver and the four marts, run all their tests, and store a report of every test.
 
     Ordinarily a failing test stops nothing. A ``gated`` build tests silver first and, if that fails, leaves the
-    marts as they were.
+    marts as they were. Marts published ``as_views`` follow silver at once, so they can't be gated.
     """
+    if gated and as_views:
+        raise ValueError("A gated build needs stored marts.")
     warehouse = target.within(warehouse)
     silver = publish_silver(target.silver(raw, rules), warehouse)
     gate = [_outcome(SILVER_MODEL, silver, silver_tests(run_time))] if gated else []
     if any(outcome.failed_tests for outcome in gate):
         return _publish_report(gate + [ModelOutcome(name, None, []) for name in MARTS], warehouse)
-    concurrently(warehouse.spark, lambda name: publish_mart(name, warehouse), MARTS)
+    concurrently(warehouse.spark, lambda name: publish_mart(name, warehouse, as_views), MARTS)
     return _publish_report(gate + _outcomes(MARTS if gated else MODEL_TABLES, silver, warehouse, run_time), warehouse)
 
 
-def check_models(silver: DataFrame, warehouse: Warehouse, run_time: datetime) -> BuildReport:
+def check_models(warehouse: Warehouse, run_time: datetime) -> BuildReport:
     """Run all tests on stored silver and on the warehouse's marts without building anything, and store the report."""
+    silver = warehouse.table(SILVER_TABLE).read()
     return _publish_report(_outcomes(MODEL_TABLES, silver, warehouse, run_time), warehouse)
 
 
-def stored_violations(
-    silver: DataFrame, warehouse: Warehouse, model: str, test_name: str, column: str, run_time: datetime
-) -> DataFrame:
+def stored_violations(warehouse: Warehouse, model: str, test_name: str, column: str, run_time: datetime) -> DataFrame:
     """The rows of stored silver, or of one of the warehouse's marts, that fail one of its tests."""
+    silver = warehouse.table(SILVER_TABLE).read()
     tests = {f"{test.name} on {test.column}": test for test in _suites(silver, run_time)[model]}
     if (wanted := f"{test_name} on {column}") not in tests:
         raise UnknownTest(f"{model} has no test {wanted}, only {', '.join(tests)}")
@@ -142,7 +145,7 @@ def stored_violations(
 
 
 def _stored(model: str, silver: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return silver if model == SILVER_MODEL else warehouse.table(MODEL_TABLES[model]).read()
+    return silver if model == SILVER_MODEL else read_mart(model, warehouse)
 
 
 def _suites(silver: DataFrame, run_time: datetime) -> dict[str, list[DataTest]]:

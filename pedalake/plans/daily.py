@@ -10,6 +10,7 @@ from pedalake.files import SharedPath
 from pedalake.ingest.archives import PUBLISHED, Publication
 from pedalake.ingest.bronze import Bronze, load_era
 from pedalake.ingest.headers import publish_audit
+from pedalake.ingest.inventory import publish_unread_files
 from pedalake.ingest.month_files import LANDING_FOLDER, land_archives
 from pedalake.operators.joins import union_all
 from pedalake.plans.build import MODEL_TABLES, BuildReport, ModelOutcome, build_models
@@ -41,12 +42,12 @@ class DailyRefresh:
         self.strict_headers = strict_headers
         self.run_id = f"run-{run_time.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
         self.bronze = Bronze(warehouse)
-        self.landing = LandingFolder.at(warehouse.spark, warehouse.folder(LANDING_FOLDER))
+        self.landing = LandingFolder.at(warehouse.spark, warehouse.folder(LANDING_FOLDER), published.eras)
 
     def run(self, stop_after: str | None = None) -> BuildReport | None:
         """Do the unfinished steps in order. Returns the build's report, or None if told to stop before the end.
 
-        Damaged archives, wrong headers and failing tests go to the reports namespace and stop nothing.
+        Damaged archives, unread files, wrong headers and failing tests go to the reports namespace and stop nothing.
         """
         steps = {
             "land": self._land,
@@ -81,6 +82,7 @@ class DailyRefresh:
         load_era(self.landing, self.bronze, era, self.run_time, self.run_id)
 
     def _audit_headers(self) -> None:
+        publish_unread_files(self.landing, self.warehouse)
         publish_audit(self.landing, self.warehouse, self.strict_headers)
 
     def _transform(self) -> list[ModelOutcome]:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from pedalake.models.gold import MART_DATES, MART_INPUT_COLUMNS, MARTS
 from pedalake.models.silver import eligible
-from pedalake.operators.dates import clustered_by_time, dates_in, on_dates
-from pedalake.operators.joins import with_keys
+from pedalake.operators.dates import dates_in, month_of, months_seen, on_dates
 from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import NAMED_ROUTE, RawTrips
-from pedalake.session import concurrently, materialize
+from pedalake.session import concurrently, materialize, materialize_measured
 from pedalake.sinks.table import Table
 from pedalake.sinks.warehouse import Warehouse
 
@@ -48,44 +47,40 @@ class IncrementalMarts:
                 self._catch_up(names, version)
 
     def _build(self, name: str) -> None:
-        rows = MARTS[name](self.rides.silver())
-        laid_out = rows if name == ROUTE_MART else clustered_by_time(rows, MART_DATES[name])
-        self.mart(name).replace(laid_out, self.rides.mark())
+        by = None if name == ROUTE_MART else month_of(MART_DATES[name])
+        self.mart(name).replace(MARTS[name](self.rides.silver()), self.rides.mark(), by=by)
 
     def _catch_up(self, names: list[str], version: int) -> None:
         changes = eligible(self.rides.changes_since(version)).groupBy(*MART_INPUT_COLUMNS)
-        deltas = materialize(changes.agg(F.sum("weight").alias("weight")).where("weight != 0"))
+        deltas, seen = materialize_measured(
+            changes.agg(F.sum("weight").alias("weight")).where("weight != 0"),
+            months=months_seen("started_at", "ended_at"),
+        )
         dates = dates_in(deltas, "started_at", "ended_at")
+        trips = self.rides.silver_in(seen["months"]).where(on_dates("started_at", dates) | on_dates("ended_at", dates))
+        trips = materialize(trips.select(*MART_INPUT_COLUMNS))
 
         def update(name: str) -> None:
             if name == ROUTE_MART:
                 self._adjust_routes(deltas)
             else:
-                self._recompute_dates(name, dates)
+                self._recompute_dates(name, trips, seen["months"], dates)
 
         concurrently(self.warehouse.spark, update, names)
 
-    def _recompute_dates(self, name: str, dates: list[str]) -> None:
+    def _recompute_dates(self, name: str, trips: DataFrame, months: list[str], dates: list[str]) -> None:
         """Medians and name pairings can't be adjusted by a difference, so the affected dates are built afresh."""
-        affected = on_dates(MART_DATES[name], dates)
-        fresh = MARTS[name](self.rides.silver_on(dates)).where(affected)
-        self.mart(name).rewrite(
-            lambda stored: stored.where(affected),
-            lambda old: clustered_by_time(old.where(~affected).unionByName(fresh), MART_DATES[name]),
-            self.rides.mark(),
-        )
+        mart, affected = self.mart(name), on_dates(MART_DATES[name], dates)
+        revised = mart.read(months).where(~affected).unionByName(MARTS[name](trips).where(affected))
+        mart.swap(mart.locations(months), revised, self.rides.mark(), by=month_of(MART_DATES[name]))
 
     def _adjust_routes(self, deltas: DataFrame) -> None:
         """Routes span all history, so their sums are adjusted instead. Mean times count gives back whole seconds."""
         count, mean = F.col("trip_count"), "avg_trip_duration_seconds"
         added_seconds = (F.col("weight") * F.col("trip_duration_seconds")).alias("seconds")
         added = deltas.select(*NAMED_ROUTE, F.col("weight").alias("trip_count"), added_seconds)
-
-        def revise(old: DataFrame) -> DataFrame:
-            sums = old.select(*NAMED_ROUTE, count, F.rint(F.col(mean) * count).cast("bigint").alias("seconds"))
-            routes = sums.unionByName(added).groupBy(*NAMED_ROUTE)
-            new_mean = F.try_divide(F.sum("seconds"), F.sum(count)).alias(mean)
-            return routes.agg(F.sum(count).alias("trip_count"), new_mean).where(count > 0)
-
-        touched = deltas.select(*NAMED_ROUTE).distinct()
-        self.mart(ROUTE_MART).rewrite(lambda stored: with_keys(stored, touched), revise, self.rides.mark())
+        stored = self.mart(ROUTE_MART).read()
+        sums = stored.select(*NAMED_ROUTE, count, F.rint(F.col(mean) * count).cast("bigint").alias("seconds"))
+        new_mean = F.try_divide(F.sum("seconds"), F.sum(count)).alias(mean)
+        routes = sums.unionByName(added).groupBy(*NAMED_ROUTE).agg(F.sum(count).alias("trip_count"), new_mean)
+        self.mart(ROUTE_MART).replace(routes.where(count > 0), self.rides.mark())

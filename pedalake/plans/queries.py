@@ -1,17 +1,23 @@
 """Named queries for the multi-step jobs. Each runs its job in a new warehouse on a folder of input tables."""
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pedalake.ingest.bronze import Bronze, load_new_files
+from pedalake.ingest.bronze import Bronze, load_all_files, load_new_files
 from pedalake.models.conform import conform
+from pedalake.models.gold import MARTS
+from pedalake.models.publish import publish_mart, publish_silver
+from pedalake.models.silver import build_silver
 from pedalake.plans import backfill, build, changes
+from pedalake.plans.catalog_audit import published_objects
 from pedalake.plans.daily import DailyRefresh
 from pedalake.plans.loads import list_loads
 from pedalake.plans.mart_refresh import ROUTE_MART, IncrementalMarts
 from pedalake.plans.ride_store import RideStore
-from pedalake.session import report_frame
+from pedalake.session import concurrently, report_frame
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.datasets import AS_OF, landing_files, raw_trips, trip_archives
 from pedalake.sources.landing import PackedLanding
@@ -110,5 +116,23 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart(ROUTE_MART).read()
 
 
+def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish bronze and silver as described tables and the marts as views, then load the landing files.
+
+    Returns what a new session finds by name after each of the two stages. The views are published only once.
+    """
+    warehouse = Warehouse.scratch(spark, catalog_prefix=f"trial_{uuid.uuid4().hex[:12]}_")
+    bronze = Bronze(warehouse)
+    concurrently(spark, lambda of_era: bronze.append(*of_era), raw_trips(spark, data_dir).by_era())
+    publish_silver(build_silver(bronze.raw_trips()), warehouse)
+    for name in MARTS:
+        publish_mart(name, warehouse, as_view=True)
+    first = published_objects(warehouse).select(F.lit(1).alias("stage"), "*")
+
+    load_all_files(PackedLanding(landing_files(spark, data_dir)), bronze, AS_OF)
+    publish_silver(build_silver(bronze.raw_trips()), warehouse)
+    return first.unionByName(published_objects(warehouse).select(F.lit(2).alias("stage"), "*"))
+
+
 def _landing_and_bronze(spark: SparkSession, data_dir: str) -> tuple[PackedLanding, Bronze]:
     return PackedLanding(landing_files(spark, data_dir)), Bronze.adopt(Warehouse.scratch(spark), data_dir)

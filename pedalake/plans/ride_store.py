@@ -1,104 +1,145 @@
 """Silver kept up to date by merging, instead of being rebuilt from all history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.models.silver import DEFAULT_RULES, SilverRules, latest_copies, with_flags
-from pedalake.operators.dates import clustered_by_time, on_dates
-from pedalake.operators.joins import with_keys, without_keys
+from pedalake.models.silver import DEFAULT_RULES, SILVER_TABLE, SilverRules, latest_copies, with_flags
+from pedalake.operators.dates import SEVERAL_MONTHS, month_of_span
+from pedalake.operators.joins import union_all, with_keys, without_keys
 from pedalake.plans.loads import list_loads
-from pedalake.schemas import SILVER_COLUMNS, TRIP_COLUMNS, RawTrips
-from pedalake.session import materialize_measured
+from pedalake.schemas import TRIP_COLUMNS, RawTrips
+from pedalake.session import concurrently, materialize, materialize_measured
 from pedalake.sinks.table import Table
 from pedalake.sinks.warehouse import Warehouse
 
 _MARK = "rides as of version#"
+_START = "merged since version#"
 
 # What a key takes in a broadcast hash table, beyond its own text.
 _BYTES_PER_ENTRY = 100
 
 
 class RideStore:
-    """The winning copy so far of every ride.
+    """Merges copies of rides into a silver table that is partitioned by month, touching only the months concerned.
 
-    A ride whose winner is invalid is deleted from silver but stays as a tombstone, so that an older valid copy
-    can't bring it back. Merging is therefore independent of order and harmless to repeat.
+    Three kinds of state stand beside the table. A narrow index tells in which months a ride has ever been stored.
+    Tombstones keep invalid winners, so that an older valid copy can't bring a deleted ride back, which makes merging
+    independent of order. And each merge stores the rows that it took out and put in. Silver is published last, and
+    what a stopped merge leaves in the others does no harm when it is repeated.
     """
 
     broadcast_bytes = 128 << 20
 
-    def __init__(self, warehouse: Warehouse, name: str = "silver.rides", rules: SilverRules = DEFAULT_RULES):
-        self.table = warehouse.table(name)
+    def __init__(self, warehouse: Warehouse, name: str = SILVER_TABLE, rules: SilverRules = DEFAULT_RULES):
+        self.warehouse = warehouse
         self.rules = rules
+        self.table = warehouse.table(name)
+        self._state = f"state.{name.partition('.')[2]}"
+        self._index = warehouse.table(f"{self._state}_months")
+        self._tombstones = warehouse.table(f"{self._state}_tombstones")
 
     def silver(self) -> DataFrame:
         """The stored silver table."""
-        return _live(self.table.read())
-
-    def silver_on(self, dates: list[str]) -> DataFrame:
-        """The silver trips that start or end on one of the dates."""
-        return _live(self.table.read().where(on_dates("start_date", dates) | on_dates("end_date", dates)))
-
-    def merge(self, trips: DataFrame, *batches: str) -> None:
-        """Insert, update and delete by ride id in one atomic step, rewriting only the files that hold those rides.
-
-        If the ids are few enough to broadcast, the other rides in those files are copied without any shuffle.
-        """
-        if self.table.holds(*batches):
-            return
-        if not self.table.exists():
-            self.table.append(self._winners(trips), *batches)
-            return
-
-        size = F.sum(F.octet_length("ride_id") + _BYTES_PER_ENTRY)
-        rides, seen = materialize_measured(trips.select("ride_id").distinct(), size=size)
-        few = (seen["size"] or 0) <= self.broadcast_bytes
-        rides = F.broadcast(rides) if few else rides
+        return self.table.read()
 
-        def with_new_copies(old: DataFrame) -> DataFrame:
-            return self._winners(old.selectExpr(*TRIP_COLUMNS).unionByName(trips))
+    def silver_in(self, months: list[str]) -> DataFrame:
+        """At least the trips that start or end in one of the months."""
+        return self.table.read([*months, SEVERAL_MONTHS])
 
-        def revise(old: DataFrame) -> DataFrame:
-            if not few:
-                return with_new_copies(old)
-            return with_new_copies(with_keys(old, rides)).unionByName(without_keys(old, rides))
+    def needs_rebuild(self) -> bool:
+        """Whether a full build has replaced silver, which leaves no state to merge with."""
+        return self.table.exists() and not _numbered(self.table, _START)
 
-        self.table.rewrite(lambda stored: with_keys(stored, rides), revise, *batches)
+    def rebuild(self, raw: RawTrips) -> None:
+        """Start afresh from all of bronze."""
+        self._start(self.rules.conform(raw), *[load.name for load in list_loads(*raw)])
 
     def merge_loads(self, raw: RawTrips) -> None:
         """Merge each bronze load that the table doesn't hold yet, oldest first."""
+        if self.needs_rebuild():
+            self.rebuild(raw)
         for load in list_loads(*raw):
             if not self.table.holds(load.name):
                 self.merge(self.rules.conform(raw.where(load.holds_row())), load.name)
         if not self.table.exists():
-            self.merge(self.rules.conform(raw))
+            self.rebuild(raw)
 
-    def rebuild(self, raw: RawTrips) -> None:
-        """Start afresh from all of bronze. No merge can take back a copy that has been removed from there."""
-        held = [f"rebuild#{self.table.version()}", *[load.name for load in list_loads(*raw)]]
-        self.table.replace(self._winners(self.rules.conform(raw)), *held)
+    def merge(self, trips: DataFrame, *batches: str) -> None:
+        """Insert, update and delete by ride id in one atomic step, rewriting only months in which a winner changed."""
+        if self.needs_rebuild():
+            raise RuntimeError("A full build has replaced silver; rebuild the store before merging.")
+        if not self.table.exists():
+            self._start(trips, *batches)
+        elif not self.table.holds(*batches):
+            self._merge(trips, batches)
 
     def mark(self) -> str:
         """The batch name by which a table derived from silver records that it is up to date as of now."""
         return f"{_MARK}{self.table.version()}"
 
     def version_in(self, derived: Table) -> int:
-        """The version of silver at a derived table's latest ``mark``; 0 if it has none."""
-        return max((int(name.removeprefix(_MARK)) for name in derived.batches() if name.startswith(_MARK)), default=0)
+        """The version of silver at a derived table's latest ``mark``; 0 if it has none since the last fresh start."""
+        version = _numbered(derived, _MARK)
+        return version if version >= _numbered(self.table, _START) > 0 else 0
 
     def changes_since(self, version: int) -> DataFrame:
-        """The silver rows that have gone (weight -1) and come (weight 1). Rows that were just copied cancel out."""
-        gone, come = map(_live, self.table.changes_since(version))
-        return come.withColumn("weight", F.lit(1)).unionByName(gone.withColumn("weight", F.lit(-1)))
+        """The silver rows that merges have taken out (weight -1) and put in (weight 1). Since 0, that is all rows."""
+        if not version:
+            return self.silver().withColumn("weight", F.lit(1))
+        later = [self._changes(number).read() for number in range(version + 1, self.table.version() + 1)]
+        return union_all([self.table.read([]).withColumn("weight", F.lit(1)), *later])
+
+    def _start(self, trips: DataFrame, *batches: str) -> None:
+        winners = materialize(latest_copies(trips))
+        self._side_by_side(
+            lambda: self._index.replace(_index_rows(winners)),
+            lambda: self._tombstones.swap(self._tombstones.locations(), winners.where(~self.rules.accepts()), by=_month()),
+        )
+        silver = with_flags(winners.where(self.rules.accepts()))
+        self.table.replace(silver, f"{_START}{self.table.version() + 1}", *batches, by=_month())
+
+    def _merge(self, trips: DataFrame, batches: tuple[str, ...]) -> None:
+        size = F.sum(F.octet_length("ride_id") + _BYTES_PER_ENTRY)
+        arrivals, seen = materialize_measured(latest_copies(trips), size=size)
+        few = (seen["size"] or 0) <= self.broadcast_bytes
+
+        def rides_of(rows: DataFrame) -> DataFrame:
+            return F.broadcast(rows.select("ride_id")) if few else rows.select("ride_id")
+
+        homes = with_keys(self._index.read(), rides_of(arrivals)).agg(F.collect_set("month")).first()[0]
+        stored = union_all(table.read(homes).select(*TRIP_COLUMNS) for table in (self.table, self._tombstones))
+        rivals = materialize(with_keys(stored, rides_of(arrivals)))
+        winners = latest_copies(rivals.unionByName(arrivals))
+        weighted = winners.withColumn("weight", F.lit(1)).unionByName(rivals.withColumn("weight", F.lit(-1)))
+        is_valid, is_new = self.rules.accepts(), F.col("weight") > 0
+        changes, seen = materialize_measured(
+            weighted.groupBy(*TRIP_COLUMNS).agg(F.sum("weight").cast("int").alias("weight")).where("weight != 0"),
+            months=F.collect_set(F.when(is_valid, _month())),
+        )
+
+        self._index.append(_index_rows(changes.where(is_new)))
+        self._side_by_side(
+            lambda: self._tombstones.append(changes.where(is_new & ~is_valid).drop("weight"), by=_month()),
+            lambda: self._changes(self.table.version() + 1).replace(with_flags(changes.where(is_valid))),
+        )
+        untouched = without_keys(self.table.read(seen["months"]), rides_of(changes.where(is_valid & ~is_new)))
+        revised = untouched.unionByName(with_flags(changes.where(is_valid & is_new).drop("weight")))
+        self.table.swap(self.table.locations(seen["months"]), revised, *batches, by=_month())
+
+    def _changes(self, version: int) -> Table:
+        return self.warehouse.table(f"{self._state}_changes/{version:08}")
+
+    def _side_by_side(self, *writes) -> None:
+        concurrently(self.warehouse.spark, lambda write: write(), writes)
+
+
+def _month() -> Column:
+    return month_of_span("started_at", "ended_at")
+
 
-    def _winners(self, trips: DataFrame) -> DataFrame:
-        bookkeeping = {
-            "is_deleted": ~self.rules.accepts(),
-            "start_date": F.to_date("started_at"),
-            "end_date": F.to_date("ended_at"),
-        }
-        return with_flags(clustered_by_time(latest_copies(trips), "started_at", "ride_id")).withColumns(bookkeeping)
+def _index_rows(trips: DataFrame) -> DataFrame:
+    return trips.select("ride_id", _month().alias("month"))
 
 
-def _live(rides: DataFrame) -> DataFrame:
-    return rides.where("NOT is_deleted").selectExpr(*SILVER_COLUMNS)
+def _numbered(table: Table, prefix: str) -> int:
+    return max((int(name.removeprefix(prefix)) for name in table.batches() if name.startswith(prefix)), default=0)

@@ -1,13 +1,16 @@
 """Session settings, shared scratch space and small helpers for running jobs."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,6 +28,12 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Unless this is set, Spark starts one task for every file or folder that a reader is given, just to look it up.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_scratch_roots: dict[tuple[str, str], str] = {}
+_scratch_lock = threading.Lock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -40,8 +49,13 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def limit_listing_tasks(spark: SparkSession) -> None:
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new location under the shared folder named in ``spark.checkpoint.dir``.
+    """A new location under the shared folder named in ``spark.checkpoint.dir``, which lasts until the application ends.
 
     Only a session that runs on one machine may fall back to a temporary folder.
     """
@@ -52,7 +66,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="pedalake-"))
         shared = context.getCheckpointDir()
-    return SharedPath(spark, f"{shared}/pedalake/{purpose}-{uuid.uuid4().hex}").qualified()
+    with _scratch_lock:
+        if (key := (context.applicationId, shared)) not in _scratch_roots:
+            _scratch_roots[key] = _new_scratch_root(spark, shared)
+    return f"{_scratch_roots[key]}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _new_scratch_root(spark: SparkSession, shared: str) -> str:
+    """A folder of this application's own. A cluster must show that it sees one on a machine's file system."""
+    root = SharedPath(spark, f"{shared}/pedalake-{uuid.uuid4().hex}")
+    root.make_folder_until_exit()
+    if root.qualified().startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        require_shared(spark, root.qualified())
+    return root.qualified()
+
+
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Fail unless executors can read what this process writes to ``folder``, as on a network mount."""
+    probe = f"{folder}/probe-{uuid.uuid4().hex}"
+    SharedPath(spark, probe).create_text("shared")
+    readers = [literal_path(probe)] * min(spark.sparkContext.defaultParallelism, 32)
+    try:
+        spark.read.text(readers).collect()
+    except (PySparkException, Py4JJavaError) as error:
+        raise RuntimeError(f"Executors can't read {folder}. Set {CHECKPOINT_SETTING} to shared storage.") from error
 
 
 def materialize(rows: DataFrame) -> DataFrame:

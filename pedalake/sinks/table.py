@@ -1,47 +1,46 @@
 """A Parquet table whose changes appear all at once and at most once.
 
-Spark's own overwrite and append modes show readers half a write and repeat it after a restart. Here every write
-goes to a new folder, and a small numbered JSON file then names the table's current files and the batches that
-they contain. Nothing is modified or removed, so earlier readers keep working. A table has one writer at a time.
+Spark's own overwrite and append modes show readers half a write and repeat it after a restart. Here every write is
+an ordinary Parquet write to a new folder, and a small numbered JSON file then names the table's current folders and
+the batches that they contain. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pedalake.files import SharedPath, input_locations, literal_path, location_of
-from pedalake.sources.streams import parquet_stream
+from pedalake.files import SharedPath, literal_path
 
-Transform = Callable[[DataFrame], DataFrame]
+POINTER_FOLDER = "versions"
+
+_PARTITION = "part"
 
 
 @dataclass(frozen=True)
-class _Version:
+class _Pointer:
     number: int = 0
     schema: dict = field(default_factory=StructType().jsonValue)
     paths: list[str] = field(default_factory=list)
     batches: list[str] = field(default_factory=list)
-
-    def keeping(self, paths: list[str]) -> "_Version":
-        return _Version(self.number, self.schema, paths, self.batches)
+    added: list[str] = field(default_factory=list)
 
 
 class Table:
     """A stored table. Writes may name the ``batches`` they carry, and do nothing if the table has them already.
 
     Of names such as ``stream#7`` and ``stream#8`` only the last is kept, since a stream repeats only its last batch.
+    A write ``by`` some expression is partitioned by its values, which must be few, non-null and plain words.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, on_publish: Callable[["Table"], None] | None = None):
         self.spark = spark
         self.location = location
-        self._data = f"{location}/data"
-        self._latest_seen = _Version()
+        self._on_publish = on_publish
+        self._latest_seen = _Pointer()
 
     def version(self) -> int:
         """The number of writes so far."""
@@ -50,13 +49,14 @@ class Table:
     def exists(self) -> bool:
         return self.version() > 0
 
-    def columns(self) -> list[str]:
+    def schema(self) -> StructType:
         """The table's columns; none before the first write."""
-        return StructType.fromJson(self._current().schema).names
+        return StructType.fromJson(self._current().schema)
 
-    def locations(self) -> list[str]:
-        """The folders and files that hold the table now, for any tool that reads Parquet."""
-        return self._current().paths
+    def locations(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the table now, or some of its partitions, for any tool that reads Parquet."""
+        paths = self._current().paths
+        return [path for path in paths if partitions is None or path.rpartition(f"/{_PARTITION}=")[2] in partitions]
 
     def batches(self) -> set[str]:
         """The names of the batches that the table holds."""
@@ -66,113 +66,81 @@ class Table:
         """Whether a write that names these batches would do nothing."""
         return bool(batches) and self.batches().issuperset(batches)
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, unaffected by later writes. Columns that older files lack are null."""
-        version = self._current()
-        if not version.number:
-            raise FileNotFoundError(f"No table has been written to {self.location}")
-        return self._scan(version, version.paths)
+        return self.read_folders(self.locations(partitions))
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the latest write brought."""
-        version = self._current()
-        return self._scan(version, version.paths[-1:])
-
-    def read_stream(self) -> DataFrame:
-        """Every row written to the table, at least once: rewritten files and repeated writes deliver theirs again."""
-        return parquet_stream(self.spark, self._data, self.read().schema)
+        return self.read_folders(self._current().added)
 
-    def changes_since(self, number: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files dropped and of those added since a version. Rows that were just copied are in both."""
-        version = self._current()
-        before, after = self._files(self._load(number)), self._files(version)
-        return self._scan(version, before - after), self._scan(version, after - before)
-
-    def obsolete_files(self) -> list[str]:
-        """The data files of earlier versions and failed writes, which no job needs once all have finished."""
-        written = self.spark.read.schema(self.read().schema).parquet(literal_path(self._data), recursiveFileLookup=True)
-        return sorted(set(input_locations(written)) - self._files(self._current()))
+    def read_folders(self, locations: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's ``locations``."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been written to {self.location}")
+        if paths := sorted(map(literal_path, locations)):
+            return self.spark.read.schema(self.schema()).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.createDataFrame([], self.schema()).limit(0)
 
     def adopt(self, location: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor ever changed."""
         if self.exists():
             raise FileExistsError(f"{self.location} already holds a table")
-        rows = self.spark.read.parquet(literal_path(location), recursiveFileLookup=True)
-        self._publish(_Version(1, rows.schema.jsonValue(), input_locations(rows)))
+        schema = self.spark.read.parquet(literal_path(location), recursiveFileLookup=True).schema
+        paths = [SharedPath(self.spark, location).qualified()]
+        self._publish(_Pointer(1, schema.jsonValue(), paths, added=paths))
 
-    def replace(self, rows: DataFrame, *batches: str) -> DataFrame:
+    def replace(self, rows: DataFrame, *batches: str, by: Column | None = None) -> DataFrame:
         """Make ``rows`` the whole table and ``batches`` all that it holds; return the rows as stored."""
         if not self.holds(*batches):
-            self._extend(_Version(self.version()), rows, batches)
+            self._write(_Pointer(self.version()), (), rows, batches, by)
         return self.read()
 
-    def reorganize(self, rows: DataFrame) -> None:
-        """Replace the rows by others that stand for the same batches, which thus still can't be written again."""
-        self._extend(self._current().keeping([]), rows, ())
-
-    def append(self, rows: DataFrame, *batches: str) -> None:
+    def append(self, rows: DataFrame, *batches: str, by: Column | None = None) -> None:
         """Add rows, creating the table if need be. New columns widen it without touching earlier files."""
-        if not self.holds(*batches):
-            self._extend(self._current(), rows, batches)
+        self.swap((), rows, *batches, by=by)
 
-    def merge(self, rows: DataFrame, affected: Transform, combine: Transform, *batches: str) -> None:
-        """Upsert by ``rewrite``, creating the table if need be. ``combine`` gets new and stored rows together."""
-        if self.exists():
-            self.rewrite(affected, lambda old: combine(old.select(*rows.columns).unionByName(rows)), *batches)
+    def swap(self, locations: Collection[str], rows: DataFrame, *batches: str, by: Column | None = None) -> None:
+        """Let ``rows`` take the place of some of the table's ``locations``. It still holds its earlier batches."""
+        if not self.holds(*batches):
+            self._write(self._current(), locations, rows, batches, by)
+
+    def _write(
+        self, base: _Pointer, dropped: Collection[str], rows: DataFrame, batches: Iterable[str], by: Column | None
+    ) -> None:
+        folder = f"{self.location}/data/{base.number + 1:08}-{uuid.uuid4().hex[:12]}"
+        if by is None:
+            rows.write.parquet(folder)
+            added = [folder]
         else:
-            self.append(combine(rows), *batches)
-
-    def rewrite(self, affected: Transform, revise: Transform, *batches: str) -> None:
-        """Change some rows by rewriting only the files that hold them.
-
-        ``affected`` filters the stored rows down to those that may change. ``revise`` gets every row of the
-        files concerned and returns what takes their place, new rows included.
-        """
-        if self.holds(*batches):
-            return
-        version = self._current()
-        stored = self._scan(version, version.paths)
-        hits = affected(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-        touched = {location_of(uri) for (uri,) in hits.collect()}
-        kept = [path for path in input_locations(stored) if path not in touched]
-        self._extend(version.keeping(kept), revise(self._scan(version, touched)), batches)
-
-    def _extend(self, base: _Version, rows: DataFrame, batches: tuple[str, ...]) -> None:
-        """Write ``rows`` and publish them, together with what ``base`` holds, as the version after it."""
-        folder = f"{self._data}/{base.number + 1:08}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+            # Rebalancing gives a small partition one file, and splits a large one between tasks.
+            rows.withColumn(_PARTITION, by).hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder)
+            children = SharedPath(self.spark, folder).child_names()
+            added = sorted(f"{folder}/{name}" for name in children if name.startswith(f"{_PARTITION}="))
+
         known = StructType.fromJson(base.schema)
         schema = StructType(known.fields + [column for column in rows.schema if column.name not in known.names])
+        kept = [path for path in base.paths if path not in dropped]
         names = list({name.partition("#")[0]: name for name in [*base.batches, *batches]}.values())
-        self._publish(_Version(base.number + 1, schema.jsonValue(), [*base.paths, folder], names))
+        self._publish(_Pointer(base.number + 1, schema.jsonValue(), kept + added, names, added))
 
-    def _scan(self, version: _Version, paths: Iterable[str]) -> DataFrame:
-        schema, paths = StructType.fromJson(version.schema), sorted(map(literal_path, paths))
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _publish(self, pointer: _Pointer) -> None:
+        self._file_of(pointer.number).create_text(json.dumps(asdict(pointer)))
+        self._latest_seen = pointer
+        if self._on_publish:
+            self._on_publish(self)
 
-    def _files(self, version: _Version) -> set[str]:
-        return set(input_locations(self._scan(version, version.paths)))
-
-    def _publish(self, version: _Version) -> None:
-        self._pointer(version.number).create_text(json.dumps(asdict(version)))
-        self._latest_seen = version
-
-    def _current(self) -> _Version:
-        """Versions are numbered without gaps, so a few probes find the latest, however many a stream has left."""
+    def _current(self) -> _Pointer:
+        """Pointers are numbered without gaps, so a few probes find the latest, however many a stream has left."""
         number, stride = self._latest_seen.number, 1
         while stride:
-            if self._pointer(number + stride).exists():
+            if self._file_of(number + stride).exists():
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
         if number != self._latest_seen.number:
-            self._latest_seen = self._load(number)
+            self._latest_seen = _Pointer(**json.loads(self._file_of(number).read_text()))
         return self._latest_seen
 
-    def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._pointer(number).read_text())) if number else _Version()
-
-    def _pointer(self, number: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.location}/versions/{number:08}.json")
+    def _file_of(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.location}/{POINTER_FOLDER}/{number:08}.json")

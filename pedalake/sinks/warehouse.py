@@ -3,40 +3,47 @@
 import json
 import logging
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalake.files import SharedPath
-from pedalake.session import concurrently, scratch_folder, use_utc
+from pedalake.session import concurrently, limit_listing_tasks, scratch_folder, use_utc
+from pedalake.sinks.metastore import Metastore
 from pedalake.sinks.table import Table
 
 NAMESPACES = ("bronze", "silver", "gold", "quarantine", "recovered", "routed", "reports")
-INTERNAL_NAMESPACES = ("models", "state")
 
 log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """Tables live at ``<root>/<namespace>/<name>``; both come into being with the first write."""
+    """Tables live at ``<root>/<namespace>/<name>``; both come into being with the first write.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Whenever a table for readers is written, it is also registered in the catalog under its name, with
+    ``catalog_prefix`` before it. With None as the prefix, nothing is registered.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = ""):
         self.spark = use_utc(spark)
         self.root = SharedPath(spark, root).qualified()
+        self.metastore = None if catalog_prefix is None else Metastore(spark, catalog_prefix, self.folder("catalog"))
+        limit_listing_tasks(spark)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, catalog_prefix: str | None = None) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), catalog_prefix)
 
     def table(self, name: str) -> Table:
         """The table with a name such as ``gold.gold_popular_routes``."""
         namespace, table_name = name.split(".", 1)
-        return Table(self.spark, f"{self.root}/{namespace}/{table_name}")
+        register = partial(self.metastore.register_table, name) if self.metastore and namespace in NAMESPACES else None
+        return Table(self.spark, f"{self.root}/{namespace}/{table_name}", register)
 
-    def table_names(self, internal: bool = False) -> list[str]:
-        """The tables written for readers and, if ``internal``, also those that jobs keep for themselves."""
-        namespaces = NAMESPACES + INTERNAL_NAMESPACES if internal else NAMESPACES
-        folders = {namespace: SharedPath(self.spark, self.folder(namespace)) for namespace in namespaces}
+    def table_names(self) -> list[str]:
+        """The tables written for readers, without those that jobs keep for themselves."""
+        folders = {namespace: SharedPath(self.spark, self.folder(namespace)) for namespace in NAMESPACES}
         names = [f"{namespace}.{child}" for namespace, folder in folders.items() for child in folder.child_names()]
         return sorted(name for name in names if self.table(name).exists())
 
@@ -59,7 +66,8 @@ class Warehouse:
 
     def isolated(self, name: str) -> "Warehouse":
         """A warehouse with namespaces of its own, for builds that must not touch this one's tables."""
-        return Warehouse(self.spark, self.folder(f"targets/{name}"))
+        prefix = self.metastore and f"{self.metastore.prefix}{name}_"
+        return Warehouse(self.spark, self.folder(f"targets/{name}"), prefix)
 
 
 def _now() -> str:

@@ -15,48 +15,66 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from pedalake.files import SharedPath, file_listing, literal_path, location_rows, publish_file, task_filesystem
-from pedalake.functions.csv_text import is_blank
+from pedalake.files import SharedPath, literal_path, publish_file, task_filesystem
+from pedalake.functions.csv_text import is_blank, leading_fields, without_final_return
 from pedalake.operators.joins import join_lookup
 from pedalake.operators.sequences import running_totals
-from pedalake.schemas import ERAS, Era, string_schema
-from pedalake.sources.streams import EVERY_FILE_ONCE
+from pedalake.schemas import ERAS, Era
+from pedalake.session import materialize_measured, task_count
+from pedalake.sources.listing import list_files
+from pedalake.sources.streams import EVERY_FILE_ONCE, MAX_BATCH_BYTES
 
 NAME_SUFFIX = "-tripdata"
 LAYOUT = rf"^(\d{{4}}){NAME_SUFFIX}/([^/]+)/[^/]+\.csv\z"
 
 # Short lines are padded with nulls and long ones cut; a quote inside quotes is doubled.
 _CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
+# Spark's CSV parser gives up on a line with more fields than this.
+_MAX_FIELDS = 20_000
+# Makes the CSV source a reader of whole lines that end in LF, which skips each file's header without a shuffle.
 # Every file gets a buffer of its own, and the default one is far larger than many files are.
-_CSV_FILE_OPTIONS = _CSV_OPTIONS | {"header": "true", "inputBufferSize": "65536"}
-
+_LINE_OPTIONS = {
+    "header": "true",
+    "lineSep": "\n",
+    "sep": "\x1f(a separator that no line holds)\x1f",
+    "quote": "",
+    "inputBufferSize": "65536",
+}
+
+# The names that Spark's file sources pass over.
+_HIDDEN = r"(?:^|/)(?:\.|_[^/=]*+(?:/|\z))"
 _SCHEME_AND_HOST = r"^[^/]*+(?://[^/]*+)?+"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def era_of(file_path: Column | str) -> Column:
-    """The era of a landing file; null for a path outside the layout or the known years."""
-    return era_of_year(F.regexp_extract(file_path, LAYOUT, 1))
+def era_of(file_path: Column | str, eras: tuple[Era, ...] = ERAS) -> Column:
+    """The era of a landing file; null for a path outside the layout or the eras' years."""
+    return era_of_year(F.regexp_extract(file_path, LAYOUT, 1), eras)
 
 
-def era_of_year(digits: Column) -> Column:
+def era_of_year(digits: Column, eras: tuple[Era, ...] = ERAS) -> Column:
     """The name of the era that a year, given as text, belongs to; null if there is none."""
     year = digits.try_cast("int")
-    return F.coalesce(*[F.when(year.between(era.years[0], era.years[-1]), era.name) for era in ERAS])
+    return F.coalesce(*[F.when(year.between(era.years[0], era.years[-1]), era.name) for era in eras])
 
 
-def month_file_path(month_key: str, part: int = 1) -> str:
-    """Where a month's combined file lies in the landing folder, or one that continues it."""
+def month_file_path(month_key: str) -> str:
+    """Where a month's combined file lies in the landing folder."""
     name = f"{month_key}{NAME_SUFFIX}"
-    return f"{month_key[:4]}{NAME_SUFFIX}/{name}/{name}{'' if part == 1 else f'_part{part}'}.csv"
+    return f"{month_key[:4]}{NAME_SUFFIX}/{name}/{name}.csv"
 
 
 class Landing(ABC):
-    """The landing files that belong to an era. A data line is any non-blank line after a file's first."""
+    """The landing files that belong to one of the ``eras``.
+
+    A line ends in LF or CRLF, and a data line is any non-blank line after a file's first.
+    """
+
+    eras: tuple[Era, ...]
 
     @abstractmethod
     def listing(self) -> DataFrame:
-        """One row per file, even if it belongs to no era: file_path, size_bytes and landed_at."""
+        """One row per file of any name and depth: file_path, size_bytes, landed_at, and is_hidden from readers."""
 
     @abstractmethod
     def files(self) -> DataFrame:
@@ -76,8 +94,10 @@ class Landing(ABC):
 
 
 def parse_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Turn rows of ``Landing.lines`` into records, exactly as Spark's CSV reader would."""
-    record = F.from_csv("line_text", ", ".join(f"`{column}` string" for column in columns), _CSV_OPTIONS)
+    """Turn rows of file_path and line_text into records. Both kinds of landing zone parse through this alone."""
+    line = F.col("line_text")
+    parsable = F.when(F.octet_length(line) > _MAX_FIELDS, leading_fields(line, len(columns))).otherwise(line)
+    record = F.from_csv(parsable, ", ".join(f"`{column}` string" for column in columns), _CSV_OPTIONS)
     return lines.select(record.alias("record"), "file_path").select("record.*", F.col("file_path").alias("source_file"))
 
 
@@ -86,9 +106,12 @@ class PackedLanding(Landing):
     """Landing files held as rows with file_path and file_text."""
 
     packed: DataFrame
+    eras: tuple[Era, ...] = ERAS
 
     def listing(self) -> DataFrame:
-        return self.packed.select("file_path", F.octet_length("file_text").alias("size_bytes"), "landed_at")
+        return self.packed.selectExpr(
+            "file_path", "bigint(octet_length(file_text)) AS size_bytes", "landed_at", "false AS is_hidden"
+        )
 
     def files(self) -> DataFrame:
         return self._era_files().drop("file_text")
@@ -97,20 +120,20 @@ class PackedLanding(Landing):
         text = F.ltrim("file_text", F.lit(_BYTE_ORDER_MARK))
         blank_lines_on_top = F.regexp_count(F.regexp_extract(text, r"^[\x00-\x20]*", 0), F.lit("\n"))
         files = self._era_files().withColumn("header_index", blank_lines_on_top)
-        lines = files.select("*", F.posexplode(F.split(text, "\r?\n")).alias("index", "line_text"))
+        lines = files.select("*", F.posexplode(F.split(text, "\n")).alias("index", "line_text"))
         data = lines.where((F.col("index") > F.col("header_index")) & ~is_blank(F.col("line_text")))
         line_no = (F.col("index").cast("bigint") + 1).alias("line_no")
-        return data.select("file_path", "schema_era", "header_line", line_no, "line_text")
+        return data.select("file_path", "schema_era", "header_line", line_no, _line_text())
 
     def records(self, era: Era, extra_columns: tuple[str, ...] = ()) -> DataFrame:
         return parse_lines(self.lines().where(F.col("schema_era") == era.name), [*era.columns, *extra_columns])
 
     def only(self, files: DataFrame) -> "PackedLanding":
-        return PackedLanding(self.packed.join(files.select("file_path"), "file_path", "left_semi"))
+        return replace(self, packed=self.packed.join(files.select("file_path"), "file_path", "left_semi"))
 
     def restore(self, root: str) -> "LandingFolder":
         """Write the files out under ``root``, each by the task that holds it."""
-        folder = LandingFolder.at(self.packed.sparkSession, root, escaped_names=True)
+        folder = LandingFolder.at(self.packed.sparkSession, root, self.eras, escaped_names=True)
         location = folder.root
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +151,7 @@ class PackedLanding(Landing):
         first_line = F.regexp_replace(F.substring_index("file_text", "\n", 1), rf"^{_BYTE_ORDER_MARK}|\r\z", "")
         return self.packed.select(
             "file_path",
-            era_of("file_path").alias("schema_era"),
+            era_of("file_path", self.eras).alias("schema_era"),
             F.when(F.col("file_text") != "", first_line).alias("header_line"),
             "file_text",
         ).where(F.col("schema_era").isNotNull())
@@ -140,34 +163,41 @@ class LandingFolder(Landing):
 
     spark: SparkSession
     root: str
+    eras: tuple[Era, ...] = ERAS
     escaped_names: bool = False
-    chosen: tuple[tuple[str, str], ...] | None = None
+    chosen: DataFrame | None = None
+    chosen_folders: tuple[str, ...] = ()
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, escaped_names: bool = False) -> "LandingFolder":
+    def at(
+        cls, spark: SparkSession, root: str, eras: tuple[Era, ...] = ERAS, escaped_names: bool = False
+    ) -> "LandingFolder":
         """The folder at ``root``, created if missing. ``escaped_names`` is for folders that ``restore`` wrote."""
         folder = SharedPath(spark, root)
         folder.make_folder()
-        return cls(spark, folder.qualified(), escaped_names)
+        return cls(spark, folder.qualified(), eras, escaped_names)
 
     def file_count(self) -> int:
         """The number of CSV files in the folder, whether or not they belong to an era."""
-        return len(self._all_files().inputFiles())
+        return self.listing().where("endswith(file_path, '.csv') AND NOT is_hidden").count()
 
     def listing(self) -> DataFrame:
-        return self._in_layout(file_listing(self._all_files())).withColumnRenamed("modified_at", "landed_at")
+        path = F.col("file_path")
+        files = list_files(self.spark, self.root).withColumnRenamed("modified_at", "landed_at")
+        return self._if_chosen(files.withColumns({"is_hidden": path.rlike(_HIDDEN), "file_path": self._unescaped(path)}))
 
     def files(self) -> DataFrame:
         """Tasks read just the head of each file, where a text scan would read all of it."""
         first_line = F.pandas_udf(_first_lines, "string")
-        return self._era_paths().select("file_path", "schema_era", first_line("location").alias("header_line"))
+        paths = self._era_paths().repartition(task_count(self.spark), "location")
+        return paths.select("file_path", "schema_era", first_line("location").alias("header_line"))
 
     def lines(self) -> DataFrame:
-        scanned = self._load(self.spark.read.format("text").schema("line_text string"), self._starts(*ERAS))
+        reader = self.spark.read.format("text").option("lineSep", "\n")
         place = {"split_start": F.col("_metadata.file_block_start"), "scan_order": F.monotonically_increasing_id()}
         filled = ~is_blank(F.col("line_text"))
         numbered = running_totals(
-            self._with_path(scanned, "file_path").withColumns(place),
+            self._with_path(self._load(reader, self._starts(*self.eras))).withColumns(place),
             ["file_path"],
             F.col("split_start"),
             ["scan_order"],
@@ -175,54 +205,57 @@ class LandingFolder(Landing):
             filled_lines=filled.cast("int"),
         )
         data = join_lookup(numbered.where(filled & (F.col("filled_lines") > 1)), self.files(), ["file_path"])
-        return data.select("file_path", "schema_era", "header_line", "line_no", "line_text")
+        return data.select("file_path", "schema_era", "header_line", "line_no", _line_text())
 
     def records(self, era: Era, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-        reader = self.spark.read.format("csv").schema(string_schema([*era.columns, *extra_columns]))
-        return self._with_path(self._load(reader.options(**_CSV_FILE_OPTIONS), self._starts(era)), "source_file")
+        scanned = self._load(self.spark.read.format("csv").options(**_LINE_OPTIONS), self._starts(era))
+        return parse_lines(self._if_chosen(self._data_lines(scanned)), [*era.columns, *extra_columns])
 
-    def record_stream(self, era: Era, files_per_batch: int = 10_000) -> DataFrame:
+    def record_stream(self, era: Era, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """``records`` as a stream of the files that arrive."""
-        pattern = f"{literal_path(self.root)}/{{{','.join(_year_folders(era))}}}"
-        reader = self.spark.readStream.schema(string_schema(era.columns))
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, **_CSV_FILE_OPTIONS, **EVERY_FILE_ONCE)
-        return self._with_path(reader.csv(pattern, pathGlobFilter="*.csv"), "source_file")
+        pattern = f"{literal_path(self.root)}/{{{','.join(self._year_folders(era))}}}"
+        reader = self.spark.readStream.schema("line_text string")
+        reader = reader.options(maxBytesPerTrigger=batch_bytes, **_LINE_OPTIONS, **EVERY_FILE_ONCE)
+        return parse_lines(self._data_lines(reader.csv(pattern, pathGlobFilter="*.csv")), era.columns)
 
     def only(self, files: DataFrame) -> "LandingFolder":
-        """Name the files to the reader, so that the others aren't scanned at all."""
+        """Only the month folders of these files are scanned at all, and a join drops the other files in them."""
         wanted = self._era_paths().join(files.select("file_path"), "file_path", "left_semi")
-        return replace(self, chosen=tuple(wanted.select("schema_era", "location").collect()))
+        chosen, seen = materialize_measured(wanted, folders=F.collect_set(F.regexp_extract("location", "(?s)^(.*)/", 1)))
+        return replace(self, chosen=chosen.select("file_path"), chosen_folders=tuple(seen["folders"]))
+
+    def _if_chosen(self, rows: DataFrame) -> DataFrame:
+        return rows if self.chosen is None else rows.join(self.chosen, "file_path", "left_semi")
+
+    def _year_folders(self, era: Era) -> list[str]:
+        return [f"{year}{NAME_SUFFIX}" for own in self.eras if own.name == era.name for year in own.years]
 
     def _starts(self, *eras: Era) -> list[str]:
-        """Where to look for the eras' files: in their year folders, unless single files have been chosen."""
-        if self.chosen is not None:
-            return [location for era in eras for name, location in self.chosen if name == era.name]
+        """Where to look for the eras' files: in their year folders, or in the chosen folders within those."""
         present = SharedPath(self.spark, self.root).child_names()
-        return [f"{self.root}/{folder}" for era in eras for folder in _year_folders(era) if folder in present]
+        years = [f"{self.root}/{folder}" for era in eras for folder in self._year_folders(era) if folder in present]
+        if self.chosen is None:
+            return years
+        return [folder for folder in self.chosen_folders if folder.rpartition("/")[0] in years]
 
     def _load(self, reader: DataFrameReader, starts: list[str]) -> DataFrame:
         if not starts:
             return self._load(reader, [self.root]).limit(0)
-        return reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(list(map(literal_path, starts)))
-
-    def _all_files(self) -> DataFrame:
-        starts = [self.root] if self.chosen is None else self._starts(*ERAS)
-        return self._load(self.spark.read.format("binaryFile"), starts)
-
-    def _in_layout(self, files: DataFrame) -> DataFrame:
-        """Skip the listed files at other depths, and add the file_path of the rest."""
-        relative = self._unescaped(F.substring_index("location", "/", -3))
-        return files.where(self._is_two_folders_down("location")).withColumn("file_path", relative)
+        reader = reader.schema("line_text string").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+        return reader.load(list(map(literal_path, starts)))
 
     def _era_paths(self) -> DataFrame:
-        files = self._in_layout(location_rows(self._all_files()))
-        return files.withColumn("schema_era", era_of("file_path")).where("schema_era IS NOT NULL")
+        files = self.listing().withColumn("schema_era", era_of("file_path", self.eras))
+        return files.where("schema_era IS NOT NULL AND NOT is_hidden")
+
+    def _data_lines(self, scanned: DataFrame) -> DataFrame:
+        return self._with_path(scanned).select("file_path", _line_text())
 
-    def _with_path(self, scanned: DataFrame, column: str) -> DataFrame:
-        """Skip the files at other depths, and add each row's file path relative to the root."""
+    def _with_path(self, scanned: DataFrame) -> DataFrame:
+        """Skip the files at other depths, and add each row's file_path."""
         uri = "_metadata.file_path"
         relative = self._unescaped(_decoded(F.substring_index(uri, "/", -3)))
-        return scanned.where(self._is_two_folders_down(uri)).withColumn(column, relative)
+        return scanned.where(self._is_two_folders_down(uri)).withColumn("file_path", relative)
 
     def _is_two_folders_down(self, location: str) -> Column:
         depth = re.sub(_SCHEME_AND_HOST, "", self.root).rstrip("/").count("/") + 3
@@ -232,8 +265,8 @@ class LandingFolder(Landing):
         return _decoded(file_path) if self.escaped_names else file_path
 
 
-def _year_folders(era: Era) -> list[str]:
-    return [f"{year}{NAME_SUFFIX}" for year in era.years]
+def _line_text() -> Column:
+    return without_final_return(F.col("line_text")).alias("line_text")
 
 
 def _escape(file_path: str) -> str:

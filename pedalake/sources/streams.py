@@ -2,38 +2,55 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pedalake.files import literal_path
-from pedalake.session import scratch_folder
+from pedalake.files import SharedPath, literal_path
+from pedalake.session import scratch_folder, task_count
 
 # Options for file streams. Without the first, Spark ignores a late file that kept an old modification time. Without
 # the second, one file name with a glob character makes it read the other files of that batch twice.
 EVERY_FILE_ONCE = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 
+MAX_BATCH_BYTES = 256 << 30
 REPLAY_BATCHES = 3
 _FILES_PER_CUT_BATCH = 8
 
 
-def parquet_stream(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int = 0) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, however old they are."""
-    reader = spark.readStream.schema(schema).options(**EVERY_FILE_ONCE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **EVERY_FILE_ONCE)
     return reader.parquet(literal_path(inbox))
 
 
-def replay(spark: SparkSession, location: str, schema: StructType | str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All of a stored table as a stream of about that many batches, to catch a job up on history.
+def replay_batch_bytes(spark: SparkSession, location: str, batches: int = REPLAY_BATCHES) -> int:
+    """The batch size that replays a folder in about so many batches, or in more if they would be too large.
+
+    Batches hold whole files and so stay a little under their size, which is allowed for.
+    """
+    return min(math.ceil(SharedPath(spark, location).total_bytes() / (batches - 0.5)) + 1, MAX_BATCH_BYTES)
+
+
+def replay(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
+    """All of a stored table as a stream of several batches, to catch a job up on history.
 
     Its files are read in place. Only a table of fewer files than batches is first cut into more, in its own order.
     """
     table = spark.read.schema(schema).parquet(literal_path(location))
-    file_count = len(table.inputFiles())
-    if file_count < batches:
-        file_count, location = batches * _FILES_PER_CUT_BATCH, scratch_folder(spark, "replay")
+    if len(table.inputFiles()) < REPLAY_BATCHES:
+        file_count, location = REPLAY_BATCHES * _FILES_PER_CUT_BATCH, scratch_folder(spark, "replay")
         place = (F.col("_metadata.row_index") * file_count / max(table.count(), 1)).cast("int")
         table.repartitionById(file_count, place).write.parquet(location)
-    return parquet_stream(spark, location, schema, math.ceil(file_count / batches))
+    return parquet_stream(spark, location, schema, replay_batch_bytes(spark, location))
+
+
+def replay_in_order(rows: DataFrame, order: Column) -> DataFrame:
+    """The rows as a stream of several batches in ascending order. Rows that tie may be spread over many files."""
+    spark = rows.sparkSession
+    location = scratch_folder(spark, "replay")
+    rows.repartitionByRange(task_count(spark), order, F.xxhash64(*rows.columns)).write.parquet(location)
+    SharedPath(spark, location).date_children_by_name()
+    return parquet_stream(spark, location, rows.schema, replay_batch_bytes(spark, location))

@@ -1,16 +1,17 @@
-"""Opens zip archives inside tasks and turns their entries into rows.
+"""Opens zip archives inside tasks: first only their directories, and then, once, the members that are wanted.
 
 Members are streamed, so a task's memory doesn't depend on how far an archive unpacks.
 """
 
-import csv
 import io
 import lzma
 import re
-import sys
 import zlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from contextlib import closing, contextmanager
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import IO
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
@@ -20,29 +21,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pedalake.files import file_listing, literal_path, task_filesystem
+from pedalake.files import literal_path, task_filesystem
 from pedalake.session import materialize, task_count
+from pedalake.sources.listing import list_files
+from pedalake.sources.pieces import PIECE_COLUMNS, PieceWriter, read_header
 from pedalake.sources.streams import EVERY_FILE_ONCE
 
-_ENTRY_COLUMNS = ("archive_name string", "member_path string", "size_bytes bigint", "problem string")
-_DAMAGE = (BadZipFile, EOFError, RuntimeError, ValueError, OverflowError, zlib.error, lzma.LZMAError)
-_RECORDS_PER_BATCH = 20_000
+_ENTRY_COLUMNS = f"archive_name string, member_path string, size_bytes bigint, problem string, {PIECE_COLUMNS}"
+# The holder of an entry is the inner zip that it lies in, if any.
+_DIRECTORY_COLUMNS = "problem string, entries array<struct<member_path: string, size_bytes: bigint, holder: string>>"
+_DAMAGE = (EOFError, RuntimeError, ValueError, OverflowError, zlib.error, lzma.LZMAError)
 _BYTES_PER_TASK = 32 << 20
 _IN_MEMORY_BYTES = 256 << 20
 
-
-@dataclass(frozen=True)
-class CsvContent:
-    """What to make of each ``.csv`` member: ``read`` turns its records into one or more rows of ``columns``."""
-
-    columns: tuple[str, ...]
-    read: Callable[[Iterator[list[str]]], Iterator[dict]]
+ReadMember = Callable[[IO[bytes]], dict]
 
 
 def archive_folder(spark: SparkSession, folder: str, bytes_per_task: int = _BYTES_PER_TASK) -> DataFrame:
     """The zip files of a folder. Tasks open them in place, so they may exceed 2 GB, and share a large one's entries."""
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
-    return _in_shares(file_listing(reader.load(literal_path(folder))), bytes_per_task)
+    zips = list_files(spark, folder, recursive=False).where(F.col("file_path").rlike(r"^[^._].*\.zip\z"))
+    return materialize(_in_shares(zips, bytes_per_task))
 
 
 def archive_stream(spark: SparkSession, folder: str, bytes_per_task: int = _BYTES_PER_TASK) -> DataFrame:
@@ -53,20 +51,33 @@ def archive_stream(spark: SparkSession, folder: str, bytes_per_task: int = _BYTE
     return _in_shares(arrivals.selectExpr("path AS location", "length AS size_bytes"), bytes_per_task)
 
 
-def read_entries(archives: DataFrame, nested: Column | None = None, content: CsvContent | None = None) -> DataFrame:
+def entry_paths(archives: DataFrame) -> DataFrame:
+    """The archive_name and member_path of every entry in a readable directory. Nothing is inflated."""
+    listed = _with_directories(_sources(archives, F.lit(None)), keep=["archive_name"])
+    return listed.select("archive_name", F.explode("entries.member_path").alias("member_path"))
+
+
+def read_entries(
+    archives: DataFrame, nested: Column, is_wanted: Callable[[Column], Column], pieces: str | None = None
+) -> DataFrame:
     """List the entries of archives that come from ``archive_folder``, or as rows of archive_name and zip_bytes.
 
     Every archive gives a row with a null member_path, whose ``problem`` says why it is unreadable if it is. A
     readable one also gives a row per entry; folders end in a slash, and of equal paths the last counts. An entry
     that matches the archive's ``nested`` pattern and is a readable zip is replaced by its own entries.
+
+    Only members whose path ``is_wanted`` are inflated, and only their damage makes a zip unreadable. They get their
+    header and, given a folder for ``pieces``, the place there of their data records.
     """
-    archives = archives.withColumn("nested", F.lit(None).cast("string") if nested is None else nested)
+    sources = _sources(archives, nested)
+    marked = F.transform("entries", lambda entry: entry.withField("wanted", is_wanted(entry["member_path"])))
+    listed = _with_directories(sources, keep=["archive_name", "source"]).withColumn("entries", marked)
+    schema = StructType.fromDDL(_ENTRY_COLUMNS)
+    rows = listed.mapInArrow(partial(_unpack, pieces=pieces, schema=to_arrow_schema(schema)), schema)
     if "zip_bytes" in archives.columns:
-        return _unpack(archives.select("archive_name", "zip_bytes", "nested"), content)
+        return rows
 
-    share = F.explode(F.sequence(F.lit(0), F.col("share_count") - 1)).alias("share")
-    shares = archives.select("archive_name", "location", "nested", share, "share_count")
-    rows = materialize(_unpack(shares.repartition(task_count(archives.sparkSession)), content))
+    rows = materialize(rows)
     verdicts = rows.groupBy("archive_name").agg(F.min("problem").alias("problem"))
     damaged = verdicts.where(F.col("problem").isNotNull())
     entries = rows.where(F.col("member_path").isNotNull()).join(damaged, "archive_name", "left_anti")
@@ -81,50 +92,54 @@ def _in_shares(listing: DataFrame, bytes_per_task: int) -> DataFrame:
     )
 
 
-def _unpack(archives: DataFrame, content: CsvContent | None) -> DataFrame:
-    schema = StructType.fromDDL(", ".join(_ENTRY_COLUMNS + (content.columns if content else ())))
-    arrow_schema = to_arrow_schema(schema)
+def _sources(archives: DataFrame, nested: Column) -> DataFrame:
+    """One row per share of an archive, whose ``source`` is its bytes or its location."""
+    named = archives.withColumn("nested", nested.cast("string"))
+    if "zip_bytes" in archives.columns:
+        return named.selectExpr("archive_name", "zip_bytes AS source", "nested", "0 AS share", "1 AS share_count")
+    share = "explode(sequence(0, share_count - 1)) AS share"
+    shares = named.selectExpr("archive_name", "location AS source", "nested", share, "share_count")
+    return shares.repartition(task_count(archives.sparkSession))
+
+
+def _with_directories(sources: DataFrame, keep: list[str]) -> DataFrame:
+    added = StructType.fromDDL(_DIRECTORY_COLUMNS)
+    arrow_schema = to_arrow_schema(added)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, weight = [], 0
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for archive in zip(*batch.columns):
-                for row in _archive_rows(content, *(value.as_py() for value in archive)):
-                    pending.append(row)
-                    weight += 1 + row.get("record_count", 0)
-                    if weight >= _RECORDS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                        pending, weight = [], 0
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-
-    return archives.mapInArrow(unpack, schema)
-
-
-def _archive_rows(
-    content: CsvContent | None, name: str, source: bytes | str, nested: str | None, share: int = 0, share_count: int = 1
-) -> Iterator[dict]:
-    with _open_source(source) as stream:
-        try:
-            archive = ZipFile(stream)
-            entries = _verified(archive, _latest_entries(archive)[share::share_count])
-        except _DAMAGE as damage:
-            yield {"archive_name": name, "problem": f"damaged: {damage}"}
-            return
-        yield {"archive_name": name}
-        for path, holder, entry in _walk(archive, entries, nested):
-            row = {"archive_name": name, "member_path": path, "size_bytes": entry.file_size}
-            if content and path.endswith(".csv"):
-                yield from (row | part for part in content.read(_records(holder, entry)))
-            else:
-                yield row
-
-
-def _open_source(source: bytes | str) -> IO[bytes]:
-    if isinstance(source, bytes):
-        return io.BytesIO(source)
-    filesystem, path = task_filesystem(source)
-    return io.BufferedReader(filesystem.open_input_file(path), 1 << 20)
+            archives = zip(*batch.drop_columns("archive_name").columns)
+            found = [_directory(*(value.as_py() for value in archive)) for archive in archives]
+            columns = batch.select(keep).columns + pa.RecordBatch.from_pylist(found, arrow_schema).columns
+            yield pa.record_batch(columns, keep + added.names)
+
+    return sources.mapInArrow(list_all, StructType(sources.select(*keep).schema.fields + added.fields))
+
+
+def _directory(source: bytes | str, nested: str | None, share: int, share_count: int) -> dict:
+    entries = {}
+    try:
+        with _opened(source) as archive:
+            for entry in _latest_entries(archive)[share::share_count]:
+                is_nested = nested and re.fullmatch(nested, entry.filename, re.ASCII)
+                for found in _inner_entries(archive, entry) if is_nested else [_described(entry)]:
+                    entries.setdefault(found["member_path"], found)
+    except BadZipFile as damage:
+        return {"problem": f"damaged: {damage}"}
+    return {"entries": list(entries.values())}
+
+
+def _inner_entries(archive: ZipFile, entry: ZipInfo) -> list[dict]:
+    try:
+        with _opened_inside(archive, entry) as inner:
+            return [_described(member, entry.filename) for member in _latest_entries(inner)[::-1]]
+    except BadZipFile:
+        return [_described(entry)]
+
+
+def _described(entry: ZipInfo, holder: str | None = None) -> dict:
+    path = entry.filename if holder is None else f"{holder}/{entry.filename}"
+    return {"member_path": path, "size_bytes": entry.file_size, "holder": holder}
 
 
 def _latest_entries(archive: ZipFile) -> list[ZipInfo]:
@@ -132,45 +147,72 @@ def _latest_entries(archive: ZipFile) -> list[ZipInfo]:
     return [entry for entry in reversed(archive.infolist()) if archive.getinfo(entry.filename) is entry]
 
 
-def _verified(archive: ZipFile, entries: list[ZipInfo]) -> list[ZipInfo]:
-    """Check every entry's checksum first, so that a damaged archive adds nothing rather than half its rows."""
-    for entry in entries:
-        if entry.header_offset < 0:
-            raise BadZipFile("An entry lies before the start of the file")
-        try:
-            with archive.open(entry) as member:
-                while member.read(1 << 20):
-                    pass
-        except OSError as error:
-            # This is how bzip2 reports damage. Any other such error comes from the storage, and must fail the task.
-            if str(error) != "Invalid data stream":
-                raise
-            raise BadZipFile(error) from error
-    return entries
-
-
-def _walk(archive: ZipFile, entries: list[ZipInfo], nested: str | None) -> Iterator[tuple[str, ZipFile, ZipInfo]]:
-    seen = set()
-    for entry in entries:
-        inner = _inner_zip(archive, entry) if nested and re.fullmatch(nested, entry.filename, re.ASCII) else None
-        prefix, members = (f"{entry.filename}/", _latest_entries(inner)[::-1]) if inner else ("", [entry])
-        for member in members:
-            if (path := prefix + member.filename) not in seen:
-                seen.add(path)
-                yield path, inner or archive, member
-
-
-def _inner_zip(archive: ZipFile, entry: ZipInfo) -> ZipFile | None:
-    """None if it is damaged. A large one is read in place, which takes several passes over it but no memory."""
-    try:
-        inner = ZipFile(archive.open(entry) if entry.file_size > _IN_MEMORY_BYTES else io.BytesIO(archive.read(entry)))
-        _verified(inner, inner.infolist())
-    except _DAMAGE:
-        return None
-    return inner
+def _unpack(batches: Iterator[pa.RecordBatch], pieces: str | None, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    with closing(PieceWriter(pieces)) as writer:
+        for batch in batches:
+            rows = []
+            for archive in zip(*batch.columns):
+                name, source, problem, entries = (value.as_py() for value in archive)
+                try:
+                    members = [] if problem else _read_wanted(source, entries, writer.add if pieces else read_header)
+                except BadZipFile as damage:
+                    problem, members = f"damaged: {damage}", []
+                rows += [{"archive_name": name} | row for row in [{"problem": problem}, *members]]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _read_wanted(source: bytes | str, entries: list[dict], read: ReadMember) -> list[dict]:
+    """All members are read before any is given, so that a damaged zip adds nothing rather than half its rows."""
+
+    def with_content(entry: dict, holder: ZipFile, name: str) -> dict:
+        return entry | read(_open_member(holder, holder.getinfo(name))) if entry["wanted"] else entry
+
+    members = []
+    with _opened(source) as archive:
+        for holder, held in groupby(entries, itemgetter("holder")):
+            if holder is None:
+                members += [with_content(entry, archive, entry["member_path"]) for entry in held]
+                continue
+            try:
+                with _opened_inside(archive, archive.getinfo(holder)) as inner:
+                    members += [with_content(entry, inner, entry["member_path"][len(holder) + 1 :]) for entry in held]
+            except BadZipFile:
+                members.append(_described(archive.getinfo(holder)))
+    return members
+
+
+@contextmanager
+def _opened(source: bytes | str) -> Iterator[ZipFile]:
+    if isinstance(source, bytes):
+        stream = io.BytesIO(source)
+    else:
+        filesystem, path = task_filesystem(source)
+        stream = io.BufferedReader(filesystem.open_input_file(path), 1 << 20)
+    with stream, _damage_as_bad_zip():
+        yield ZipFile(stream)
+
+
+@contextmanager
+def _opened_inside(archive: ZipFile, entry: ZipInfo) -> Iterator[ZipFile]:
+    """A large inner zip is read in place, which takes several passes over it but no memory."""
+    with _damage_as_bad_zip(), _open_member(archive, entry) as member:
+        yield ZipFile(member if entry.file_size > _IN_MEMORY_BYTES else io.BytesIO(member.read()))
 
 
-def _records(holder: ZipFile, entry: ZipInfo) -> Iterator[list[str]]:
-    csv.field_size_limit(sys.maxsize)
-    with io.TextIOWrapper(holder.open(entry), encoding="utf-8-sig", errors="replace", newline="") as text:
-        yield from csv.reader(text)
+def _open_member(archive: ZipFile, entry: ZipInfo) -> IO[bytes]:
+    if entry.header_offset < 0:
+        raise BadZipFile("An entry lies before the start of the file")
+    return archive.open(entry)
+
+
+@contextmanager
+def _damage_as_bad_zip() -> Iterator[None]:
+    try:
+        yield
+    except _DAMAGE as error:
+        raise BadZipFile(error) from error
+    except OSError as error:
+        # This is how bzip2 reports damage. Any other such error comes from the storage, and must fail the task.
+        if str(error) != "Invalid data stream":
+            raise
+        raise BadZipFile(error) from error

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep landing files, bronze, silver and live counts up to date.
 
 Trips are filed months late and corrected later still, and none may be dropped, so no watermark could ever free
-Spark's state store. The jobs keep their state in tables instead, clustered by time, where old months cost nothing
+Spark's state store. The jobs keep their state in tables instead, partitioned by month, where old months cost nothing
 until a late row touches them.
 """

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalake.functions.calendar import HOUR_SECONDS, time_slice
+from pedalake.functions.calendar import DAY_SECONDS, HOUR_SECONDS, time_slice
 from pedalake.models.gold import net_flow
 from pedalake.models.silver import DEFAULT_RULES, station_events, with_flags
-from pedalake.operators.dates import clustered_by_time
+from pedalake.operators.dates import SEVERAL_MONTHS, month_of_span, months_seen
 from pedalake.operators.sequences import so_far
+from pedalake.session import materialize, materialize_measured
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.streaming.job import StreamJob
 from pedalake.streaming.state import RunningCounts, SeenEvents
@@ -28,7 +29,7 @@ class SlidingNetFlow(StreamJob):
         # Other trips just lose their times. A filter would be pushed below the parsing and repeat it for each rule.
         counted = DEFAULT_RULES.accepts() & ~F.col("is_over24hour_trip")
         trips = with_flags(rows).withColumns({at: F.when(counted, F.col(at)) for at in ("started_at", "ended_at")})
-        events = self._seen.admit(station_events(trips, keep=("ride_id",)).dropna(), batch)
+        events = materialize(self._seen.unseen(station_events(trips, keep=("ride_id",)).dropna()))
         counts = events.select(
             "station_id",
             F.window("event_at", self.length, self.slide)["start"].alias("window_start"),
@@ -36,6 +37,7 @@ class SlidingNetFlow(StreamJob):
             (~F.col("is_departure")).cast("bigint").alias("arrival_count"),
         )
         self._totals.add(counts.select("*", net_flow()), batch)
+        self._seen.record(events, batch)
 
     def windows(self) -> DataFrame:
         """Departures, arrivals and net flow so far, per station_id and window_start."""
@@ -49,13 +51,19 @@ class BikeSessions(StreamJob):
 
     def __init__(self, warehouse: Warehouse, gap_seconds: int = HOUR_SECONDS):
         super().__init__(warehouse)
+        if not 0 < gap_seconds <= 28 * DAY_SECONDS:
+            raise ValueError("The gap must be positive and no longer than the shortest month.")
         self.gap_seconds = gap_seconds
         self.sessions = warehouse.table("gold.bike_sessions")
         self._seen = SeenEvents(warehouse.table("state.checkouts"), "started_at")
         self._gap = F.make_dt_interval(mins=F.lit(gap_seconds // 60), secs=F.lit(gap_seconds % 60))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        checkouts = self._seen.admit(rows.select("bike_id", "started_at").dropna(), batch)
+        start = F.col("started_at")
+        checkouts, seen = materialize_measured(
+            self._seen.unseen(rows.select("bike_id", "started_at").dropna()),
+            months=months_seen(start - self._gap, start, start + self._gap),
+        )
         # Checkouts within one slice as long as the gap always belong together, so even a hot bike leaves few rows.
         slices = checkouts.groupBy("bike_id", time_slice("started_at", self.gap_seconds).alias("slice"))
         spells = slices.agg(
@@ -63,15 +71,12 @@ class BikeSessions(StreamJob):
             F.max("started_at").alias("last_start"),
             F.count("*").alias("checkout_count"),
         ).drop("slice")
-        reach = checkouts.groupBy("bike_id").agg(
-            (F.min("started_at") - self._gap).alias("since"), (F.max("started_at") + self._gap).alias("until")
-        )
-
-        def within_reach(stored: DataFrame) -> DataFrame:
-            recent = stored.where(F.col("last_start") >= checkouts.agg(F.min("started_at") - self._gap).scalar())
-            return recent.join(reach, "bike_id").where("last_start >= since AND first_start <= until")
-
-        self.sessions.merge(spells, within_reach, self._joined, batch)
+        within_reach = [*seen["months"], SEVERAL_MONTHS]
+        if self.sessions.exists():
+            spells = spells.unionByName(self.sessions.read(within_reach))
+        by_month = month_of_span("first_start", "last_start")
+        self.sessions.swap(self.sessions.locations(within_reach), self._joined(spells), batch, by=by_month)
+        self._seen.record(checkouts, batch)
 
     def _joined(self, spells: DataFrame) -> DataFrame:
         """Merge the spells of a bike that overlap or lie at most the gap apart."""
@@ -84,4 +89,4 @@ class BikeSessions(StreamJob):
             F.max("last_start").alias("last_start"),
             F.sum("checkout_count").alias("checkout_count"),
         )
-        return clustered_by_time(sessions.drop("session"), "first_start", "bike_id")
+        return sessions.drop("session")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalake.ingest.archives import PUBLISHED, Publication, is_taken, route_entries, skipped_archives
 from pedalake.ingest.bronze import Bronze, with_lineage
-from pedalake.ingest.month_files import LANDING_FOLDER, as_pieces, write_month_files
+from pedalake.ingest.month_files import LANDING_FOLDER, write_month_files
 from pedalake.operators.joins import with_keys
 from pedalake.operators.ranking import first_per_group
 from pedalake.schemas import Era
@@ -18,8 +18,8 @@ from pedalake.streaming.job import StreamJob
 class ArchiveLander(StreamJob):
     """Keeps the month files complete from a stream of archives.
 
-    Each archive is unpacked once, into pieces that are kept. A month that gains a piece is put together again
-    from all of its pieces, so its file doesn't depend on the order of arrival.
+    Each archive is unpacked once, into pieces that are kept. A month that gains a member is put together again
+    from all of its members, so its file doesn't depend on the order of arrival.
     """
 
     name = "archives_to_landing"
@@ -31,7 +31,7 @@ class ArchiveLander(StreamJob):
         self._written = warehouse.table("state.written_months")
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        self._entries.append(route_entries(rows, as_pieces(self.warehouse.folder("pieces")), self.published), batch)
+        self._entries.append(route_entries(rows, self.warehouse.folder("pieces"), self.published), batch)
         touched = self._entries.read_last_write().where(is_taken()).select("month_key").distinct()
         members = with_keys(self._entries.read().where(is_taken()), touched)
         self._written.append(write_month_files(members, self.warehouse.folder(LANDING_FOLDER)), batch)

@@ -1,15 +1,14 @@
 """What all streaming jobs share: checkpointed progress and batches that take effect exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pedalake.session import task_count
+from pedalake.ingest.bronze import Bronze
+from pedalake.models.conform import conform
 from pedalake.sinks.warehouse import Warehouse
 
-# Unless this is set, Spark starts one task for every file of a batch just to look up its size.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 class StreamJob(ABC):
     """Folds a stream's batches into tables.
@@ -27,11 +26,18 @@ class StreamJob(ABC):
     def absorb(self, rows: DataFrame, batch: str) -> None:
         """Apply one batch, passing its name to every table write."""
 
-    def follow(self, stream: DataFrame, every: str | None = None) -> None:
-        """Process all that has arrived since the last run, and stop. With an interval such as "5 minutes", go on."""
-        spark = self.warehouse.spark
-        if spark.conf.get(_LISTING_TASKS, None) is None:
-            spark.conf.set(_LISTING_TASKS, task_count(spark))
-        writer = stream.writeStream.foreachBatch(lambda rows, number: self.absorb(rows, f"{self.name}#{number}"))
+    def follow(
+        self, stream: DataFrame, every: str | None = None, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Process all that has arrived since the last run, and stop. With an interval such as "5 minutes", go on.
+
+        ``prepare`` turns a batch of the stream into the rows that the job takes.
+        """
+        writer = stream.writeStream.foreachBatch(lambda rows, number: self.absorb(prepare(rows), f"{self.name}#{number}"))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         writer.option("checkpointLocation", self.warehouse.folder(f"streams/{self.name}")).start().awaitTermination()
+
+    def follow_bronze(self, every: str | None = None) -> None:
+        """``follow`` the warehouse's bronze tables as conformed trips: only published rows, and no withdrawn ones."""
+        bronze = Bronze(self.warehouse)
+        self.follow(bronze.write_stream(), every, lambda writes: conform(bronze.rows_of(writes)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalake.operators.joins import union_all
-from pedalake.session import concurrently
+from pedalake.session import concurrently, materialize
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.streaming.job import StreamJob
 
@@ -28,6 +28,7 @@ class LateRowRouter(StreamJob):
         self._loads = warehouse.table("state.load_cutoffs")
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
+        rows = materialize(rows)
         cutoffs = self._update_cutoffs(rows).select("load_time", "cutoff")
         route = F.when(~_is_plausible(), "implausible").when(F.expr("started_at < cutoff"), "late").otherwise("on_time")
         judged = rows.join(cutoffs, F.expr("ingestion_timestamp <=> load_time")).drop("load_time")

@@ -1,21 +1,19 @@
 """Named queries for the streaming jobs. Each replays whole input tables in batches and returns the final state."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalake.functions.parsing import iso_time
 from pedalake.ingest.bronze import FILE_KEY, Bronze
 from pedalake.ingest.month_files import LANDING_FOLDER
 from pedalake.models.conform import conform, conform_current, conform_legacy
 from pedalake.operators.joins import union_all
-from pedalake.plans.loads import list_loads
 from pedalake.schemas import CURRENT, ERAS, LEGACY, LINEAGE_COLUMNS, STATION_PAIR, Era, RawTrips
 from pedalake.session import concurrently
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.datasets import ARCHIVES_SCHEMA, ARCHIVES_TABLE, landing_files, raw_era, table_path
 from pedalake.sources.landing import PackedLanding
-from pedalake.sources.streams import REPLAY_BATCHES, parquet_stream, replay
+from pedalake.sources.streams import REPLAY_BATCHES, replay, replay_batch_bytes, replay_in_order
 from pedalake.streaming.events import BikeSessions, SlidingNetFlow
 from pedalake.streaming.ingestion import ArchiveLander, BronzeLoader
 from pedalake.streaming.lateness import LateRowRouter
@@ -33,10 +31,10 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each landing file into bronze exactly once as it arrives; one row per file that has rows."""
     warehouse = Warehouse.scratch(spark)
     landing = PackedLanding(landing_files(spark, data_dir)).restore(warehouse.folder(LANDING_FOLDER))
-    files_per_batch = max(1, math.ceil(landing.file_count() / (REPLAY_BATCHES + 1)))
+    batch_bytes = replay_batch_bytes(spark, landing.root, REPLAY_BATCHES + 1)
 
     def load(era: Era) -> None:
-        BronzeLoader(warehouse, era).follow(landing.record_stream(era, files_per_batch))
+        BronzeLoader(warehouse, era).follow(landing.record_stream(era, batch_bytes))
 
     concurrently(spark, load, ERAS)
     stored = union_all(rows.select(*LINEAGE_COLUMNS, *STATION_PAIR) for rows in Bronze(warehouse).raw_trips())
@@ -76,12 +74,9 @@ def stream_bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the current-era loads one by one, restarting the router for each; rows per load and output."""
-    raw, job = raw_era(spark, data_dir, CURRENT), LateRowRouter(Warehouse.scratch(spark))
-    inbox = job.warehouse.folder("inbox")
-    for delivery in [raw.where(load.holds_row()) for load in list_loads(raw)] or [raw]:
-        delivery.write.mode("append").parquet(inbox)
-        job.follow(conform_current(parquet_stream(spark, inbox, raw.schema)))
+    """Route the current-era rows as their loads arrive in time order; rows per load and output."""
+    job = LateRowRouter(Warehouse.scratch(spark))
+    job.follow(conform_current(replay_in_order(raw_era(spark, data_dir, CURRENT), iso_time("ingestion_timestamp"))))
     return job.summary()
 
 

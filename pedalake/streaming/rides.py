@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalake.ingest.bronze import Bronze
 from pedalake.models.silver import eligible
 from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import RIDER_TYPES
-from pedalake.session import materialize
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.streaming.job import StreamJob
 from pedalake.streaming.state import RunningCounts
@@ -22,6 +22,8 @@ class SilverUpserter(StreamJob):
         self.rides = RideStore(warehouse)
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
+        if self.rides.needs_rebuild():
+            self.rides.rebuild(Bronze(self.warehouse).raw_trips())
         self.rides.merge(rows, batch)
 
 
@@ -45,7 +47,7 @@ class StationHourCounter(StreamJob):
             weight.alias("trip_count"),
             *[F.when(F.col("rider_type") == r, weight).otherwise(0).alias(f"{r}_trip_count") for r in RIDER_TYPES],
         )
-        self._totals.add(materialize(self._totals.summed(weights)), self._rides.mark())
+        self._totals.add(weights, self._rides.mark())
 
     def counts(self) -> DataFrame:
         """The trips so far, in all and by rider type, per start_station_id and hour_start."""

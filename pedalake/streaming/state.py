@@ -1,11 +1,12 @@
-"""What streaming jobs remember between batches. A batch reads and rewrites only the dates that it concerns."""
+"""What streaming jobs remember between batches. It is partitioned by month, and a batch reads only its own months."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.operators.dates import clustered_by_time, dates_in, on_dates
+from pedalake.operators.dates import month_of, months_seen
+from pedalake.session import materialize_measured
 from pedalake.sinks.table import Table
 
 
@@ -16,14 +17,16 @@ class SeenEvents:
     table: Table
     time: str
 
-    def admit(self, events: DataFrame, batch: str) -> DataFrame:
-        """Record and return the batch's distinct events that no earlier batch had."""
-        fresh = events.distinct()
-        if self.table.exists():
-            earlier = self.table.read().where(on_dates("date", dates_in(events, self.time)))
-            fresh = fresh.join(earlier, events.columns, "left_anti")
-        self.table.append(fresh.withColumn("date", F.to_date(self.time)), batch)
-        return self.table.read_last_write().drop("date")
+    def unseen(self, events: DataFrame) -> DataFrame:
+        """The distinct events that haven't been recorded yet. ``events`` is computed only once."""
+        distinct, seen = materialize_measured(events.distinct(), months=months_seen(self.time))
+        if not self.table.exists():
+            return distinct
+        return distinct.join(self.table.read(seen["months"]), events.columns, "left_anti")
+
+    def record(self, events: DataFrame, batch: str) -> None:
+        """Do this last, so that a batch which is stopped before it finds the same events unseen again."""
+        self.table.append(events, batch, by=month_of(self.time))
 
 
 @dataclass(frozen=True)
@@ -36,20 +39,16 @@ class RunningCounts:
 
     def add(self, counts: DataFrame, batch: str) -> None:
         """Add counts, which may be negative, to the stored ones."""
+        totals, seen = materialize_measured(self._summed(counts), months=months_seen(self.time))
+        if self.table.exists():
+            totals = self._summed(self.table.read(seen["months"]).unionByName(totals))
+        self.table.swap(self.table.locations(seen["months"]), totals, batch, by=month_of(self.time))
 
-        def on_same_dates(stored: DataFrame) -> DataFrame:
-            return stored.where(on_dates("date", dates_in(counts, self.time)))
-
-        def combine(both: DataFrame) -> DataFrame:
-            return clustered_by_time(self.summed(both), self.time, self.key).withColumn("date", F.to_date(self.time))
-
-        self.table.merge(counts, on_same_dates, combine, batch)
+    def read(self) -> DataFrame:
+        return self.table.read()
 
-    def summed(self, counts: DataFrame) -> DataFrame:
+    def _summed(self, counts: DataFrame) -> DataFrame:
         """One row per key and time, without those in which all counts come to nothing."""
         measures = [name for name in counts.columns if name not in (self.key, self.time)]
         sums = counts.groupBy(self.key, self.time).agg(*[F.sum(name).alias(name) for name in measures])
         return sums.where(" OR ".join(f"{name} != 0" for name in measures))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("date")

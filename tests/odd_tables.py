@@ -72,6 +72,9 @@ def odd_landing_files(current: list[dict], legacy: list[dict]) -> dict[str, str]
         file_path("202402", "ragged"): f"{header}\n\n{line},more\nshort,line\n{header}\n{line}\n,,\n{line}",
         file_path("202402", "blank top: été"): f"\n\n{header}\n{line}\n",
         file_path("202403", "100%+[x]"): usual,
+        file_path("202403", "returns"): f'{header}\r\nR\r1,bike\r\n\r\n"R\r2",,,,Ash\rSt\r\n',
+        file_path("202403", "wide"): f"{header}\n{line}{',more' * 25_000}\n",
+        "tripdata/202401-tripdata/a.csv": usual,
         file_path("202404", "reversed"): csv_text(("note", *CURRENT.header[::-1]), current[30:40]) + "a,b\n",
         file_path("202404", "doubled"): csv_text(("ride_id", *CURRENT.header), current[40:45]),
         file_path("202605"): csv_text((*CURRENT.header, "fare_plan"), [current[0] | {"fare_plan": "day"}, current[1]]),

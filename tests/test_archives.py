@@ -5,17 +5,23 @@ import csv
 import io
 import re
 import zipfile
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from pedalake.ingest.archives import PUBLISHED, SKIPPED_TABLE, Publication, route_entries
+from pedalake.ingest.inventory import unread_files
 from pedalake.ingest.member_audit import suspect_members
 from pedalake.ingest.month_files import land_archives, month_records
+from pedalake.models.silver import SILVER_TABLE
+from pedalake.plans.daily import DailyRefresh
+from pedalake.schemas import CURRENT
 from pedalake.sources.datasets import trip_archives
+from pedalake.sources.landing import LandingFolder
 from pedalake.sources.zips import archive_folder
-from tests.builders import frame, write_files, write_tables, zipped
+from tests.builders import csv_text, current_row, frame, write_files, write_tables, zipped
 from tests.comparison import assert_same_rows, rows_of, run_sql, running
 
 QUERIES = [
@@ -166,15 +172,25 @@ def test_daily_job_stores_what_unzipping_and_sql_give(months, results, tmp_path)
     assert_same_rows(results["daily_refresh_restart"].result(), sizes)
 
 
-def test_month_too_large_for_one_writer_continues_in_parts(spark, warehouse, tmp_path):
-    members = [("a.csv", "h\n1"), ("b.csv", "h\n" + "2" * 30), ("c.csv", ""), ("d.csv", "h\n3")]
-    fetched = archive_folder(spark, write_files(tmp_path / "fetched", {"202401-x.zip": zipped(*members)}))
-    landed = land_archives(fetched, warehouse, max_file_bytes=10)
-    assert rows_of(landed) == [("202401", month_path("202401"), 4, ["h"], 3)]
-    written = {path.name: path.read_text().split() for path in tmp_path.glob("warehouse/landing/*/*/*")}
-    assert written == {"202401-tripdata.csv": ["h", "1", "2" * 30], "202401-tripdata_part2.csv": ["h", "3"]}
-    with pytest.raises(Exception, match="has shrunk"):
-        land_archives(fetched, warehouse)
+def test_month_that_shrinks_leaves_exactly_one_right_file(spark, warehouse, tmp_path):
+    members = [("a.csv", "h\n1"), ("b.csv", "other header\n" + "2" * 3_000_000), ("c.csv", ""), ("d.csv", "h\n3")]
+    for run, (kept, lines) in enumerate([(members, ["h", "1", "2" * 3_000_000, "3"]), (members[2:], ["h", "3"])]):
+        fetched = archive_folder(spark, write_files(tmp_path / f"fetched{run}", {"202401-x.zip": zipped(*kept)}))
+        assert rows_of(land_archives(fetched, warehouse)) == [("202401", month_path("202401"), len(kept), ["h"], len(lines) - 1)]
+        written = {path.name: path.read_text().split() for path in tmp_path.glob("warehouse/landing/*/*/*")}
+        assert written == {"202401-tripdata.csv": lines}
+
+
+def test_only_taken_members_are_inflated_and_a_task_writes_one_piece(spark, tmp_path):
+    ignored = [("__MACOSX/1_January/._a.csv", "sound"), ("1_January/.b.csv", "sound"), ("loose.csv", "sound")]
+    spoilt_month = zipped(("a.csv", "h\nlost"), ("b.csv", "h\nspoilt")).replace(b"spoilt", b"broken")
+    taken = [(f"1_January/{number}.csv", "h\n1") for number in range(30)]
+    archive = zipped(*ignored, ("201502-tripdata.zip", spoilt_month), *taken).replace(b"sound", b"wrong")
+    archives = frame(spark, [("2015-x.zip", archive)], "archive_name string, zip_bytes binary")
+    decisions = dict(rows_of(route_entries(archives, f"file:{tmp_path}").dropna(subset="decision"), "member_path", "decision"))
+    assert Counter(decisions.values()) == {"taken": 30, "junk": 1, "hidden": 1, "no_month": 1, "not_csv": 1}
+    assert decisions["201502-tripdata.zip"] == "not_csv"
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_month_files_from_archives_shared_between_tasks(spark, warehouse, tmp_path, archives, months, monkeypatch):
@@ -216,10 +232,14 @@ def test_no_damage_to_an_archive_stops_the_job_or_gives_part_of_it(spark):
     assert rows_of(records, "archive_name", "fields") == sorted((name, [text]) for name in survivors for text in "123")
 
 
-def test_later_months_are_taken_once_they_are_published(spark, tmp_path):
-    fetched = archive_folder(spark, write_files(tmp_path, {"202608-x.zip": zipped(("a.csv", "h\n1"))}))
-    routed = route_entries(fetched, published=Publication(last_month="202608"))
-    assert ("202608", "taken") in rows_of(routed, "month_key", "decision")
+def test_archive_of_a_later_year_reaches_silver_once_it_is_published(spark, warehouse, tmp_path):
+    text = csv_text(CURRENT.header, [current_row(started_at="2027-01-05 08:00:00.0", ended_at="2027-01-05 08:10:00.0")])
+    fetched = archive_folder(spark, write_files(tmp_path / "fetched", {"202701-x.zip": zipped(("a.csv", text))}))
+    job = DailyRefresh(fetched, warehouse, datetime(2027, 2, 1, tzinfo=UTC), Publication(last_month="202701"))
+    assert job.run().failed_tests == []
+    assert rows_of(warehouse.table(SILVER_TABLE).read(), "source_file") == [(month_path("202701"),)]
+    unread = unread_files(LandingFolder.at(spark, job.landing.root))
+    assert rows_of(unread, "file_path", "reason") == [(month_path("202701"), "no_era")]
 
 
 def test_suspect_members(spark, odd_dir):

@@ -11,6 +11,7 @@ from pedalake.plans.backfill import compact, replace_republished
 from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import CURRENT, ERAS
 from pedalake.sources.datasets import AS_OF
+from pedalake.streaming.rides import SilverUpserter, StationHourCounter
 from tests.builders import LOADS, csv_text, current_row, file_path, landing_folder, raw, write_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql, running
 
@@ -66,15 +67,23 @@ def test_withdrawn_ride_leaves_or_falls_back_and_a_second_run_changes_nothing(sp
     tables = write_tables(tmp_path / "tables", [*first_edition, current_row("shared", source_file=february)])
     bronze = Bronze.adopt(warehouse, tables)
     landing = landing_folder(spark, tmp_path, {january: csv_text(CURRENT.header, first_edition[:1])})
+    remaining = [("kept", january), ("shared", february)]
     merged, states = RideStore(warehouse), []
     merged.merge_loads(bronze.raw_trips())
     for _ in range(2):
         replace_republished(landing, bronze, AS_OF)
         states.append(rows_of(bronze.read(CURRENT)))
-        for silver in (warehouse.table(SILVER_TABLE).read(), merged.silver()):
-            assert rows_of(silver, "ride_id", "source_file") == [("kept", january), ("shared", february)]
+        assert rows_of(warehouse.table(SILVER_TABLE).read(), "ride_id", "source_file") == remaining
     assert states[0] == states[1]
 
+    unpublished = f"{bronze.table(CURRENT).location}/data/never-published"
+    raw(spark, [current_row("unpublished")]).current.write.parquet(unpublished)
+    SilverUpserter(warehouse).follow_bronze()
+    assert rows_of(merged.silver(), "ride_id", "source_file") == remaining
+    counter = StationHourCounter(warehouse)
+    counter.follow_bronze()
+    assert rows_of(counter.counts(), "trip_count") == [(2,)]
+
 
 def test_compaction_keeps_silver_and_the_record_of_batches(spark, warehouse, odd_dir):
     bronze = Bronze.adopt(warehouse, odd_dir)

@@ -38,12 +38,24 @@ def test_daily_run_and_what_an_operator_looks_at_afterwards(run, output, tmp_pat
     assert rows_of(output("sql", "SELECT station_id FROM gold.stations")) == [("1",), ("2",), ("A",), ("B",)]
 
     assert run("follow-bronze", "silver_upsert") == 0
-    assert rows_of(output("sql", "SELECT count(*) AS rides FROM silver.rides")) == [(3,)]
+    assert rows_of(output("sql", "SELECT count(*) AS rides FROM silver.silver_trips")) == [(3,)]
 
-    assert run("compact") == run("obsolete") == 0
-    written_twice = ["bronze/*", "reports/skipped_archives", "reports/data_tests"]
-    first_files = [path for table in written_twice for path in tmp_path.glob(f"*/{table}/data/00000001-*/*.parquet")]
-    assert set(capsys.readouterr().out.split()) == {f"file:{path}" for path in first_files}
+    assert run("compact") == 0
+
+
+def test_all_readers_see_a_ride_after_build_load_and_refresh(run, spark, warehouse, tmp_path):
+    for day, command in enumerate(["build", "refresh", "refresh", "build"], start=1):
+        text = csv_text(CURRENT.header, [current_row(f"R{day}")])
+        landing = write_files(tmp_path / "landing", {file_path("202401", str(day)): text})
+        assert run("load", "--landing", landing, "--run-time", f"2026-07-0{day}") == run(command) == 0
+        for routes in (spark.table("gold.gold_popular_routes"), named_queries()["top_routes"](spark, warehouse.root)):
+            assert rows_of(routes, "trip_count") == [(day,)]
+
+
+def test_marts_as_views_follow_silver_and_store_nothing(run, output, warehouse, tmp_path):
+    assert run("build", "--source", write_tables(tmp_path / "tables", [current_row()]), "--views") == run("test") == 0
+    assert rows_of(output("sql", "SELECT trip_count FROM gold.gold_popular_routes")) == [(1,)]
+    assert warehouse.table_names() == ["reports.data_tests", "silver.silver_trips"]
 
 
 def test_incremental_commands_test_what_they_refresh(run, output, warehouse, tmp_path):
@@ -53,9 +65,9 @@ def test_incremental_commands_test_what_they_refresh(run, output, warehouse, tmp
     assert run("refresh") == 1
     failed = warehouse.table("reports.data_tests").read().where("NOT passed")
     assert rows_of(failed, "model", "failures") == [("gold_member_vs_casual", 1), ("silver_trips", 1)]
-    violations = output("violations", "silver_trips", "accepted_values", "rider_type", "--merged")
+    violations = output("violations", "silver_trips", "accepted_values", "rider_type")
     assert rows_of(violations, "ride_id") == [("R2",)]
-    assert run("test") == run("violations", "silver_trips", "no such test", "rider_type", "--merged") == 2
+    assert run("test", "--target", "dev") == run("violations", "silver_trips", "no such test", "rider_type") == 2
 
 
 def test_failed_data_test_sets_the_exit_status(run, output, tmp_path):
@@ -68,7 +80,7 @@ def test_failed_data_test_sets_the_exit_status(run, output, tmp_path):
 def test_strict_load_takes_nothing_if_a_header_is_wrong(run, warehouse, tmp_path):
     landing = write_files(tmp_path / "landing", {file_path("202401"): csv_text(CURRENT.header[::-1], [current_row()])})
     assert run("load", "--landing", landing, "--strict-headers") == 1
-    assert warehouse.table_names() == ["reports.header_audit"]
+    assert warehouse.table_names() == ["reports.header_audit", "reports.unread_files"]
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

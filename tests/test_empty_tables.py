@@ -18,6 +18,7 @@ FIXED_SIZES = {
     "ci_month_build": 5,
     "daily_refresh": 8,
     "daily_refresh_restart": 16,
+    "catalog_publish": 14,
 }
 
 

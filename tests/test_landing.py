@@ -6,10 +6,12 @@ import pytest
 
 from pedalake.ingest.bronze import Bronze, load_all_files, load_new_files
 from pedalake.ingest.headers import AUDIT_TABLE, WrongHeaders, publish_audit
+from pedalake.ingest.inventory import unread_files
 from pedalake.ingest.repair import UNRECOVERABLE_TABLE, load_with_quarantine, realign_files
 from pedalake.schemas import CURRENT, ERAS, LEGACY, LINEAGE_COLUMNS
 from pedalake.sources.datasets import AS_OF, landing_files
 from pedalake.sources.landing import LandingFolder, PackedLanding
+from pedalake.streaming.ingestion import BronzeLoader
 from tests.builders import csv_text, current_row, file_path, frame, landing_folder, legacy_row, write_files
 from tests.comparison import assert_same_rows, rows_of
 
@@ -31,9 +33,22 @@ def test_folder_and_packed_files_read_alike(spark, odd_dir, tmp_path):
 def test_files_outside_the_layout_are_ignored(spark, tmp_path):
     strays = ["a.csv", "2024-tripdata/a.csv", "2024-tripdata/b/c/a.csv", "2024-tripdata/b/a.CSV", file_path("201312")]
     paths = [file_path("202401"), f"2024-tripdata/{file_path('202402')}", file_path("202403") + ".tmp", *strays]
+    paths.append("2024-tripdata/_staged/a.csv")
     text = csv_text(CURRENT.header, [current_row()])
     landing = landing_folder(spark, tmp_path / "odd [name] 100%", dict.fromkeys(paths, text))
     assert rows_of(landing.records(CURRENT), "source_file") == rows_of(landing.files(), "file_path") == [(paths[0],)]
+    reasons = ["wrong_depth", "not_csv", "wrong_depth", "wrong_depth", "wrong_depth", "not_csv", "no_era", "hidden"]
+    assert rows_of(unread_files(landing)) == sorted(zip(paths[1:], reasons, [len(text)] * 8))
+
+
+def test_folder_table_and_stream_follow_one_line_rule(warehouse, tmp_path):
+    header, line = csv_text(CURRENT.header, [current_row()]).splitlines()
+    lines = [header, line.replace("Ash St", "Ash\rSt"), "", line.replace("Ash St", '"Oak, N"') + ",more" * 25_000, ""]
+    packed = PackedLanding(frame(warehouse.spark, [(file_path("202401"), "\r\n".join(lines))], "file_path string, file_text string"))
+    folder = packed.restore(str(tmp_path / "landing"))
+    BronzeLoader(warehouse, CURRENT).follow(folder.record_stream(CURRENT))
+    for records in (packed.records(CURRENT), folder.records(CURRENT), Bronze(warehouse).read(CURRENT)):
+        assert rows_of(records, "start_station_name", "member_casual") == [("Ash\rSt", "member"), ("Oak, N", "member")]
 
 
 def test_file_larger_than_a_split_keeps_its_line_numbers(spark, tmp_path):

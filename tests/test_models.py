@@ -134,10 +134,3 @@ def test_net_flow_repeats_counts_for_several_names_unless_conserving(spark):
         ("B", DAY, "B St", 1, 1, 0),
         ("B", next_day, "B St", 0, 1, -1),
     ]
-
-
-def test_mart_as_a_view_stores_nothing(spark, warehouse):
-    publish_silver(silver(spark, [trip()]), warehouse)
-    publish_mart("gold_popular_routes", warehouse, as_view=True)
-    assert rows_of(spark.sql("SELECT trip_count FROM gold_popular_routes")) == [(1,)]
-    assert warehouse.table_names() == [SILVER_TABLE]

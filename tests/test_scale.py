@@ -1,10 +1,11 @@
 """The plans have the shape that large and skewed data needs, and a lost task does no harm."""
 
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pedalake.ingest.archives import is_taken, route_entries
-from pedalake.ingest.month_files import as_pieces, write_month_files
+from pedalake.ingest.month_files import write_month_files
 from pedalake.models import gold
 from pedalake.models.conform import conform
 from pedalake.models.publish import publish_silver
@@ -12,6 +13,8 @@ from pedalake.models.silver import load_silver
 from pedalake.operators.joins import join_lookup
 from pedalake.plans.ride_store import RideStore
 from pedalake.session import materialize
+from pedalake.sinks.table import Table
+from pedalake.streaming.events import SlidingNetFlow
 from tests.builders import current_row, frame, raw, silver, trip, zipped
 from tests.comparison import rows_of
 
@@ -45,13 +48,41 @@ def test_hot_key_of_a_lookup_too_large_to_broadcast_is_split(spark, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
-def test_correcting_one_ride_rewrites_one_file(spark, warehouse):
-    rides = RideStore(warehouse)
-    for month in ("01", "02"):
-        times = {"started_at": f"2024-{month}-05 08:00:00.0", "ended_at": f"2024-{month}-05 08:10:00.0"}
-        rides.merge(conform(raw(spark, [current_row(month, **times)])))
-    rides.merge(conform(raw(spark, [current_row("01", end_station_id="C")])))
-    assert rows_of(rides.changes_since(2), "ride_id", "end_station_id", "weight") == [("01", "B", -1), ("01", "C", 1)]
+def monthly_rides() -> list[dict]:
+    """One ride in each month of a year, whose id is the month."""
+    days = {f"{month:02}": f"2024-{month:02}-05" for month in range(1, 13)}
+    return [current_row(month, started_at=f"{day} 08:00:00.0", ended_at=f"{day} 08:10:00.0") for month, day in days.items()]
+
+
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """The names of the partitions that any table has been asked for."""
+    names, read_folders = set(), Table.read_folders
+
+    def recorded(table, locations):
+        names.update(location.rpartition("=")[2] for location in locations if "/part=" in location)
+        return read_folders(table, locations)
+
+    monkeypatch.setattr(Table, "read_folders", recorded)
+    return names
+
+
+def test_merge_rewrites_only_the_months_in_which_a_winner_changes(spark, warehouse, partitions_read):
+    rides, history = RideStore(warehouse), monthly_rides()
+    rides.merge(conform(raw(spark, history)))
+    before = set(rides.table.locations())
+    partitions_read.clear()
+    rides.merge(conform(raw(spark, [history[0] | {"end_station_id": "C"}, history[1]])))
+    assert partitions_read == {"202401", "202402"}
+    assert [location[-6:] for location in before ^ set(rides.table.locations())] == ["202401"] * 2
+    assert rows_of(rides.changes_since(1), "ride_id", "end_station_id", "weight") == [("01", "B", -1), ("01", "C", 1)]
+
+
+def test_batch_of_one_day_reads_only_that_months_state(spark, warehouse, partitions_read):
+    job, history = SlidingNetFlow(warehouse), monthly_rides()
+    job.absorb(conform(raw(spark, history)), "flow#0")
+    job.absorb(conform(raw(spark, [history[2] | {"ride_id": "new"}])), "flow#1")
+    assert partitions_read == {"202403"}
 
 
 def test_task_lost_after_unpacking_repeats_no_record(spark, warehouse, tmp_path):
@@ -63,8 +94,8 @@ def test_task_lost_after_unpacking_repeats_no_record(spark, warehouse, tmp_path)
 
     fetched = [("202401-x.zip", zipped(("a.csv", "h\n1"), ("b.csv", "h\n2")))]
     archives = frame(spark, fetched, "archive_name string, zip_bytes binary")
-    members = route_entries(archives, as_pieces(warehouse.folder("pieces"))).where(is_taken())
+    members = route_entries(archives, warehouse.folder("pieces")).where(is_taken())
     members = materialize(members.withColumn("record_count", lost_at_first("record_count")))
-    assert len(list(tmp_path.glob("warehouse/pieces/*"))) == 4
+    assert len(list(tmp_path.glob("warehouse/pieces/*"))) == 2
     assert rows_of(write_month_files(members, warehouse.folder("landing")), "record_count") == [(2,)]
     assert [path.read_text() for path in tmp_path.glob("warehouse/landing/*/*/*")] == ["h\n1\n2\n"]

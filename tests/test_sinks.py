@@ -1,4 +1,4 @@
-"""Stored tables, their SQL views and the shared scratch space."""
+"""Stored tables, their catalog entries and the shared scratch space."""
 
 import json
 from pathlib import Path
@@ -8,9 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalake.files import SharedPath
-from pedalake.operators.joins import with_keys
-from pedalake.session import CHECKPOINT_SETTING, materialize_measured, scratch_folder
-from pedalake.sinks.views import register_views
+from pedalake.session import CHECKPOINT_SETTING, materialize_measured, require_shared, scratch_folder
 from pedalake.sinks.warehouse import Warehouse
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -20,10 +18,6 @@ def counts(spark, *rows):
     return frame(spark, rows, "key string, total bigint").coalesce(1)
 
 
-def summed(rows):
-    return rows.groupBy("key").agg(F.sum("total").alias("total"))
-
-
 def test_reader_keeps_the_version_that_it_began_with(spark, warehouse):
     table = warehouse.table("gold.counts")
     with pytest.raises(FileNotFoundError):
@@ -65,28 +59,33 @@ def test_new_column_widens_the_table_without_a_rewrite(spark, warehouse):
     assert first_files < set(table.read().inputFiles())
 
 
-def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
+def test_swapping_a_partition_leaves_the_others_alone(spark, warehouse):
     table = warehouse.table("gold.counts")
-    untouched = set(table.replace(counts(spark, ("a", 1))).inputFiles())
-    table.append(counts(spark, ("b", 2), (None, 3)))
-    more = counts(spark, (None, 10), ("c", 20))
-    for _ in range(2):
-        table.merge(more, lambda stored: with_keys(stored, more.select("key")), summed, "more")
-    assert rows_of(table.read()) == [(None, 13), ("a", 1), ("b", 2), ("c", 20)]
-    assert untouched < set(table.read().inputFiles())
-    assert list(map(rows_of, table.changes_since(2))) == [[(None, 3), ("b", 2)], [(None, 13), ("b", 2), ("c", 20)]]
-    assert len(table.obsolete_files()) == 1
-
-
-def test_views_follow_tables_wherever_they_lie(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "odd [name] {a,b} 100%"))
-    table = warehouse.table("gold.counts")
-    table.append(counts(spark, ("a", 1)))
-    assert register_views(warehouse, "trial_") == ["trial_gold.counts"]
+    table.append(counts(spark, ("a", 1), ("b", 2), ("c", 3)), by=F.col("key"))
+    untouched = table.read(["a"]).inputFiles()
+    for total in (20, 30):
+        table.swap(table.locations(["b", "c"]), counts(spark, ("b", total)), "more", by=F.col("key"))
+    assert rows_of(table.read()) == rows_of(spark.table("gold.counts")) == [("a", 1), ("b", 20)]
+    assert table.read(["a"]).inputFiles() == untouched
+    table.swap(table.locations(), counts(spark), by=F.col("key"))
+    assert rows_of(table.read()) == rows_of(spark.table("gold.counts")) == []
+
+
+def test_catalog_follows_tables_wherever_they_lie(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "odd [name] {a,b} it's 100%"), "trial_").table("gold.counts")
+    for expected in ([("a", 1)], [("a", 1)] * 2):
+        table.append(counts(spark, ("a", 1)))
+        assert rows_of(spark.table("trial_gold.counts")) == expected
     table.append(counts(spark, ("b", 2)).withColumn("a note", F.lit("new")))
-    assert rows_of(spark.table("trial_gold.counts")) == [("a", 1)]
-    register_views(warehouse, "trial_")
-    assert rows_of(spark.table("trial_gold.counts")) == [("a", 1, None), ("b", 2, "new")]
+    assert rows_of(spark.table("trial_gold.counts")) == [("a", 1, None), ("a", 1, None), ("b", 2, "new")]
+
+
+def test_someone_elses_table_is_never_replaced(spark, tmp_path):
+    spark.sql("CREATE DATABASE theirs_gold")
+    counts(spark, ("theirs", 1)).write.saveAsTable("theirs_gold.counts")
+    with pytest.raises(FileExistsError, match="another catalog prefix"):
+        Warehouse(spark, str(tmp_path), "theirs_").table("gold.counts").replace(counts(spark, ("ours", 2)))
+    assert rows_of(spark.table("theirs_gold.counts")) == [("theirs", 1)]
 
 
 def test_reports_are_kept(warehouse, tmp_path):
@@ -119,3 +118,10 @@ def test_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster, "step")
+
+
+def test_folder_that_executors_cannot_read_is_refused(spark, tmp_path, monkeypatch):
+    require_shared(spark, str(tmp_path))
+    monkeypatch.setattr(SharedPath, "create_text", lambda *_: None)
+    with pytest.raises(RuntimeError, match="shared storage"):
+        require_shared(spark, str(tmp_path))
