@@ -14,16 +14,17 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 from pedalake.llm.arrays import regroup, to_lists
 from pedalake.llm.expressions import let
 from pedalake.llm.vocabulary import Vocabulary
 from pedalake.llm.words import text_slices
-from pedalake.session import task_count
+from pedalake.session import materialize, task_count
 
 _RANK_BUCKETS = 1 << 15
 _LONG_WORD_BYTES = 48
-_WORDS_PER_ROW = 50_000
+_WORDS_PER_ROW = 30_000
 
 
 def encode(
@@ -35,7 +36,7 @@ def encode(
 ) -> DataFrame:
     """One row per row of ``documents``: the columns ``keep``, and the ``token_ids`` of its whole text.
 
-    The corpus' ``common_words`` most frequent short words are merged once and broadcast. Each task then packs its
+    Up to ``common_words`` of the corpus' most frequent words are merged once and broadcast. Each task then packs its
     texts in blocks of about ``block_words``, the other distinct words of a block are merged on the spot, and the
     documents pick their ids from the result. Only word counts are shuffled, and neither setting changes any id.
 
@@ -43,10 +44,9 @@ def encode(
     """
     rows = documents.select(F.struct(*keep).alias("kept"), F.make_valid_utf8("text").alias("text"))
     common = rows.sparkSession.sparkContext.broadcast(_encode_common(rows, vocabulary, common_words))
-    block_schema = rows.selectExpr(
-        "array(struct(kept, array(0) AS places)) AS documents", "array(X'') AS new_words", "array(array(0)) AS known_ids"
-    ).schema.toNullable()
-    blocks = rows.mapInArrow(partial(_blocks, pattern=vocabulary.pattern, size=block_words, common=common), block_schema)
+    packed = rows.selectExpr("array(struct(kept, array(0) AS places)) AS documents").schema.toNullable()
+    schema = packed.add("new_words", ArrayType(BinaryType())).add("known_ids", ArrayType(ArrayType(IntegerType())))
+    blocks = rows.mapInArrow(partial(_blocks, pattern=vocabulary.pattern, size=block_words, common=common), schema)
 
     def pick_ids(document: Column) -> Column:
         ids = F.flatten(F.transform(document["places"], lambda place: F.get("word_ids", place)))
@@ -95,7 +95,8 @@ class _Word:
 
     def _merge_first(self, bounds: Column) -> Column:
         """A pair's rank and place share one number, so that a minimum finds both."""
-        ranked = F.transform(self._spans(bounds, 2), lambda pair, place: F.shiftleft(self._rank(pair), 8).bitwiseOR(place))
+        pairs = self._spans(bounds, 2)
+        ranked = F.transform(pairs, lambda pair, place: F.shiftleft(self._rank(pair), 8).bitwiseOR(place))
         inner = F.get(bounds, F.array_min(ranked).bitwiseAND(255) + 1)
         return F.coalesce(F.array_remove(bounds, inner), bounds)
 
@@ -148,12 +149,20 @@ def _base64(piece: bytes) -> str:
 
 
 def _encode_common(rows: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Table:
-    """The ``limit`` most frequent short words with their ids, which is bounded in rows and in width."""
+    """Up to ``limit`` of the most frequent short words with their ids, which is bounded in rows and in width."""
     words = rows.select(F.explode(F.regexp_extract_all("text", F.lit(f"(?U){vocabulary.pattern}"), 0)).alias("word"))
-    counts = words.where(F.octet_length("word") <= _LONG_WORD_BYTES).groupBy("word").count().where("count > 1")
-    common = counts.orderBy(F.desc("count"), "word").limit(limit).select(F.col("word").cast("binary"))
-
-    tasks = min(task_count(rows.sparkSession), 1 + limit // _WORDS_PER_ROW)
+    counts = materialize(words.where(F.octet_length("word") <= _LONG_WORD_BYTES).groupBy("word").count())
+
+    # Different counts are few: no more than the root of twice their sum.
+    common_count, cut = 0, 1
+    for frequency, word_count in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        if frequency == 1 or common_count + word_count > limit:
+            cut = frequency
+            break
+        common_count += word_count
+    common = counts.where(F.col("count") > cut).select(F.col("word").cast("binary"))
+
+    tasks = min(task_count(rows.sparkSession), 1 + common_count // _WORDS_PER_ROW)
     dealt = common.repartition(tasks).mapInArrow(_as_one_list, "words array<binary>")
     encoded = dealt.select(F.col("words").alias("word"), encode_words("words", vocabulary).alias("ids"))
     return encoded.select(F.inline(F.arrays_zip("word", "ids"))).toArrow()

@@ -25,9 +25,13 @@ def broadcast_if_small(rows: DataFrame, payload_bytes: Column | int = 0) -> Data
     return F.broadcast(stored) if (seen["size"] or 0) <= MAX_BROADCAST_BYTES else stored
 
 
-def hash_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of ``key`` so that partitioning and reruns make no difference."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of their distinct ``key`` so that partitioning makes no difference.
+
+    A threshold first leaves about twice as many, as a limit alone would gather that many from every task in one.
+    """
+    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    return rows.where(draw * rows.count() <= 2 * size).orderBy(draw, key).limit(size)
 
 
 def row_key(*columns: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pedalake.llm.arrays import column, from_lists, owners_of, scramble, to_lists
 from pedalake.llm.tables import broadcast_if_small, hash_sample
 from pedalake.llm.words import Words, byte_class, text_slices
-from pedalake.session import materialize_measured
+from pedalake.session import materialize, materialize_measured
 
 _SEPARATORS = byte_class((string.whitespace + string.punctuation).encode())
 # Beside whole words, their beginnings are features, which lets inflected forms share their evidence.
@@ -73,10 +73,10 @@ def fit_toxicity(
     null id aren't sampled, and of rows that share an id only one is. Without positives, every score is the prior.
     """
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
-    ids = documents.select("doc_id").dropna()
-    positives = hash_sample(positive_ids.select("doc_id").intersect(ids), "doc_id", training.max_positives)
-    unlabelled = hash_sample(ids, "doc_id", training.max_unlabelled).distinct()
-    roles = positives.withColumn("positive", F.lit(1)).join(unlabelled.withColumn("unlabelled", F.lit(1)), "doc_id", "full")
+    ids = materialize(documents.select("doc_id").dropna().distinct())
+    positives = hash_sample(ids.join(positive_ids, "doc_id", "left_semi"), "doc_id", training.max_positives)
+    unlabelled = hash_sample(ids, "doc_id", training.max_unlabelled).withColumn("unlabelled", F.lit(1))
+    roles = positives.withColumn("positive", F.lit(1)).join(unlabelled, "doc_id", "full")
     texts = documents.select("doc_id", "text").join(broadcast_if_small(roles.fillna(0)), "doc_id")
     sample, sizes = materialize_measured(
         texts.groupBy("doc_id", "positive", "unlabelled").agg(F.max("text").alias("text")),
