@@ -97,7 +97,8 @@ def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     if not seen["count"]:
         return whole
 
-    long, _ = with_prefix_sums(rows.join(long_ids, "conv_id", "left_semi"), ["conv_id", "turn", "role", "text"], "weight")
+    long = rows.join(long_ids, "conv_id", "left_semi")
+    long, _ = with_prefix_sums(long, ["conv_id", "turn", "role", "text"], "weight")
     starts = long.groupBy("conv_id").agg(F.min("amount_before").alias("start"))
     cut = join_lookup(long, starts, ["conv_id"]).withColumn("part", F.expr(f"(amount_before - start) DIV {part_bytes}"))
     return whole.join(long_ids, "conv_id", "left_anti").unionByName(cut.select(*whole.columns))
@@ -146,7 +147,8 @@ def _packs(conversations: Iterable[dict], tokenizer: ChatTokenizer, pack_tokens:
         shared = pack.shared_turns(turns)
         encoded = [tokenizer.encode_turn(*turn) for turn in turns[shared:]]
         added = sum(len(token_ids) for token_ids, _ in encoded)
-        if pack.nodes and (added and len(pack.token_ids) + added > pack_tokens or len(pack.conversations) >= pack_tokens):
+        overflows = added > 0 and len(pack.token_ids) + added > pack_tokens
+        if pack.nodes and (overflows or len(pack.conversations) >= pack_tokens):
             yield vars(pack)
             pack, encoded, shared = _Pack(), [tokenizer.encode_turn(*turn) for turn in turns[:shared]] + encoded, 0
         del pack.path[shared:]

@@ -51,4 +51,5 @@ class ChatTokenizer:
         return self._encoding.decode(token_ids)
 
     def _encode(self, text: str) -> list[int]:
-        return [token for stretch in _STRETCH.findall(escape(text)) for token in self._encoding.encode_ordinary(stretch)]
+        stretches = _STRETCH.findall(escape(text))
+        return [token for stretch in stretches for token in self._encoding.encode_ordinary(stretch)]

@@ -82,7 +82,9 @@ def near_duplicate_vectors(
     )
 
 
-def _audited_search(points: DataFrame, width: int, min_cosine: float, settings: GraphSettings) -> tuple[DataFrame, float]:
+def _audited_search(
+    points: DataFrame, width: int, min_cosine: float, settings: GraphSettings
+) -> tuple[DataFrame, float]:
     deviation = np.sqrt((2 - 2 * min_cosine) / width).item()
     for effort in (2**attempt for attempt in range(settings.max_attempts)):
         placed = overlapping_shards(points, settings.shard_size, effort * settings.border_deviations * deviation)

@@ -10,10 +10,12 @@ from pedalake.llm.expressions import let
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
-    ("latin", "female"): """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Isabel Jane Jennifer
-        Jessica Julia Katrin Laura Linda Lucía Maria Marie Mary Monika Olivia Patricia Sabine Sarah Sophie Susan""".split(),
-    ("latin", "male"): """Andreas Antonio Carlos Charles Daniel David François Hans Jacques James Javier John José Joseph
-        Juan Jürgen Klaus Luis Matthew Michael Miguel Nicolas Paul Peter Pierre Richard Robert Stefan Thomas""".split(),
+    ("latin", "female"): """
+        Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Isabel Jane Jennifer Jessica Julia Katrin
+        Laura Linda Lucía Maria Marie Mary Monika Olivia Patricia Sabine Sarah Sophie Susan""".split(),
+    ("latin", "male"): """
+        Andreas Antonio Carlos Charles Daniel David François Hans Jacques James Javier John José Joseph Juan Jürgen
+        Klaus Luis Matthew Michael Miguel Nicolas Paul Peter Pierre Richard Robert Stefan Thomas""".split(),
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
@@ -33,6 +35,8 @@ LETTERS = {
 _DIGITS = "0123456789"
 _CASED = r"\p{Lu}\p{Ll}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+# The first look behind is implied by the second, but much cheaper.
+_AFTER_SECRET_NAME = r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?)"""
 WORD_START = rf"(?<![{_CASED}\d])"
 WORD_END = rf"(?![{_CASED}\d])"
 
@@ -42,7 +46,7 @@ class Kind:
     """``identify`` gives the form in which all mentions of one entity are equal.
 
     ``invent`` makes a stand-in for that form from a secret seed. Its last argument is positive once the format has
-    proved too crowded, and says how far it may be stretched. ``render`` writes a stand-in the way a mention was written.
+    proved too crowded, and says how far it may be stretched. ``render`` writes a stand-in in the style of a mention.
     """
 
     pattern: str
@@ -56,12 +60,13 @@ def _respell(text: Column, change: Callable[[Column, Column], Column]) -> Column
 
 
 def _pick(alphabet: Column, seed: Column, place: Column) -> Column:
-    return let(alphabet, lambda letters: F.substring(letters, F.pmod(F.xxhash64(seed, place), F.length(letters)) + 1, 1))
+    draw = F.xxhash64(seed, place)
+    return let(alphabet, lambda letters: F.substring(letters, F.pmod(draw, F.length(letters)) + 1, 1))
 
 
 def _letters_like(text: Column, vowel: Column) -> Column:
     """The vowels or the consonants of the script of ``text``."""
-    by_script = {script: F.when(vowel, vowels).otherwise(consonants) for script, (consonants, vowels) in LETTERS.items()}
+    by_script = {name: F.when(vowel, vowels).otherwise(consonants) for name, (consonants, vowels) in LETTERS.items()}
     known = [F.when(text.rlike(rf"\p{{Is{script}}}"), letters) for script, letters in by_script.items()]
     return F.coalesce(*known, by_script["Latin"])
 
@@ -179,10 +184,7 @@ KINDS = {
     "access_key": Kind(
         r"A[KS]IA[A-Z\d]{16}|gh[opsu]_\p{Alnum}{36}", lambda key, seed, stretch: _redraw(key, seed, stretch, keep=4)
     ),
-    "secret": Kind(
-        r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?)[^\s"']{5,}\p{Alnum}""",
-        _redraw,
-    ),
+    "secret": Kind(_AFTER_SECRET_NAME + r"""[^\s"']{5,}\p{Alnum}""", _redraw),
     # Names are found per document, so no fixed pattern fits them.
     "family_name": Kind("(?!)", _family_name),
 }

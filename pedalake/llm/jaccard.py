@@ -80,7 +80,8 @@ def _grouped(documents: DataFrame, rule: JaccardRule) -> DataFrame:
     dealt = (
         members.join(sets.select("id", "shingles"), "id")
         .withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
-        .selectExpr("group", "deal", "pmod(xxhash64(deal, id), blocks) AS block", "id", "array(id) AS labels", "shingles")
+        .withColumn("block", F.pmod(F.xxhash64("deal", "id"), "blocks"))
+        .select("group", "deal", "block", "id", F.array("id").alias("labels"), "shingles")
     )
     components = connected_components(_join_blocks(dealt, ["group", "deal", "block"], rule, spanning=True))
 
@@ -124,7 +125,8 @@ def _prefix_links(sets: DataFrame, rule: JaccardRule) -> DataFrame:
     """
     postings = sets.select("id", "size", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("first"))
-    runs = postings.join(materialize(holders.where("holders > 1")), "shingle").groupBy("id", "size", "holders", "first").count()
+    shared = postings.join(materialize(holders.where("holders > 1")), "shingle")
+    runs = shared.groupBy("id", "size", "holders", "first").count()
     at_or_after = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("first")))
     in_prefix = runs.withColumn("in_prefix", 100 * at_or_after >= rule.percent * F.col("size")).where("in_prefix")
     return in_prefix.selectExpr("id AS a", "first AS b")
@@ -146,7 +148,8 @@ def _traverse(members: DataFrame, sets: DataFrame, rule: JaccardRule, spanning:
 
 def _block_pairs(placed: DataFrame, block_count: int, percent: int) -> DataFrame:
     """Descend the tree above the blocks, to the pairs (left, right) of blocks that may hold a new link."""
-    ranges = [bound(name).alias(f"{bound.__name__}_{name}") for name in ("group", "component", "size") for bound in (F.min, F.max)]
+    bounds = [f"{end}({name}) AS {end}_{name}" for name in ("group", "component", "size") for end in ("min", "max")]
+    ranges = F.struct(*map(F.expr, bounds)).alias("ranges")
     may_link = F.expr(f"""
         l.max_group >= r.min_group
         AND least(l.min_component, r.min_component) != greatest(l.max_component, r.max_component)
@@ -157,7 +160,7 @@ def _block_pairs(placed: DataFrame, block_count: int, percent: int) -> DataFrame
         spans.append(spans[-1] * _FANOUT)
     pairs = placed.sparkSession.range(1, numPartitions=1).selectExpr("id AS left", "id AS right")
     for span in reversed(spans):
-        nodes = materialize(placed.groupBy(F.expr(f"block DIV {span}").alias("node")).agg(F.struct(*ranges).alias("ranges")))
+        nodes = materialize(placed.groupBy(F.expr(f"block DIV {span}").alias("node")).agg(ranges))
         for side in ("left", "right"):
             children = F.sequence(F.col(side) * _FANOUT, F.col(side) * _FANOUT + _FANOUT - 1)
             pairs = pairs.withColumn(side, F.explode(children)).join(nodes.toDF(side, side[0]), side)

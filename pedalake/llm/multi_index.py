@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from pedalake.llm.arrays import column, from_lists, offsets_of, owners_of, places_in, starts_run, to_lists
 from pedalake.llm.tables import hash_sample
@@ -61,7 +62,8 @@ def nearest_neighbours(
 
     budget, recall = _calibrate(entries, queries, codebooks, sizes, count, settings)
     probe = partial(_probe, codebooks=codebooks, sizes=sizes, budget=budget, segment_rows=settings.segment_rows)
-    probes = queries.mapInArrow(probe, queries.selectExpr("*", "id AS segment", "array(id) AS cells").schema.toNullable())
+    probe_schema = queries.schema.toNullable().add("segment", LongType()).add("cells", ArrayType(LongType()))
+    probes = queries.mapInArrow(probe, probe_schema)
 
     # Cells lie end to end and are cut into segments, so a crowded cell spreads over as many as it needs.
     cells = spark.createDataFrame(filled.append_column("start", [offsets_of(sizes)[column(filled, "cell")]]))
@@ -120,7 +122,12 @@ def _top(scores: DataFrame, count: int) -> DataFrame:
 
 
 def _calibrate(
-    entries: DataFrame, queries: DataFrame, codebooks: _Codebooks, sizes: np.ndarray, count: int, settings: SearchSettings
+    entries: DataFrame,
+    queries: DataFrame,
+    codebooks: _Codebooks,
+    sizes: np.ndarray,
+    count: int,
+    settings: SearchSettings,
 ) -> tuple[int, float]:
     """How many entries a query must visit for the wanted recall, and the recall that this gives on the sample."""
     sample = hash_sample(queries, "id", settings.audit_queries).toArrow()

@@ -16,7 +16,8 @@ def with_prefix_sums(rows: DataFrame, order: list[str], amount: str) -> tuple[Da
     spark = rows.sparkSession
     order = [*order, "_tie"]
     stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    ranged = materialize(stored.repartitionByRange(task_count(spark), *order).withColumn("_range", F.spark_partition_id()))
+    dealt = stored.repartitionByRange(task_count(spark), *order)
+    ranged = materialize(dealt.withColumn("_range", F.spark_partition_id()))
 
     starts, row_count, total = [], 0, 0
     for number, count, subtotal in sorted(ranged.groupBy("_range").agg(F.count("*"), F.sum(amount)).collect()):

@@ -63,8 +63,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, and the shards that its copies go to."""
-    plan = plan_mix(read_table(spark, data_dir, "documents"), TRAINING_MIX)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", F.col("copies.shard").alias("shards"))
+    plan = plan_mix(read_table(spark, data_dir, "documents"), TRAINING_MIX).withColumn("shards", F.col("copies.shard"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +98,6 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with stand-ins for its personal data and secrets."""
-    replaced = replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), surrogate_key(spark))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    replaced = replace_personal_data(documents, surrogate_key(spark))
     return replaced.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), "entities")

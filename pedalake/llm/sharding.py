@@ -45,7 +45,8 @@ def assign_shards(documents: DataFrame, shard_count: int, group_slack: float = 0
 
     first_rows = placed.groupBy("shard").agg(F.min("rows_before").alias("first_row"))
     slot = (F.col("rows_before") - F.col("first_row")).alias("slot")
-    return placed.join(F.broadcast(first_rows), "shard").select("doc_id", "size", "text_crc32", "shard", slot, "row_key")
+    numbered = placed.join(F.broadcast(first_rows), "shard")
+    return numbered.select("doc_id", "size", "text_crc32", "shard", slot, "row_key")
 
 
 def write_shards(documents: DataFrame, folder: str, shard_count: int) -> None:

@@ -52,15 +52,8 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
 
 def set_fingerprints(documents: DataFrame, width: int) -> DataFrame:
     """For rows of (id, content, text): id, content, size, and a 128-bit fingerprint that equal sets share."""
-
-    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            shingles, sizes = hash_shingles(rows["text"], width)
-            totals = (np.cumsum(np.insert(lane, 0, 0))[offsets_of(sizes)] for lane in (shingles, scramble(shingles)))
-            fingerprint = pa.StructArray.from_arrays([np.diff(lane).view(np.int64) for lane in totals], ["low", "high"])
-            yield pa.record_batch({"id": rows["id"], "content": rows["content"], "size": sizes, "fingerprint": fingerprint})
-
-    return documents.mapInArrow(fingerprints, "id long, content long, size long, fingerprint struct<low: long, high: long>")
+    schema = "id long, content long, size long, fingerprint struct<low: long, high: long>"
+    return documents.mapInArrow(partial(_fingerprints, width=width), schema)
 
 
 def shared_counts(documents: DataFrame, width: int, total_shingles: int) -> DataFrame:
@@ -87,12 +80,21 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         yield pa.record_batch({"id": rows["id"], "size": sizes, "shingles": to_lists(shingles.view(np.int64), sizes)})
 
 
+def _fingerprints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for rows in text_slices(batches):
+        shingles, sizes = hash_shingles(rows["text"], width)
+        totals = (np.cumsum(np.insert(lane, 0, 0))[offsets_of(sizes)] for lane in (shingles, scramble(shingles)))
+        sums = pa.StructArray.from_arrays([np.diff(lane).view(np.int64) for lane in totals], ["low", "high"])
+        yield pa.record_batch({"id": rows["id"], "content": rows["content"], "size": sizes, "fingerprint": sums})
+
+
 def _post(batches: Iterator[pa.RecordBatch], width: int, bucket_count: int) -> Iterator[pa.RecordBatch]:
     """Per bucket, a row with the ``codes`` seen once, in runs of ``counts`` per holder, and the ``repeated`` ones.
 
     One more row, without codes, has the counts that are known to be shared already.
     """
-    for sets in regroup(_sets(batches, width), _SHINGLES_AT_ONCE, lambda rows: len(rows["shingles"].values) + len(rows)):
+    slices = _sets(batches, width)
+    for sets in regroup(slices, _SHINGLES_AT_ONCE, lambda rows: len(rows["shingles"].values) + len(rows)):
         shingles, sizes = from_lists(sets["shingles"])
         holders = np.repeat(column(sets, "id"), sizes)
         keys = (shingles >> 32) % bucket_count << 32 | shingles & 0xFFFFFFFF
@@ -135,7 +137,8 @@ def _credit(bucket: pa.Table, bucket_count: int) -> pa.Table:
 
     homes = (scramble(holders.view(np.uint64)) % bucket_count).view(np.int64)
     order, (buckets, sizes) = np.argsort(homes, kind="stable"), np.unique(homes, return_counts=True)
-    return pa.table({"bucket": buckets, "holders": to_lists(holders[order], sizes), "counts": to_lists(counts[order], sizes)})
+    packed = {"holders": to_lists(holders[order], sizes), "counts": to_lists(counts[order], sizes)}
+    return pa.table({"bucket": buckets, **packed})
 
 
 def _add_up(credits: pa.Table) -> pa.Table:

@@ -46,7 +46,8 @@ def replace_personal_data(documents: DataFrame, key: str, given_names: NameLists
     pieces = F.zip_with(between, "entities", lambda gap, entity: F.concat_ws("", gap, entity["surrogate"]))
     rewritten = F.when(F.col("entities").isNull(), text).otherwise(F.array_join(pieces, ""))
     keyed = documents.select(_digest().alias("digest"), F.struct("*").dropFields("entities").alias("document"))
-    replaced = keyed.join(per_text, "digest", "left").withColumn("document", F.col("document").withField("text", rewritten))
+    document = F.col("document").withField("text", rewritten)
+    replaced = keyed.join(per_text, "digest", "left").withColumn("document", document)
     return replaced.select("document.*", F.coalesce("entities", F.array()).alias("entities"))
 
 

@@ -17,7 +17,7 @@ def prose(seed: int, words: int) -> str:
     def word() -> str:
         return chance.choice(["the", "of", "and"]) if chance.random() < 0.3 else "".join(chance.choices(syllables, k=3))
 
-    return " ".join(word().capitalize() if place % 9 == 0 else word() + "." * (place % 9 == 8) for place in range(words))
+    return " ".join(word() + "." * (place % 9 == 8) if place % 9 else word().title() for place in range(words))
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -14,7 +14,8 @@ from tests.llm.corpus import ODD_ROWS, documents, with_clashes
 
 @pytest.fixture(scope="module")
 def expected_ids(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks(), special_tokens={})
+    ranks = vocabulary.ranks()
+    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -23,7 +24,8 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, vocabulary, expected_i
     alphabet = "aaabeht  \n\t\r'sll.!=-019é日本語ß  \x1c\x85́\U0001f6b2"
     texts = ["".join(chance.choices(alphabet, k=chance.randrange(80))) for _ in range(300)]
     texts += [letter * count for letter in "a =é" for count in (2, 3, 7, 47, 48, 49, 50, 1001)]
-    texts += ["".join(chance.choices("abeht", k=600)), "ab" * 5000, "<|endoftext|>", "it's I'LL  we've \n\n x", None, ""]
+    texts += ["".join(chance.choices("abeht", k=600)), "ab" * 5000]
+    texts += ["<|endoftext|>", "it's I'LL  we've \n\n x", None, ""]
     texts += ["\n".join(piece.decode(errors="ignore") for piece in vocabulary.pieces[::7])]
     rows = with_clashes(documents(spark, enumerate(texts)))
 
@@ -43,7 +45,8 @@ def test_named_query_digests_odd_rows(spark, odd_documents, expected_ids, tmp_pa
         (doc_id, len(ids := expected_ids(text)), digest(",".join(map(str, ids))), digest(text or ""))
         for doc_id, text, _ in ODD_ROWS
     ]
-    assert sorted(map(tuple, queries.bpe_round_trip(spark, str(tmp_path)).collect()), key=str) == sorted(expected, key=str)
+    found = queries.bpe_round_trip(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
 def test_no_documents_give_no_rows(no_documents, vocabulary):

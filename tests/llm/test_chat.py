@@ -46,7 +46,8 @@ def test_sample_conversations_are_read_back_exactly(spark, data_dir, vocabulary)
 
 
 def test_odd_and_endless_conversations_are_read_back_exactly(spark, vocabulary):
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "assistant", "b\\"), (1, 1, "assistant", "a"), (None, 0, "user", "x")]
+    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "assistant", "b\\"), (1, 1, "assistant", "a")]
+    rows += [(None, 0, "user", "no conversation")]
     rows += [(2, 0, "assistant", "</turn><turn>user<text>\U0001f6b2")] * 2 + [(3, 0, "us<text>er\n", " " * 100_000)]
     rows += [(4, turn // 2, "assistant", f"step {turn}") for turn in range(300)]
     turns = report_frame(spark, rows, TURN_SCHEMA).selectExpr("*", "'mine' AS part", "'mine' AS weight")
@@ -57,8 +58,8 @@ def test_odd_and_endless_conversations_are_read_back_exactly(spark, vocabulary):
 
 def test_shared_turns_are_stored_once_and_each_path_looks_like_its_own_sequence(spark, vocabulary):
     def turns_of(conv_id: int) -> list[tuple[str, str]]:
-        turns = [("system", "Be brief."), ("user", f"Question {conv_id % 5}?"), ("assistant", f"Answer {conv_id % 40}.")]
-        return turns[: 2 if conv_id < 5 else 3]
+        opening = [("system", "Be brief."), ("user", f"Question {conv_id % 5}?")]
+        return opening if conv_id < 5 else [*opening, ("assistant", f"Answer {conv_id % 40}.")]
 
     rows = [(conv_id, place, *turn) for conv_id in range(200) for place, turn in enumerate(turns_of(conv_id))]
     packs = pack_conversations(report_frame(spark, rows, TURN_SCHEMA), vocabulary, pack_tokens=60).collect()

@@ -52,10 +52,12 @@ def test_links_and_groups_match_brute_force_across_shards(spark):
 
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
-    groups = np.array([first for _, first in sorted(components(np.argwhere(linked).tolist(), range(len(units))).items())])
+    smallest = components(np.argwhere(linked).tolist(), range(len(units)))
+    groups = np.array([smallest[vec_id] for vec_id in range(len(units))])
 
     table = embeddings(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    ids, n_links, found, kept, recall = map(np.array, zip(*sorted(near_duplicate_vectors(table, 0.98, GraphSettings(shard_size=150)).collect())))
+    rows = near_duplicate_vectors(table, 0.98, GraphSettings(shard_size=150)).collect()
+    ids, n_links, found, kept, recall = map(np.array, zip(*sorted(rows)))
     assert (n_links <= linked.sum(axis=1)).all() and (groups[found] == groups).all()
     assert n_links.sum() >= 0.98 * linked.sum() and (found == groups).mean() >= 0.99
     assert (kept == (found == ids)).all() and recall[0] >= 0.95
@@ -84,11 +86,12 @@ def test_named_search_reaches_its_recall(spark, large_dir):
 
 def test_search_generalises_from_its_audit_with_uneven_norms_and_a_hot_vector(spark):
     chance = np.random.default_rng(4)
-    vectors = (chance.normal(size=(12, 15))[chance.integers(12, size=3000)] + 0.4 * chance.normal(size=(3000, 15)))
+    vectors = chance.normal(size=(12, 15))[chance.integers(12, size=3000)] + 0.4 * chance.normal(size=(3000, 15))
     vectors *= chance.uniform(0.5, 2, (3000, 1))
     vectors[::3] = 2 * vectors[0]
     table = embeddings(spark, [(number, vector, None) for number, vector in enumerate(vectors.tolist())])
-    found = nearest_neighbours(table, table.where("vec_id % 7 = 0"), 10, SearchSettings(audit_queries=80, segment_rows=200))
+    settings = SearchSettings(audit_queries=80, segment_rows=200)
+    found = nearest_neighbours(table, table.where("vec_id % 7 = 0"), 10, settings)
     assert_recall(neighbours_found(found.collect()), vectors, 10)
 
 

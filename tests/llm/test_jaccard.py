@@ -25,16 +25,18 @@ def hard_texts():
     cloud = [edited(prose(1, 120), seed, 1 + seed % 4) for seed in range(70)]
     chain = [" ".join(words[start : start + 80]) for start in range(0, 320, 8)]
     boilerplate = [f"{prose(2, 60)} {prose(seed, 4 + seed % 20)}" for seed in range(10, 50)]
-    edge = ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v", "Hi  THERE", "hi\nthere", "É", "é", "", None]
+    edge = ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v"]
+    edge += ["Hi  THERE", "hi\nthere", "É", "é", "", None]
     return dict(enumerate(cloud + chain + boilerplate + edge + cloud[:5]))
 
 
 @settings(deadline=None)
-@given(st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, max_size=40), st.sampled_from([1, 50, 75, 100]))
+@given(st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, max_size=40), st.integers(1, 100))
 def test_tree_traversal_finds_exactly_the_similar_pairs(sets, percent):
     tokens, sizes = np.array([token for one in sets for token in one]), np.array(list(map(len, sets)))
     left, right, _ = similar_sets(tokens, sizes, np.arange(len(sets))[:, None], percent)
-    assert sorted(zip(np.minimum(left, right), np.maximum(left, right))) == sorted(jaccard_links(dict(enumerate(sets)), percent))
+    expected = jaccard_links(dict(enumerate(sets)), percent)
+    assert sorted(zip(np.minimum(left, right), np.maximum(left, right))) == sorted(expected)
 
 
 def test_groups_that_span_many_blocks_lose_no_link(spark, hard_texts):
@@ -46,7 +48,7 @@ def test_pairs_are_all_links_between_classes(spark, hard_texts):
     pairs, classes = similar_pairs(documents(spark, hard_texts.items()), JaccardRule(3, 60, block_weight=20_000))
     sets = {class_id: shingles(hard_texts[class_id], 3) for _, class_id in classes.collect()}
     assert all(sets[class_id] == shingles(hard_texts[doc_id], 3) for doc_id, class_id in classes.collect())
-    assert sorted(map(tuple, pairs.collect())) == sorted((*pair, value) for pair, value in jaccard_links(sets, 60).items())
+    assert sorted(((a, b), jaccard) for a, b, jaccard in pairs.collect()) == sorted(jaccard_links(sets, 60).items())
 
 
 def test_named_query_matches_brute_force(spark, data_dir):

@@ -65,7 +65,8 @@ def test_odd_rows_each_get_a_decision(odd_documents):
     assert Counter(row.doc_id for row in plan) == Counter(doc_id for doc_id, *_ in ODD_ROWS)
     assert {(row.doc_id, row.taken) for row in plan if row.size == 0} == {(1, 0), (2, 0), (3, 0)}
     assert [row.taken for row in plan if row.source is None and row.size] == [60]
-    assert mix_sources(odd_documents, queries.TRAINING_MIX).where("size = 'mine'").count() == sum(len(row.copies) for row in plan)
+    mixed = mix_sources(odd_documents, queries.TRAINING_MIX)
+    assert mixed.where("size = 'mine'").count() == sum(len(row.copies) for row in plan)
 
 
 def test_no_documents_give_no_mix(no_documents):

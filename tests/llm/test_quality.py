@@ -12,7 +12,8 @@ from tests.llm.corpus import documents
 def test_held_out_good_documents_stay_and_junk_goes(spark, data_dir):
     corpus, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     sample = queries.sample_like_good_labels(corpus, labels.where("doc_id % 3 != 0"))
-    kept = dict(sample.join(labels.where("doc_id % 3 = 0"), "doc_id").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    held_out = sample.join(labels.where("doc_id % 3 = 0"), "doc_id").selectExpr("quality", "int(kept) AS kept")
+    kept = dict(held_out.groupBy("quality").avg("kept").collect())
     assert kept[1] >= 0.99
     assert kept[0] <= 0.05
 

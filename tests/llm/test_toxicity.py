@@ -39,7 +39,8 @@ def test_held_out_labels_change_no_score(spark, data_dir, tmp_path):
     read_table(spark, data_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic) AS toxic"
     read_table(spark, data_dir, "labels").selectExpr("doc_id", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    honest, misled = (dict(queries.toxicity_scores(spark, folder).select("doc_id", "score").collect()) for folder in (data_dir, str(tmp_path)))
+    runs = (queries.toxicity_scores(spark, folder) for folder in (data_dir, str(tmp_path)))
+    honest, misled = (dict(scores.select("doc_id", "score").collect()) for scores in runs)
     assert misled == pytest.approx(honest)
 
 
