@@ -41,7 +41,7 @@ def reconcile_totals(silver: DataFrame, marts: dict[str, DataFrame]) -> DataFram
 
     sums = [F.sum(side).alias(side) for side in ("mart_total", "silver_total")]
     difference = F.col("mart_total") - F.col("silver_total")
-    totals = union_all(sides).groupBy("measure", "period").agg(*sums)
+    totals = union_all(sides).groupBy("measure", "period").agg(*sums).where("mart_total > 0 OR silver_total > 0")
     return totals.withColumns({"difference": difference, "exceeds_silver": difference > 0})
 
 

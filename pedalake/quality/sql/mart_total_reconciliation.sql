@@ -18,3 +18,4 @@ SELECT
     mart_total > silver_total AS exceeds_silver
 FROM entries
 GROUP BY 1, 2
+HAVING mart_total + silver_total > 0
