@@ -20,7 +20,7 @@ from pedalake.functions.geo import EARTH_RADIUS_KM, SERVICE_AREA, Area, distance
 from pedalake.models.gold import STATION_DAY
 from pedalake.operators.joins import union_all
 from pedalake.operators.proximity import Grid
-from pedalake.operators.transport import short_plan, shorter_plan
+from pedalake.operators.transport import Plan, short_plan, shorter_plan
 from pedalake.session import materialize, materialize_measured, task_count
 
 _PLACE = ["station_id", "lat", "lng"]
@@ -34,7 +34,11 @@ log = logging.getLogger(__name__)
 
 
 def plan_moves(
-    flow: DataFrame, stations: DataFrame, district_size: int = 2_000, area: Area = SERVICE_AREA, min_saving: float = 0.01
+    flow: DataFrame,
+    stations: DataFrame,
+    district_size: int = 2_000,
+    area: Area = SERVICE_AREA,
+    min_saving: float = 0.01,
 ) -> DataFrame:
     """Moves from stations with spare bikes to those that lack some, until one kind has run out on every date.
 
@@ -92,8 +96,8 @@ def _in_districts(unsettled: DataFrame, size: int, mix_kinds: bool) -> tuple[Dat
 
 
 def _left_over(needs: DataFrame, legs: DataFrame) -> DataFrame:
-    ends = legs.selectExpr("activity_date", "stack(2, source.station_id, -bikes, sink.station_id, bikes) AS (station_id, gained)")
-    moved = ends.groupBy(*STATION_DAY).agg(F.sum("gained").alias("gained"))
+    ends = "stack(2, source.station_id, -bikes, sink.station_id, bikes) AS (station_id, gained)"
+    moved = legs.selectExpr("activity_date", ends).groupBy(*STATION_DAY).agg(F.sum("gained").alias("gained"))
     after = needs.join(moved, STATION_DAY, "left").fillna(0, ["gained"])
     return after.withColumn("surplus", F.col("surplus") + F.col("gained")).where("surplus != 0").drop("gained")
 
@@ -111,15 +115,14 @@ def _across_borders(legs: DataFrame, needs: DataFrame, size: int, area: Area, mi
         located = legs.withColumn("at", F.coalesce("sink", "source") if turn % 2 else F.coalesce("source", "sink"))
         along_curve = Window.partitionBy("activity_date").orderBy(shifted.z_order("at.lat", "at.lng"), "source", "sink")
         districts = located.withColumn("district", F.ceil(2 * F.row_number().over(along_curve) / size))
-        traded = _per_district(districts, ["source", "sink", "bikes"], improve).groupBy("activity_date", "source", "sink")
-        legs, seen = materialize_measured(
-            traded.agg(F.sum("bikes").alias("bikes"), F.max("distance_km").alias("distance_km")),
-            km=F.sum(F.col("bikes") * F.col("distance_km")),
-        )
+        traded = _per_district(districts, ["source", "sink", "bikes"], improve)
+        totals = F.sum("bikes").alias("bikes"), F.max("distance_km").alias("distance_km")
+        merged = traded.groupBy("activity_date", "source", "sink").agg(*totals)
+        legs, seen = materialize_measured(merged, km=F.sum(F.col("bikes") * F.col("distance_km")))
         lengths.append(seen["km"])
         if turn >= 2 and lengths[-1] >= (1 - min_saving) * lengths[-3]:
             break
-    log.info("Days of several districts take %.0f bike-km; no plan takes under %.0f", lengths[-1], least_km(needs, area))
+    log.info("Divided days take %.0f bike-km; no plan takes under %.0f", lengths[-1], least_km(needs, area))
     return legs.dropna(subset=["source", "sink"])
 
 
@@ -147,19 +150,19 @@ def _plan(stations: pa.StructArray, min_saving: float) -> pa.Table:
     places, surplus = pa.StructArray.from_arrays(place, _PLACE), surplus.to_numpy()
     spare, lacking = places.filter(surplus > 0), places.filter(surplus < 0)
     km = _km_between(spare, lacking)
-    return _legs(spare, lacking, km, *short_plan(km, surplus[surplus > 0], -surplus[surplus < 0], min_saving))
+    return _legs(spare, lacking, km, short_plan(km, surplus[surplus > 0], -surplus[surplus < 0], min_saving))
 
 
 def _improve(legs: pa.StructArray, min_saving: float) -> pa.Table:
     sources, sinks, bikes = legs.flatten()
     km = np.nan_to_num(_km_between(sources, sinks))
-    return _legs(sources, sinks, km, *shorter_plan(km.astype(np.float32), bikes.to_numpy(), min_saving))
+    return _legs(sources, sinks, km, shorter_plan(km.astype(np.float32), bikes.to_numpy(), min_saving))
 
 
-def _legs(
-    sources: pa.StructArray, sinks: pa.StructArray, km: np.ndarray, source: np.ndarray, sink: np.ndarray, bikes: np.ndarray
-) -> pa.Table:
-    return pa.table({"source": sources.take(source), "sink": sinks.take(sink), "bikes": bikes, "distance_km": km[source, sink]})
+def _legs(sources: pa.StructArray, sinks: pa.StructArray, km: np.ndarray, plan: Plan) -> pa.Table:
+    source, sink, bikes = plan
+    ends = {"source": sources.take(source), "sink": sinks.take(sink)}
+    return pa.table(ends | {"bikes": bikes, "distance_km": km[source, sink]})
 
 
 def _km_between(sources: pa.StructArray, sinks: pa.StructArray) -> np.ndarray:

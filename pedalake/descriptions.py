@@ -1,13 +1,13 @@
 """What the published tables and their columns mean, as stored in the catalog for their readers."""
 
 TABLE_DESCRIPTIONS = {
-    "bronze.trips_raw_legacy": "Every CSV line of every load in the layout used up to 2019, as text, with its lineage.",
-    "bronze.trips_raw_current": "Every CSV line of every load in the layout used since 2020, as text, with its lineage.",
+    "bronze.trips_raw_legacy": "Every CSV line of every load in the layout used up to 2019, as text, with lineage.",
+    "bronze.trips_raw_current": "Every CSV line of every load in the layout used since 2020, as text, with lineage.",
     "silver.silver_trips": "One typed and valid row per ride of either era: its most recently loaded copy.",
     "gold.gold_trips_by_station_hour": "Departures by station, date and hour, split into members and casual riders.",
     "gold.gold_member_vs_casual": "Trip volume, mean and median duration by day and rider type.",
     "gold.gold_popular_routes": "Trip volume and mean duration by directed route.",
-    "gold.gold_station_net_flow": "Departures minus arrivals by station and day, repeated for each name it had that day.",
+    "gold.gold_station_net_flow": "Departures minus arrivals by station and day, repeated for each of its names.",
 }
 
 _ENDS = {"start": "checked out", "end": "returned"}

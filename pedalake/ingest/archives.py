@@ -66,8 +66,8 @@ def route_entries(archives: DataFrame, pieces: str | None = None, published: Pub
     has a row without a member_path, so that those which give nothing can be reported.
     """
     expected = F.col("archive_name").rlike(f"^({'|'.join(published.periods)})-")
-    nested, path = F.when(_is_yearly(), _MONTH_ZIP), F.col("member_path")
-    entries = read_entries(archives.where(expected), nested, lambda entry: _decision(entry, _month(entry)) == "taken", pieces)
+    path = F.col("member_path")
+    entries = read_entries(archives.where(expected), F.when(_is_yearly(), _MONTH_ZIP), _will_be_taken, pieces)
     keyed = entries.where(path.isNull() | ~path.endswith("/")).withColumn("month_key", _month(path))
     decided = keyed.withColumn("decision", F.when(path.isNotNull(), _decision(path, F.col("month_key"))))
     unexpected = archives.where(~expected).select("archive_name", F.lit("unexpected period").alias("problem"))
@@ -137,6 +137,10 @@ def _decision(path: Column, month: Column) -> Column:
     )
 
 
+def _will_be_taken(path: Column) -> Column:
+    return _decision(path, _month(path)) == "taken"
+
+
 def _month(path: Column) -> Column:
     return F.when(_is_yearly(), _month_in_year(path, _period())).otherwise(_period())
 

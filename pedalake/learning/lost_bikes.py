@@ -69,7 +69,8 @@ def suspect_trips(trips: DataFrame, reports: DataFrame, reported_until: datetime
 
     The latter is null for an unreported trip that ended after ``reported_until``, as its report may still come.
     """
-    suspects = trips.withColumn("is_undocked", F.col("end_station_id").isNull()).where("is_undocked OR is_over24hour_trip")
+    marked = trips.withColumn("is_undocked", F.col("end_station_id").isNull())
+    suspects = marked.where("is_undocked OR is_over24hour_trip")
     lost = materialize(_lost_rides(trips, reports).withColumn("is_reported", F.lit(True)))
     matched = suspects.join(lost, F.upper("ride_id") == F.col("lost_ride"), "left")
     returned = F.when(F.col("ended_at") <= F.lit(reported_until), False)
@@ -84,6 +85,6 @@ def _lost_rides(trips: DataFrame, reports: DataFrame) -> DataFrame:
     """
     last_rides = with_known_bike(trips).groupBy("bike_id").agg(F.max(F.struct("started_at", "ride_id")).alias("last"))
     by_bike = join_lookup(reports.select("bike_id", "missing_since"), last_rides, ["bike_id"])
-    on_that_ride = by_bike.where("missing_since IS NULL OR missing_since = date(last.started_at)").select("last.ride_id")
-    named = reports.select("ride_id").unionByName(on_that_ride)
+    on_that_ride = by_bike.where("missing_since IS NULL OR missing_since = date(last.started_at)")
+    named = reports.select("ride_id").unionByName(on_that_ride.select("last.ride_id"))
     return named.select(F.upper("ride_id").alias("lost_ride")).dropna().distinct()

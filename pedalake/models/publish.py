@@ -29,7 +29,8 @@ def publish_mart(name: str, warehouse: Warehouse, as_view: bool = False) -> Data
         raise ValueError("Views need a warehouse that is registered in the catalog.")
     if table.exists():
         raise FileExistsError(f"{table.location} holds a stored mart, which would go stale beside a view.")
-    warehouse.metastore.register_view(f"gold.{name}", MART_VIEWS[name].format(silver=warehouse.metastore.name_of(SILVER_TABLE)))
+    query = MART_VIEWS[name].format(silver=warehouse.metastore.name_of(SILVER_TABLE))
+    warehouse.metastore.register_view(f"gold.{name}", query)
     return warehouse.spark.table(warehouse.metastore.name_of(f"gold.{name}"))
 
 

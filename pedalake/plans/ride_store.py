@@ -91,9 +91,10 @@ class RideStore:
 
     def _start(self, trips: DataFrame, *batches: str) -> None:
         winners = materialize(latest_copies(trips))
+        invalid = winners.where(~self.rules.accepts())
         self._side_by_side(
             lambda: self._index.replace(_index_rows(winners)),
-            lambda: self._tombstones.swap(self._tombstones.locations(), winners.where(~self.rules.accepts()), by=_month()),
+            lambda: self._tombstones.swap(self._tombstones.locations(), invalid, by=_month()),
         )
         silver = with_flags(winners.where(self.rules.accepts()))
         self.table.replace(silver, f"{_START}{self.table.version() + 1}", *batches, by=_month())

@@ -184,7 +184,8 @@ class LandingFolder(Landing):
     def listing(self) -> DataFrame:
         path = F.col("file_path")
         files = list_files(self.spark, self.root).withColumnRenamed("modified_at", "landed_at")
-        return self._if_chosen(files.withColumns({"is_hidden": path.rlike(_HIDDEN), "file_path": self._unescaped(path)}))
+        named = files.withColumns({"is_hidden": path.rlike(_HIDDEN), "file_path": self._unescaped(path)})
+        return self._if_chosen(named)
 
     def files(self) -> DataFrame:
         """Tasks read just the head of each file, where a text scan would read all of it."""
@@ -221,7 +222,8 @@ class LandingFolder(Landing):
     def only(self, files: DataFrame) -> "LandingFolder":
         """Only the month folders of these files are scanned at all, and a join drops the other files in them."""
         wanted = self._era_paths().join(files.select("file_path"), "file_path", "left_semi")
-        chosen, seen = materialize_measured(wanted, folders=F.collect_set(F.regexp_extract("location", "(?s)^(.*)/", 1)))
+        folder = F.regexp_extract("location", "(?s)^(.*)/", 1)
+        chosen, seen = materialize_measured(wanted, folders=F.collect_set(folder))
         return replace(self, chosen=chosen.select("file_path"), chosen_folders=tuple(seen["folders"]))
 
     def _if_chosen(self, rows: DataFrame) -> DataFrame:

@@ -33,7 +33,11 @@ class StreamJob(ABC):
 
         ``prepare`` turns a batch of the stream into the rows that the job takes.
         """
-        writer = stream.writeStream.foreachBatch(lambda rows, number: self.absorb(prepare(rows), f"{self.name}#{number}"))
+
+        def apply_batch(rows: DataFrame, number: int) -> None:
+            self.absorb(prepare(rows), f"{self.name}#{number}")
+
+        writer = stream.writeStream.foreachBatch(apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         writer.option("checkpointLocation", self.warehouse.folder(f"streams/{self.name}")).start().awaitTermination()
 

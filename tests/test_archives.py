@@ -176,7 +176,8 @@ def test_month_that_shrinks_leaves_exactly_one_right_file(spark, warehouse, tmp_
     members = [("a.csv", "h\n1"), ("b.csv", "other header\n" + "2" * 3_000_000), ("c.csv", ""), ("d.csv", "h\n3")]
     for run, (kept, lines) in enumerate([(members, ["h", "1", "2" * 3_000_000, "3"]), (members[2:], ["h", "3"])]):
         fetched = archive_folder(spark, write_files(tmp_path / f"fetched{run}", {"202401-x.zip": zipped(*kept)}))
-        assert rows_of(land_archives(fetched, warehouse)) == [("202401", month_path("202401"), len(kept), ["h"], len(lines) - 1)]
+        landed = land_archives(fetched, warehouse)
+        assert rows_of(landed) == [("202401", month_path("202401"), len(kept), ["h"], len(lines) - 1)]
         written = {path.name: path.read_text().split() for path in tmp_path.glob("warehouse/landing/*/*/*")}
         assert written == {"202401-tripdata.csv": lines}
 
@@ -187,7 +188,8 @@ def test_only_taken_members_are_inflated_and_a_task_writes_one_piece(spark, tmp_
     taken = [(f"1_January/{number}.csv", "h\n1") for number in range(30)]
     archive = zipped(*ignored, ("201502-tripdata.zip", spoilt_month), *taken).replace(b"sound", b"wrong")
     archives = frame(spark, [("2015-x.zip", archive)], "archive_name string, zip_bytes binary")
-    decisions = dict(rows_of(route_entries(archives, f"file:{tmp_path}").dropna(subset="decision"), "member_path", "decision"))
+    routed = route_entries(archives, f"file:{tmp_path}").dropna(subset="decision")
+    decisions = dict(rows_of(routed, "member_path", "decision"))
     assert Counter(decisions.values()) == {"taken": 30, "junk": 1, "hidden": 1, "no_month": 1, "not_csv": 1}
     assert decisions["201502-tripdata.zip"] == "not_csv"
     assert len(list(tmp_path.iterdir())) == 1

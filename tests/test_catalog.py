@@ -24,7 +24,8 @@ def test_new_session_finds_every_object_described_and_current(spark, odd_dir, tm
     landed = [row for era in ERAS for row in run_sql(f"read_{era.name}_csv", odd_dir).to_pylist()]
     expected = []
     for stage, folder in enumerate([odd_dir, write_tables(tmp_path, stored + landed)], start=1):
-        objects = [("bronze", era.table_name, "table", pq.read_table(f"{folder}/{era.table_name}.parquet")) for era in ERAS]
+        raw_tables = [era.table_name for era in ERAS]
+        objects = [("bronze", name, "table", pq.read_table(f"{folder}/{name}.parquet")) for name in raw_tables]
         objects += [("silver", "silver_trips", "table", run_sql("silver_trips", folder))]
         objects += [("gold", name, "view", run_sql(name, folder)) for name in MARTS]
         expected += [(stage, *about, rows.num_rows, rows.num_columns) for *about, rows in objects]

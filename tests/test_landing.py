@@ -44,7 +44,8 @@ def test_files_outside_the_layout_are_ignored(spark, tmp_path):
 def test_folder_table_and_stream_follow_one_line_rule(warehouse, tmp_path):
     header, line = csv_text(CURRENT.header, [current_row()]).splitlines()
     lines = [header, line.replace("Ash St", "Ash\rSt"), "", line.replace("Ash St", '"Oak, N"') + ",more" * 25_000, ""]
-    packed = PackedLanding(frame(warehouse.spark, [(file_path("202401"), "\r\n".join(lines))], "file_path string, file_text string"))
+    files = [(file_path("202401"), "\r\n".join(lines))]
+    packed = PackedLanding(frame(warehouse.spark, files, "file_path string, file_text string"))
     folder = packed.restore(str(tmp_path / "landing"))
     BronzeLoader(warehouse, CURRENT).follow(folder.record_stream(CURRENT))
     for records in (packed.records(CURRENT), folder.records(CURRENT), Bronze(warehouse).read(CURRENT)):

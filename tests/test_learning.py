@@ -1,7 +1,5 @@
 """The models beat their baselines on held-out trips, and never see what they are to predict."""
 
-import json
-import random
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 
@@ -141,7 +139,8 @@ def test_lost_bikes_are_ranked_better_than_by_the_undocked_rule(spark, large_dir
 
 
 def test_fate_of_a_suspect_trip_follows_the_reports(spark):
-    undocked = {"named": "2024-01-05", "unreported": "2024-01-05", "recent": "2024-03-01", "recent and named": "2024-03-01"}
+    undocked = {"named": "2024-01-05", "unreported": "2024-01-05"}
+    undocked |= {"recent": "2024-03-01", "recent and named": "2024-03-01"}
     rows = [trip(end=None, at=day, ride_id=name.upper()) for name, day in undocked.items()]
     rows += [trip(end=None, at="2015-01-05", ride_id=name, bike_id=name) for name in ("gone", "found")]
     rows += [trip(at="2015-06-01", bike_id="found")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pedalake.functions.geo import Area
 from pedalake.models import gold
 from pedalake.models.conform import conform
-from pedalake.models.publish import publish_mart, publish_silver, publish_with_quarantine
+from pedalake.models.publish import publish_with_quarantine
 from pedalake.models.silver import SILVER_TABLE, SilverRules, build_silver, silver_where, silver_with_bikes
 from pedalake.quality.accounting import compare_rules
 from pedalake.schemas import SILVER_COLUMNS

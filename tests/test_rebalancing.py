@@ -58,17 +58,18 @@ def test_day_too_large_for_one_district_is_still_settled(spark):
 
 
 def test_twelve_thousand_stations_stay_near_the_optimum(spark, caplog):
-    """Each lacking station lies a fixed way north of a spare one. No plan can cover less way north than all of those."""
+    """Each lacking station lies a fixed way north of a spare one. No plan can be shorter than those ways."""
     rng, day, north = random.Random(7), date(2024, 1, 5), 0.008
     spare = [(rng.uniform(40.6, 40.8), rng.uniform(-74.1, -73.85)) for _ in range(6_000)]
-    stations = [(f"{net} {number}", lat + north * (net > 0), lng) for number, (lat, lng) in enumerate(spare) for net in (-1, 1)]
-    flow = [(name, day, int(name.split()[0])) for name, *_ in stations]
+    stations = [(f"spare {number}", lat, lng) for number, (lat, lng) in enumerate(spare)]
+    stations += [(f"lacking {number}", lat + north, lng) for number, (lat, lng) in enumerate(spare)]
+    flow = [(name, day, -1 if name.startswith("spare") else 1) for name, *_ in stations]
     with caplog.at_level("INFO", "pedalake"):
         moves = plan_moves(
             frame(spark, flow, "station_id string, activity_date date, net_flow bigint"),
             frame(spark, stations, "station_id string, lat double, lng double"),
         ).toPandas()
-    assert len(moves) == moves["from_station_id"].nunique() == moves["to_station_id"].nunique() == moves["bikes"].sum() == 6_000
+    assert moves["from_station_id"].nunique() == moves["to_station_id"].nunique() == moves["bikes"].sum() == 6_000
     planned_km, bound_km = caplog.records[-1].args
     optimum_km = 6_000 * haversine_km((40.6, -74), (40.6 + north, -74))
     assert 0 < bound_km <= optimum_km <= planned_km <= 1.2 * optimum_km

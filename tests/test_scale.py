@@ -50,8 +50,8 @@ def test_hot_key_of_a_lookup_too_large_to_broadcast_is_split(spark, capsys):
 
 def monthly_rides() -> list[dict]:
     """One ride in each month of a year, whose id is the month."""
-    days = {f"{month:02}": f"2024-{month:02}-05" for month in range(1, 13)}
-    return [current_row(month, started_at=f"{day} 08:00:00.0", ended_at=f"{day} 08:10:00.0") for month, day in days.items()]
+    hours = {f"{month:02}": f"2024-{month:02}-05 08" for month in range(1, 13)}
+    return [current_row(month, started_at=f"{at}:00:00.0", ended_at=f"{at}:10:00.0") for month, at in hours.items()]
 
 
 @pytest.fixture
