@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, LongType
 from pedalake.llm.arrays import column, from_lists, offsets_of, owners_of, places_in, starts_run, to_lists
 from pedalake.llm.tables import hash_sample
 from pedalake.llm.vectors import apply_in_slices, exact_dots, fit_centroids, is_usable, matrix, squared_distances
-from pedalake.session import materialize, materialize_measured, report_frame
+from pedalake.session import materialize, materialize_measured, report_frame, task_count
 
 _ENTRIES_PER_CELL = 32
 _QUERIES_AT_ONCE = 256
@@ -27,7 +27,7 @@ class SearchSettings:
     """Each half has at most ``max_centroids``, fitted on at most ``training_sample`` vectors.
 
     At most ``audit_queries`` are also answered by brute force, and every query then visits as many entries as those
-    needed to reach ``recall``. A task holds about ``segment_rows`` entries.
+    needed to reach ``recall``. A task holds up to about ``segment_rows`` entries.
     """
 
     recall: float = 0.96
@@ -61,13 +61,15 @@ def nearest_neighbours(
     sizes = np.bincount(column(filled, "cell"), column(filled, "count"), centroid_count**2).astype(np.int64)
 
     budget, recall = _calibrate(entries, queries, codebooks, sizes, count, settings)
-    probe = partial(_probe, codebooks=codebooks, sizes=sizes, budget=budget, segment_rows=settings.segment_rows)
+    per_task = seen["count"] // task_count(spark)
+    segment_rows = int(np.clip(per_task, 1 + settings.segment_rows // 8, settings.segment_rows))
+    probe = partial(_probe, codebooks=codebooks, sizes=sizes, budget=budget, segment_rows=segment_rows)
     probe_schema = queries.schema.toNullable().add("segment", LongType()).add("cells", ArrayType(LongType()))
-    probes = queries.mapInArrow(probe, probe_schema)
+    probes = queries.repartition(task_count(spark), "id").mapInArrow(probe, probe_schema)
 
     # Cells lie end to end and are cut into segments, so a crowded cell spreads over as many as it needs.
     cells = spark.createDataFrame(filled.append_column("start", [offsets_of(sizes)[column(filled, "cell")]]))
-    segment = F.expr(f"(start + pmod(xxhash64(id), count)) DIV {settings.segment_rows}").alias("segment")
+    segment = F.expr(f"(start + pmod(xxhash64(id), count)) DIV {segment_rows}").alias("segment")
     segments = entries.join(F.broadcast(cells), "cell").select(segment, "cell", "id", "vector")
     rerank = partial(_rerank, width=codebooks.width, count=count)
     best = _top(apply_in_slices(materialize(probes), segments, "segment", rerank, _SCORES), count)
