@@ -3,18 +3,18 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import islice, takewhile
+from itertools import takewhile
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from pedalake.llm.chat_template import ChatTokenizer, parse, unescape
 from pedalake.llm.prefix_sums import with_prefix_sums
 from pedalake.llm.vocabulary import Vocabulary
 from pedalake.operators.joins import join_lookup
+from pedalake.operators.row_streams import map_rows
 from pedalake.session import materialize_measured, task_count
 
 PACK_SCHEMA = """
@@ -26,7 +26,6 @@ _READ_BACK_SCHEMA = """
 
 # A turn weighs its bytes plus this, which also bounds the number of turns in a part.
 _TURN_BYTES = 1000
-_ROWS_PER_BATCH = 32
 
 Turn = tuple[str, str]
 
@@ -42,7 +41,8 @@ def pack_conversations(
     tasks, each of which repeats only the path to its branch.
 
     A pack exceeds ``pack_tokens`` only to hold one longer conversation. One of more than about ``part_bytes`` goes on
-    in further parts, each a path of its own, so that nothing is cut off and no task gathers an endless one.
+    in parts 1, 2 and so on, each a path of its own, so that nothing is cut off and no task gathers an endless one.
+    Any other conversation is whole, as part 0.
 
     Turns are ordered by number, nulls last, and then by role and text. Repeated rows are repeated turns. A null role
     or text counts as empty. Rows with a null conv_id belong to no conversation and are left out.
@@ -52,36 +52,37 @@ def pack_conversations(
     order = ["path", "conv_id", "part"]
     paths = conversations.withColumn("path", F.transform("turns", lambda said: F.xxhash64(said)))
     depth_first = paths.repartitionByRange(task_count(turns.sparkSession), *order).sortWithinPartitions(*order)
-    return _map_rows(depth_first.drop("path"), partial(_packs, pack_tokens=pack_tokens), vocabulary, PACK_SCHEMA)
+    pack = partial(_packs, vocabulary=vocabulary, pack_tokens=pack_tokens)
+    return map_rows(depth_first.drop("path"), pack, PACK_SCHEMA, rows_at_once=32)
 
 
 def read_packs(packs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """What a model sees of each part of a conversation: conv_id, part, turns, loss_text and the formatted text."""
-    return _map_rows(packs.drop("position_ids"), _conversations, vocabulary, _READ_BACK_SCHEMA)
+    return packs.drop("position_ids").mapInArrow(partial(_conversations, vocabulary=vocabulary), _READ_BACK_SCHEMA)
 
 
 def conversation_digests(packs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Counts and SHA-256 digests of what is read back from ``packs``, to audit them against their source.
 
     One row per conv_id: n_turns, turns_sha256, loss_chars, loss_sha256 and formatted_chars. A digest can't be split,
-    so unlike packing, this gathers each conversation in one place.
+    so unlike packing, this gathers the parts of a long conversation in one place.
     """
     lines = F.transform("turns", lambda said: F.concat(said["role"], F.lit("\n"), said["text"], F.lit("\n")))
-    part = F.struct("part", F.array_join(lines, "").alias("lines"), "loss_text")
-    whole = read_packs(packs, vocabulary).groupBy("conv_id").agg(
+
+    def digest(text: Column) -> Column:
+        """Whole conversations are digested before the shuffle."""
+        of_parts = F.sort_array(F.collect_list(F.when(F.col("part") > 0, F.struct("part", text.alias("text")))))
+        of_whole = F.max(F.when(F.col("part") == 0, F.sha2(text, 256)))
+        return F.coalesce(of_whole, F.sha2(F.array_join(of_parts["text"], ""), 256))
+
+    conversations = read_packs(packs, vocabulary).groupBy("conv_id")
+    return conversations.agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
+        digest(F.array_join(lines, "")).alias("turns_sha256"),
+        F.sum(F.length("loss_text")).alias("loss_chars"),
+        digest(F.col("loss_text")).alias("loss_sha256"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
     )
-    loss_text = F.array_join("parts.loss_text", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss_text).cast("long").alias("loss_chars"),
-        F.sha2(loss_text, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
 
 
 def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
@@ -100,7 +101,8 @@ def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     long = rows.join(long_ids, "conv_id", "left_semi")
     long, _ = with_prefix_sums(long, ["conv_id", "turn", "role", "text"], "weight")
     starts = long.groupBy("conv_id").agg(F.min("amount_before").alias("start"))
-    cut = join_lookup(long, starts, ["conv_id"]).withColumn("part", F.expr(f"(amount_before - start) DIV {part_bytes}"))
+    part = F.expr(f"1 + (amount_before - start) DIV {part_bytes}")
+    cut = join_lookup(long, starts, ["conv_id"]).withColumn("part", part)
     return whole.join(long_ids, "conv_id", "left_anti").unionByName(cut.select(*whole.columns))
 
 
@@ -140,8 +142,8 @@ def _visible(node: dict) -> list[dict]:
     return [*spans, {"start": start, "end": node["end"]}]
 
 
-def _packs(conversations: Iterable[dict], tokenizer: ChatTokenizer, pack_tokens: int) -> Iterator[dict]:
-    pack = _Pack()
+def _packs(conversations: Iterable[dict], vocabulary: Vocabulary, pack_tokens: int) -> Iterator[dict]:
+    tokenizer, pack = ChatTokenizer(vocabulary), _Pack()
     for conversation in conversations:
         turns = [(turn["role"], turn["text"]) for turn in conversation["turns"]]
         shared = pack.shared_turns(turns)
@@ -159,25 +161,16 @@ def _packs(conversations: Iterable[dict], tokenizer: ChatTokenizer, pack_tokens:
         yield vars(pack)
 
 
-def _conversations(packs: Iterable[dict], tokenizer: ChatTokenizer) -> Iterator[dict]:
-    for pack in packs:
-        token_ids, loss_mask = pack["token_ids"], pack["loss_mask"]
-        for conversation in pack["conversations"]:
-            spans = _visible(pack["nodes"][conversation["last_node"]])
-            places = [place for span in spans for place in range(span["start"], span["end"])]
-            formatted = tokenizer.decode([token_ids[place] for place in places])
-            trained = tokenizer.decode([token_ids[place] for place in places if loss_mask[place]])
-            yield conversation | {"turns": parse(formatted), "loss_text": unescape(trained), "formatted": formatted}
-
-
-def _map_rows(rows: DataFrame, transform, vocabulary: Vocabulary, schema: str) -> DataFrame:
-    """Stream each partition's rows, as dicts, through ``transform(rows, tokenizer)``."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_PER_BATCH))
-        results = transform((row for part in parts for row in part.to_pylist()), ChatTokenizer(vocabulary))
-        while some := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
-
-    return rows.mapInArrow(transformed, schema)
+def _conversations(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    tokenizer = ChatTokenizer(vocabulary)
+    for packs in batches:
+        for pack in packs.to_struct_array():
+            token_ids, loss_mask = (np.asarray(pack[name].values) for name in ("token_ids", "loss_mask"))
+            nodes, conversations = pack["nodes"].as_py(), pack["conversations"].as_py()
+            for conversation in conversations:
+                spans = _visible(nodes[conversation.pop("last_node")])
+                places = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
+                formatted = tokenizer.decode(token_ids[places].tolist())
+                trained = tokenizer.decode(token_ids[places][loss_mask[places]].tolist())
+                conversation.update(turns=parse(formatted), loss_text=unescape(trained), formatted=formatted)
+            yield pa.RecordBatch.from_pylist(conversations)

@@ -28,9 +28,9 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
-def parse(formatted: str) -> list[tuple[str, str]]:
+def parse(formatted: str) -> list[dict[str, str]]:
     """The role and text of each turn in a formatted conversation."""
-    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    return [{"role": unescape(role), "text": unescape(text)} for role, text in _TURN.findall(formatted)]
 
 
 class ChatTokenizer:
