@@ -1,34 +1,32 @@
-"""Running totals in a global order, without sending the rows through one task."""
+"""Running totals in a global order, without sending the rows through one task. Built-in functions only."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalake.session import materialize, report_frame, task_count
+from pedalake.operators.sequences import so_far
+from pedalake.session import materialize, materialize_measured, task_count
 
 
 def with_prefix_sums(rows: DataFrame, order: list[str], amount: str) -> tuple[DataFrame, int]:
     """Add ``rows_before`` and ``amount_before`` in ascending ``order``, and also return the total of ``amount``.
 
-    Rows are dealt into ranges, and each range adds its own running sums to the totals of the ranges before it. Only
-    those totals are collected. The ranges are stored first, so a retried task cannot see different ones. Tied rows
-    get consecutive places and may span ranges. Meant for narrow rows, which are written twice.
+    Rows are dealt into ranges, and each range adds its own running sums to the totals of the ranges before it. The
+    ranges are stored first, so a retried task cannot see different ones. Tied rows get consecutive places and may
+    span ranges. Meant for narrow rows, which are written twice.
     """
-    spark = rows.sparkSession
     order = [*order, "_tie"]
-    stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    dealt = stored.repartitionByRange(task_count(spark), *order)
+    stored, seen = materialize_measured(rows.withColumn("_tie", F.monotonically_increasing_id()), total=F.sum(amount))
+    dealt = stored.repartitionByRange(task_count(rows.sparkSession), *order)
     ranged = materialize(dealt.withColumn("_range", F.spark_partition_id()))
 
-    starts, row_count, total = [], 0, 0
-    for number, count, subtotal in sorted(ranged.groupBy("_range").agg(F.count("*"), F.sum(amount)).collect()):
-        starts.append((number, row_count, total))
-        row_count, total = row_count + count, total + subtotal
-    offsets = report_frame(spark, starts, "_range int, _rows long, _amount long")
+    # This window has no partitions, but like the broadcast it sees only one row per range.
+    totals = ranged.groupBy("_range").agg(F.count("*").alias("_rows"), F.sum(amount).alias("_amount"))
+    earlier = {name: F.sum(name).over(so_far([], "_range")) - F.col(name) for name in ("_rows", "_amount")}
 
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = ranged.join(F.broadcast(offsets), "_range").select(
+    in_range = so_far(["_range"], *order)
+    summed = ranged.join(F.broadcast(totals.withColumns(earlier)), "_range").select(
         *rows.columns,
-        (F.col("_rows") + F.row_number().over(so_far) - 1).alias("rows_before"),
-        (F.col("_amount") + F.sum(amount).over(so_far) - F.col(amount)).alias("amount_before"),
+        (F.col("_rows") + F.row_number().over(in_range) - 1).alias("rows_before"),
+        (F.col("_amount") + F.sum(amount).over(in_range) - F.col(amount)).alias("amount_before"),
     )
-    return summed, total
+    return summed, seen["total"] or 0
