@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 from pedalake.llm.arrays import regroup, to_lists
 from pedalake.llm.expressions import let
 from pedalake.llm.vocabulary import Vocabulary
-from pedalake.llm.words import text_slices
+from pedalake.llm.words import map_texts
 from pedalake.session import materialize, task_count
 
 _RANK_BUCKETS = 1 << 15
@@ -46,7 +46,7 @@ def encode(
     common = rows.sparkSession.sparkContext.broadcast(_encode_common(rows, vocabulary, common_words))
     packed = rows.selectExpr("array(struct(kept, array(0) AS places)) AS documents").schema.toNullable()
     schema = packed.add("new_words", ArrayType(BinaryType())).add("known_ids", ArrayType(ArrayType(IntegerType())))
-    blocks = rows.mapInArrow(partial(_blocks, pattern=vocabulary.pattern, size=block_words, common=common), schema)
+    blocks = map_texts(rows, partial(_blocks, pattern=vocabulary.pattern, size=block_words, common=common), schema)
 
     def pick_ids(document: Column) -> Column:
         ids = F.flatten(F.transform(document["places"], lambda place: F.get("word_ids", place)))
@@ -187,7 +187,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, size: int, common:
         words = [find_words(text or "", concurrent=False) for text in rows["text"].to_pylist()]
         return pa.record_batch({"kept": rows["kept"], "words": pa.array(words, pa.list_(pa.binary()))})
 
-    for block in regroup(map(split, text_slices(batches)), size, lambda rows: len(rows["words"].values) + len(rows)):
+    for block in regroup(map(split, batches), size, lambda rows: len(rows["words"].values) + len(rows)):
         words = block["words"].combine_chunks()
         distinct = words.flatten().dictionary_encode()
         found = pc.index_in(common_words, distinct.dictionary)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pedalake.llm.arrays import GOLDEN, column, starts_run
 from pedalake.llm.prefix_sums import with_prefix_sums
 from pedalake.llm.tables import broadcast_if_small, hash_sample, row_key
-from pedalake.llm.words import Words, ngrams, text_slices
+from pedalake.llm.words import Words, map_texts, ngrams
 
 # Unigrams and bigrams of words, and of word shapes, each have their own range of buckets.
 _FAMILY_BITS = 13
@@ -36,7 +36,7 @@ def fit_log_ratios(
     marked = documents.select("doc_id", "text").join(
         broadcast_if_small(targets.withColumn("is_target", F.lit(True))), "doc_id", "left"
     )
-    counts = marked.mapInArrow(_count_ngrams, "bucket long, raw long, target long")
+    counts = map_texts(marked, _count_ngrams, "bucket long, raw long, target long")
     totals = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
     raw, target = (np.bincount(column(totals, "bucket"), column(totals, name), _BUCKETS) for name in ("raw", "target"))
     return np.log((target + smoothing) / (raw * target.sum() / max(raw.sum(), 1) + smoothing))
@@ -54,7 +54,8 @@ def resample(
     Null and blank texts have no weight or rank and are never kept. The noise is a hash of id and text, so reruns
     agree. Repeated rows get consecutive ranks.
     """
-    weighed = documents.select(row_key("text").alias("row_key"), "text").mapInArrow(
+    weighed = map_texts(
+        documents.select(row_key("text").alias("row_key"), "text"),
         partial(_weigh, log_ratios=log_ratios),
         "row_key struct<doc_id: long, content: long>, n_words long, log_weight double",
     )
@@ -86,7 +87,7 @@ def keep_sampled(documents: DataFrame, sample: DataFrame) -> DataFrame:
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     raw, target = np.zeros(_BUCKETS, np.int64), np.zeros(_BUCKETS, np.int64)
-    for rows in text_slices(batches):
+    for rows in batches:
         is_target = rows["is_target"].is_valid().to_numpy(zero_copy_only=False)
         for buckets, owners in _hashed_ngrams(Words.split(rows["text"])):
             raw += np.bincount(buckets, minlength=_BUCKETS)
@@ -96,7 +97,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _weigh(batches: Iterator[pa.RecordBatch], log_ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
+    for rows in batches:
         words, log_weights = Words.split(rows["text"]), np.zeros(len(rows))
         for buckets, owners in _hashed_ngrams(words):
             log_weights += np.bincount(owners, log_ratios[buckets], len(rows))

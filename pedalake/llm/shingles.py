@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pedalake.llm.arrays import column, from_lists, offsets_of, regroup, scramble, starts_run, to_lists
-from pedalake.llm.words import Words, ngrams, text_slices
+from pedalake.llm.words import Words, map_texts, ngrams
 from pedalake.session import task_count
 
-_SHINGLES_AT_ONCE = 2_000_000
+_SHINGLES_AT_ONCE = 700_000
+_SHINGLES_PER_BUCKET = 2_000_000
 _POSTINGS = pa.schema(
     {
         "bucket": pa.int64(),
@@ -47,13 +48,13 @@ def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
     """For rows of (id, text): id, size and shingles."""
-    return documents.mapInArrow(partial(_sets, width=width), "id long, size long, shingles array<long>")
+    return map_texts(documents, partial(_sets, width=width), "id long, size long, shingles array<long>")
 
 
 def set_fingerprints(documents: DataFrame, width: int) -> DataFrame:
     """For rows of (id, content, text): id, content, size, and a 128-bit fingerprint that equal sets share."""
     schema = "id long, content long, size long, fingerprint struct<low: long, high: long>"
-    return documents.mapInArrow(partial(_fingerprints, width=width), schema)
+    return map_texts(documents, partial(_fingerprints, width=width), schema)
 
 
 def shared_counts(documents: DataFrame, width: int, total_shingles: int) -> DataFrame:
@@ -63,8 +64,9 @@ def shared_counts(documents: DataFrame, width: int, total_shingles: int) -> Data
     rare collision can only raise a count. A shingle that repeats within a task is settled there and sent only once,
     so a passage that every document holds costs no more than a rare one.
     """
-    bucket_count = max(task_count(documents.sparkSession), math.ceil(total_shingles / _SHINGLES_AT_ONCE))
-    postings = documents.mapInArrow(
+    bucket_count = max(task_count(documents.sparkSession), math.ceil(total_shingles / _SHINGLES_PER_BUCKET))
+    postings = map_texts(
+        documents,
         partial(_post, width=width, bucket_count=bucket_count),
         "bucket long, holders array<long>, counts array<int>, codes array<int>, repeated array<int>",
     )
@@ -75,13 +77,13 @@ def shared_counts(documents: DataFrame, width: int, total_shingles: int) -> Data
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
+    for rows in batches:
         shingles, sizes = hash_shingles(rows["text"], width)
         yield pa.record_batch({"id": rows["id"], "size": sizes, "shingles": to_lists(shingles.view(np.int64), sizes)})
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
+    for rows in batches:
         shingles, sizes = hash_shingles(rows["text"], width)
         totals = (np.cumsum(np.insert(lane, 0, 0))[offsets_of(sizes)] for lane in (shingles, scramble(shingles)))
         sums = pa.StructArray.from_arrays([np.diff(lane).view(np.int64) for lane in totals], ["low", "high"])

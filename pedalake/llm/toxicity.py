@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pedalake.llm.arrays import column, from_lists, owners_of, scramble, to_lists
 from pedalake.llm.tables import broadcast_if_small, hash_sample
-from pedalake.llm.words import Words, byte_class, text_slices
+from pedalake.llm.words import Words, byte_class, map_texts
 from pedalake.session import materialize, materialize_measured
 
 _SEPARATORS = byte_class((string.whitespace + string.punctuation).encode())
@@ -55,10 +55,10 @@ class ToxicityModel:
         """
         rows = documents.select(F.struct(*keep).alias("kept"), "text")
         schema = rows.select("kept", F.lit(0.0).alias("score")).schema.toNullable()
-        return rows.mapInArrow(self._score_batches, schema).select("kept.*", "score")
+        return map_texts(rows, self._score_batches, schema).select("kept.*", "score")
 
     def _score_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in batches:
             texts, features = _present(rows["text"], self.features)
             margins = self.bias + np.bincount(texts, self.weights[features], len(rows))
             yield pa.record_batch({"kept": rows["kept"], "score": _sigmoid(margins)})
@@ -88,7 +88,7 @@ def fit_toxicity(
 
     features = _enriched_features(sample, sizes["positive"], sizes["unlabelled"], training)
     examples = (
-        sample.mapInArrow(partial(_examples, features=features), "features array<short>, positive int, unlabelled int")
+        map_texts(sample, partial(_examples, features=features), "features array<short>, positive int, unlabelled int")
         .groupBy("features")
         .agg(*[(F.sum(role) / size).alias(role) for role, size in sizes.items()])
         .orderBy("features")
@@ -98,7 +98,7 @@ def fit_toxicity(
 
 
 def _enriched_features(sample: DataFrame, positives: int, unlabelled: int, training: Training) -> np.ndarray:
-    counts = sample.mapInArrow(_count_features, "feature long, positive double, unlabelled double")
+    counts = map_texts(sample, _count_features, "feature long, positive double, unlabelled double")
     totals = counts.groupBy("feature").agg(F.sum("positive").alias("positive"), F.sum("unlabelled").alias("unlabelled"))
     rate = (F.col("positive") + F.col("unlabelled")) / (positives + unlabelled)
 
@@ -169,7 +169,7 @@ def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
+    for rows in batches:
         owners, hashes = _occurrences(rows["text"])
         encoded = pa.array(hashes).dictionary_encode()
         texts, features = _sorted_pairs(owners, encoded.indices.to_numpy(), 1)
@@ -178,7 +178,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _examples(batches: Iterator[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
+    for rows in batches:
         texts, present = _present(rows["text"], features)
         lists = to_lists(present.astype(np.int16), np.bincount(texts, minlength=len(rows)))
         yield pa.record_batch({"features": lists, "positive": rows["positive"], "unlabelled": rows["unlabelled"]})

@@ -1,18 +1,23 @@
 """Splits batches of texts into words and hashes them, working on the UTF-8 bytes with no loop over words."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from pedalake.llm.arrays import GOLDEN, offsets_of, owners_of, places_in, scramble, starts_run
 
 # Hashing needs working memory of some twenty times the text.
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def byte_class(members: bytes) -> bytes:
     """A translation table that turns ``members`` into 1 and other bytes into 0."""
@@ -70,8 +75,20 @@ def ngrams(hashes: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarr
     return combined[within_text], owners[:count][within_text]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each part's column ``text`` holds about a megabyte, or one longer text."""
+def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in small memory: each batch has about a megabyte in its column ``text``, or one longer text."""
+    # By default Spark buffers 64 MB per task, several times over and outside the heap.
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, 4 * _SLICE_BYTES)
+
+    def sliced(batches: Batches) -> Batches:
+        yield from function(_slices(batches))
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(sliced, schema)
+
+
+def _slices(batches: Batches) -> Batches:
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         cuts = np.flatnonzero(starts_run(offsets_of(sizes)[:-1] // _SLICE_BYTES))
