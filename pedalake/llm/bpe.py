@@ -41,6 +41,7 @@ def encode(
     documents pick their ids from the result. Only word counts are shuffled, and neither setting changes any id.
 
     Null and empty texts give no ids. The names of special tokens are ordinary text. Repeated rows stay repeated.
+    Texts and words may be of any length. Columns not in ``keep`` are ignored, and an empty table gives no rows.
     """
     rows = documents.select(F.struct(*keep).alias("kept"), F.make_valid_utf8("text").alias("text"))
     common = rows.sparkSession.sparkContext.broadcast(_encode_common(rows, vocabulary, common_words))

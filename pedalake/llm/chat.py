@@ -45,7 +45,8 @@ def pack_conversations(
     Any other conversation is whole, as part 0.
 
     Turns are ordered by number, nulls last, and then by role and text. Repeated rows are repeated turns. A null role
-    or text counts as empty. Rows with a null conv_id belong to no conversation and are left out.
+    or text counts as empty. Rows with a null conv_id belong to no conversation and are left out. Other columns are
+    ignored, and an empty table gives no packs.
     """
     in_order = F.sort_array(F.collect_list(F.struct("turn", F.struct("role", "text").alias("said"))))["said"]
     conversations = _with_parts(turns, part_bytes).groupBy("conv_id", "part").agg(in_order.alias("turns"))

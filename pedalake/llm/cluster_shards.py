@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalake.llm.arrays import column, from_lists, scramble
-from pedalake.llm.vectors import apply_in_slices, fit_centroids, matrix, squared_distances
+from pedalake.llm.vectors import apply_in_slices, fit_centroids, squared_distances, unit_vectors
 from pedalake.session import materialize, materialize_measured
 
 # A vector is at home in exactly one shard. Guests are members too; visitors only search.
@@ -17,11 +17,6 @@ _MAX_CLUSTERS = 64
 _SAMPLE_ROWS = 2048
 
 
-def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    vectors = matrix(rows)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
 def overlapping_shards(points: DataFrame, max_members: int, margin: float) -> DataFrame:
     """Split the ``shard`` of each of the points (shard, id, vector, ...), giving a row with a ``role`` per new shard.
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalake.llm.arrays import column, from_lists, owners_of, to_lists
-from pedalake.llm.cluster_shards import HOME, IS_MEMBER, overlapping_shards, unit_vectors
+from pedalake.llm.cluster_shards import HOME, IS_MEMBER, overlapping_shards
 from pedalake.llm.components import connected_components, smallest_reachable
 from pedalake.llm.proximity_graph import ShardGraph, robust_edges
 from pedalake.llm.tables import hash_sample
-from pedalake.llm.vectors import apply_in_slices, exact_dots, is_usable, matrix
+from pedalake.llm.vectors import apply_in_slices, exact_dots, is_usable, scaled_vectors, unit_vectors
 from pedalake.operators.joins import join_lookup
 from pedalake.session import materialize, materialize_measured, task_count
 
@@ -52,8 +52,8 @@ def near_duplicate_vectors(
     ``min_cosine``. Equal vectors are searched once. Tasks report counts and spanning links, never all pairs.
 
     A row with a null label, or a vector that is null, zero or not finite, links with nothing. Rows with a null id are
-    left out, and of rows that share an id, the greatest by label and vector stands for it. If the audit keeps
-    failing, that is an error.
+    left out, and of rows that share an id, the greatest by label and vector stands for it. Other columns are
+    ignored, and an empty table gives no rows. If the audit keeps failing, that is an error.
     """
     rows = embeddings.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     rows = rows.agg(F.max(F.struct("label", F.col("embedding").alias("vector"))).alias("row")).select("vec_id", "row.*")
@@ -134,7 +134,7 @@ def _search(queries: pa.Table, members: pa.Table, min_cosine: float, beam: int)
         hits.append((start + query[counts_here], node[counts_here]))
 
     query, node = np.concatenate(hits, axis=1)
-    verified = _exact_cosines(matrix(queries), matrix(members), query, node) >= min_cosine
+    verified = _exact_cosines(scaled_vectors(queries), scaled_vectors(members), query, node) >= min_cosine
     query, node = query[verified], node[verified]
     ids, anchors = smallest_reachable(query_ids[query], member_ids[node])
     ends = np.searchsorted(ids, np.concatenate([query_ids[query], member_ids[node]]))

@@ -7,7 +7,8 @@ blocks, Spark traverses the same way on ranges alone.
 
 Words are runs without ASCII white space, with A to Z in lower case. Shingles are compared by 64-bit hash. A text with
 fewer words than a shingle is one shingle; null and blank texts link with nothing. Rows with a null id are left out,
-and of rows that share an id, the one whose text has the smallest hash stands for it.
+and of rows that share an id, the one whose text has the smallest hash stands for it. Texts count in full, however long.
+Other columns play no part, whatever their names, and an empty table gives no rows.
 """
 
 from dataclasses import dataclass

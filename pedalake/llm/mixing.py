@@ -63,6 +63,7 @@ def plan_mix(documents: DataFrame, recipe: MixRecipe) -> DataFrame:
 
     A null source is a source like any other. Null and blank texts have size 0 and are never taken. Repeated rows and
     rows with a null id count as documents of their own. More than ``MAX_SOURCES`` sources are refused.
+    Other columns are ignored, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")

@@ -45,7 +45,7 @@ def nearest_neighbours(
     Returns query_id, rank (from 1, ties to the smaller id), vec_id, score, which is exact, and sample_recall, as
     measured against brute force. A vector with the query's own id is no candidate. Rows whose id is null or whose
     vector is null, zero or not finite take no part, and of rows that share an id, the smallest vector stands for it.
-    Shorter vectors are filled with zeros.
+    Shorter vectors are filled with zeros. Other columns are ignored, and an empty table gives no rows.
     """
     spark = embeddings.sparkSession
     vectors, seen = materialize_measured(_usable(embeddings), count=F.count("*"), width=F.max(F.size("vector")))

@@ -52,7 +52,8 @@ def resample(
     could pass for target text: those that lose no more than ``tolerance`` of log weight per word.
 
     Null and blank texts have no weight or rank and are never kept. The noise is a hash of id and text, so reruns
-    agree. Repeated rows get consecutive ranks.
+    agree. Repeated rows get consecutive ranks. Texts count in full, however long. Other columns are ignored, and an
+    empty table gives no rows.
     """
     weighed = map_texts(
         documents.select(row_key("text").alias("row_key"), "text"),

@@ -18,7 +18,8 @@ def assign_shards(documents: DataFrame, shard_count: int, group_slack: float = 0
     balance comes first. Slots count from 0 in each shard.
 
     A size is the text's UTF-8 bytes plus one for a separator. A null text counts as empty, with checksum 0. Repeated
-    rows and null ids get slots of their own. With fewer documents than shards, some shards stay empty.
+    rows and null ids get slots of their own. With too few documents, or one longer than a shard, some shards stay
+    empty. Other columns are ignored, and an empty table gives no rows.
     """
     if shard_count < 1:
         raise ValueError("shard_count must be at least 1.")
@@ -52,7 +53,8 @@ def assign_shards(documents: DataFrame, shard_count: int, group_slack: float = 0
 def write_shards(documents: DataFrame, folder: str, shard_count: int) -> None:
     """Write the documents as Parquet to a new ``folder``, with a ``slot`` column and a subfolder ``shard=N`` each.
 
-    Many tasks share a shard. Its files, taken in the order of their names, hold its documents in slot order.
+    Many tasks share a shard. Its files, taken in the order of their names, hold its documents in slot order. Columns
+    named shard or slot are replaced.
     """
     plan = assign_shards(documents, shard_count).select("row_key", "shard", "slot")
     placed = fetch_documents(plan, documents, row_key("text"))

@@ -31,7 +31,8 @@ def replace_personal_data(documents: DataFrame, key: str, given_names: NameLists
 
     The same ``key`` gives the same stand-ins in other runs, but for those that had to be redrawn after a collision.
     Texts without personal data, null and empty ones included, are unchanged and have no entities. Rows aren't matched
-    by id, so repeated rows stay repeated. A column named ``entities`` is replaced.
+    by id, so repeated rows stay repeated. Texts are searched in full, however long. A column named ``entities`` is
+    replaced and all others are kept. An empty table gives no rows.
     """
     mentions = find_mentions(documents, given_names)
     table = surrogate_table(mentions, key, given_names)
@@ -85,9 +86,8 @@ def surrogate_table(mentions: DataFrame, key: str, given_names: NameLists = GIVE
 
     waiting = entities.where(~is_given)
     for attempt in range(_MAX_ATTEMPTS):
-        drawn, seen = materialize_measured(
-            _judge(_draw(waiting, key, attempt), union_all([real, *settled])), failed=F.count_if(~F.col("accepted"))
-        )
+        drawn = _settle(_draw(waiting, key, attempt), union_all([real, *settled]))
+        drawn, seen = materialize_measured(drawn, failed=F.count_if(~F.col("accepted")))
         settled.append(drawn.where("accepted").drop("accepted"))
         if not seen["failed"]:
             return union_all(settled)
@@ -106,8 +106,8 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     return entities.withColumn("surrogate", let(seed, invented))
 
 
-def _judge(drawn: DataFrame, taken: DataFrame) -> DataFrame:
-    """Draws are hashes, so only a few ever meet in a window."""
+def _settle(drawn: DataFrame, taken: DataFrame) -> DataFrame:
+    """Mark the draws that are ``accepted``. They are hashes, so only a few ever meet in a window."""
     claims = drawn.unionByName(taken.select("kind", "surrogate"), allowMissingColumns=True)
     accepted = F.expr("row_number() OVER (PARTITION BY kind, surrogate ORDER BY identity NULLS FIRST) = 1")
     return claims.withColumn("accepted", accepted).where("identity IS NOT NULL")

@@ -51,7 +51,8 @@ class ToxicityModel:
     def score(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """One row per input row: the columns ``keep`` and a ``score`` from 0 to 1, which depends on the text alone.
 
-        Null and empty texts score like any text without a known feature. Nothing is shuffled.
+        Null and empty texts score like any text without a known feature, long ones are read in full, and repeated
+        rows stay repeated. Other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
         """
         rows = documents.select(F.struct(*keep).alias("kept"), "text")
         schema = rows.select("kept", F.lit(0.0).alias("score")).schema.toNullable()

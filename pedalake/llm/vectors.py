@@ -26,6 +26,17 @@ def matrix(rows: pa.Table | pa.RecordBatch, width: int | None = None) -> np.ndar
     return filled[:, :width]
 
 
+def scaled_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Each vector times a power of two, which changes no cosine and keeps its squares within range."""
+    vectors = matrix(rows)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, initial=0, keepdims=True))[1])
+
+
+def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    vectors = scaled_vectors(rows)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def exact_dots(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """Inner products of pairs of rows, summed in order, so that equal vectors score equally in any task."""
     total = np.zeros(len(left_rows))

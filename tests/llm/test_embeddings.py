@@ -66,7 +66,7 @@ def test_links_and_groups_match_brute_force_across_shards(spark):
 def test_odd_vectors_link_with_nothing(spark):
     rows = [(number, vector, 1) for number, vector in enumerate(UNUSABLE * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (None, [1.0, 2.0], 1), (22, [1.0, 2.0, 0.0], 1)]
-    rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (-32, [2.0, 4.1], 1)]
+    rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (-32, [2e-200, 4.1e-200], 1)]
     found = [tuple(row[:3]) for row in near_duplicate_vectors(embeddings(spark, rows)).collect()]
     alone = [(vec_id, 0, vec_id) for vec_id in [*range(12), 20, 21, 22]]
     assert sorted(found) == [(-32, 2, -32), *alone, (30, 2, -32), (31, 2, -32)]
