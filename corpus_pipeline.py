@@ -1,7 +1,11 @@
 """Turns raw documents into a tokenised training corpus.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns of ``documents``.
+the columns of ``documents``, extra ones of any name included, and no rows give no rows. Texts count in full.
+
+Null and blank texts go in the quality filter, or else in the mix; the other stages let them through. Of repeated rows
+or rows that share an id, one survives the removal of near copies. Rows with a null id are never taken for copies. A
+null source is a source of its own, and nulls in other columns have no effect.
 """
 
 from pyspark.sql import DataFrame, SparkSession
