@@ -3,7 +3,7 @@
 import base64
 import json
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,17 +14,19 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
+from pyspark.sql.types import StructType
 
-from pedalake.llm.arrays import regroup, to_lists
+from pedalake.llm.arrays import offsets_of, owners_of, regroup, starts_run, to_lists
 from pedalake.llm.expressions import let
 from pedalake.llm.vocabulary import Vocabulary
-from pedalake.llm.words import map_texts
+from pedalake.llm.words import Batches, map_texts
 from pedalake.session import materialize, task_count
 
 _RANK_BUCKETS = 1 << 15
 _LONG_WORD_BYTES = 48
-_WORDS_PER_ROW = 30_000
+_WORDS_PER_TASK = 50_000
+# A text is a list of runs. Each is either the ids of some common words, or one word's place among its new words.
+_RUN_COLUMNS = "known_ids array<array<int>>, new_word array<int>, new_words array<binary>"
 
 
 def encode(
@@ -36,36 +38,36 @@ def encode(
 ) -> DataFrame:
     """One row per row of ``documents``: the columns ``keep``, and the ``token_ids`` of its whole text.
 
-    Up to ``common_words`` of the corpus' most frequent words are merged once and broadcast. Each task then packs its
-    texts in blocks of about ``block_words``, the other distinct words of a block are merged on the spot, and the
-    documents pick their ids from the result. Only word counts are shuffled, and neither setting changes any id.
+    Up to ``common_words`` of the corpus' most frequent words are merged once and broadcast, and tasks look their texts
+    up among them, about ``block_words`` at a time. The other distinct words of a document are merged on the spot.
+    Only word counts are shuffled, and neither setting changes any id.
 
     Null and empty texts give no ids. The names of special tokens are ordinary text. Repeated rows stay repeated.
     Texts and words may be of any length. Columns not in ``keep`` are ignored, and an empty table gives no rows.
     """
     rows = documents.select(F.struct(*keep).alias("kept"), F.make_valid_utf8("text").alias("text"))
     common = rows.sparkSession.sparkContext.broadcast(_encode_common(rows, vocabulary, common_words))
-    packed = rows.selectExpr("array(struct(kept, array(0) AS places)) AS documents").schema.toNullable()
-    schema = packed.add("new_words", ArrayType(BinaryType())).add("known_ids", ArrayType(ArrayType(IntegerType())))
-    blocks = map_texts(rows, partial(_blocks, pattern=vocabulary.pattern, size=block_words, common=common), schema)
+    schema = StructType([*rows.select("kept").schema.toNullable(), *StructType.fromDDL(_RUN_COLUMNS)])
+    looked_up = map_texts(rows, partial(_look_up, pattern=vocabulary.pattern, size=block_words, common=common), schema)
 
-    def pick_ids(document: Column) -> Column:
-        ids = F.flatten(F.transform(document["places"], lambda place: F.get("word_ids", place)))
-        return F.struct(document["kept"].alias("kept"), ids.alias("token_ids"))
+    def runs(new_ids: Column) -> Column:
+        return F.zip_with("known_ids", "new_word", lambda known, new: F.coalesce(F.get(new_ids, new), known))
 
-    merged = blocks.select("documents", F.concat("known_ids", encode_words("new_words", vocabulary)).alias("word_ids"))
-    return merged.select(F.inline(F.transform("documents", pick_ids))).select("kept.*", "token_ids")
+    token_ids = F.flatten(let(encode_words("new_words", vocabulary), runs))
+    return looked_up.select("kept.*", token_ids.alias("token_ids"))
 
 
 def encode_words(words: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of each word in an array of binary words."""
-    return let(_rank_map(vocabulary), lambda rank_map: F.transform(words, lambda word: _Word(word, rank_map).ids()))
+    spelt = F.transform(words, lambda word: F.hex(word).cast("binary"))
+    return let(_rank_map(vocabulary), lambda rank_map: F.transform(spelt, lambda word: _Word(word, rank_map).ids()))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. Null gives null, and an id outside the vocabulary is an error."""
     # Strings serve as plain byte containers here, since only they can be concatenated in linear time.
-    pieces = _literal([_base64(piece) for piece in vocabulary.pieces], "array<binary>").cast("array<string>")
+    as_json = [base64.b64encode(piece).decode() for piece in vocabulary.pieces]
+    pieces = _literal(as_json, "array<binary>").cast("array<string>")
     unknown = F.raise_error(F.lit("A token id is not in the vocabulary."))
     looked_up = F.transform(token_ids, lambda token: F.coalesce(F.get(pieces, token), unknown))
     return F.array_join(looked_up, "").cast("binary")
@@ -73,7 +75,7 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 @dataclass(frozen=True)
 class _Word:
-    """The expressions that merge one word.
+    """The expressions that merge one word, whose ``content`` has two hexadecimal digits per byte.
 
     It starts with a boundary around every byte. A merge removes the boundary inside the pair of pieces that has the
     lowest rank, leftmost first, until no pair has a rank.
@@ -83,8 +85,8 @@ class _Word:
     rank_map: Column
 
     def ids(self) -> Column:
-        length = F.length(self.content)
-        bounds, steps = F.sequence(F.lit(1), length + 1), F.array_repeat(F.lit(0), length - 1)
+        length = F.shiftright(F.length(self.content), 1)
+        bounds, steps = F.sequence(F.lit(1), 2 * length + 1, F.lit(2)), F.array_repeat(F.lit(0), length - 1)
         short = F.aggregate(steps, bounds, lambda state, _: self._merge_first(state), lambda state: self._ids_of(state))
         long = F.aggregate(
             steps,
@@ -132,12 +134,15 @@ class _Word:
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """Spark searches a map from end to end, so the ranks are spread over many tiny maps, chosen by checksum."""
-    buckets = [[] for _ in range(_RANK_BUCKETS)]
+    """Spark searches a map from end to end, so the ranks are spread over many tiny maps, chosen by checksum.
+
+    Pieces are spelt in hexadecimal, since the keys of a constant map have to be given as text.
+    """
+    buckets = [{} for _ in range(_RANK_BUCKETS)]
     for piece, rank in vocabulary.ranks().items():
-        buckets[zlib.crc32(piece) % _RANK_BUCKETS].append({"piece": _base64(piece), "rank": rank})
-    entries = _literal(buckets, "array<array<struct<piece: binary, rank: int>>>")
-    return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
+        spelt = piece.hex().upper()
+        buckets[zlib.crc32(spelt.encode()) % _RANK_BUCKETS][spelt] = rank
+    return _literal(buckets, "array<map<string, int>>").cast("array<map<binary, int>>")
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -145,10 +150,6 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _base64(piece: bytes) -> str:
-    return base64.b64encode(piece).decode()
-
-
 def _encode_common(rows: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Table:
     """Up to ``limit`` of the most frequent short words with their ids, which is bounded in rows and in width."""
     words = rows.select(F.explode(F.regexp_extract_all("text", F.lit(f"(?U){vocabulary.pattern}"), 0)).alias("word"))
@@ -162,42 +163,40 @@ def _encode_common(rows: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Ta
             break
         common_count += word_count
     common = counts.where(F.col("count") > cut).select(F.col("word").cast("binary"))
-
-    tasks = min(task_count(rows.sparkSession), 1 + common_count // _WORDS_PER_ROW)
-    dealt = common.repartition(tasks).mapInArrow(_as_one_list, "words array<binary>")
-    encoded = dealt.select(F.col("words").alias("word"), encode_words("words", vocabulary).alias("ids"))
-    return encoded.select(F.inline(F.arrays_zip("word", "ids"))).toArrow()
+    tasks = min(task_count(rows.sparkSession), 1 + common_count // _WORDS_PER_TASK)
+    return common.repartition(tasks).withColumn("ids", encode_words(F.array("word"), vocabulary)[0]).toArrow()
 
 
-def _as_one_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rank map is set up once per row, so words are merged many to a row."""
-    for rows in regroup(batches, _WORDS_PER_ROW):
-        yield _one_row(words=rows["word"].combine_chunks())
-
-
-def _one_row(**columns: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({name: to_lists(values, np.array([len(values)])) for name, values in columns.items()})
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, size: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
-    """One row per block. Its documents list their words as places in its known words followed by its new ones."""
+def _look_up(batches: Batches, pattern: str, size: int, common: Broadcast) -> Batches:
     find_words = regex.compile(pattern).findall
-    common_words, common_ids = common.value.columns
 
     def split(rows: pa.RecordBatch) -> pa.RecordBatch:
         words = [find_words(text or "", concurrent=False) for text in rows["text"].to_pylist()]
         return pa.record_batch({"kept": rows["kept"], "words": pa.array(words, pa.list_(pa.binary()))})
 
     for block in regroup(map(split, batches), size, lambda rows: len(rows["words"].values) + len(rows)):
-        words = block["words"].combine_chunks()
-        distinct = words.flatten().dictionary_encode()
-        found = pc.index_in(common_words, distinct.dictionary)
-        known = found.drop_null().to_numpy()
-        new = np.delete(np.arange(len(distinct.dictionary)), known)
-        place = np.argsort(np.concatenate([known, new])).astype(np.int32)
-        places = to_lists(place[distinct.indices.to_numpy()], words.value_lengths().to_numpy())
-        yield _one_row(
-            documents=pa.StructArray.from_arrays([block["kept"].combine_chunks(), places], ["kept", "places"]),
-            new_words=distinct.dictionary.take(new),
-            known_ids=common_ids.filter(found.is_valid()).combine_chunks(),
-        )
+        runs = _runs(block["words"].combine_chunks(), common.value)
+        yield pa.record_batch({"kept": block["kept"].combine_chunks(), **runs})
+
+
+def _runs(texts: pa.ListArray, common: pa.Table) -> dict[str, pa.ListArray]:
+    """The ``_RUN_COLUMNS`` of texts that are given as lists of words."""
+    encoded, owners = texts.flatten().dictionary_encode(), owners_of(texts.value_lengths().to_numpy())
+    words, numbers = encoded.dictionary, encoded.indices.to_numpy()
+    present = common.filter(pc.is_in(common["word"], words))
+    ids = present["ids"].combine_chunks().take(pc.index_in(words, present["word"]).take(numbers))
+
+    is_new = ids.is_null().to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(starts_run(owners) | starts_run(is_new) | is_new)
+    pairs, places = np.unique(owners[is_new] * np.int64(len(words)) + numbers[is_new], return_inverse=True)
+    new_owners, new_numbers = np.divmod(pairs, len(words))
+    run_counts, new_counts = (np.bincount(of_texts, minlength=len(texts)) for of_texts in (owners[starts], new_owners))
+
+    new_word = np.full(len(starts), -1, np.int32)
+    new_word[is_new[starts]] = places - offsets_of(new_counts)[owners[is_new]]
+    known_ids = pa.ListArray.from_arrays(ids.offsets.take(np.append(starts, len(ids))), ids.values)
+    return {
+        "known_ids": to_lists(known_ids, run_counts),
+        "new_word": to_lists(new_word, run_counts),
+        "new_words": to_lists(words.take(new_numbers), new_counts),
+    }
