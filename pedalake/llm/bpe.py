@@ -10,12 +10,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pedalake.files import location_of, task_filesystem
 from pedalake.llm.arrays import offsets_of, owners_of, regroup, starts_run, to_lists
 from pedalake.llm.expressions import let
 from pedalake.llm.vocabulary import Vocabulary
@@ -38,15 +39,15 @@ def encode(
 ) -> DataFrame:
     """One row per row of ``documents``: the columns ``keep``, and the ``token_ids`` of its whole text.
 
-    Up to ``common_words`` of the corpus' most frequent words are merged once and broadcast, and tasks look their texts
-    up among them, about ``block_words`` at a time. The other distinct words of a document are merged on the spot.
-    Only word counts are shuffled, and neither setting changes any id.
+    Up to ``common_words`` of the corpus' most frequent words are merged once and put in shared scratch space. Tasks
+    look their texts up among them, about ``block_words`` at a time, and merge a document's other distinct words on
+    the spot. Only word counts are shuffled, and neither setting changes any id.
 
     Null and empty texts give no ids. The names of special tokens are ordinary text. Repeated rows stay repeated.
     Texts and words may be of any length. Columns not in ``keep`` are ignored, and an empty table gives no rows.
     """
     rows = documents.select(F.struct(*keep).alias("kept"), F.make_valid_utf8("text").alias("text"))
-    common = rows.sparkSession.sparkContext.broadcast(_encode_common(rows, vocabulary, common_words))
+    common = [location_of(uri) for uri in materialize(_encode_common(rows, vocabulary, common_words)).inputFiles()]
     schema = StructType([*rows.select("kept").schema.toNullable(), *StructType.fromDDL(_RUN_COLUMNS)])
     looked_up = map_texts(rows, partial(_look_up, pattern=vocabulary.pattern, size=block_words, common=common), schema)
 
@@ -150,7 +151,7 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _encode_common(rows: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Table:
+def _encode_common(rows: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
     """Up to ``limit`` of the most frequent short words with their ids, which is bounded in rows and in width."""
     words = rows.select(F.explode(F.regexp_extract_all("text", F.lit(f"(?U){vocabulary.pattern}"), 0)).alias("word"))
     counts = materialize(words.where(F.octet_length("word") <= _LONG_WORD_BYTES).groupBy("word").count())
@@ -164,21 +165,29 @@ def _encode_common(rows: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Ta
         common_count += word_count
     common = counts.where(F.col("count") > cut).select(F.col("word").cast("binary"))
     tasks = min(task_count(rows.sparkSession), 1 + common_count // _WORDS_PER_TASK)
-    return common.repartition(tasks).withColumn("ids", encode_words(F.array("word"), vocabulary)[0]).toArrow()
+    return common.repartition(tasks).withColumn("ids", encode_words(F.array("word"), vocabulary)[0])
 
 
-def _look_up(batches: Batches, pattern: str, size: int, common: Broadcast) -> Batches:
-    find_words = regex.compile(pattern).findall
+def _look_up(batches: Batches, pattern: str, size: int, common: list[str]) -> Batches:
+    find_words, known = regex.compile(pattern).findall, None
 
     def split(rows: pa.RecordBatch) -> pa.RecordBatch:
         words = [find_words(text or "", concurrent=False) for text in rows["text"].to_pylist()]
         return pa.record_batch({"kept": rows["kept"], "words": pa.array(words, pa.list_(pa.binary()))})
 
     for block in regroup(map(split, batches), size, lambda rows: len(rows["words"].values) + len(rows)):
-        runs = _runs(block["words"].combine_chunks(), common.value)
+        if known is None:
+            known = pa.concat_tables(map(_read_file, common))
+        runs = _runs(block["words"].combine_chunks(), known)
         yield pa.record_batch({"kept": block["kept"].combine_chunks(), **runs})
 
 
+def _read_file(location: str) -> pa.Table:
+    filesystem, path = task_filesystem(location)
+    with pq.ParquetFile(path, filesystem=filesystem) as file:
+        return file.read(use_threads=False)
+
+
 def _runs(texts: pa.ListArray, common: pa.Table) -> dict[str, pa.ListArray]:
     """The ``_RUN_COLUMNS`` of texts that are given as lists of words."""
     encoded, owners = texts.flatten().dictionary_encode(), owners_of(texts.value_lengths().to_numpy())
