@@ -12,6 +12,7 @@ from pedalake.operators.joins import union_all, without_keys
 
 _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_KM * 1000)
 _CELLS_PER_ROW = 1 << 32
+_SPOTS_PER_SLICE = 256
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,8 @@ def chained_cells(points: DataFrame, keys: list[str], area: Area, radius_m: floa
     """Reduce "equal in ``keys`` and within the radius" to a small graph with the same connected groups.
 
     Cells are so small that all points in one are linked, so the cells serve as nodes and no pairs are formed inside
-    them. Returns the expression for a point's node, and an edge (a, b) wherever two cells hold linked points.
+    them. Returns the expression for a point's node, and an edge (a, b) wherever two cells hold linked points. A
+    crowded cell is compared with its neighbours in slices.
     """
     grid = Grid(area, radius_m / 1.5)
 
@@ -69,13 +71,17 @@ def chained_cells(points: DataFrame, keys: list[str], area: Area, radius_m: floa
         return F.concat_ws("|", F.lit(radius_m), cell, *keys)
 
     spots = points.select(*keys, "lat", "lng", grid.cell().alias("cell")).distinct()
-    others = spots.toDF(*[f"other_{name}" for name in spots.columns])
-    linked = [F.col(key) == F.col(f"other_{key}") for key in keys] + [
+    slices = spots.groupBy(*keys, "cell").agg(F.ceil(F.count("*") / _SPOTS_PER_SLICE).alias("slice"))
+    others = spots.join(slices, [*keys, "cell"]).withColumn("slice", F.pmod(F.xxhash64("lat", "lng"), "slice"))
+    others = others.toDF(*[f"other_{name}" for name in others.columns])
+    linked = [F.col(key) == F.col(f"other_{key}") for key in [*keys, "slice"]] + [
         F.col("neighbour") == F.col("other_cell"),
         distance_km("lat", "lng", "other_lat", "other_lng") * 1000 <= radius_m,
     ]
     ahead = [offset for offset in grid.offsets(radius_m) if offset > 0]
-    touching = _to_neighbours(spots, ahead).join(others, linked, "left_semi")
+    visits = _to_neighbours(spots, ahead).join(slices.withColumnRenamed("cell", "neighbour"), [*keys, "neighbour"])
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slice") - 1))
+    touching = visits.withColumn("slice", every_slice).join(others, linked, "left_semi")
     return node(grid.cell()), touching.select(node(F.col("cell")).alias("a"), node(F.col("neighbour")).alias("b"))
 
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pedalake.ingest.month_files import LANDING_FOLDER, land_archives
 from pedalake.operators.joins import union_all
 from pedalake.plans.build import MODEL_TABLES, BuildReport, ModelOutcome, build_models
 from pedalake.schemas import CURRENT, ERAS, LEGACY, Era
+from pedalake.session import concurrently
 from pedalake.sinks.warehouse import Warehouse
 from pedalake.sources.landing import LandingFolder
 
@@ -71,9 +73,10 @@ class DailyRefresh:
         """The number of landing files, and the number of rows that each table holds now."""
         tables = {era.table_name: self.bronze.table(era) for era in ERAS}
         tables |= {model: self.warehouse.table(name) for model, name in MODEL_TABLES.items()}
-        rows = union_all(table.read().select(F.lit(name).alias("dataset")) for name, table in tables.items())
+        datasets = {"landing": self.landing.csv_files()} | {name: table.read() for name, table in tables.items()}
+        rows = union_all(dataset.select(F.lit(name).alias("dataset")) for name, dataset in datasets.items())
         counts = dict(rows.groupBy("dataset").count().collect())
-        return {"landing": self.landing.file_count()} | {name: counts.get(name, 0) for name in tables}
+        return {name: counts.get(name, 0) for name in datasets}
 
     def _land(self) -> None:
         land_archives(self.archives, self.warehouse, self.published)
@@ -82,8 +85,8 @@ class DailyRefresh:
         load_era(self.landing, self.bronze, era, self.run_time, self.run_id)
 
     def _audit_headers(self) -> None:
-        publish_unread_files(self.landing, self.warehouse)
-        publish_audit(self.landing, self.warehouse, self.strict_headers)
+        audits = [publish_unread_files, partial(publish_audit, strict=self.strict_headers)]
+        concurrently(self.warehouse.spark, lambda audit: audit(self.landing, self.warehouse), audits)
 
     def _transform(self) -> list[ModelOutcome]:
         return build_models(self.bronze.raw_trips(), self.warehouse, self.run_time).outcomes

@@ -94,7 +94,7 @@ class RideStore:
         invalid = winners.where(~self.rules.accepts())
         self._side_by_side(
             lambda: self._index.replace(_index_rows(winners)),
-            lambda: self._tombstones.swap(self._tombstones.locations(), invalid, by=_month()),
+            lambda: self._tombstones.swap(self._tombstones.locations(), invalid, by=_year()),
         )
         silver = with_flags(winners.where(self.rules.accepts()))
         self.table.replace(silver, f"{_START}{self.table.version() + 1}", *batches, by=_month())
@@ -108,7 +108,8 @@ class RideStore:
             return F.broadcast(rows.select("ride_id")) if few else rows.select("ride_id")
 
         homes = with_keys(self._index.read(), rides_of(arrivals)).agg(F.collect_set("month")).first()[0]
-        stored = union_all(table.read(homes).select(*TRIP_COLUMNS) for table in (self.table, self._tombstones))
+        tombstones = self._tombstones.read({month[:4] for month in homes})
+        stored = self.table.read(homes).select(*TRIP_COLUMNS).unionByName(tombstones)
         rivals = materialize(with_keys(stored, rides_of(arrivals)))
         winners = latest_copies(rivals.unionByName(arrivals))
         weighted = winners.withColumn("weight", F.lit(1)).unionByName(rivals.withColumn("weight", F.lit(-1)))
@@ -120,7 +121,7 @@ class RideStore:
 
         self._index.append(_index_rows(changes.where(is_new)))
         self._side_by_side(
-            lambda: self._tombstones.append(changes.where(is_new & ~is_valid).drop("weight"), by=_month()),
+            lambda: self._tombstones.append(changes.where(is_new & ~is_valid).drop("weight"), by=_year()),
             lambda: self._changes(self.table.version() + 1).replace(with_flags(changes.where(is_valid))),
         )
         untouched = without_keys(self.table.read(seen["months"]), rides_of(changes.where(is_valid & ~is_new)))
@@ -138,6 +139,11 @@ def _month() -> Column:
     return month_of_span("started_at", "ended_at")
 
 
+def _year() -> Column:
+    """Tombstones are few, so months would make their files tiny."""
+    return F.substring(_month(), 1, 4)
+
+
 def _index_rows(trips: DataFrame) -> DataFrame:
     return trips.select("ride_id", _month().alias("month"))
 

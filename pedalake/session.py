@@ -50,6 +50,7 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def limit_listing_tasks(spark: SparkSession) -> None:
+    """List many folders with one task per core, unless the user has chosen otherwise."""
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
 

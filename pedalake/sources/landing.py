@@ -177,9 +177,9 @@ class LandingFolder(Landing):
         folder.make_folder()
         return cls(spark, folder.qualified(), eras, escaped_names)
 
-    def file_count(self) -> int:
-        """The number of CSV files in the folder, whether or not they belong to an era."""
-        return self.listing().where("endswith(file_path, '.csv') AND NOT is_hidden").count()
+    def csv_files(self) -> DataFrame:
+        """The part of ``listing`` that are CSV files, whether or not they belong to an era."""
+        return self.listing().where("endswith(file_path, '.csv') AND NOT is_hidden")
 
     def listing(self) -> DataFrame:
         path = F.col("file_path")

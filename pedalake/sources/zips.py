@@ -78,10 +78,10 @@ def read_entries(
         return rows
 
     rows = materialize(rows)
-    verdicts = rows.groupBy("archive_name").agg(F.min("problem").alias("problem"))
-    damaged = verdicts.where(F.col("problem").isNotNull())
+    outcomes = rows.groupBy("archive_name").agg(F.min("problem").alias("problem"))
+    damaged = outcomes.where(F.col("problem").isNotNull())
     entries = rows.where(F.col("member_path").isNotNull()).join(damaged, "archive_name", "left_anti")
-    return entries.unionByName(verdicts, allowMissingColumns=True)
+    return entries.unionByName(outcomes, allowMissingColumns=True)
 
 
 def _in_shares(listing: DataFrame, bytes_per_task: int) -> DataFrame:

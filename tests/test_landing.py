@@ -22,7 +22,7 @@ def test_folder_and_packed_files_read_alike(spark, odd_dir, tmp_path):
     assert_same_rows(folder.files(), packed.files())
     assert_same_rows(folder.lines(), packed.lines())
     sizes, packed_sizes = (set(rows_of(form.listing(), "file_path", "size_bytes")) for form in (folder, packed))
-    assert sizes <= packed_sizes and len(sizes) == folder.file_count()
+    assert sizes <= packed_sizes and len(sizes) == folder.csv_files().count()
     for era in ERAS:
         assert_same_rows(folder.records(era), packed.records(era))
     for paths in ([file_path("202403", "100%+[x]"), file_path("201501")], []):
