@@ -49,10 +49,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def set_default(spark: SparkSession, setting: str, value: int) -> None:
+    """Give a session setting this value, unless the user has chosen one."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def limit_listing_tasks(spark: SparkSession) -> None:
-    """List many folders with one task per core, unless the user has chosen otherwise."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    """List many folders with one task per core."""
+    set_default(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
