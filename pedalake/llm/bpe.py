@@ -21,7 +21,7 @@ from pedalake.llm.arrays import offsets_of, owners_of, regroup, starts_run, to_l
 from pedalake.llm.expressions import let
 from pedalake.llm.vocabulary import Vocabulary
 from pedalake.llm.words import Batches, map_texts
-from pedalake.session import materialize, task_count
+from pedalake.session import materialize, set_default, task_count
 
 _RANK_BUCKETS = 1 << 15
 _LONG_WORD_BYTES = 48
@@ -46,6 +46,8 @@ def encode(
     Null and empty texts give no ids. The names of special tokens are ordinary text. Repeated rows stay repeated.
     Texts and words may be of any length. Columns not in ``keep`` are ignored, and an empty table gives no rows.
     """
+    # Spark keeps the text of every plan that it has run, and these would spell out the vocabulary several times.
+    set_default(documents.sparkSession, "spark.sql.maxPlanStringLength", 100_000)
     rows = documents.select(F.struct(*keep).alias("kept"), F.make_valid_utf8("text").alias("text"))
     common = [location_of(uri) for uri in materialize(_encode_common(rows, vocabulary, common_words)).inputFiles()]
     schema = StructType([*rows.select("kept").schema.toNullable(), *StructType.fromDDL(_RUN_COLUMNS)])
@@ -66,12 +68,11 @@ def encode_words(words: Column | str, vocabulary: Vocabulary) -> Column:
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. Null gives null, and an id outside the vocabulary is an error."""
-    # Strings serve as plain byte containers here, since only they can be concatenated in linear time.
-    as_json = [base64.b64encode(piece).decode() for piece in vocabulary.pieces]
-    pieces = _literal(as_json, "array<binary>").cast("array<string>")
+    pieces = _literal([base64.b64encode(piece).decode() for piece in vocabulary.pieces], "array<binary>")
     unknown = F.raise_error(F.lit("A token id is not in the vocabulary."))
     looked_up = F.transform(token_ids, lambda token: F.coalesce(F.get(pieces, token), unknown))
-    return F.array_join(looked_up, "").cast("binary")
+    # Strings serve as plain byte containers here, since only they can be concatenated in linear time.
+    return F.array_join(looked_up.cast("array<string>"), "").cast("binary")
 
 
 @dataclass(frozen=True)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from pedalake.llm.arrays import GOLDEN, offsets_of, owners_of, places_in, scramble, starts_run
+from pedalake.session import set_default
 
 # Hashing needs working memory of some twenty times the text.
 _SLICE_BYTES = 1 << 20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 Batches = Iterator[pa.RecordBatch]
@@ -78,8 +78,7 @@ def ngrams(hashes: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarr
 def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` in small memory: each batch has about a megabyte in its column ``text``, or one longer text."""
     # By default Spark buffers 64 MB per task, several times over and outside the heap.
-    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, 4 * _SLICE_BYTES)
+    set_default(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", 4 * _SLICE_BYTES)
 
     def sliced(batches: Batches) -> Batches:
         yield from function(_slices(batches))
