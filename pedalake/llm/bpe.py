@@ -1,7 +1,5 @@
 """Byte-level BPE: higher-order functions fold the ranked merges over distinct words, and decoding joins the pieces."""
 
-import base64
-import json
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,16 +10,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pedalake.files import location_of, task_filesystem
 from pedalake.llm.arrays import offsets_of, owners_of, regroup, starts_run, to_lists
-from pedalake.llm.expressions import let
+from pedalake.llm.expressions import large_literal, let
 from pedalake.llm.vocabulary import Vocabulary
 from pedalake.llm.words import Batches, map_texts
-from pedalake.session import materialize, set_default, task_count
+from pedalake.session import materialize, task_count
 
 _RANK_BUCKETS = 1 << 15
 _LONG_WORD_BYTES = 48
@@ -46,29 +44,27 @@ def encode(
     Null and empty texts give no ids. The names of special tokens are ordinary text. Repeated rows stay repeated.
     Texts and words may be of any length. Columns not in ``keep`` are ignored, and an empty table gives no rows.
     """
-    # Spark keeps the text of every plan that it has run, and these would spell out the vocabulary several times.
-    set_default(documents.sparkSession, "spark.sql.maxPlanStringLength", 100_000)
+    rank_map = _rank_map(documents.sparkSession, vocabulary)
     rows = documents.select(F.struct(*keep).alias("kept"), F.make_valid_utf8("text").alias("text"))
-    common = [location_of(uri) for uri in materialize(_encode_common(rows, vocabulary, common_words)).inputFiles()]
+    frequent = _common_words(rows, vocabulary.pattern, common_words)
+    merged = materialize(frequent.withColumn("ids", _Word(F.col("word"), rank_map).ids()))
+    common = [location_of(uri) for uri in merged.inputFiles()]
     schema = StructType([*rows.select("kept").schema.toNullable(), *StructType.fromDDL(_RUN_COLUMNS)])
     looked_up = map_texts(rows, partial(_look_up, pattern=vocabulary.pattern, size=block_words, common=common), schema)
 
     def runs(new_ids: Column) -> Column:
         return F.zip_with("known_ids", "new_word", lambda known, new: F.coalesce(F.get(new_ids, new), known))
 
-    token_ids = F.flatten(let(encode_words("new_words", vocabulary), runs))
+    token_ids = F.flatten(let(F.transform("new_words", lambda word: _Word(word, rank_map).ids()), runs))
     return looked_up.select("kept.*", token_ids.alias("token_ids"))
 
 
-def encode_words(words: Column | str, vocabulary: Vocabulary) -> Column:
-    """The token ids of each word in an array of binary words."""
-    spelt = F.transform(words, lambda word: F.hex(word).cast("binary"))
-    return let(_rank_map(vocabulary), lambda rank_map: F.transform(spelt, lambda word: _Word(word, rank_map).ids()))
+def decode(token_ids: Column | str, vocabulary: Vocabulary, spark: SparkSession | None = None) -> Column:
+    """The bytes that an array of ids stands for. Null gives null, and an id outside the vocabulary is an error.
 
-
-def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for. Null gives null, and an id outside the vocabulary is an error."""
-    pieces = _literal([base64.b64encode(piece).decode() for piece in vocabulary.pieces], "array<binary>")
+    The column is for DataFrames of ``spark``, by default the active session.
+    """
+    pieces = large_literal(spark or SparkSession.active(), pa.array(vocabulary.pieces, pa.binary()))
     unknown = F.raise_error(F.lit("A token id is not in the vocabulary."))
     looked_up = F.transform(token_ids, lambda token: F.coalesce(F.get(pieces, token), unknown))
     # Strings serve as plain byte containers here, since only they can be concatenated in linear time.
@@ -77,7 +73,7 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 @dataclass(frozen=True)
 class _Word:
-    """The expressions that merge one word, whose ``content`` has two hexadecimal digits per byte.
+    """The expressions that merge the bytes of one word.
 
     It starts with a boundary around every byte. A merge removes the boundary inside the pair of pieces that has the
     lowest rank, leftmost first, until no pair has a rank.
@@ -87,8 +83,8 @@ class _Word:
     rank_map: Column
 
     def ids(self) -> Column:
-        length = F.shiftright(F.length(self.content), 1)
-        bounds, steps = F.sequence(F.lit(1), 2 * length + 1, F.lit(2)), F.array_repeat(F.lit(0), length - 1)
+        length = F.length(self.content)
+        bounds, steps = F.sequence(F.lit(1), length + 1), F.array_repeat(F.lit(0), length - 1)
         short = F.aggregate(steps, bounds, lambda state, _: self._merge_first(state), lambda state: self._ids_of(state))
         long = F.aggregate(
             steps,
@@ -135,26 +131,18 @@ class _Word:
         return F.get(self.rank_map, F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1))[piece]
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """Spark searches a map from end to end, so the ranks are spread over many tiny maps, chosen by checksum.
-
-    Pieces are spelt in hexadecimal, since the keys of a constant map have to be given as text.
-    """
-    buckets = [{} for _ in range(_RANK_BUCKETS)]
-    for piece, rank in vocabulary.ranks().items():
-        spelt = piece.hex().upper()
-        buckets[zlib.crc32(spelt.encode()) % _RANK_BUCKETS][spelt] = rank
-    return _literal(buckets, "array<map<string, int>>").cast("array<map<binary, int>>")
-
-
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant, sent as one JSON text that the optimizer folds, instead of one call per element."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
+    """Spark searches a map from end to end, so the ranks are spread over many tiny maps, chosen by checksum."""
+    buckets = np.fromiter(map(zlib.crc32, vocabulary.pieces), np.int64) % _RANK_BUCKETS
+    ranks = pa.array(np.argsort(buckets, kind="stable"), pa.int32())
+    offsets = pa.array(offsets_of(np.bincount(buckets, minlength=_RANK_BUCKETS)), pa.int32())
+    pieces = pa.array(vocabulary.pieces, pa.binary()).take(ranks)
+    return large_literal(spark, pa.MapArray.from_arrays(offsets, pieces, ranks))
 
 
-def _encode_common(rows: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
-    """Up to ``limit`` of the most frequent short words with their ids, which is bounded in rows and in width."""
-    words = rows.select(F.explode(F.regexp_extract_all("text", F.lit(f"(?U){vocabulary.pattern}"), 0)).alias("word"))
+def _common_words(rows: DataFrame, pattern: str, limit: int) -> DataFrame:
+    """Up to ``limit`` of the most frequent short words, as bytes, which is bounded in rows and in width."""
+    words = rows.select(F.explode(F.regexp_extract_all("text", F.lit(f"(?U){pattern}"), 0)).alias("word"))
     counts = materialize(words.where(F.octet_length("word") <= _LONG_WORD_BYTES).groupBy("word").count())
 
     # Different counts are few: no more than the root of twice their sum.
@@ -166,7 +154,7 @@ def _encode_common(rows: DataFrame, vocabulary: Vocabulary, limit: int) -> DataF
         common_count += word_count
     common = counts.where(F.col("count") > cut).select(F.col("word").cast("binary"))
     tasks = min(task_count(rows.sparkSession), 1 + common_count // _WORDS_PER_TASK)
-    return common.repartition(tasks).withColumn("ids", encode_words(F.array("word"), vocabulary)[0])
+    return common.repartition(tasks)
 
 
 def _look_up(batches: Batches, pattern: str, size: int, common: list[str]) -> Batches:

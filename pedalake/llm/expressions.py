@@ -1,11 +1,36 @@
 """Building blocks for long column expressions."""
 
+import hashlib
+import threading
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_declared: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
+_declaring = threading.Lock()
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it again at every use."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def large_literal(spark: SparkSession, elements: pa.Array) -> Column:
+    """A constant array for DataFrames of ``spark``, held in a session variable that is named after its content.
+
+    The optimizer folds it into a literal in packed form. Unlike one from ``lit``, that isn't spelt out in every plan
+    text that Spark keeps, and it reaches a task as one block of bytes instead of an object per element.
+    """
+    row = pa.record_batch({"value": pa.ListArray.from_arrays([0, len(elements)], elements)})
+    digest = hashlib.sha256(str(elements.type).encode() + row.serialize().to_pybytes()).hexdigest()
+    name = f"pedalake_{digest[:32]}"
+    with _declaring:
+        if name not in _declared.setdefault(spark, set()):
+            table = spark.createDataFrame(pa.table(row))
+            spark.sql(f"DECLARE OR REPLACE VARIABLE {name} {table.schema['value'].dataType.simpleString()}")
+            spark.sql(f"SET VARIABLE {name} = (SELECT value FROM {{table}})", table=table)
+            _declared[spark].add(name)
+    return F.col(name)

@@ -57,7 +57,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids").cast("binary"), F.lit(b"[]")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2(bpe.decode("token_ids", vocabulary, spark), 256).alias("decoded_sha256"),
     )
 
 

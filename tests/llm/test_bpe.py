@@ -53,6 +53,22 @@ def test_no_documents_give_no_rows(no_documents, vocabulary):
     assert bpe.encode(no_documents, vocabulary).collect() == []
 
 
+def test_plans_do_not_spell_out_the_vocabulary(spark, vocabulary, capsys):
+    encoded = bpe.encode(documents(spark, [(1, "one two one")]), vocabulary)
+    encoded.select(bpe.decode("token_ids", vocabulary)).explain("extended")
+    assert len(capsys.readouterr().out) < 100_000
+
+
+def test_vocabularies_and_sessions_do_not_mix(spark, vocabulary, expected_ids):
+    single_bytes = Vocabulary(tuple(bytes([value]) for value in range(256)))
+    other = spark.newSession()
+    rows = other.sql("SELECT 1 AS session, 'the end' AS text")
+    merged, plain = (bpe.encode(rows, each, keep=["session"]) for each in (vocabulary, single_bytes))
+    assert merged.first().token_ids == expected_ids("the end")
+    assert plain.first().token_ids == list(b"the end")
+    assert plain.select(bpe.decode("token_ids", single_bytes, other)).first()[0] == b"the end"
+
+
 def test_an_unknown_id_is_an_error(spark, vocabulary):
     with pytest.raises(PySparkException, match="not in the vocabulary"):
         spark.sql("SELECT array(1, 60000) AS ids").select(bpe.decode("ids", vocabulary)).collect()
