@@ -55,7 +55,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         "source",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.sha2(bpe.decode("token_ids", vocabulary), 256) == F.col("digest")).alias("decodes_to_text"),
+        (F.sha2(bpe.decode("token_ids", vocabulary, spark), 256) == F.col("digest")).alias("decodes_to_text"),
     )
 
 
