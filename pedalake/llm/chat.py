@@ -7,7 +7,7 @@ from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalake.llm.chat_template import ChatTokenizer, parse, unescape
@@ -18,8 +18,10 @@ from pedalake.operators.row_streams import map_rows
 from pedalake.session import materialize_measured, task_count
 
 PACK_SCHEMA = """
-    token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
-    nodes array<struct<start: int, end: int, ancestors: array<struct<start: int, end: int>>, conversations: int>>,
+    token_ids array<int>, position_ids array<long>, loss_mask array<boolean>,
+    nodes array<struct<
+        start: int, end: int, ancestors: array<struct<start: int, end: int>>, conversations: int,
+        ancestor_parts: struct<conv_id: long, last_part: long, tokens: long>>>,
     conversations array<struct<conv_id: long, part: long, last_node: int>>"""
 _READ_BACK_SCHEMA = """
     conv_id long, part long, turns array<struct<role: string, text: string>>, loss_text string, formatted string"""
@@ -41,17 +43,22 @@ def pack_conversations(
     tasks, each of which repeats only the path to its branch.
 
     A pack exceeds ``pack_tokens`` only to hold one longer conversation. One of more than about ``part_bytes`` goes on
-    in parts 1, 2 and so on, each a path of its own, so that nothing is cut off and no task gathers an endless one.
-    Any other conversation is whole, as part 0.
+    in parts 1, 2 and so on, so that no task gathers an endless one. Any other conversation, and any that fits one
+    pack, is whole, as part 0.
+
+    The parts form one path, along which the position ids run on. From part 2 on, a node has ``ancestor_parts``: before
+    its ``ancestors`` it attends to all ``tokens`` of parts 1 to ``last_part`` of that ``conv_id``. Each of those is the
+    path to its ``last_node`` in the pack that lists it, so a trainer must carry their keys and values over.
 
     Turns are ordered by number, nulls last, and then by role and text. Repeated rows are repeated turns. A null role
     or text counts as empty. Rows with a null conv_id belong to no conversation and are left out. Other columns are
     ignored, and an empty table gives no packs.
     """
     in_order = F.sort_array(F.collect_list(F.struct("turn", F.struct("role", "text").alias("said"))))["said"]
-    conversations = _with_parts(turns, part_bytes).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    parts = _with_parts(turns, vocabulary, pack_tokens, part_bytes)
+    conversations = parts.groupBy("conv_id", "part", "first_position", "history").agg(in_order.alias("turns"))
     order = ["path", "conv_id", "part"]
-    paths = conversations.withColumn("path", F.transform("turns", lambda said: F.xxhash64(said)))
+    paths = conversations.withColumn("path", F.transform("turns", lambda said: F.xxhash64("history", said)))
     depth_first = paths.repartitionByRange(task_count(turns.sparkSession), *order).sortWithinPartitions(*order)
     pack = partial(_packs, vocabulary=vocabulary, pack_tokens=pack_tokens)
     return map_rows(depth_first.drop("path"), pack, PACK_SCHEMA, rows_at_once=32)
@@ -86,7 +93,8 @@ def conversation_digests(packs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+def _with_parts(turns: DataFrame, vocabulary: Vocabulary, pack_tokens: int, part_bytes: int) -> DataFrame:
+    """Add each turn's part, that part's first_position, and its history, a hash of the turns before it if any."""
     rows = turns.where("conv_id IS NOT NULL").selectExpr(
         "bigint(conv_id) AS conv_id",
         "struct(turn IS NULL AS unnumbered, turn AS number) AS turn",
@@ -95,21 +103,53 @@ def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     rows = rows.withColumn("weight", (F.octet_length("role") + F.octet_length("text")).cast("long") + _TURN_BYTES)
     totals = rows.groupBy("conv_id").agg(F.sum("weight").alias("total"))
     long_ids, seen = materialize_measured(totals.where(F.col("total") > part_bytes).drop("total"), count=F.count("*"))
-    whole = rows.withColumn("part", F.lit(0).cast("long"))
+    whole = rows.selectExpr("*", "0L AS part", "0L AS first_position", "bigint(NULL) AS history")
     if not seen["count"]:
         return whole
 
-    long = rows.join(long_ids, "conv_id", "left_semi")
+    long = _with_token_counts(rows.join(long_ids, "conv_id", "left_semi"), vocabulary)
     long, _ = with_prefix_sums(long, ["conv_id", "turn", "role", "text"], "weight")
     starts = long.groupBy("conv_id").agg(F.min("amount_before").alias("start"))
-    part = F.expr(f"1 + (amount_before - start) DIV {part_bytes}")
-    cut = join_lookup(long, starts, ["conv_id"]).withColumn("part", part)
+    cut = join_lookup(long, starts, ["conv_id"]).withColumn("offset", F.col("amount_before") - F.col("start"))
+    cut = cut.withColumn("slice", F.expr(f"offset DIV {part_bytes}"))
+    cut = join_lookup(cut, _parts_of_slices(cut, pack_tokens), ["conv_id", "slice"])
     return whole.join(long_ids, "conv_id", "left_anti").unionByName(cut.select(*whole.columns))
 
 
+def _with_token_counts(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    def counted(rows: Iterator[dict]) -> Iterator[dict]:
+        tokenizer = None
+        for row in rows:
+            # Most tasks hold no long conversation, and need not build one.
+            tokenizer = tokenizer or ChatTokenizer(vocabulary)
+            yield row | {"tokens": len(tokenizer.encode_turn(row["role"], row["text"])[0])}
+
+    return map_rows(turns, counted, f"{turns.schema.toDDL()}, tokens long", rows_at_once=256)
+
+
+def _parts_of_slices(turns: DataFrame, pack_tokens: int) -> DataFrame:
+    """The part, first_position and history of each slice of a conv_id. The windows see one narrow row per slice."""
+    content = F.bit_xor(F.xxhash64("offset", "role", "text"))
+    slices = turns.groupBy("conv_id", "slice").agg(F.sum("tokens").alias("tokens"), content.alias("content"))
+    conversation = Window.partitionBy("conv_id")
+    in_order = conversation.orderBy("slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_split = F.sum("tokens").over(conversation) > pack_tokens
+    return slices.select(
+        "conv_id",
+        "slice",
+        F.when(is_split, F.row_number().over(in_order)).otherwise(0).alias("part"),
+        F.coalesce(F.when(is_split, F.sum("tokens").over(earlier)), F.lit(0)).alias("first_position"),
+        F.when(is_split, F.bit_xor("content").over(earlier)).alias("history"),
+    )
+
+
 @dataclass
 class _Pack:
-    """A pack being filled. ``path`` holds the turn and node number of each step to the last conversation's end."""
+    """A pack being filled. ``path`` holds the turn and node number of each step to the last conversation's end.
+
+    That path goes on from ``ancestor_parts``, if there are any. Paths with equal ``origin`` follow equal turns.
+    """
 
     token_ids: list[int] = field(default_factory=list)
     position_ids: list[int] = field(default_factory=list)
@@ -117,15 +157,24 @@ class _Pack:
     nodes: list[dict] = field(default_factory=list)
     conversations: list[dict] = field(default_factory=list)
     path: list[tuple[Turn, int]] = field(default_factory=list)
+    origin: tuple | None = None
+    ancestor_parts: dict | None = None
+
+    def shared_turns(self, origin: tuple | None, turns: list[Turn]) -> int:
+        path = self.path if origin == self.origin else []
+        return sum(takewhile(bool, (turn == known for turn, (known, _) in zip(turns, path))))
 
-    def shared_turns(self, turns: list[Turn]) -> int:
-        return sum(takewhile(bool, (turn == known for turn, (known, _) in zip(turns, self.path))))
+    def start_tree(self, origin: tuple | None, conv_id: int, part: int, first_position: int) -> None:
+        self.origin = origin
+        self.ancestor_parts = {"conv_id": conv_id, "last_part": part - 1, "tokens": first_position} if origin else None
 
     def add_node(self, turn: Turn, token_ids: list[int], loss_mask: list[bool]) -> None:
         ancestors = _visible(self.nodes[self.path[-1][1]]) if self.path else []
         position, start = sum(span["end"] - span["start"] for span in ancestors), len(self.token_ids)
+        position += self.ancestor_parts["tokens"] if self.ancestor_parts else 0
         self.path.append((turn, len(self.nodes)))
-        self.nodes.append({"start": start, "end": start + len(token_ids), "ancestors": ancestors, "conversations": 0})
+        node = {"start": start, "end": start + len(token_ids), "ancestors": ancestors, "conversations": 0}
+        self.nodes.append(node | {"ancestor_parts": self.ancestor_parts})
         self.token_ids += token_ids
         self.position_ids += range(position, position + len(token_ids))
         self.loss_mask += loss_mask
@@ -147,7 +196,9 @@ def _packs(conversations: Iterable[dict], vocabulary: Vocabulary, pack_tokens: i
     tokenizer, pack = ChatTokenizer(vocabulary), _Pack()
     for conversation in conversations:
         turns = [(turn["role"], turn["text"]) for turn in conversation["turns"]]
-        shared = pack.shared_turns(turns)
+        conv_id, part, first_position = (conversation[name] for name in ("conv_id", "part", "first_position"))
+        origin = (first_position, conversation["history"]) if part > 1 else None
+        shared = pack.shared_turns(origin, turns)
         encoded = [tokenizer.encode_turn(*turn) for turn in turns[shared:]]
         added = sum(len(token_ids) for token_ids, _ in encoded)
         overflows = added > 0 and len(pack.token_ids) + added > pack_tokens
@@ -155,9 +206,11 @@ def _packs(conversations: Iterable[dict], vocabulary: Vocabulary, pack_tokens: i
             yield vars(pack)
             pack, encoded, shared = _Pack(), [tokenizer.encode_turn(*turn) for turn in turns[:shared]] + encoded, 0
         del pack.path[shared:]
+        if not shared:
+            pack.start_tree(origin, conv_id, part, first_position)
         for turn, (token_ids, loss_mask) in zip(turns[shared:], encoded):
             pack.add_node(turn, token_ids, loss_mask)
-        pack.end_conversation(conversation["conv_id"], conversation["part"])
+        pack.end_conversation(conv_id, part)
     if pack.nodes:
         yield vars(pack)
 

@@ -79,5 +79,55 @@ def test_shared_turns_are_stored_once_and_each_path_looks_like_its_own_sequence(
             assert [pack.position_ids[place] for place in visible] == list(range(len(alone)))
 
 
+def long_conversation(conv_id: int, prompt: str = "Be brief.") -> list[tuple]:
+    said = [("user", f"Question {turn}?") if turn % 2 else ("assistant", f"Answer {turn}.") for turn in range(1, 300)]
+    return [(conv_id, place, *turn) for place, turn in enumerate([("system", prompt), *said])]
+
+
+def seen_by_turn(packs, conv_id: int) -> list[list[tuple]]:
+    """For each turn, the token, position and loss flag of everything that its end attends to, in any pack."""
+    ends = {(one.conv_id, one.part): (pack, pack.nodes[one.last_node]) for pack in packs for one in pack.conversations}
+
+    def places(node) -> list[int]:
+        return [place for span in [*node.ancestors, node] for place in range(span.start, span.end)]
+
+    def path(pack, node) -> list[tuple]:
+        tokens = list(zip(pack.token_ids, pack.position_ids, pack.loss_mask))
+        return [tokens[place] for place in places(node)]
+
+    seen = []
+    for pack, last in (ends[key] for key in sorted(ends) if key[0] == conv_id):
+        on_path = set(places(last))
+        for node in (node for node in pack.nodes if node.start in on_path):
+            before = []
+            if parts := node.asDict().get("ancestor_parts"):
+                before = [token for part in range(parts.last_part) for token in path(*ends[parts.conv_id, part + 1])]
+                assert len(before) == parts.tokens
+            seen.append(before + path(pack, node))
+    return seen
+
+
+def test_parts_have_the_positions_and_ancestors_of_the_unsplit_conversation(spark, vocabulary):
+    """Two copies, one with another prompt, one whose prompt outweighs two parts, and one that starts like a part 2."""
+    rows = long_conversation(1) + long_conversation(2) + long_conversation(3, "Be frank.")
+    rows += long_conversation(4, "Be " + "information " * 17_000)[:5] + long_conversation(5)[99:105]
+    turns = report_frame(spark, rows, TURN_SCHEMA)
+    split = pack_conversations(turns, vocabulary, pack_tokens=2000, part_bytes=100_000).collect()
+    unsplit = pack_conversations(turns, vocabulary, part_bytes=1 << 30).collect()
+    for conv_id in range(1, 6):
+        pairs = zip(seen_by_turn(split, conv_id), seen_by_turn(unsplit, conv_id), strict=True)
+        assert [turn for turn, (found, expected) in enumerate(pairs) if found != expected] == []
+
+    parts = sorted((member.conv_id, member.part) for pack in split for member in pack.conversations)
+    assert parts == [*((conv_id, part) for conv_id in (1, 2, 3) for part in (1, 2, 3, 4)), (4, 1), (4, 2), (5, 0)]
+
+
+def test_many_short_turns_that_fit_one_pack_stay_whole(spark, vocabulary):
+    (pack,) = pack_conversations(report_frame(spark, long_conversation(1), TURN_SCHEMA), vocabulary).collect()
+    assert [tuple(member) for member in pack.conversations] == [(1, 0, 299)]
+    assert pack.position_ids == list(range(len(pack.token_ids)))
+    assert all(node.ancestors == [(0, node.start)] for node in pack.nodes[1:])
+
+
 def test_no_turns_give_no_packs(spark, vocabulary):
     assert pack_conversations(report_frame(spark, [], TURN_SCHEMA), vocabulary).collect() == []
