@@ -3,16 +3,19 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import takewhile
+from hashlib import sha256
+from itertools import groupby, islice, takewhile
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalake.llm.chat_template import ChatTokenizer, parse, unescape
 from pedalake.llm.prefix_sums import with_prefix_sums
 from pedalake.llm.vocabulary import Vocabulary
+from pedalake.llm.words import map_texts
 from pedalake.operators.joins import join_lookup
 from pedalake.operators.row_streams import map_rows
 from pedalake.session import materialize_measured, task_count
@@ -25,9 +28,12 @@ PACK_SCHEMA = """
     conversations array<struct<conv_id: long, part: long, last_node: int>>"""
 _READ_BACK_SCHEMA = """
     conv_id long, part long, turns array<struct<role: string, text: string>>, loss_text string, formatted string"""
+_DIGEST_SCHEMA = """
+    conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"""
 
 # A turn weighs its bytes plus this, which also bounds the number of turns in a part.
 _TURN_BYTES = 1000
+_DIGESTS_AT_ONCE = 4096
 
 Turn = tuple[str, str]
 
@@ -73,24 +79,22 @@ def conversation_digests(packs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Counts and SHA-256 digests of what is read back from ``packs``, to audit them against their source.
 
     One row per conv_id: n_turns, turns_sha256, loss_chars, loss_sha256 and formatted_chars. A digest can't be split,
-    so unlike packing, this gathers the parts of a long conversation in one place.
+    so the parts of a long conversation pass through one task in order, but it holds only one batch of them at a time.
     """
     lines = F.transform("turns", lambda said: F.concat(said["role"], F.lit("\n"), said["text"], F.lit("\n")))
-
-    def digest(text: Column) -> Column:
-        """Whole conversations are digested before the shuffle."""
-        of_parts = F.sort_array(F.collect_list(F.when(F.col("part") > 0, F.struct("part", text.alias("text")))))
-        of_whole = F.max(F.when(F.col("part") == 0, F.sha2(text, 256)))
-        return F.coalesce(of_whole, F.sha2(F.array_join(of_parts["text"], ""), 256))
-
-    conversations = read_packs(packs, vocabulary).groupBy("conv_id")
-    return conversations.agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest(F.array_join(lines, "")).alias("turns_sha256"),
-        F.sum(F.length("loss_text")).alias("loss_chars"),
-        digest(F.col("loss_text")).alias("loss_sha256"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
+    lines = F.array_join(lines, "")
+    parts = read_packs(packs, vocabulary).select(
+        "conv_id",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.length("loss_text").alias("loss_chars"),
+        F.length("formatted").alias("formatted_chars"),
+        # Whole conversations are digested before the shuffle.
+        F.when(F.col("part") == 0, F.sha2(lines, 256)).otherwise(lines).alias("text"),
+        F.when(F.col("part") == 0, F.sha2("loss_text", 256)).otherwise(F.col("loss_text")).alias("loss_text"),
     )
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_texts(in_order, _digests, _DIGEST_SCHEMA)
 
 
 def _with_parts(turns: DataFrame, vocabulary: Vocabulary, pack_tokens: int, part_bytes: int) -> DataFrame:
@@ -228,3 +232,30 @@ def _conversations(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) ->
                 trained = tokenizer.decode(token_ids[places][loss_mask[places]].tolist())
                 conversation.update(turns=parse(formatted), loss_text=unescape(trained), formatted=formatted)
             yield pa.RecordBatch.from_pylist(conversations)
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (part for batch in batches for part in batch.to_pylist())
+    rows = (_digest(conv_id, its_parts) for conv_id, its_parts in groupby(parts, itemgetter("conv_id")))
+    while some := list(islice(rows, _DIGESTS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _digest(conv_id: int, parts: Iterable[dict]) -> dict:
+    """Fold a conversation's parts, in order, into one row. A part 0 brings digests in place of its texts."""
+    turns, loss = sha256(), sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        turns.update(part["text"].encode())
+        loss.update(part["loss_text"].encode())
+        n_turns += part["n_turns"]
+        loss_chars += part["loss_chars"]
+        formatted_chars += part["formatted_chars"]
+    return {
+        "conv_id": conv_id,
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest() if part["part"] else part["text"],
+        "loss_chars": loss_chars,
+        "loss_sha256": loss.hexdigest() if part["part"] else part["loss_text"],
+        "formatted_chars": formatted_chars,
+    }

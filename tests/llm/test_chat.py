@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pedalake.llm.chat import conversation_digests, pack_conversations
 from pedalake.llm.chat_template import MARKERS, ChatTokenizer, escape, unescape
 from pedalake.llm.tables import read_table
-from pedalake.session import report_frame
+from pedalake.session import materialize, report_frame
 
 TURN_SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -129,5 +129,14 @@ def test_many_short_turns_that_fit_one_pack_stay_whole(spark, vocabulary):
     assert all(node.ancestors == [(0, node.start)] for node in pack.nodes[1:])
 
 
+def test_digests_run_over_many_batches_without_gathering_a_conversation(spark, vocabulary):
+    rows = [(1, turn, "assistant", f"\U0001f6b2 {turn} " + "information " * 1000) for turn in range(200)]
+    rows += [(0, 0, "user", "Hello."), (2, 0, "assistant", "Goodbye.")]
+    packs = materialize(pack_conversations(report_frame(spark, rows, TURN_SCHEMA), vocabulary))
+    digests = conversation_digests(packs, vocabulary)
+    assert sorted(map(tuple, digests.collect())) == sorted(expected_digests(rows))
+    assert "collect_list" not in digests._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_turns_give_no_packs(spark, vocabulary):
     assert pack_conversations(report_frame(spark, [], TURN_SCHEMA), vocabulary).collect() == []
