@@ -40,6 +40,23 @@ _AFTER_SECRET_NAME = r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|secret|token|a
 WORD_START = rf"(?<![{_CASED}\d])"
 WORD_END = rf"(?![{_CASED}\d])"
 
+_HEXTET = rf"\p{{XDigit}}{{1,4}}+{WORD_END}"
+_HEXTETS = rf"(?:{_HEXTET}(?::{_HEXTET}){{0,6}}+)?+"
+_COMPRESSED_IPV6 = (
+    # Code is left alone: a scoped name such as Face::add has no digit, and a slice such as [1::2] touches a bracket.
+    r"(?=[\p{XDigit}:]{0,38}\d)(?!(?<=\[)\d{0,3}::\d{0,3}+(?![\p{XDigit}:])|\d{0,3}::-?\d{0,3}\])"
+    rf"(?!(?::{{0,2}}{_HEXTET}){{8}}){_HEXTETS}::{_HEXTETS}"
+    # A dotted end, as in ::ffff:192.0.2.1, is found as an IPv4 address.
+    r"(?!(?:\.\d{1,3}){3})"
+)
+_NATIONAL_PHONE = (
+    # Not a fraction, a piece of a longer code, a date or a ZIP+4 code.
+    r"(?=\(?0)(?<!\d[.-]|(?:19|20)\d\d/)"
+    r"(?!\d\d[ ./-]\d\d?[ ./-](?:19|20)\d\d(?!\d)|\d\d[./-]\d\d[./-]\d\d |\d{5}-\d{4}(?!\d))"
+    r"(?:0[1-9](?:[ .-]\d\d){4}|0[1-9](?:(?: ?[/-] ?|[ .])?\d){7,11}|\(0[1-9]\d{0,4}\)(?:[ .-]?\d){5,9}"
+    r"|00[1-9](?:[ .()-]{0,2}\d){7,14})"
+)
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -126,6 +143,44 @@ def _ipv4(address: Column, seed: Column, stretch: int) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
+def _hextets(address: Column) -> Column:
+    """The eight groups of an IPv6 address as written, with empty ones for those that ``::`` leaves out."""
+    colons = F.repeat(F.lit(":"), 9 - F.regexp_count(address, F.lit(":")))
+    return F.split(F.replace(address, F.lit("::"), colons), ":")
+
+
+def _plain_ipv6(mention: Column) -> Column:
+    """All eight groups, in lower case and without leading zeros."""
+    groups = F.transform(_hextets(mention), lambda group: F.conv(F.lpad(group, 4, "0"), 16, 16))
+    return F.lower(F.array_join(groups, ":"))
+
+
+def _ipv6(address: Column, seed: Column, stretch: int) -> Column:
+    """Keeps the groups that are zero and the length of the others, so that it can be written in the same ways."""
+
+    def change(character: Column, place: Column) -> Column:
+        is_first = F.substring(F.concat(F.lit(":"), address), place + 1, 1) == ":"
+        alphabet = F.when(character >= "a", "abcdef").when(is_first, _DIGITS[1:]).otherwise(_DIGITS)
+        stays = (character == ":") | (is_first & (character == "0"))
+        return F.when(stays, character).otherwise(_pick(alphabet, seed, place))
+
+    if stretch:
+        address = F.lit(":".join(["1000"] * 8))
+    return _respell(address, change)
+
+
+def _copy_hextets(mention: Column, surrogate: Column) -> Column:
+    """Pad, capitalise and leave out the groups that ``mention`` does, as far as ``surrogate`` allows."""
+
+    def group(old: Column, new: Column) -> Column:
+        padded = F.lpad(new, F.greatest(F.length(old), F.length(new)), "0")
+        return F.when((old == "") & (new == "0"), "").otherwise(padded)
+
+    groups = F.zip_with(_hextets(mention), F.split(surrogate, ":"), group)
+    written = F.regexp_replace(F.array_join(groups, ":"), "^:+|:+$|:{3,}", "::")
+    return let(written, lambda address: _copy_case(mention, address))
+
+
 def _card(number: Column, seed: Column, stretch: int) -> Column:
     """Keeps the network's digit, and ends in a Luhn check digit."""
 
@@ -150,8 +205,12 @@ def _iban(number: Column, seed: Column, stretch: int) -> Column:
 
 
 def _phone(digits: Column, seed: Column, stretch: int) -> Column:
-    """Keeps the first two digits of an international number, which tell its country or region."""
-    return _redraw(digits, seed, stretch, keep=F.when(F.length(digits) > 10, 2).otherwise(0))
+    """Keeps the first two digits of an international number, which tell its country or region, and any 00 before them.
+
+    A national number keeps its leading 0 and the digit after it.
+    """
+    keep = F.when(digits.startswith("00"), 4).when(digits.startswith("0") | (F.length(digits) > 10), 2).otherwise(0)
+    return _redraw(digits, seed, stretch, keep=keep)
 
 
 def _family_name(name: Column, seed: Column, stretch: int) -> Column:
@@ -171,12 +230,17 @@ KINDS = {
         _copy_case,
     ),
     "ipv4": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _ipv4),
-    "ipv6": Kind(r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}", _redraw, F.lower, _copy_case),
+    "ipv6": Kind(
+        rf"(?=\p{{XDigit}}{{0,4}}+:)(?:(?:{_HEXTET}:){{7}}{_HEXTET}|{_COMPRESSED_IPV6})",
+        _ipv6,
+        _plain_ipv6,
+        _copy_hextets,
+    ),
     "card": Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card, _compact, _copy_separators),
     "iban": Kind(r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?", _iban, _compact, _copy_separators),
     "national_id": Kind(r"\d{3}-\d\d-\d{4}", _redraw),
     "phone": Kind(
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}|" + _NATIONAL_PHONE,
         _phone,
         _compact,
         _copy_separators,
