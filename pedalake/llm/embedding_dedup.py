@@ -14,10 +14,9 @@ from pedalake.llm.arrays import column, from_lists, owners_of, to_lists
 from pedalake.llm.cluster_shards import HOME, IS_MEMBER, overlapping_shards
 from pedalake.llm.components import connected_components, smallest_reachable
 from pedalake.llm.proximity_graph import ShardGraph, robust_edges
-from pedalake.llm.tables import hash_sample
 from pedalake.llm.vectors import apply_in_slices, exact_dots, is_usable, scaled_vectors, unit_vectors
 from pedalake.operators.joins import join_lookup
-from pedalake.session import materialize, materialize_measured, task_count
+from pedalake.session import materialize, materialize_measured, report_frame, task_count
 
 _QUERIES_AT_ONCE = 1024
 # The search runs in single precision, so it lets through what that can misjudge.
@@ -29,8 +28,9 @@ class GraphSettings:
     """The graph has shards of up to ``shard_size`` members, with ``degree`` edges each, pruned by the factor ``alpha``.
 
     Searches keep ``beam`` candidates, and cross cluster borders up to ``border_deviations`` standard deviations of a
-    linked pair's offset. Then ``audit_sample`` vectors are compared with all. If less than ``min_recall`` of their
-    links were found, the search is redone with twice the effort, up to ``max_attempts`` times.
+    linked pair's offset. Blocks of about ``audit_sample`` vectors are compared with all, until ``audit_linked`` of them
+    have had a link or none is left. If less than ``min_recall`` of their links were found, the search is redone with
+    twice the effort, up to ``max_attempts`` times. The rarer links are, the more the audit compares.
     """
 
     shard_size: int = 768
@@ -41,6 +41,7 @@ class GraphSettings:
     audit_sample: int = 1000
     min_recall: float = 0.95
     max_attempts: int = 5
+    audit_linked: int = 100
 
 
 def near_duplicate_vectors(
@@ -50,6 +51,7 @@ def near_duplicate_vectors(
 
     Vectors link if their ``label`` and length are equal and their cosine, in double precision, is at least
     ``min_cosine``. Equal vectors are searched once. Tasks report counts and spanning links, never all pairs.
+    The audit_recall is null if the audit compared all distinct vectors and no two of them link.
 
     A row with a null label, or a vector that is null, zero or not finite, links with nothing. Rows with a null id are
     left out, and of rows that share an id, the greatest by label and vector stands for it. Other columns are
@@ -78,13 +80,14 @@ def near_duplicate_vectors(
         F.expr("coalesce(links, 0) + coalesce(copies - 1, 0)").alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audit_recall"),
+        F.lit(recall).cast("double").alias("audit_recall"),
     )
 
 
 def _audited_search(
     points: DataFrame, width: int, min_cosine: float, settings: GraphSettings
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
+    expected = _audited_links(points, min_cosine, settings)
     deviation = np.sqrt((2 - 2 * min_cosine) / width).item()
     for effort in (2**attempt for attempt in range(settings.max_attempts)):
         placed = overlapping_shards(points, settings.shard_size, effort * settings.border_deviations * deviation)
@@ -92,8 +95,8 @@ def _audited_search(
         graph = members.join(_adjacency(members, effort * settings.degree, settings.alpha), "id")
         search = partial(_search, min_cosine=min_cosine, beam=effort * settings.beam)
         found = materialize(apply_in_slices(placed, graph, "shard", search, "id long, links long, anchor long"))
-        recall = _audit(points, found, min_cosine, settings.audit_sample)
-        if recall >= settings.min_recall:
+        recall = _recall(found, expected)
+        if recall is None or recall >= settings.min_recall:
             return found, recall
     raise RuntimeError(f"The search found only {recall:.1%} of the audited links.")
 
@@ -147,9 +150,30 @@ def _exact_cosines(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, r
     return exact_dots(left, right, left_rows, right_rows) / norms
 
 
-def _audit(points: DataFrame, found: DataFrame, min_cosine: float, sample_size: int) -> float:
-    """The mean share of links found, over the sampled vectors that have any by brute force; 1 if none has."""
-    sample = hash_sample(points, "id", sample_size).toArrow()
+def _recall(found: DataFrame, expected: list[tuple[int, int]]) -> float | None:
+    """The mean share of links found, over the audited vectors that have any; None if none has."""
+    if not expected:
+        return None
+    audited = report_frame(found.sparkSession, expected, "id long, expected long")
+    both = audited.unionByName(found.select("id", "links"), allowMissingColumns=True)
+    shares = both.groupBy("id").agg(F.expr("coalesce(sum(links), 0) / sum(expected)").alias("share"))
+    return min(shares.agg(F.avg("share")).first()[0], 1.0)
+
+
+def _audited_links(points: DataFrame, min_cosine: float, settings: GraphSettings) -> list[tuple[int, int]]:
+    """The id and true number of links of ``audit_linked`` or more linked vectors, or of all if there are fewer."""
+    blocks, expected = -(-points.count() // settings.audit_sample), []
+    for block in range(blocks):
+        sample = points.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
+        if len(sample):
+            expected += _true_links(sample, points, min_cosine)
+        if len(expected) >= settings.audit_linked:
+            break
+    return expected
+
+
+def _true_links(sample: pa.Table, points: DataFrame, min_cosine: float) -> list[tuple[int, int]]:
+    """The id and number of links, by brute force, of each vector of ``sample`` that has any."""
     ids, spaces, units = column(sample, "id"), column(sample, "shard"), unit_vectors(sample)
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,6 +187,4 @@ def _audit(points: DataFrame, found: DataFrame, min_cosine: float, sample_size:
         yield pa.record_batch({"id": ids[links > 0], "expected": links[links > 0]})
 
     expected = points.mapInArrow(count_links, "id long, expected long")
-    both = expected.unionByName(found.select("id", "links"), allowMissingColumns=True)
-    shares = both.groupBy("id").agg(F.expr("coalesce(sum(links), 0) / sum(expected)").alias("share"))
-    return min(shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0], 1.0)
+    return [tuple(row) for row in expected.groupBy("id").sum("expected").collect()]

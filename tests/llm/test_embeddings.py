@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from pedalake.llm import queries
+from pedalake.llm import embedding_dedup, queries
 from pedalake.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
 from pedalake.llm.multi_index import SearchSettings, cells_by_distance, nearest_neighbours
 from pedalake.llm.tables import read_table
@@ -63,6 +63,27 @@ def test_links_and_groups_match_brute_force_across_shards(spark):
     assert (kept == (found == ids)).all() and recall[0] >= 0.95
 
 
+def test_a_search_that_misses_a_rare_link_is_redone(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(60, 32))
+    vectors[41] = vectors[40] + 0.01
+    search, attempts = embedding_dedup.apply_in_slices, []
+
+    def blind_at_first(*arguments):
+        attempts.append(search(*arguments))
+        return attempts[-1].limit(0) if len(attempts) == 1 else attempts[-1]
+
+    monkeypatch.setattr(embedding_dedup, "apply_in_slices", blind_at_first)
+    table = embeddings(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    rows = near_duplicate_vectors(table, 0.98, GraphSettings(audit_sample=15)).where("n_links > 0").collect()
+    assert sorted(map(tuple, rows)) == [(40, 1, 40, True, 1.0), (41, 1, 40, False, 1.0)]
+
+
+def test_recall_is_null_without_a_link_to_audit(spark):
+    rows = near_duplicate_vectors(embeddings(spark, [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)]))
+    assert dict(rows.dtypes)["audit_recall"] == "double"
+    assert [row.audit_recall for row in rows.collect()] == [None, None]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [(number, vector, 1) for number, vector in enumerate(UNUSABLE * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (None, [1.0, 2.0], 1), (22, [1.0, 2.0, 0.0], 1)]
