@@ -77,13 +77,17 @@ class SilverRules:
 DEFAULT_RULES = SilverRules()
 
 
+def latest_first() -> list[Column]:
+    """The order of a ride's copies in which the first one wins."""
+    return [F.desc(name) for name in dict.fromkeys(_PRECEDENCE + TRIP_COLUMNS[1:])]
+
+
 def latest_copies(trips: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """The most recently ingested copy of each ride, optionally per value of further columns.
 
     All rows without a ride id count as one ride.
     """
-    order = [F.desc(name) for name in dict.fromkeys(_PRECEDENCE + TRIP_COLUMNS[1:])]
-    return first_per_group(trips, ["ride_id", *within], order)
+    return first_per_group(trips, ["ride_id", *within], latest_first())
 
 
 def with_flags(trips: DataFrame) -> DataFrame:

@@ -1,22 +1,27 @@
 """Silver kept up to date by merging, instead of being rebuilt from all history."""
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalake.models.silver import DEFAULT_RULES, SILVER_TABLE, SilverRules, latest_copies, with_flags
+from pedalake.models.silver import DEFAULT_RULES, SILVER_TABLE, SilverRules, latest_copies, latest_first, with_flags
 from pedalake.operators.dates import SEVERAL_MONTHS, month_of_span
-from pedalake.operators.joins import union_all, with_keys, without_keys
+from pedalake.operators.joins import union_all
+from pedalake.operators.screens import KEY_HASH, SCREEN_BYTES, KeyScreen, key_hash
 from pedalake.plans.loads import list_loads
 from pedalake.schemas import TRIP_COLUMNS, RawTrips
 from pedalake.session import concurrently, materialize, materialize_measured
-from pedalake.sinks.table import Table
+from pedalake.sinks.table import Table, gathered
 from pedalake.sinks.warehouse import Warehouse
 
 _MARK = "rides as of version#"
 _START = "merged since version#"
 
-# What a key takes in a broadcast hash table, beyond its own text.
-_BYTES_PER_ENTRY = 100
+# A batch up to this size is shuffled by month, since each task's share of a month would make a tiny file.
+_SMALL_BATCH_ROWS = 250_000
+# A month that has grown to so many folders is rewritten as one.
+_MAX_FOLDERS = 8
 
 
 class RideStore:
@@ -26,9 +31,12 @@ class RideStore:
     Tombstones keep invalid winners, so that an older valid copy can't bring a deleted ride back, which makes merging
     independent of order. And each merge stores the rows that it took out and put in. Silver is published last, and
     what a stopped merge leaves in the others does no harm when it is repeated.
+
+    Only rides with more than one copy, stored or arriving, are shuffled to choose a winner. A screen of at most
+    ``broadcast_bytes`` sets them apart, and the tasks that read all other rows write them as well.
     """
 
-    broadcast_bytes = 128 << 20
+    broadcast_bytes = SCREEN_BYTES
 
     def __init__(self, warehouse: Warehouse, name: str = SILVER_TABLE, rules: SilverRules = DEFAULT_RULES):
         self.warehouse = warehouse
@@ -65,7 +73,7 @@ class RideStore:
             self.rebuild(raw)
 
     def merge(self, trips: DataFrame, *batches: str) -> None:
-        """Insert, update and delete by ride id in one atomic step, rewriting only months in which a winner changed."""
+        """Insert, update and delete by ride id in one atomic step, which adds to a month unless it loses rows."""
         if self.needs_rebuild():
             raise RuntimeError("A full build has replaced silver; rebuild the store before merging.")
         if not self.table.exists():
@@ -90,43 +98,64 @@ class RideStore:
         return union_all([self.table.read([]).withColumn("weight", F.lit(1)), *later])
 
     def _start(self, trips: DataFrame, *batches: str) -> None:
-        winners = materialize(latest_copies(trips))
+        arrivals, arrived = materialize_measured(trips, count=F.count("*"))
+        contested = KeyScreen.of_repeats(arrivals.select(key_hash("ride_id")), self.broadcast_bytes)
+        sole = contested.others(arrivals, "ride_id")
+        chosen = materialize(latest_copies(contested.candidates(arrivals, "ride_id")))
+        winners = sole.unionByName(chosen)
         invalid = winners.where(~self.rules.accepts())
         self._side_by_side(
             lambda: self._index.replace(_index_rows(winners)),
             lambda: self._tombstones.swap(self._tombstones.locations(), invalid, by=_year()),
         )
-        silver = with_flags(winners.where(self.rules.accepts()))
-        self.table.replace(silver, f"{_START}{self.table.version() + 1}", *batches, by=_month())
+        silver = self._arranged(sole, chosen, arrived["count"])
+        self.table.replace(silver, f"{_START}{self.table.version() + 1}", *batches, by=_month(), arranged=True)
 
     def _merge(self, trips: DataFrame, batches: tuple[str, ...]) -> None:
-        size = F.sum(F.octet_length("ride_id") + _BYTES_PER_ENTRY)
-        arrivals, seen = materialize_measured(latest_copies(trips), size=size)
-        few = (seen["size"] or 0) <= self.broadcast_bytes
-
-        def rides_of(rows: DataFrame) -> DataFrame:
-            return F.broadcast(rows.select("ride_id")) if few else rows.select("ride_id")
-
-        homes = with_keys(self._index.read(), rides_of(arrivals)).agg(F.collect_set("month")).first()[0]
+        arrivals, arrived = materialize_measured(trips, count=F.count("*"))
+        contested, homes = self._contested(arrivals, arrived["count"])
+        crowded = self._crowded_months()
         tombstones = self._tombstones.read({month[:4] for month in homes})
-        stored = self.table.read(homes).select(*TRIP_COLUMNS).unionByName(tombstones)
-        rivals = materialize(with_keys(stored, rides_of(arrivals)))
-        winners = latest_copies(rivals.unionByName(arrivals))
-        weighted = winners.withColumn("weight", F.lit(1)).unionByName(rivals.withColumn("weight", F.lit(-1)))
-        is_valid, is_new = self.rules.accepts(), F.col("weight") > 0
-        changes, seen = materialize_measured(
-            weighted.groupBy(*TRIP_COLUMNS).agg(F.sum("weight").cast("int").alias("weight")).where("weight != 0"),
-            months=F.collect_set(F.when(is_valid, _month())),
+        stored = self.table.read(homes | crowded).select(*TRIP_COLUMNS).unionByName(tombstones)
+        is_valid, weight = self.rules.accepts(), F.col("weight")
+        judged, seen = materialize_measured(
+            _weighted(contested.candidates(stored, "ride_id"), contested.candidates(arrivals, "ride_id")),
+            months=F.collect_set(F.when(is_valid & (weight < 0), _month())),
         )
+        sole = contested.others(arrivals, "ride_id")
+        changes = judged.where(weight != 0).unionByName(sole.withColumn("weight", F.lit(1)))
 
-        self._index.append(_index_rows(changes.where(is_new)))
+        self._index.append(_index_rows(changes.where(weight > 0)))
         self._side_by_side(
-            lambda: self._tombstones.append(changes.where(is_new & ~is_valid).drop("weight"), by=_year()),
+            lambda: self._tombstones.append(changes.where((weight > 0) & ~is_valid).drop("weight"), by=_year()),
             lambda: self._changes(self.table.version() + 1).replace(with_flags(changes.where(is_valid))),
         )
-        untouched = without_keys(self.table.read(seen["months"]), rides_of(changes.where(is_valid & ~is_new)))
-        revised = untouched.unionByName(with_flags(changes.where(is_valid & is_new).drop("weight")))
-        self.table.swap(self.table.locations(seen["months"]), revised, *batches, by=_month())
+        rewritten = crowded.union(seen["months"])
+        chosen = judged.where((weight > 0) | ((weight == 0) & _month().isin(*rewritten))).drop("weight")
+        if crowded:
+            chosen = chosen.unionByName(contested.others(self.table.read(crowded), "ride_id").select(*TRIP_COLUMNS))
+        untouched = contested.others(self.table.read(rewritten - crowded), "ride_id")
+        revised = untouched.unionByName(self._arranged(sole, chosen, arrived["count"]))
+        self.table.swap(self.table.locations(rewritten), revised, *batches, by=_month(), arranged=True)
+
+    def _contested(self, arrivals: DataFrame, row_count: int) -> tuple[KeyScreen, set[str]]:
+        """The screen of the arriving rides that have another copy, and the months in which any has been stored."""
+        hashes = arrivals.select(key_hash("ride_id"))
+        likely = KeyScreen.of(hashes, row_count, self.broadcast_bytes).candidates(self._index.read(), "ride_id")
+        known = likely.select(key_hash("ride_id"), "month").join(hashes, KEY_HASH, "left_semi")
+        known, seen = materialize_measured(known, months=F.collect_set("month"))
+        return KeyScreen.of_repeats(hashes.union(known.select(KEY_HASH)), self.broadcast_bytes), set(seen["months"])
+
+    def _crowded_months(self) -> set[str]:
+        folders = Counter(location.rpartition("=")[2] for location in self.table.locations())
+        return {month for month, count in folders.items() if count >= _MAX_FOLDERS}
+
+    def _arranged(self, sole: DataFrame, chosen: DataFrame, batch_rows: int) -> DataFrame:
+        """The silver rows among the winners. Those ``chosen`` by a shuffle have lost the order of their files."""
+        sole, chosen = (with_flags(trips.where(self.rules.accepts())) for trips in (sole, chosen))
+        if batch_rows <= _SMALL_BATCH_ROWS:
+            return gathered(sole.unionByName(chosen), _month())
+        return sole.unionByName(gathered(chosen, _month()))
 
     def _changes(self, version: int) -> Table:
         return self.warehouse.table(f"{self._state}_changes/{version:08}")
@@ -135,6 +164,17 @@ class RideStore:
         concurrently(self.warehouse.spark, lambda write: write(), writes)
 
 
+def _weighted(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The arrivals that win (weight 1) and the stored copies, beaten (-1) or not (0). A stored copy wins a tie."""
+    copies = latest_copies(arrivals).withColumn("is_new", F.lit(True))
+    copies = copies.unionByName(stored.withColumn("is_new", F.lit(False)))
+    ride, is_new = Window.partitionBy("ride_id"), F.col("is_new")
+    place = F.row_number().over(ride.orderBy(*latest_first(), is_new))
+    ranked = copies.withColumn("wins", place == 1).withColumn("challenged", F.max(is_new).over(ride))
+    weight = F.when(is_new, 1).when(F.expr("challenged AND NOT wins"), -1).otherwise(0)
+    return ranked.where("wins OR NOT is_new").select(*TRIP_COLUMNS, weight.alias("weight"))
+
+
 def _month() -> Column:
     return month_of_span("started_at", "ended_at")
 

@@ -18,6 +18,7 @@ from pedalake.files import SharedPath, literal_path
 POINTER_FOLDER = "versions"
 
 _PARTITION = "part"
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -29,11 +30,17 @@ class _Pointer:
     added: list[str] = field(default_factory=list)
 
 
+def gathered(rows: DataFrame, by: Column) -> DataFrame:
+    """Shuffle rows so that a write ``by`` this gives a small partition one file, and splits a large one."""
+    return rows.withColumn(_PARTITION, by).hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
 class Table:
     """A stored table. Writes may name the ``batches`` they carry, and do nothing if the table has them already.
 
     Of names such as ``stream#7`` and ``stream#8`` only the last is kept, since a stream repeats only its last batch.
     A write ``by`` some expression is partitioned by its values, which must be few, non-null and plain words.
+    It first shuffles the rows by them, unless the caller has ``arranged`` that each task holds only a few.
     """
 
     def __init__(self, spark: SparkSession, location: str, on_publish: Callable[["Table"], None] | None = None):
@@ -90,31 +97,44 @@ class Table:
         paths = [SharedPath(self.spark, location).qualified()]
         self._publish(_Pointer(1, schema.jsonValue(), paths, added=paths))
 
-    def replace(self, rows: DataFrame, *batches: str, by: Column | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, *batches: str, by: Column | None = None, arranged: bool = False) -> DataFrame:
         """Make ``rows`` the whole table and ``batches`` all that it holds; return the rows as stored."""
         if not self.holds(*batches):
-            self._write(_Pointer(self.version()), (), rows, batches, by)
+            self._write(_Pointer(self.version()), (), rows, batches, by, arranged)
         return self.read()
 
     def append(self, rows: DataFrame, *batches: str, by: Column | None = None) -> None:
         """Add rows, creating the table if need be. New columns widen it without touching earlier files."""
         self.swap((), rows, *batches, by=by)
 
-    def swap(self, locations: Collection[str], rows: DataFrame, *batches: str, by: Column | None = None) -> None:
+    def swap(
+        self,
+        locations: Collection[str],
+        rows: DataFrame,
+        *batches: str,
+        by: Column | None = None,
+        arranged: bool = False,
+    ) -> None:
         """Let ``rows`` take the place of some of the table's ``locations``. It still holds its earlier batches."""
         if not self.holds(*batches):
-            self._write(self._current(), locations, rows, batches, by)
+            self._write(self._current(), locations, rows, batches, by, arranged)
 
     def _write(
-        self, base: _Pointer, dropped: Collection[str], rows: DataFrame, batches: Iterable[str], by: Column | None
+        self,
+        base: _Pointer,
+        dropped: Collection[str],
+        rows: DataFrame,
+        batches: Iterable[str],
+        by: Column | None,
+        arranged: bool,
     ) -> None:
         folder = f"{self.location}/data/{base.number + 1:08}-{uuid.uuid4().hex[:12]}"
         if by is None:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=_COMPRESSION)
             added = [folder]
         else:
-            # Rebalancing gives a small partition one file, and splits a large one between tasks.
-            rows.withColumn(_PARTITION, by).hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder)
+            placed = (rows if arranged else gathered(rows, by)).withColumn(_PARTITION, by)
+            placed.write.partitionBy(_PARTITION).parquet(folder, compression=_COMPRESSION)
             children = SharedPath(self.spark, folder).child_names()
             added = sorted(f"{folder}/{name}" for name in children if name.startswith(f"{_PARTITION}="))
 
