@@ -33,3 +33,13 @@ def test_month_with_too_many_folders_is_rewritten_as_one(spark, warehouse, monke
         folders.append(len(rides.table.locations()))
     assert folders == [1, 2, 1]
     assert rows_of(rides.silver(), "ride_id") == [("old 0",), ("old 1",), ("old 2",)]
+
+
+def test_load_too_large_to_broadcast_does_not_shuffle_the_stored_month(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(ride_store, "_SMALL_BATCH_ROWS", 0)
+    rides, bronze = RideStore(warehouse), raw(spark, HISTORY + NEXT_LOAD)
+    rides.broadcast_bytes = 0
+    with shuffled_rows() as counts:
+        rides.merge_loads(bronze)
+    assert 0 < sum(counts) < FEW
+    assert rows_of(rides.silver()) == rows_of(build_silver(bronze))
