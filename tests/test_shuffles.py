@@ -4,7 +4,7 @@ from pedalake.models.conform import conform
 from pedalake.models.silver import build_silver
 from pedalake.plans import ride_store
 from pedalake.plans.ride_store import RideStore
-from pedalake.streaming.rides import SilverUpserter
+from pedalake.streaming.rides import SilverUpserter, StationHourCounter
 from tests.builders import LOADS, current_row, raw
 from tests.comparison import rows_of
 from tests.traffic import shuffled_rows
@@ -43,3 +43,13 @@ def test_load_too_large_to_broadcast_does_not_shuffle_the_stored_month(spark, wa
         rides.merge_loads(bronze)
     assert 0 < sum(counts) < FEW
     assert rows_of(rides.silver()) == rows_of(build_silver(bronze))
+
+
+def test_live_counts_shuffle_only_corrected_rides(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(ride_store, "_SMALL_BATCH_ROWS", 0)
+    job = StationHourCounter(warehouse)
+    with shuffled_rows() as counts:
+        for number, rows in enumerate([HISTORY, NEXT_LOAD]):
+            job.absorb(conform(raw(spark, rows)), f"counts#{number}")
+    assert 0 < sum(counts) < FEW
+    assert rows_of(job.counts(), "start_station_id", "trip_count") == [("A", 399), ("C", 1)]
