@@ -17,6 +17,7 @@ from pedalake.functions.geo import SERVICE_AREA, Area
 from pedalake.models.conform import LEGACY_ID_PREFIX, conform
 from pedalake.operators.joins import with_keys
 from pedalake.operators.ranking import first_per_group
+from pedalake.operators.screens import KeyScreen, key_hash
 from pedalake.schemas import CURRENT, TRIP_COLUMNS, RawTrips
 from pedalake.session import materialize
 from pedalake.sinks.warehouse import Warehouse
@@ -101,9 +102,20 @@ def valid_trips(trips: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFra
     return with_flags(trips.where(rules.accepts()))
 
 
-def build_silver(raw: RawTrips, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
-    """Conform, deduplicate, filter and flag both eras, with one shuffle by ride id."""
-    return valid_trips(latest_copies(rules.conform(raw)), rules)
+def build_silver(raw: RawTrips, rules: SilverRules = DEFAULT_RULES, screened: bool = False) -> DataFrame:
+    """Conform, deduplicate, filter and flag both eras, with one shuffle by ride id.
+
+    A ``screened`` build gives the same rows. It first finds the repeated ids and shuffles only their copies, at the
+    price of two more scans, which suits stored tables in which most rides occur once.
+    """
+    trips = rules.conform(raw)
+    if not screened:
+        return valid_trips(latest_copies(trips), rules)
+    repeated = KeyScreen.of_repeats(trips.select(key_hash("ride_id")))
+    chosen = valid_trips(latest_copies(repeated.candidates(trips, "ride_id")), rules)
+    # Tied to the mark, the rules stay above the screen. Pushed below it, each would repeat the parsing.
+    sole = repeated.mark(trips, "ride_id", "repeated").where(F.when(~F.col("repeated"), rules.accepts()))
+    return chosen.unionByName(with_flags(sole.drop("repeated")))
 
 
 def rides_in(trips: DataFrame) -> DataFrame:

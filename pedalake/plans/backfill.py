@@ -9,9 +9,10 @@ from pedalake.functions.parsing import iso_time
 from pedalake.ingest.bronze import FILE_KEY, Bronze, load_all_files, only_sources, read_era, source_files
 from pedalake.models.conform import conform
 from pedalake.models.publish import publish_silver
-from pedalake.models.silver import build_silver, rides_in, silver_of_rides
+from pedalake.models.silver import build_silver, latest_copies, rides_in, silver_of_rides, valid_trips
 from pedalake.operators.joins import with_keys
 from pedalake.operators.ranking import first_per_group
+from pedalake.operators.screens import KeyScreen, key_hash
 from pedalake.plans.changes import compare_silver
 from pedalake.schemas import ERAS, Era
 from pedalake.session import concurrently, materialize
@@ -21,13 +22,16 @@ from pedalake.sources.landing import Landing
 def append_and_rebuild(landing: Landing, bronze: Bronze, run_time: datetime) -> DataFrame:
     """Append all landing files to bronze, replace silver, and return the rides that changed.
 
-    Only rides in the appended rows can change, so only those are compared.
+    Only rides in the appended rows can change, so only those are compared. A screen finds them without a shuffle,
+    and the few other rides that it lets through compare as equal.
     """
     earlier = bronze.raw_trips()
     appended = load_all_files(landing, bronze, run_time)
-    silver = publish_silver(build_silver(bronze.raw_trips()), bronze.warehouse)
+    silver = publish_silver(build_silver(bronze.raw_trips(), screened=True), bronze.warehouse)
     rides = rides_in(conform(appended))
-    return compare_silver(silver_of_rides(earlier, rides), with_keys(silver, rides))
+    reloaded = KeyScreen.of(rides.select(key_hash("ride_id")), rides.count())
+    before = valid_trips(latest_copies(reloaded.candidates(conform(earlier), "ride_id")))
+    return compare_silver(before, reloaded.candidates(silver, "ride_id"))
 
 
 def replace_republished(landing: Landing, bronze: Bronze, run_time: datetime) -> DataFrame:

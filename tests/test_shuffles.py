@@ -3,11 +3,13 @@
 from pedalake.models.conform import conform
 from pedalake.models.silver import build_silver
 from pedalake.plans import ride_store
+from pedalake.plans.queries import append_and_rebuild_silver
 from pedalake.plans.ride_store import RideStore
+from pedalake.schemas import CURRENT
 from pedalake.streaming.rides import SilverUpserter, StationHourCounter
-from tests.builders import LOADS, current_row, raw
+from tests.builders import LOADS, csv_text, current_row, file_path, raw, write_tables
 from tests.comparison import rows_of
-from tests.traffic import shuffled_rows
+from tests.traffic import shuffled_rows, without_automatic_broadcasts
 
 HISTORY = [current_row(f"old {number}") for number in range(200)]
 CORRECTION = HISTORY[0] | {"start_station_id": "C", "ingestion_timestamp": LOADS[1]}
@@ -53,3 +55,13 @@ def test_live_counts_shuffle_only_corrected_rides(spark, warehouse, monkeypatch)
             job.absorb(conform(raw(spark, rows)), f"counts#{number}")
     assert 0 < sum(counts) < FEW
     assert rows_of(job.counts(), "start_station_id", "trip_count") == [("A", 399), ("C", 1)]
+
+
+def test_rebuild_and_comparison_shuffle_only_reloaded_rides(spark, tmp_path):
+    landed = csv_text(CURRENT.header, [CORRECTION, HISTORY[1], HISTORY[2] | {"end_lat": "0"}, current_row("new")])
+    tables = write_tables(tmp_path, HISTORY, {file_path("202401"): landed})
+    with shuffled_rows() as counts:
+        append_and_rebuild_silver(without_automatic_broadcasts(spark), tables).write.parquet(f"{tables}/changed")
+    assert 0 < sum(counts) < FEW
+    expected = [("new", "insert"), ("old 0", "update"), ("old 1", "reload"), ("old 2", "delete")]
+    assert rows_of(spark.read.parquet(f"{tables}/changed"), "ride_id", "change_type") == expected
