@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pedalake.files import literal_path, task_filesystem
-from pedalake.session import materialize, task_count
+from pedalake.session import materialize, set_default, task_count
 from pedalake.sources.listing import list_files
 from pedalake.sources.pieces import PIECE_COLUMNS, PieceWriter, read_header
 from pedalake.sources.streams import EVERY_FILE_ONCE
@@ -33,6 +33,7 @@ _DIRECTORY_COLUMNS = "problem string, entries array<struct<member_path: string,
 _DAMAGE = (EOFError, RuntimeError, ValueError, OverflowError, zlib.error, lzma.LZMAError)
 _BYTES_PER_TASK = 32 << 20
 _IN_MEMORY_BYTES = 256 << 20
+_BATCH_BYTES = 4 << 20
 
 ReadMember = Callable[[IO[bytes]], dict]
 
@@ -103,6 +104,8 @@ def _sources(archives: DataFrame, nested: Column) -> DataFrame:
 
 
 def _with_directories(sources: DataFrame, keep: list[str]) -> DataFrame:
+    # By default Spark hands a worker 64 MB of archives at once, and both passes hold several copies of a batch.
+    set_default(sources.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
     added = StructType.fromDDL(_DIRECTORY_COLUMNS)
     arrow_schema = to_arrow_schema(added)
 

@@ -1,5 +1,6 @@
 """The plans have the shape that large and skewed data needs, and a lost task does no harm."""
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from pedalake.operators.joins import join_lookup
 from pedalake.plans.ride_store import RideStore
 from pedalake.session import materialize
 from pedalake.sinks.table import Table
+from pedalake.sources import zips
+from pedalake.sources.datasets import trip_archives
 from pedalake.streaming.events import SlidingNetFlow
-from tests.builders import current_row, frame, raw, silver, trip, zipped
+from tests.builders import current_row, frame, raw, silver, trip, write_tables, zipped
 from tests.comparison import rows_of
 
 
@@ -85,6 +88,19 @@ def test_batch_of_one_day_reads_only_that_months_state(spark, warehouse, partiti
     assert partitions_read == {"202403"}
 
 
+def test_worker_gets_only_a_few_megabytes_of_archives_at_once(spark, tmp_path, monkeypatch):
+    def batch_sizes(batches, pieces, schema):
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([{"size_bytes": batch.nbytes}], schema)
+
+    monkeypatch.setattr(zips, "_unpack", batch_sizes)
+    fetched = {f"202401-{number}.zip": zipped(("a.csv", "h\n" * (1 << 19))) for number in range(16)}
+    archives = trip_archives(spark.newSession(), write_tables(tmp_path, archives=fetched)).coalesce(1)
+    sizes = [size for (size,) in rows_of(zips.read_entries(archives, F.lit(None), F.isnotnull), "size_bytes")]
+    assert sum(sizes) > 16 << 20
+    assert max(sizes) < 6 << 20
+
+
 def test_task_lost_after_unpacking_repeats_no_record(spark, warehouse, tmp_path):
     @F.udf("bigint")
     def lost_at_first(value):
