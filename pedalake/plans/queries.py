@@ -124,13 +124,13 @@ def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, catalog_prefix=f"trial_{uuid.uuid4().hex[:12]}_")
     bronze = Bronze(warehouse)
     concurrently(spark, lambda of_era: bronze.append(*of_era), raw_trips(spark, data_dir).by_era())
-    publish_silver(build_silver(bronze.raw_trips()), warehouse)
+    publish_silver(build_silver(bronze.raw_trips(), screened=True), warehouse)
     for name in MARTS:
         publish_mart(name, warehouse, as_view=True)
     first = published_objects(warehouse).select(F.lit(1).alias("stage"), "*")
 
     load_all_files(PackedLanding(landing_files(spark, data_dir)), bronze, AS_OF)
-    publish_silver(build_silver(bronze.raw_trips()), warehouse)
+    publish_silver(build_silver(bronze.raw_trips(), screened=True), warehouse)
     return first.unionByName(published_objects(warehouse).select(F.lit(2).alias("stage"), "*"))
 
 

@@ -3,7 +3,7 @@
 from pedalake.models.conform import conform
 from pedalake.models.silver import build_silver
 from pedalake.plans import ride_store
-from pedalake.plans.queries import append_and_rebuild_silver
+from pedalake.plans.queries import append_and_rebuild_silver, catalog_publish
 from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import CURRENT
 from pedalake.streaming.rides import SilverUpserter, StationHourCounter
@@ -65,3 +65,11 @@ def test_rebuild_and_comparison_shuffle_only_reloaded_rides(spark, tmp_path):
     assert 0 < sum(counts) < FEW
     expected = [("new", "insert"), ("old 0", "update"), ("old 1", "reload"), ("old 2", "delete")]
     assert rows_of(spark.read.parquet(f"{tables}/changed"), "ride_id", "change_type") == expected
+
+
+def test_publishing_shuffles_only_repeated_rides(spark, tmp_path):
+    landed = csv_text(CURRENT.header, [CORRECTION, current_row("new"), current_row("broken", end_lat="0")])
+    with shuffled_rows() as counts:
+        found = catalog_publish(spark, write_tables(tmp_path, HISTORY, {file_path("202401"): landed}))
+    assert 0 < sum(counts) < FEW
+    assert rows_of(found.where("layer = 'silver'"), "stage", "row_count") == [(1, 200), (2, 201)]
