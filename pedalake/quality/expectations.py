@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalake.operators.joins import union_all
-from pedalake.session import materialize
+from pedalake.operators.screens import KeyScreen, key_hash
+from pedalake.session import materialize_measured
 
 
 @dataclass(frozen=True, eq=False)
@@ -84,12 +87,21 @@ def failing_rows(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     """Each row once for every test that it fails, with test_name and column_name.
 
     A row fails a table test if it holds one of the test's violating values, as every copy of a repeated id does.
+    Rows that surely pass every test are dropped before they are joined to those values, so they are never shuffled.
     """
     row_tests, table_tests = _by_kind(tests)
-    marked = rows
+    marked, violating = rows, []
+    suspicions = [test.violated for test in row_tests]
     for place, test in enumerate(table_tests):
+        values, seen = materialize_measured(test.violations(rows).select(test.column).distinct(), count=F.count("*"))
+        keys = values.select(F.col(test.column).try_cast(rows.schema[test.column].dataType).alias("key"))
+        marked = KeyScreen.of(keys.select(key_hash("key")), seen["count"]).mark(marked, test.column, f"_may_{place}")
+        suspicions.append(F.col(f"_may_{place}"))
+        violating.append(values)
+    if table_tests:
+        marked = marked.where(reduce(or_, suspicions))
+    for place, (test, values) in enumerate(zip(table_tests, violating)):
         mark = f"_fails_{place}"
-        values = materialize(test.violations(rows).select(test.column).distinct())
         marked = marked.join(values.withColumn(mark, F.lit(True)), test.column, "left")
         row_tests.append(RowTest(test.name, test.column, F.col(mark)))
     failed = F.array(*[F.when(test.violated, _label(test)) for test in row_tests])

@@ -5,6 +5,7 @@ from pedalake.models.silver import build_silver
 from pedalake.plans import ride_store
 from pedalake.plans.queries import append_and_rebuild_silver, catalog_publish
 from pedalake.plans.ride_store import RideStore
+from pedalake.quality.queries import unfiltered_test_failures
 from pedalake.schemas import CURRENT
 from pedalake.streaming.rides import SilverUpserter, StationHourCounter
 from tests.builders import LOADS, csv_text, current_row, file_path, raw, write_tables
@@ -73,3 +74,11 @@ def test_publishing_shuffles_only_repeated_rides(spark, tmp_path):
         found = catalog_publish(spark, write_tables(tmp_path, HISTORY, {file_path("202401"): landed}))
     assert 0 < sum(counts) < FEW
     assert rows_of(found.where("layer = 'silver'"), "stage", "row_count") == [(1, 200), (2, 201)]
+
+
+def test_rows_that_pass_every_test_are_not_shuffled(spark, tmp_path):
+    tables = write_tables(tmp_path, [*HISTORY, CORRECTION, current_row(None), current_row(member_casual="staff")])
+    with shuffled_rows() as counts:
+        failures = unfiltered_test_failures(without_automatic_broadcasts(spark), tables)
+    assert 0 < sum(counts) < FEW
+    assert rows_of(failures, "test_name", "failing_rows") == [("accepted_values", 1), ("not_null", 1), ("unique", 2)]
