@@ -3,7 +3,7 @@
 from pedalake.models.conform import conform
 from pedalake.models.silver import build_silver
 from pedalake.plans import ride_store
-from pedalake.plans.queries import append_and_rebuild_silver, catalog_publish
+from pedalake.plans.queries import append_and_rebuild_silver, catalog_publish, gold_incremental_refresh
 from pedalake.plans.ride_store import RideStore
 from pedalake.quality.queries import unfiltered_test_failures
 from pedalake.schemas import CURRENT
@@ -82,3 +82,11 @@ def test_rows_that_pass_every_test_are_not_shuffled(spark, tmp_path):
         failures = unfiltered_test_failures(without_automatic_broadcasts(spark), tables)
     assert 0 < sum(counts) < FEW
     assert rows_of(failures, "test_name", "failing_rows") == [("accepted_values", 1), ("not_null", 1), ("unique", 2)]
+
+
+def test_mart_refresh_shuffles_only_corrected_rides_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ride_store, "_SMALL_BATCH_ROWS", 0)
+    with shuffled_rows() as counts:
+        routes = gold_incremental_refresh(spark, write_tables(tmp_path, HISTORY + NEXT_LOAD))
+    assert 0 < sum(counts) < FEW
+    assert rows_of(routes, "start_station_id", "trip_count") == [("A", 399), ("C", 1)]
