@@ -1,17 +1,21 @@
 """Silver kept up to date by merging, instead of being rebuilt from all history."""
 
 from collections import Counter
+from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from pedalake.files import literal_path
 from pedalake.models.silver import DEFAULT_RULES, SILVER_TABLE, SilverRules, latest_copies, latest_first, with_flags
 from pedalake.operators.dates import SEVERAL_MONTHS, month_of_span
 from pedalake.operators.joins import union_all
+from pedalake.operators.ranking import top_per_group
 from pedalake.operators.screens import KEY_HASH, SCREEN_BYTES, KeyScreen, key_hash
 from pedalake.plans.loads import list_loads
 from pedalake.schemas import TRIP_COLUMNS, RawTrips
-from pedalake.session import concurrently, materialize, materialize_measured
+from pedalake.session import concurrently, materialize, materialize_measured, small_splits
 from pedalake.sinks.table import Table, gathered
 from pedalake.sinks.warehouse import Warehouse
 
@@ -24,6 +28,20 @@ _SMALL_BATCH_ROWS = 250_000
 _MAX_FOLDERS = 8
 
 
+class _Arrivals(NamedTuple):
+    """A batch as written. The ``placed`` trips lie in ``folders`` that silver takes over as they are.
+
+    The ``rivals`` may have another copy. The ``loose`` trips have none, but are invalid or yet to be gathered by month.
+    ``sole_folders`` hold all but the rivals.
+    """
+
+    folders: list[str]
+    sole_folders: list[str]
+    placed: DataFrame
+    rivals: DataFrame
+    loose: DataFrame
+
+
 class RideStore:
     """Merges copies of rides into a silver table that is partitioned by month, touching only the months concerned.
 
@@ -33,7 +51,8 @@ class RideStore:
     what a stopped merge leaves in the others does no harm when it is repeated.
 
     Only rides with more than one copy, stored or arriving, are shuffled to choose a winner. A screen of at most
-    ``broadcast_bytes`` sets them apart, and the tasks that read all other rows write them as well.
+    ``broadcast_bytes`` sets them apart. The other valid trips of a large batch are written once, by the tasks that
+    read them, to folders that silver and the record of changes share.
     """
 
     broadcast_bytes = SCREEN_BYTES
@@ -60,7 +79,8 @@ class RideStore:
 
     def rebuild(self, raw: RawTrips) -> None:
         """Start afresh from all of bronze."""
-        self._start(self.rules.conform(raw), *[load.name for load in list_loads(*raw)])
+        with small_splits(self.warehouse.spark):
+            self._start(self.rules.conform(raw), *[load.name for load in list_loads(*raw)])
 
     def merge_loads(self, raw: RawTrips) -> None:
         """Merge each bronze load that the table doesn't hold yet, oldest first."""
@@ -73,13 +93,17 @@ class RideStore:
             self.rebuild(raw)
 
     def merge(self, trips: DataFrame, *batches: str) -> None:
-        """Insert, update and delete by ride id in one atomic step, which adds to a month unless it loses rows."""
+        """Insert, update and delete by ride id in one atomic step, which adds to a month unless it loses rows.
+
+        ``trips`` is read twice, and must give the same ride ids both times.
+        """
         if self.needs_rebuild():
             raise RuntimeError("A full build has replaced silver; rebuild the store before merging.")
-        if not self.table.exists():
-            self._start(trips, *batches)
-        elif not self.table.holds(*batches):
-            self._merge(trips, batches)
+        with small_splits(self.warehouse.spark):
+            if not self.table.exists():
+                self._start(trips, *batches)
+            elif not self.table.holds(*batches):
+                self._merge(trips, batches)
 
     def mark(self) -> str:
         """The batch name by which a table derived from silver records that it is up to date as of now."""
@@ -95,52 +119,55 @@ class RideStore:
         if not version:
             return self.silver().withColumn("weight", F.lit(1))
         later = [self._changes(number).read() for number in range(version + 1, self.table.version() + 1)]
-        return union_all([self.table.read([]).withColumn("weight", F.lit(1)), *later])
+        judged = union_all([self.table.read([]).withColumn("weight", F.lit(1)), *later])
+        # A ride's only copy wins unopposed, and is stored without a weight.
+        return judged.fillna(1, "weight").where((F.col("weight") != 0) & self.rules.accepts())
 
     def _start(self, trips: DataFrame, *batches: str) -> None:
-        arrivals, arrived = materialize_measured(trips, count=F.count("*"))
-        contested = KeyScreen.of_repeats(arrivals.select(key_hash("ride_id")), self.broadcast_bytes)
-        sole = contested.others(arrivals, "ride_id")
-        chosen = materialize(latest_copies(contested.candidates(arrivals, "ride_id")))
-        winners = sole.unionByName(chosen)
+        hashes, row_count = _hashes(trips)
+        arrivals = self._stage(trips, row_count, KeyScreen.of_repeats(hashes, self.broadcast_bytes))
+        winners = arrivals.loose.unionByName(materialize(latest_copies(arrivals.rivals)))
         invalid = winners.where(~self.rules.accepts())
         self._side_by_side(
-            lambda: self._index.replace(_index_rows(winners)),
+            lambda: self._index.replace(_index_rows(winners.unionByName(arrivals.placed))),
             lambda: self._tombstones.swap(self._tombstones.locations(), invalid, by=_year()),
         )
-        silver = self._arranged(sole, chosen, arrived["count"])
-        self.table.replace(silver, f"{_START}{self.table.version() + 1}", *batches, by=_month(), arranged=True)
+        silver, start = with_flags(winners.where(self.rules.accepts())), f"{_START}{self.table.version() + 1}"
+        self.table.replace(silver, start, *batches, by=_month(), staged=arrivals.folders)
 
     def _merge(self, trips: DataFrame, batches: tuple[str, ...]) -> None:
-        arrivals, arrived = materialize_measured(trips, count=F.count("*"))
-        contested, homes = self._contested(arrivals, arrived["count"])
+        hashes, row_count = _hashes(trips)
+        contested, homes = self._contested(hashes, row_count)
         crowded = self._crowded_months()
+        arrivals = self._stage(trips, row_count, contested, crowded)
         tombstones = self._tombstones.read({month[:4] for month in homes})
-        stored = self.table.read(homes | crowded).select(*TRIP_COLUMNS).unionByName(tombstones)
+        stored = [self.table.read(homes | crowded).select(*TRIP_COLUMNS), tombstones]
+        judged, losing_months = self._judge(arrivals, *[contested.candidates(rows, "ride_id") for rows in stored])
         is_valid, weight = self.rules.accepts(), F.col("weight")
-        judged, seen = materialize_measured(
-            _weighted(contested.candidates(stored, "ride_id"), contested.candidates(arrivals, "ride_id")),
-            months=F.collect_set(F.when(is_valid & (weight < 0), _month())),
-        )
-        sole = contested.others(arrivals, "ride_id")
-        changes = judged.where(weight != 0).unionByName(sole.withColumn("weight", F.lit(1)))
+        winners = judged.where(weight > 0).drop("weight").unionByName(arrivals.loose)
 
-        self._index.append(_index_rows(changes.where(weight > 0)))
-        self._side_by_side(
-            lambda: self._tombstones.append(changes.where((weight > 0) & ~is_valid).drop("weight"), by=_year()),
-            lambda: self._changes(self.table.version() + 1).replace(with_flags(changes.where(is_valid))),
-        )
-        rewritten = crowded.union(seen["months"])
+        self._index.append(_index_rows(winners.unionByName(arrivals.placed)))
+        self._tombstones.append(winners.where(~is_valid), by=_year())
+        rewritten = crowded | losing_months
         chosen = judged.where((weight > 0) | ((weight == 0) & _month().isin(*rewritten))).drop("weight")
         if crowded:
             chosen = chosen.unionByName(contested.others(self.table.read(crowded), "ride_id").select(*TRIP_COLUMNS))
         untouched = contested.others(self.table.read(rewritten - crowded), "ride_id")
-        revised = untouched.unionByName(self._arranged(sole, chosen, arrived["count"]))
-        self.table.swap(self.table.locations(rewritten), revised, *batches, by=_month(), arranged=True)
-
-    def _contested(self, arrivals: DataFrame, row_count: int) -> tuple[KeyScreen, set[str]]:
+        moved = with_flags(chosen.unionByName(arrivals.loose).where(is_valid))
+        revised, outdated = untouched.unionByName(gathered(moved, _month())), self.table.locations(rewritten)
+        self.table.swap(outdated, revised, *batches, by=_month(), arranged=True, staged=arrivals.folders)
+
+    def _judge(self, arrivals: _Arrivals, stored: DataFrame, tombstones: DataFrame) -> tuple[DataFrame, set[str]]:
+        """Record the changes of the next version. Returns the weighted rivals and the months that lose a row."""
+        record, seen = self._changes(self.table.version() + 1), Observation()
+        months = F.collect_set(F.when(self.rules.accepts() & (F.col("weight") < 0), _month())).alias("months")
+        judged = with_flags(_weighted(stored, tombstones, arrivals.rivals))
+        record.replace(judged.observe(seen, months), staged=arrivals.sole_folders)
+        written = record.read_folders(set(record.locations()).difference(arrivals.sole_folders))
+        return written.select(*TRIP_COLUMNS, "weight"), set(seen.get["months"])
+
+    def _contested(self, hashes: DataFrame, row_count: int) -> tuple[KeyScreen, set[str]]:
         """The screen of the arriving rides that have another copy, and the months in which any has been stored."""
-        hashes = arrivals.select(key_hash("ride_id"))
         likely = KeyScreen.of(hashes, row_count, self.broadcast_bytes).candidates(self._index.read(), "ride_id")
         known = likely.select(key_hash("ride_id"), "month").join(hashes, KEY_HASH, "left_semi")
         known, seen = materialize_measured(known, months=F.collect_set("month"))
@@ -150,12 +177,25 @@ class RideStore:
         folders = Counter(location.rpartition("=")[2] for location in self.table.locations())
         return {month for month, count in folders.items() if count >= _MAX_FOLDERS}
 
-    def _arranged(self, sole: DataFrame, chosen: DataFrame, batch_rows: int) -> DataFrame:
-        """The silver rows among the winners. Those ``chosen`` by a shuffle have lost the order of their files."""
-        sole, chosen = (with_flags(trips.where(self.rules.accepts())) for trips in (sole, chosen))
-        if batch_rows <= _SMALL_BATCH_ROWS:
-            return gathered(sole.unionByName(chosen), _month())
-        return sole.unionByName(gathered(chosen, _month()))
+    def _stage(
+        self, trips: DataFrame, row_count: int, contested: KeyScreen, crowded: Collection[str] = ()
+    ) -> _Arrivals:
+        """Type and write a batch in one pass, which sorts its rows by what is left to do with them."""
+        is_final = F.lit(row_count > _SMALL_BATCH_ROWS) & self.rules.accepts() & ~_month().isin(*crowded)
+        place = F.when(F.col("is_rival"), "rivals").when(is_final, _month()).otherwise("loose")
+        rows = with_flags(trips)
+        sorted_out = contested.mark(rows, "ride_id", "is_rival").withColumn("place", place).drop("is_rival")
+        folders = self.table.stage(sorted_out, "place")
+
+        def read(*places: str) -> DataFrame:
+            if paths := [literal_path(folders[name]) for name in places if name in folders]:
+                reader = self.warehouse.spark.read.schema(rows.schema)
+                return reader.parquet(*paths, recursiveFileLookup=True).select(*TRIP_COLUMNS)
+            return self.warehouse.spark.createDataFrame([], rows.schema.toNullable()).select(*TRIP_COLUMNS).limit(0)
+
+        months = [name for name in folders if name not in ("rivals", "loose")]
+        sole = [folder for name, folder in folders.items() if name != "rivals"]
+        return _Arrivals([folders[month] for month in months], sole, read(*months), read("rivals"), read("loose"))
 
     def _changes(self, version: int) -> Table:
         return self.warehouse.table(f"{self._state}_changes/{version:08}")
@@ -164,11 +204,22 @@ class RideStore:
         concurrently(self.warehouse.spark, lambda write: write(), writes)
 
 
-def _weighted(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The arrivals that win (weight 1) and the stored copies, beaten (-1) or not (0). A stored copy wins a tie."""
-    copies = latest_copies(arrivals).withColumn("is_new", F.lit(True))
-    copies = copies.unionByName(stored.withColumn("is_new", F.lit(False)))
+def _hashes(trips: DataFrame) -> tuple[DataFrame, int]:
+    """The hash of each row's ride id, stored, and the number of rows."""
+    hashes, seen = materialize_measured(trips.select(key_hash("ride_id")), count=F.count("*"))
+    return hashes, seen["count"]
+
+
+def _weighted(stored: DataFrame, tombstones: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The arrivals that win (weight 1) and the stored copies, beaten (-1) or not (0). A stored copy wins a tie.
+
+    Three copies of a ride are enough: its stored row, its latest tombstone and its latest arrival. Each task drops
+    any more before the shuffle.
+    """
     ride, is_new = Window.partitionBy("ride_id"), F.col("is_new")
+    copies = stored.unionByName(latest_copies(tombstones)).withColumn("is_new", F.lit(False))
+    copies = copies.unionByName(arrivals.withColumn("is_new", F.lit(True)))
+    copies = top_per_group(copies, ["ride_id"], [is_new, *latest_first()], 3, "seat")
     place = F.row_number().over(ride.orderBy(*latest_first(), is_new))
     ranked = copies.withColumn("wins", place == 1).withColumn("challenged", F.max(is_new).over(ride))
     weight = F.when(is_new, 1).when(F.expr("challenged AND NOT wins"), -1).otherwise(0)

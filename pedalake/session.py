@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -31,6 +32,9 @@ _DEFAULTS = {
 # Unless this is set, Spark starts one task for every file or folder that a reader is given, just to look it up.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SMALL_SPLIT_BYTES = 32 << 20
+
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
 
@@ -60,6 +64,21 @@ def limit_listing_tasks(spark: SparkSession) -> None:
     set_default(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Give each scanning task less to read for a while, unless the user has chosen how much.
+
+    A partitioned write sorts a task's rows, which take ten times their size in Parquet. Full splits would spill.
+    """
+    chosen = spark.conf.get(_SPLIT_SETTING, None)
+    set_default(spark, _SPLIT_SETTING, _SMALL_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SPLIT_SETTING)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new location under the shared folder named in ``spark.checkpoint.dir``, which lasts until the application ends.
 

@@ -41,6 +41,7 @@ class Table:
     Of names such as ``stream#7`` and ``stream#8`` only the last is kept, since a stream repeats only its last batch.
     A write ``by`` some expression is partitioned by its values, which must be few, non-null and plain words.
     It first shuffles the rows by them, unless the caller has ``arranged`` that each task holds only a few.
+    It may bring along folders that were ``staged`` before, which appear with its rows and are not copied.
     """
 
     def __init__(self, spark: SparkSession, location: str, on_publish: Callable[["Table"], None] | None = None):
@@ -97,10 +98,24 @@ class Table:
         paths = [SharedPath(self.spark, location).qualified()]
         self._publish(_Pointer(1, schema.jsonValue(), paths, added=paths))
 
-    def replace(self, rows: DataFrame, *batches: str, by: Column | None = None, arranged: bool = False) -> DataFrame:
+    def stage(self, rows: DataFrame, by: str) -> dict[str, str]:
+        """Write rows without publishing them. Returns a folder for each value of the column ``by``, which they lose."""
+        folder, prefix = self._new_folder(), f"{_PARTITION}="
+        rows.withColumnRenamed(by, _PARTITION).write.partitionBy(_PARTITION).parquet(folder, compression=_COMPRESSION)
+        children = sorted(SharedPath(self.spark, folder).child_names())
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in children if name.startswith(prefix)}
+
+    def replace(
+        self,
+        rows: DataFrame,
+        *batches: str,
+        by: Column | None = None,
+        arranged: bool = False,
+        staged: Collection[str] = (),
+    ) -> DataFrame:
         """Make ``rows`` the whole table and ``batches`` all that it holds; return the rows as stored."""
         if not self.holds(*batches):
-            self._write(_Pointer(self.version()), (), rows, batches, by, arranged)
+            self._write(_Pointer(self.version()), (), rows, batches, by, arranged, staged)
         return self.read()
 
     def append(self, rows: DataFrame, *batches: str, by: Column | None = None) -> None:
@@ -114,10 +129,11 @@ class Table:
         *batches: str,
         by: Column | None = None,
         arranged: bool = False,
+        staged: Collection[str] = (),
     ) -> None:
         """Let ``rows`` take the place of some of the table's ``locations``. It still holds its earlier batches."""
         if not self.holds(*batches):
-            self._write(self._current(), locations, rows, batches, by, arranged)
+            self._write(self._current(), locations, rows, batches, by, arranged, staged)
 
     def _write(
         self,
@@ -127,16 +143,15 @@ class Table:
         batches: Iterable[str],
         by: Column | None,
         arranged: bool,
+        staged: Collection[str],
     ) -> None:
-        folder = f"{self.location}/data/{base.number + 1:08}-{uuid.uuid4().hex[:12]}"
         if by is None:
+            folder = self._new_folder()
             rows.write.parquet(folder, compression=_COMPRESSION)
-            added = [folder]
+            added = [*staged, folder]
         else:
             placed = (rows if arranged else gathered(rows, by)).withColumn(_PARTITION, by)
-            placed.write.partitionBy(_PARTITION).parquet(folder, compression=_COMPRESSION)
-            children = SharedPath(self.spark, folder).child_names()
-            added = sorted(f"{folder}/{name}" for name in children if name.startswith(f"{_PARTITION}="))
+            added = [*staged, *self.stage(placed, _PARTITION).values()]
 
         known = StructType.fromJson(base.schema)
         schema = StructType(known.fields + [column for column in rows.schema if column.name not in known.names])
@@ -144,6 +159,9 @@ class Table:
         names = list({name.partition("#")[0]: name for name in [*base.batches, *batches]}.values())
         self._publish(_Pointer(base.number + 1, schema.jsonValue(), kept + added, names, added))
 
+    def _new_folder(self) -> str:
+        return f"{self.location}/data/{self.version() + 1:08}-{uuid.uuid4().hex[:12]}"
+
     def _publish(self, pointer: _Pointer) -> None:
         self._file_of(pointer.number).create_text(json.dumps(asdict(pointer)))
         self._latest_seen = pointer

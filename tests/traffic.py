@@ -1,4 +1,4 @@
-"""Counts the rows that the writes of a job send through shuffles."""
+"""Counts the rows that the writes of a job store or send through shuffles."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,6 +25,21 @@ def shuffled_rows(column: str = "start_lat") -> Iterator[list[int]]:
         yield counts
 
 
+@contextmanager
+def written_rows(column: str = "start_lat") -> Iterator[list[int]]:
+    """A list that gets the number of rows in each write that carries ``column``, to a table or to scratch space."""
+    counts, parquet = [], DataFrameWriter.parquet
+
+    def counted(writer, path: str, **options) -> None:
+        parquet(writer, path, **options)
+        if column in writer._df.columns:
+            counts.append(writer._spark.read.schema(writer._df.select(column).schema).parquet(path).count())
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", counted)
+        yield counts
+
+
 def without_automatic_broadcasts(spark):
     """A session that joins small tables as it would join large ones."""
     session = spark.newSession()
