@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from pedalake.ingest.bronze import Bronze
 from pedalake.models.conform import conform
+from pedalake.session import small_splits
 from pedalake.sinks.warehouse import Warehouse
 
 
@@ -39,7 +40,10 @@ class StreamJob(ABC):
 
         writer = stream.writeStream.foreachBatch(apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        writer.option("checkpointLocation", self.warehouse.folder(f"streams/{self.name}")).start().awaitTermination()
+        writer = writer.option("checkpointLocation", self.warehouse.folder(f"streams/{self.name}"))
+        # A batch's scan is planned before the job is handed its rows.
+        with small_splits(stream.sparkSession):
+            writer.start().awaitTermination()
 
     def follow_bronze(self, every: str | None = None) -> None:
         """``follow`` the warehouse's bronze tables as conformed trips: only published rows, and no withdrawn ones."""

@@ -38,11 +38,15 @@ class RunningCounts:
     time: str
 
     def add(self, counts: DataFrame, batch: str) -> None:
-        """Add counts, which may be negative, to the stored ones."""
+        """Add counts, which may be negative, to the stored ones.
+
+        One shuffle by ranges of time serves both the sum with the stored counts and the write by month.
+        """
         totals, seen = materialize_measured(self._summed(counts), months=months_seen(self.time))
         if self.table.exists():
-            totals = self._summed(self.table.read(seen["months"]).unionByName(totals))
-        self.table.swap(self.table.locations(seen["months"]), totals, batch, by=month_of(self.time))
+            totals = self.table.read(seen["months"]).unionByName(totals)
+        totals = self._summed(totals.repartitionByRange(self.time, self.key))
+        self.table.swap(self.table.locations(seen["months"]), totals, batch, by=month_of(self.time), arranged=True)
 
     def read(self) -> DataFrame:
         return self.table.read()
