@@ -51,18 +51,21 @@ def station_net_flow(silver: DataFrame) -> DataFrame:
 
     A station that has several names on one day gets a row for each departure name and arrival name, which
     repeats counts. Existing consumers expect this; ``conserving_net_flow`` counts every trip once.
+
+    Names are paired in tasks that each hold a range of dates, so a write by month needs no further shuffle.
     """
-    trips = eligible(silver)
+    by_name = _events_by_name(silver).drop("last_event_at").repartitionByRange("activity_date", "station_id")
 
-    def daily_counts(end: str, time: str, count: str) -> DataFrame:
-        station, day = F.col(f"{end}_station_id").alias("station_id"), F.to_date(time).alias("activity_date")
-        return trips.groupBy(station, day, f"{end}_station_name").agg(F.count("*").alias(count))
+    def names_with(count: str) -> Column:
+        return F.collect_list(F.when(F.col(count) > 0, F.struct("station_name", count)))
 
-    leaving = daily_counts("start", "started_at", "departure_count")
-    arriving = daily_counts("end", "ended_at", "arrival_count")
-    paired = leaving.join(arriving, STATION_DAY, "full").fillna(0, ["departure_count", "arrival_count"])
-    name = F.coalesce("start_station_name", "end_station_name").alias("station_name")
-    return paired.select("station_id", name, "activity_date", "departure_count", "arrival_count", net_flow())
+    days = by_name.groupBy(*STATION_DAY).agg(
+        names_with("departure_count").alias("leaving"), names_with("arrival_count").alias("arriving")
+    )
+    paired = days.withColumn("leaving", F.explode_outer("leaving")).withColumn("arriving", F.explode_outer("arriving"))
+    name = F.coalesce("leaving.station_name", "arriving.station_name").alias("station_name")
+    counts = paired.select("station_id", name, "activity_date", "leaving.departure_count", "arriving.arrival_count")
+    return counts.fillna(0, ["departure_count", "arrival_count"]).select("*", net_flow())
 
 
 def conserving_net_flow(silver: DataFrame) -> DataFrame:
@@ -70,13 +73,8 @@ def conserving_net_flow(silver: DataFrame) -> DataFrame:
 
     Events are counted per name first, so that the sort which choosing a name takes sees those counts only.
     """
-    events = station_events(eligible(silver), "station_name").withColumn("activity_date", F.to_date("event_at"))
-    by_name = events.groupBy(*STATION_DAY, "station_name").agg(
-        F.count_if("is_departure").alias("departure_count"),
-        F.count_if(~F.col("is_departure")).alias("arrival_count"),
-        F.max("event_at").alias("last_event_at"),
-    )
     named = F.when(F.col("station_name").isNotNull(), F.struct("last_event_at", "station_name"))
+    by_name = _events_by_name(silver)
     days = by_name.groupBy(*STATION_DAY).agg(
         F.max(named)["station_name"].alias("station_name"),
         F.sum("departure_count").alias("departure_count"),
@@ -115,3 +113,12 @@ def mean_duration() -> Column:
 def net_flow() -> Column:
     """Positive where a station loses bikes."""
     return (F.col("departure_count") - F.col("arrival_count")).alias("net_flow")
+
+
+def _events_by_name(silver: DataFrame) -> DataFrame:
+    events = station_events(eligible(silver), "station_name").withColumn("activity_date", F.to_date("event_at"))
+    return events.groupBy(*STATION_DAY, "station_name").agg(
+        F.count_if("is_departure").alias("departure_count"),
+        F.count_if(~F.col("is_departure")).alias("arrival_count"),
+        F.max("event_at").alias("last_event_at"),
+    )

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from pedalake.models.gold import MART_DATES, MART_INPUT_COLUMNS, MARTS
 from pedalake.models.silver import eligible
 from pedalake.operators.dates import dates_in, month_of, months_seen, on_dates
+from pedalake.operators.screens import KeyScreen, key_hash
 from pedalake.plans.ride_store import RideStore
 from pedalake.schemas import NAMED_ROUTE, RawTrips
 from pedalake.session import concurrently, materialize, materialize_measured
-from pedalake.sinks.table import Table
+from pedalake.sinks.table import Table, gathered
 from pedalake.sinks.warehouse import Warehouse
 
 ROUTE_MART = "gold_popular_routes"
 
+# These marts come out of their last shuffle in ranges of dates.
+_ARRANGED = {"gold_station_net_flow"}
+
 
 class IncrementalMarts:
     """Silver and the four marts as stored tables.
@@ -48,7 +52,7 @@ class IncrementalMarts:
 
     def _build(self, name: str) -> None:
         by = None if name == ROUTE_MART else month_of(MART_DATES[name])
-        self.mart(name).replace(MARTS[name](self.rides.silver()), self.rides.mark(), by=by)
+        self.mart(name).replace(MARTS[name](self.rides.silver()), self.rides.mark(), by=by, arranged=name in _ARRANGED)
 
     def _catch_up(self, names: list[str], version: int) -> None:
         changes = eligible(self.rides.changes_since(version)).groupBy(*MART_INPUT_COLUMNS)
@@ -71,16 +75,23 @@ class IncrementalMarts:
     def _recompute_dates(self, name: str, trips: DataFrame, months: list[str], dates: list[str]) -> None:
         """Medians and name pairings can't be adjusted by a difference, so the affected dates are built afresh."""
         mart, affected = self.mart(name), on_dates(MART_DATES[name], dates)
-        revised = mart.read(months).where(~affected).unionByName(MARTS[name](trips).where(affected))
-        mart.swap(mart.locations(months), revised, self.rides.mark(), by=month_of(MART_DATES[name]))
+        month, fresh = month_of(MART_DATES[name]), MARTS[name](trips).where(affected)
+        revised = mart.read(months).where(~affected).unionByName(fresh if name in _ARRANGED else gathered(fresh, month))
+        mart.swap(mart.locations(months), revised, self.rides.mark(), by=month, arranged=True)
 
     def _adjust_routes(self, deltas: DataFrame) -> None:
-        """Routes span all history, so their sums are adjusted instead. Mean times count gives back whole seconds."""
+        """Routes span all history, so their sums are adjusted instead. Mean times count gives back whole seconds.
+
+        A screen keeps the routes that don't change out of the shuffle.
+        """
         count, mean = F.col("trip_count"), "avg_trip_duration_seconds"
         added_seconds = (F.col("weight") * F.col("trip_duration_seconds")).alias("seconds")
         added = deltas.select(*NAMED_ROUTE, F.col("weight").alias("trip_count"), added_seconds)
-        stored = self.mart(ROUTE_MART).read()
+        route = F.struct(*NAMED_ROUTE).alias("route")
+        changed = KeyScreen.of(deltas.select(route).select(key_hash("route")), deltas.count())
+        mart = self.mart(ROUTE_MART).read().select("*", route)
+        stored, untouched = changed.candidates(mart, "route"), changed.others(mart, "route").drop("route")
         sums = stored.select(*NAMED_ROUTE, count, F.rint(F.col(mean) * count).cast("bigint").alias("seconds"))
         new_mean = F.try_divide(F.sum("seconds"), F.sum(count)).alias(mean)
         routes = sums.unionByName(added).groupBy(*NAMED_ROUTE).agg(F.sum(count).alias("trip_count"), new_mean)
-        self.mart(ROUTE_MART).replace(routes.where(count > 0), self.rides.mark())
+        self.mart(ROUTE_MART).replace(untouched.unionByName(routes.where(count > 0)), self.rides.mark())
